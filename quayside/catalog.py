@@ -23,6 +23,7 @@ JOB_MODULES = (
     "plans.codes",
     "plans.learning",
     "plans.roster",
+    "plans.steps",
     "streaming.records",
     "streaming.refresh",
     "streaming.roster",
@@ -33,7 +34,7 @@ def _is_job(function: Callable) -> bool:
     """A job takes ``spark`` and ``data_dir``, and everything else by keyword."""
     parameters = inspect.signature(function).parameters.values()
     positional = [parameter.name for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]
-    return positional == ["spark", "data_dir"] and not function.__name__.startswith(("_", "read_"))
+    return positional == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
 def jobs() -> dict[str, Job]:

@@ -7,7 +7,7 @@ Each header is turned into field positions once, so all layouts are read in the
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,9 +58,8 @@ def parse_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     The faults are ``header`` (a required name is missing), ``fields`` (another field count than
     the header's), ``year`` (not the file's year) and ``number`` (month or value is no integer).
     """
-    split = lookup(lines, _layouts(deliveries), "delivery_id", how="inner").withColumn(
-        "fields", split_fields(decode_line(F.col("raw_line")))
-    )
+    laid_out = lookup(lines, _layouts(deliveries), "delivery_id", how="inner", check_unique=False)
+    split = laid_out.withColumn("fields", split_fields(decode_line(F.col("raw_line"))))
     texts = split.withColumns(
         {f"{name}_text": F.nullif(unquote(F.get("fields", f"{name}_at")), F.lit("")) for name in schemas.BRONZE.names}
     )
@@ -69,13 +68,13 @@ def parse_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         {name: F.col(f"{name}_text") for name in schemas.BRONZE.names}
         | {field.name: whole_number(F.col(f"{field.name}_text"), field.dataType) for field in numbers}
     )
-    numbers_parse = reduce(and_, (F.col(field.name).isNull() == F.col(f"{field.name}_text").isNull() for field in numbers))
+    unreadable = (F.col(field.name).isNull() & F.col(f"{field.name}_text").isNotNull() for field in numbers)
     judged = typed.withColumn(
         "fault",
         F.when(F.col("field_count").isNull(), "header")
         .when(F.size("fields") != F.col("field_count"), "fields")
         .when(~F.col("co_ano").eqNullSafe(F.col("file_year")), "year")
-        .when(~numbers_parse, "number"),
+        .when(reduce(or_, unreadable), "number"),
     )
     values = (F.when(F.col("fault").isNull(), F.col(name)).alias(name) for name in schemas.BRONZE.names)
     # A one-row generator stops Spark from pushing later filters down into the parsing, which would

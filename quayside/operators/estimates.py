@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators import gold
 from quayside.operators.gold import STATE_YEAR
-from quayside.operators.joins import join_on_keys
+from quayside.operators.joins import lookup
 from quayside.operators.ranking import top_k
+from quayside.session import materialize
 
 # 2^14 registers give a standard error of 0.8% in about 8 KB.
 SKETCH_LOG_REGISTERS = 14
@@ -19,6 +20,9 @@ SKETCH_LOG_REGISTERS = 14
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2_000
 
+# How many more tickets than needed a sample expects to let through to its sort.
+TICKET_MARGIN = 8
+
 
 def sketch_lanes(records: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the product and country pairs of each state and year."""
@@ -31,7 +35,10 @@ def estimate_lanes(sketches: DataFrame) -> DataFrame:
     """Distinct pairs per year and to date. Sketches can be merged, where counts can't be added."""
     to_date = F.hll_union_agg("sketch").over(Window.partitionBy("state").orderBy("year"))
     return sketches.select(
-        "state", "year", F.hll_sketch_estimate("sketch").alias("lanes"), F.hll_sketch_estimate(to_date).alias("lanes_to_date")
+        "state",
+        "year",
+        F.hll_sketch_estimate("sketch").alias("lanes"),
+        F.hll_sketch_estimate(to_date).alias("lanes_to_date"),
     )
 
 
@@ -55,7 +62,8 @@ def find_heavy_lanes(records: DataFrame, min_share: float = 0.002) -> DataFrame:
     lanes = gold.sum_dollars(records, *gold.PRODUCT_KEY, "country_code")
     years = lanes.groupBy("year").agg(F.sum("value_usd").alias("year_usd"))
     candidates = top_k(lanes, ["year"], [F.desc("value_usd")], math.ceil(1 / min_share))
-    heavy = candidates.join(years, "year").where(F.col("value_usd") >= F.floor(F.col("year_usd") * min_share))
+    least_usd = F.col("year_usd") * F.lit(min_share).cast("decimal(13,12)")
+    heavy = candidates.join(years, "year").where(F.col("value_usd") >= least_usd)
     return heavy.select(*gold.PRODUCT_KEY, "country_code", F.col("value_usd").alias("estimated_usd"), "year_usd")
 
 
@@ -63,10 +71,21 @@ def stratified_sample(records: DataFrame, identity: Sequence[Column | str], size
     """``size`` records of each state and year, drawn evenly without replacement, with their weights.
 
     Each record's ticket is a hash of the seed and its ``identity``, which must tell copies apart.
-    Unlike a random number, it doesn't depend on how the data is split among tasks or on retries.
+    Unlike a random number, it doesn't depend on how the data is split among tasks or on retries. The
+    lowest tickets are drawn. Only those low enough to have a chance are sorted, and if that leaves a
+    stratum short, the draw is repeated with more of them.
     """
-    tickets = records.withColumn("ticket", F.xxhash64(F.lit(seed), *identity))
-    drawn = top_k(tickets, STATE_YEAR, [F.asc("ticket")], size).withColumnRenamed("position", "draw")
-    strata = records.groupBy(*STATE_YEAR).agg(F.count("*").alias("stratum_rows"))
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return join_on_keys(drawn, strata, STATE_YEAR).withColumn("weight", weight).drop("ticket")
+    strata = materialize(records.groupBy(*STATE_YEAR).agg(F.count("*").alias("stratum_rows")))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(1 << 53)
+    tickets = lookup(records.withColumn("ticket", ticket), strata, STATE_YEAR, check_unique=False, null_keys_match=True)
+
+    draws = F.least("stratum_rows", F.lit(size))
+    wanted = strata.agg(F.sum(draws)).first()[0] or 0
+    let_through = float(size)
+    while True:
+        let_through *= TICKET_MARGIN
+        candidates = tickets.where(F.col("ticket") * F.col("stratum_rows") < let_through)
+        drawn = materialize(top_k(candidates, STATE_YEAR, [F.asc("ticket")], size))
+        if drawn.count() == wanted:
+            weighted = drawn.withColumn("weight", F.col("stratum_rows") / draws)
+            return weighted.withColumnRenamed("position", "draw").drop("ticket")

@@ -16,6 +16,10 @@ DEFAULT_PRODUCT = "30043929"
 STATE_YEAR = ["year", "state"]
 PRODUCT_KEY = ["year", "state", "ncm_code"]
 SERIES_KEY = ["state", "ncm_code"]
+
+# The same key for windows. A sort is fastest when its first column is the one that differs most.
+SERIES = ["ncm_code", "state"]
+
 MONTH_COLUMNS = [f"month_{month}_usd" for month in MONTHS]
 
 
@@ -36,6 +40,11 @@ def filter_dated(records: DataFrame) -> DataFrame:
     return records.where(is_calendar_month(F.col("month")))
 
 
+def years_in(rows: DataFrame) -> list[int]:
+    """The distinct years of ``rows``, in order. Each is a folder of the lake, so they are few."""
+    return sorted(row.year for row in rows.select("year").dropna().distinct().collect())
+
+
 def sum_dollars(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("value_usd").alias("value_usd"))
 

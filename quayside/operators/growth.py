@@ -15,12 +15,12 @@ from quayside.functions.money import MILLION, growth_pct, sum_or_zero
 from quayside.functions.periods import is_calendar_month
 from quayside.operators import gold
 from quayside.operators.charts import running_totals
-from quayside.operators.gold import PRODUCT_KEY, SERIES_KEY, STATE_YEAR
+from quayside.operators.gold import PRODUCT_KEY, SERIES, SERIES_KEY, STATE_YEAR
 from quayside.operators.joins import join_on_keys, lookup
 from quayside.operators.ranking import largest_first, top_k
 
 
-def year_before(column: str, series: Sequence[str] = SERIES_KEY) -> Column:
+def year_before(column: str, series: Sequence[str] = SERIES) -> Column:
     """The value of ``column`` in the same series exactly one year earlier, or null."""
     by_year = Window.partitionBy(*series).orderBy("year")
     return F.when(F.lag("year").over(by_year) == F.col("year") - 1, F.lag(column).over(by_year))
@@ -112,7 +112,7 @@ def find_contributors(totals: DataFrame, count: int = 5) -> DataFrame:
 
 def count_turnover(totals: DataFrame) -> DataFrame:
     """How many products each state newly imported, kept, took up again and dropped in each year."""
-    by_year = Window.partitionBy(*SERIES_KEY).orderBy("year")
+    by_year = Window.partitionBy(*SERIES).orderBy("year")
     last_seen, next_seen = F.lag("year").over(by_year), F.lead("year").over(by_year)
     arrival = F.when(last_seen.isNull(), "new").when(last_seen == F.col("year") - 1, "kept").otherwise("returning")
     departure = F.when(~next_seen.eqNullSafe(F.col("year") + 1), "dropped")
@@ -129,7 +129,7 @@ def count_turnover(totals: DataFrame) -> DataFrame:
 def find_streaks(totals: DataFrame, min_rises: int = 3) -> DataFrame:
     """Each longest run of years in which a series rose every year, if it has ``min_rises`` rises."""
     rose = F.coalesce(F.col("value_usd") > year_before("value_usd"), F.lit(False))
-    run = F.count_if(~F.col("rose")).over(Window.partitionBy(*SERIES_KEY).orderBy("year"))
+    run = F.count_if(~F.col("rose")).over(Window.partitionBy(*SERIES).orderBy("year"))
     runs = (
         totals.withColumn("rose", rose)
         .withColumn("run", run)
@@ -193,7 +193,7 @@ def find_surge_alerts(monthly: DataFrame, min_usd: int = MILLION, multiple: int
     raise no alert.
     """
     years = monthly.select(*PRODUCT_KEY, running_totals(monthly).alias("to_date"))
-    compared = years.withColumn("value_usd", F.array_max("to_date")).withColumn("previous_usd", year_before("value_usd"))
+    compared = with_growth(years.withColumn("value_usd", F.array_max("to_date")))
     threshold = F.greatest(F.col("previous_usd").cast("decimal(20,0)") * multiple, F.lit(min_usd))
     reached = F.filter("to_date", lambda total: total >= threshold)
     return compared.where(F.col("previous_usd").isNotNull() & (F.col("value_usd") >= threshold)).select(

@@ -53,9 +53,11 @@ def lookup(
     A key that the table repeats would multiply rows, which is an error unless ``check_unique`` is off.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    per_key = table.groupBy(*keys).agg(F.count("*").alias("entries"), F.sum(_row_bytes(table)).alias("bytes"))
-    size, repeated = per_key.agg(F.sum("bytes"), F.count_if(F.col("entries") > 1)).collect()[0]
-    if check_unique and repeated:
+    sizes = table.select(*keys, _row_bytes(table).alias("bytes"), F.lit(1).alias("entries"))
+    if check_unique:
+        sizes = sizes.groupBy(*keys).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("entries"))
+    size, repeated = sizes.agg(F.sum("bytes"), F.count_if(F.col("entries") > 1)).collect()[0]
+    if repeated:
         raise ValueError(f"{repeated} values of {', '.join(keys)} occur more than once and would multiply rows")
 
     join = join_on_keys if null_keys_match else DataFrame.join

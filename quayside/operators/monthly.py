@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.money import growth_pct
 from quayside.functions.periods import month_index, month_of_index, year_of_index
 from quayside.operators import gold
-from quayside.operators.gold import MONTH_COLUMNS, SERIES_KEY
+from quayside.operators.gold import MONTH_COLUMNS, SERIES, SERIES_KEY
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 0.6745
@@ -62,19 +62,20 @@ def seasonal_shares(records: DataFrame) -> DataFrame:
         )
     )
     month = F.col("pos") + 1
+    through_month = F.aggregate(F.slice("shares", 1, month), F.lit(0.0), lambda total, share: total + share)
     return profiles.select("*", F.posexplode("shares")).select(
         "ncm_code",
         month.alias("month"),
         "year_count",
         F.col("col").alias("mean_share"),
-        F.aggregate(F.slice("shares", 1, month), F.lit(0.0), lambda total, share: total + share).alias("cumulative_share"),
+        through_month.alias("cumulative_share"),
     )
 
 
 def _log_series(records: DataFrame, min_months: int) -> DataFrame:
     """The months of each state's series of a product that is long enough, with ``log_usd``."""
     months = monthly_totals(records, SERIES_KEY)
-    counted = months.withColumn("month_count", F.count("*").over(Window.partitionBy(*SERIES_KEY)).cast("int"))
+    counted = months.withColumn("month_count", F.count("*").over(Window.partitionBy(*SERIES)).cast("int"))
     return counted.where(F.col("month_count") >= min_months).withColumn("log_usd", F.ln("value_usd"))
 
 
@@ -83,7 +84,7 @@ def find_outlying_months(records: DataFrame, min_months: int = 12, threshold: fl
 
     Median and median deviation aren't moved by the outliers themselves, as mean and variance are.
     """
-    series = Window.partitionBy(*SERIES_KEY)
+    series = Window.partitionBy(*SERIES)
     deviation = F.col("log_usd") - F.col("typical")
     scored = (
         _log_series(records, min_months)
@@ -102,7 +103,7 @@ def find_level_shifts(records: DataFrame, min_months: int = 24, min_part: int =
     The best split explains the most variance on the log scale. Running sums score all splits of a
     series in one pass. A flat series has no shift.
     """
-    in_time = Window.partitionBy(*SERIES_KEY).orderBy("year", "month")
+    in_time = Window.partitionBy(*SERIES).orderBy("year", "month")
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier, later = F.col("earlier"), F.col("month_count") - F.col("earlier")
     sums = _log_series(records, min_months).withColumns(
@@ -120,5 +121,8 @@ def find_level_shifts(records: DataFrame, min_months: int = 24, min_part: int =
         .withColumn("best", F.max("score").over(whole))
     )
     tied = splits.where(F.col("score") >= F.col("best") - TIE_TOLERANCE * F.greatest("best", F.lit(TIE_TOLERANCE)))
-    earliest = F.min(F.struct(F.col("year").alias("shift_year"), F.col("month").alias("shift_month"), F.exp("shift").alias("factor")))
-    return tied.groupBy(*SERIES_KEY, "month_count").agg(earliest.alias("split")).select(*SERIES_KEY, "month_count", "split.*")
+    split = F.struct(F.col("year").alias("shift_year"), F.col("month").alias("shift_month"), "shift")
+    earliest = tied.groupBy(*SERIES_KEY, "month_count").agg(F.min(split).alias("split"))
+    return earliest.select(
+        *SERIES_KEY, "month_count", "split.shift_year", "split.shift_month", F.exp("split.shift").alias("factor")
+    )

@@ -43,8 +43,11 @@ def rank_by_value(totals: DataFrame, groups: Sequence[str], name: str, tie: str
         .count()
         .select(*band, (F.sum("count").over(from_top) - F.col("count")).alias("_rows_above"))
     )
-    order = largest_first("value_usd", tie) if tie else [F.desc("value_usd")]
-    ranked = banded.withColumn(name, (F.row_number() if tie else F.rank()).over(Window.partitionBy(*band).orderBy(*order)))
+    in_band = Window.partitionBy("_band", *groups)
+    if tie:
+        ranked = banded.withColumn(name, F.row_number().over(in_band.orderBy(*largest_first("value_usd", tie))))
+    else:
+        ranked = banded.withColumn(name, F.rank().over(in_band.orderBy(F.desc("value_usd"))))
     return (
         join_on_keys(ranked, offsets, band)
         .withColumn(name, (F.col(name) + F.col("_rows_above")).cast("int"))

@@ -30,7 +30,7 @@ class Roster:
 DEFAULT_ROSTER = Roster(1, [("Spare", "Zed")])
 
 
-def read_rosters(responses: DataFrame) -> DataFrame:
+def parse_rosters(responses: DataFrame) -> DataFrame:
     """Add each response's parsed ``roster`` and the ``outcome`` that says whether it can be used.
 
     The outcome is ``fetch_failed``, ``bad_json``, ``bad_fields`` or ``ok``. An empty list is ok.
@@ -45,7 +45,8 @@ def read_rosters(responses: DataFrame) -> DataFrame:
     )
     parsed = responses.withColumn("roster", extract_json(F.col("body"), schemas.ROSTER))
     # A one-row generator keeps later filters from parsing the body again.
-    return parsed.select(*responses.drop("body").columns, F.inline(F.array(F.struct(outcome.alias("outcome"), "roster"))))
+    judged = F.struct(outcome.alias("outcome"), "roster")
+    return parsed.select(*responses.drop("body").columns, F.inline(F.array(judged)))
 
 
 def json_with_fallback(rosters: DataFrame, default: Roster = DEFAULT_ROSTER) -> DataFrame:
@@ -71,7 +72,7 @@ def sightings(responses: DataFrame) -> DataFrame:
     Works on a stream, where it keeps one small row per response and per name as state. Every sound
     response also counts under the null name, so that row knows the newest response of all.
     """
-    sound = read_rosters(responses).where(F.col("outcome") == "ok")
+    sound = parse_rosters(responses).where(F.col("outcome") == "ok")
     once = sound.select("response_id", "fetched_at", "roster.people").dropDuplicates(["response_id"])
 
     # Reversed, a name's first element is the one that was listed last.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +11,17 @@ from quayside import schemas
 from quayside.operators import gold, silver
 from quayside.operators.gold import DEFAULT_STATE
 from quayside.plans.common import read_products, read_raw
-from quayside.plans.layers import build_gold, build_silver
+from quayside.plans.layers import build_gold, load_first_publications
 from quayside.sources.lake import Lake
 from quayside.sources.tables import local_rows
 
-# How many years one job builds. An interruption costs at most that many.
+# How many years are built together. An interruption costs at most that many.
 YEARS_PER_STEP = 8
 
 
 def backfill(lake: Lake, raw: DataFrame, products: DataFrame, years: Sequence[int], state: str = DEFAULT_STATE) -> None:
-    """Rebuild Silver and then Gold for ``years``, whatever they held. Other years aren't touched."""
-    build_silver(lake, raw, products, years)
+    """Rebuild Silver and then Gold for ``years``. Other years aren't touched."""
+    load_first_publications(lake, raw, products, years)
     build_gold(lake, years, state)
 
 
@@ -39,7 +38,7 @@ def catch_up(
     A layer is logged for a year only after its write has committed, so a half-written year is
     simply built again. ``stop_after_silver_of`` ends the run between that year's two layers.
     """
-    entries = lake.backfill_log.read().collect()
+    entries = lake.backfill_log.collect()
     run = 1 + max((entry.run for entry in entries), default=0)
     stored = {(entry.event, entry.year) for entry in entries}
 
@@ -48,14 +47,14 @@ def catch_up(
 
     def store_silver(years: Sequence[int]) -> None:
         if missing := [year for year in years if ("silver", year) not in stored]:
-            build_silver(lake, raw, products, missing)
+            load_first_publications(lake, raw, products, missing)
             record("silver", missing)
 
     record("start", [None])
-    years = sorted(row.co_ano for row in silver.filter_positive_value(raw).select("co_ano").distinct().collect())
-    pending = [year for year in years if ("gold", year) not in stored]
+    pending = [year for year in gold.years_in(silver.clean_records(raw)) if ("gold", year) not in stored]
     before_stop = [year for year in pending if stop_after_silver_of is None or year < stop_after_silver_of]
-    for step in batched(before_stop, years_per_step):
+    for first in range(0, len(before_stop), years_per_step):
+        step = before_stop[first : first + years_per_step]
         store_silver(step)
         build_gold(lake, step, state)
         record("gold", step)
@@ -64,14 +63,15 @@ def catch_up(
 
 def finished_years(lake: Lake) -> DataFrame:
     """What Silver and Gold hold for each year that the backfill log lists as finished, and in which run."""
-    finished = lake.backfill_log.read().where(F.col("event") == "gold").groupBy("year").agg(F.min("run").alias("finished_in_run"))
+    finished = lake.backfill_log.read().where(F.col("event") == "gold")
     in_silver = gold.sum_and_count(lake.silver.read(), "year").toDF("year", "silver_rows", "silver_usd")
     in_gold = gold.sum_and_count(lake.gold.read(), "year").withColumnRenamed("record_count", "gold_rows")
     return (
         finished.join(in_silver, "year")
         .join(in_gold, "year", "left")
         .fillna(0)
-        .select(*in_silver.columns, "gold_rows", gold.in_millions("gold_usd_millions"), "finished_in_run")
+        .select(*in_silver.columns, "gold_rows", gold.in_millions("gold_usd_millions"), "run")
+        .withColumnRenamed("run", "finished_in_run")
     )
 
 
@@ -87,25 +87,29 @@ def backfill_years(
 ) -> DataFrame:
     """Build Silver and Gold for a range of years, and return stored Gold.
 
-    Schedulers retry, so the backfill runs twice by default to show that a repeat adds and loses
+    Schedulers retry, so by default the backfill runs twice, to show that a repeat adds and loses
     nothing. Pass ``runs=1`` for a plain backfill.
     """
-    lake = Lake(spark, lake_dir)
+    lake, raw, products = Lake(spark, lake_dir), read_raw(spark, data_dir), read_products(spark, data_dir)
     for _ in range(runs):
-        backfill(lake, read_raw(spark, data_dir), read_products(spark, data_dir), range(first_year, last_year + 1), state)
+        backfill(lake, raw, products, range(first_year, last_year + 1), state)
     return lake.gold.read().drop("value_usd")
 
 
 def backfill_resume(
-    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, interrupt_at: int | None = 2020, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str = DEFAULT_STATE,
+    interrupt_at: int | None = 2020,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Finish an interrupted backfill without redoing its finished years, and report on every year.
 
     As a drill, a first run is stopped between Silver and Gold of ``interrupt_at``. The second is told
     nothing and finds the unfinished work in the log. Pass None to only finish what is left.
     """
-    lake = Lake(spark, lake_dir)
-    raw, products = read_raw(spark, data_dir), read_products(spark, data_dir)
+    lake, raw, products = Lake(spark, lake_dir), read_raw(spark, data_dir), read_products(spark, data_dir)
     if interrupt_at is not None:
         catch_up(lake, raw, products, state, stop_after_silver_of=interrupt_at)
     catch_up(lake, raw, products, state)

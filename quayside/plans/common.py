@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import gold, nomenclature, silver
+from quayside.operators import gold, nomenclature, roster, silver
 from quayside.sources.inputs import read_input
 
 # The last year for which all twelve months are published.
@@ -27,6 +27,10 @@ def read_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.sum_dollars(read_records(spark, data_dir), *gold.PRODUCT_KEY)
 
 
+def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "import_revisions")
+
+
 def read_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "ncm_codes")
 
@@ -38,3 +42,8 @@ def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The downloads and their lines."""
     return read_input(spark, data_dir, "deliveries"), read_input(spark, data_dir, "delivery_lines")
+
+
+def read_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved responses, parsed and judged."""
+    return roster.parse_rosters(read_input(spark, data_dir, "roster_responses"))

@@ -58,5 +58,11 @@ def tenths_label(dollars: str, unit: int, suffix: str) -> str:
     return f"({tenths} // 10) || '.' || ({tenths} % 10) || '{suffix}'"
 
 
+def magnitude(dollars: str) -> str:
+    """The short label of a positive amount: billions with one decimal, or else whole millions."""
+    return f"""CASE WHEN {dollars} >= 1000000000 THEN {tenths_label(dollars, 10**9, "B")}
+                    ELSE (({dollars} + 500000) // 1000000) || 'M' END"""
+
+
 def utc(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))"

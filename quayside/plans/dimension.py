@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quayside.operators import gold, nomenclature
 from quayside.operators.gold import DEFAULT_STATE
 from quayside.plans.common import read_products, read_records
-from quayside.plans.layers import lake_with_silver
+from quayside.plans.layers import open_lake
+from quayside.session import materialize
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
 
@@ -43,7 +44,8 @@ def product_dimension_load(spark: SparkSession, data_dir: str, *, lake_dir: str
     A repeated code would multiply the records joined to it, so repeats are merged and flagged, and
     the stored table is checked.
     """
-    fetched = _read_newest_products(spark, data_dir).withColumnsRenamed({"ncm_code": "co_ncm", "ncm_description": "no_ncm_por"})
+    source_names = {"ncm_code": "co_ncm", "ncm_description": "no_ncm_por"}
+    fetched = _read_newest_products(spark, data_dir).withColumnsRenamed(source_names)
     stored = Lake(spark, lake_dir).store("nomenclature/newest_fetch", fetched)
     if repeated := stored.groupBy("co_ncm").count().where(F.col("count") > 1).first():
         raise ValueError(f"code {repeated.co_ncm} is stored {repeated['count']} times")
@@ -56,30 +58,28 @@ def product_dimension_upsert(spark: SparkSession, data_dir: str, *, lake_dir: st
     A lake without a dimension starts from the current edition of the nomenclature.
     """
     lake = Lake(spark, lake_dir)
-    if lake.products.read().isEmpty():
+    if not lake.products.exists():
         lake.products.replace(read_products(spark, data_dir))
     return upsert_dimension(lake, _read_newest_products(spark, data_dir))
 
 
 def product_dimension_history(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Store every wording that each product has had across the fetches, with the period in which it held."""
-    return Lake(spark, lake_dir).store("nomenclature/history", nomenclature.description_history(_read_snapshots(spark, data_dir)))
+    history = nomenclature.description_history(_read_snapshots(spark, data_dir))
+    return Lake(spark, lake_dir).store("nomenclature/history", history)
 
 
 def silver_redescribe(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Give stored Silver the descriptions of the newest fetch, without reloading any raw year.
 
-    Returns the rows and dollars whose description changed, per year and code. A lake without
-    Silver gets it first.
+    Returns the rows and dollars whose description changed, per year and code.
     """
-    lake = Lake(spark, lake_dir)
-    if lake.silver.read().isEmpty():
-        lake, _ = lake_with_silver(spark, data_dir, lake.root)
-    return update_descriptions(lake, lake.store("nomenclature/newest_wordings", _read_newest_products(spark, data_dir)))
+    lake = open_lake(spark, data_dir, lake_dir)
+    return update_descriptions(lake, materialize(_read_newest_products(spark, data_dir)))
 
 
 def descriptions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each month's imports with the wording known then, so that retired and reworded codes keep their meaning."""
+    """Describe each month's imports with the wording known then, so that reworded codes keep their meaning."""
     return nomenclature.describe_as_of(read_records(spark, data_dir), _read_snapshots(spark, data_dir))
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
@@ -29,56 +30,61 @@ log = logging.getLogger(__name__)
 OnLoaded = Callable[[Mapping[int, int]], None]
 
 
-def _as_deliveries(spark: SparkSession, headers: Mapping[LandedFile, str]) -> DataFrame:
-    rows = [(file.delivery_id, file.year, checks.HTTP_OK, header) for file, header in headers.items()]
-    return local_rows(spark, rows, schemas.columns(delivery_id=schemas.LONG, file_year=schemas.INT, http_status=schemas.INT, header=schemas.TEXT))
+class LogEntry(NamedTuple):
+    """A row of the delivery log. There is one per landed file, so the log fits the driver as the listing does."""
 
+    delivery_id: int
+    year: int
+    column_names: list[str]
+    first_lines: list[str]
+    line_count: int
+    refusal: str | None
 
-def newest_accepted(entries: Sequence[Row]) -> dict[int, int]:
-    """The delivery that each year should hold, from entries of the delivery log."""
-    return {entry.year: entry.delivery_id for entry in sorted(entries, key=lambda entry: entry.delivery_id) if entry.refusal is None}
+
+def read_delivery_log(lake: Lake) -> dict[int, LogEntry]:
+    return {row.delivery_id: LogEntry(*row) for row in lake.delivery_log.collect()}
 
 
 def load_landed_files(lake: Lake, landed: Sequence[LandedFile], products: DataFrame, on_loaded: OnLoaded) -> None:
     """Check landed files, and load those that become their year's newest sound one.
 
     The log is written last. If the run stops before that, the files still count as new, and loading
-    them again does no harm. The log and the first lines are one small row per file.
+    them again does no harm.
     """
     if not landed:
         return
-    samples = {file: lake.bronze.first_lines(file, 1 + checks.SAMPLE_LINES) or [""] for file in landed}
-    described = _as_deliveries(lake.spark, {file: lines[0] for file, lines in samples.items()})
-    outcomes = checks.check_deliveries(described, lake.bronze.lines(landed), lines_hold_header=True).collect()
-    outcome_of = {outcome.delivery_id: outcome for outcome in outcomes}
-
-    entries = {entry.delivery_id: entry for entry in lake.delivery_log.read().collect()}
-    new_entry = Row(*schemas.DELIVERY_LOG.names)
-    for file, (header, *lines) in samples.items():
-        outcome = outcome_of[file.delivery_id]
-        entries[file.delivery_id] = new_entry(file.delivery_id, file.year, delimited.split_line(header), lines, outcome.line_count, outcome.refusal)
-        if outcome.refusal:
-            log.warning("refused delivery %s for %s: %s", file.delivery_id, file.year, outcome.refusal)
-
-    wanted = newest_accepted(list(entries.values()))
-    if winners := [file for file in landed if wanted.get(file.year) == file.delivery_id]:
-        records = checks.sound_records(lake.bronze.lines(winners), described)
-        build_silver(lake, records, products, [file.year for file in winners])
-        on_loaded({file.year: file.delivery_id for file in winners})
+    starts = {file: lake.bronze.first_lines(file, 1 + checks.SAMPLE_LINES) for file in landed}
+    headers = [(file.delivery_id, file.year, None, checks.HTTP_OK, lines[0]) for file, lines in starts.items()]
+    deliveries = local_rows(lake.spark, headers, schemas.DELIVERIES)
+    checked = checks.check_deliveries(deliveries, lake.bronze.lines(landed), lines_hold_header=True)
+    outcomes = {row.delivery_id: (row.line_count, row.refusal) for row in checked.collect()}
+
+    entries = read_delivery_log(lake)
+    for file, (header, *lines) in starts.items():
+        entry = LogEntry(file.delivery_id, file.year, delimited.split_line(header), lines, *outcomes[file.delivery_id])
+        entries[file.delivery_id] = entry
+        if entry.refusal:
+            log.warning("refused delivery %s for %s: %s", entry.delivery_id, entry.year, entry.refusal)
+
+    newest_sound = {entry.year: delivery_id for delivery_id, entry in sorted(entries.items()) if not entry.refusal}
+    if winners := [file for file in landed if newest_sound.get(file.year) == file.delivery_id]:
+        loaded = {file.year: file.delivery_id for file in winners}
+        build_silver(lake, checks.sound_records(lake.bronze.lines(winners), deliveries), products, loaded)
+        on_loaded(loaded)
     lake.delivery_log.replace(local_rows(lake.spark, entries.values(), schemas.DELIVERY_LOG))
 
 
 def ingest(lake: Lake, deliveries: DataFrame, lines: DataFrame, products: DataFrame, on_loaded: OnLoaded) -> None:
-    """Land the new downloads, and load every landed file that hasn't been handled yet."""
-    for failed in deliveries.where(~checks.has_file()).select("delivery_id", "file_year", "http_status").toLocalIterator():
-        log.warning("refused delivery %s for %s: no file came, HTTP status %s", *failed)
+    """Land the new downloads, note those that brought no file, and load what hasn't been handled yet."""
+    lake.store("logs/failed_downloads", deliveries.where(~checks.has_file()))
     lake.bronze.land(deliveries.where(checks.has_file()), lines)
-    handled = {entry.delivery_id for entry in lake.delivery_log.read().select("delivery_id").collect()}
-    load_landed_files(lake, [file for file in lake.bronze.files() if file.delivery_id not in handled], products, on_loaded)
+    handled = read_delivery_log(lake)
+    new_files = [file for file in lake.bronze.files() if file.delivery_id not in handled]
+    load_landed_files(lake, new_files, products, on_loaded)
 
 
 def request_gold(lake: Lake, loaded: Mapping[int, int]) -> None:
-    """Queue a Gold run for each loaded year, for ``layers.serve_gold_requests``. Its id is the delivery's."""
+    """Queue a Gold run for each loaded year. A run's id is that of the delivery that triggered it."""
     requests = [(delivery_id, "triggered", None, f"{year:04d}") for year, delivery_id in loaded.items()]
     lake.gold_requests.append(local_rows(lake.spark, requests, schemas.RUN_REQUESTS))
 
@@ -86,7 +92,7 @@ def request_gold(lake: Lake, loaded: Mapping[int, int]) -> None:
 def bronze_landing(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Land each year's newest successful download in Bronze, unchanged, and report on every year.
 
-    The files are counted again after landing, and the job fails if a line or a byte went missing.
+    The files are measured again after landing, and the job fails if a line or a byte went missing.
     A year that never downloaded is reported as unavailable.
     """
     lake = Lake(spark, lake_dir)
@@ -94,33 +100,31 @@ def bronze_landing(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
     chosen = checks.newest_downloads(deliveries)
     lake.bronze.land(chosen, lines)
 
-    def measure(lines: DataFrame, name: str) -> DataFrame:
-        return lines.groupBy("delivery_id").agg(F.count("*").alias(f"{name}_count"), F.sum(F.length("raw_line")).alias(f"{name}_bytes"))
-
     ids = {row.delivery_id for row in chosen.select("delivery_id").collect()}
-    landed = lake.bronze.lines([file for file in lake.bronze.files() if file.delivery_id in ids])
-    sizes = (
-        chosen.join(measure(lines.where(F.col("delivery_id").isin(ids)), "line"), "delivery_id", "left")
-        .join(measure(landed, "landed"), "delivery_id", "left")
-        .fillna(0, ["line_count", "line_bytes", "landed_count", "landed_bytes"])
+    delivered = (
+        lines.where(F.col("delivery_id").isin(ids))
+        .groupBy("delivery_id")
+        .agg(F.count("*").alias("line_count"), F.sum(F.length("raw_line")).alias("line_bytes"))
+    )
+    on_disk = lake.bronze.measure([file for file in lake.bronze.files() if file.delivery_id in ids])
+    sizes = chosen.join(delivered, "delivery_id", "left").fillna(0).join(on_disk, "delivery_id", "left")
+
+    # A file also holds its header, and one line end per line.
+    file_lines = F.col("line_count") + 1
+    file_bytes = F.length(encode_line(F.col("header"))) + F.col("line_bytes") + file_lines
+    status = (
+        F.when(F.col("delivery_id").isNull(), "unavailable")
+        .when((F.col("file_lines") == file_lines) & (F.col("file_bytes") == file_bytes), "landed")
+        .otherwise(F.raise_error(F.format_string("delivery %d differs from its landed file", "delivery_id")))
     )
-    header_bytes = F.length(encode_line(F.col("header")))
-    intact = (F.col("landed_count") == F.col("line_count") + 1) & (F.col("landed_bytes") == F.col("line_bytes") + header_bytes)
-    report = (
-        deliveries.select("file_year")
-        .distinct()
-        .join(sizes, "file_year", "left")
-        .select(
-            F.col("file_year").alias("year"),
-            file_name(F.col("file_year")).alias("file_name"),
-            F.when(F.col("delivery_id").isNull(), "unavailable")
-            .when(intact, "landed")
-            .otherwise(F.raise_error(F.format_string("delivery %d differs from its landed file", "delivery_id")))
-            .alias("status"),
-            "delivery_id",
-            "line_count",
-            "line_bytes",
-        )
+    years = deliveries.select("file_year").distinct().join(sizes, "file_year", "left")
+    report = years.select(
+        F.col("file_year").alias("year"),
+        file_name(F.col("file_year")).alias("file_name"),
+        status.alias("status"),
+        "delivery_id",
+        "line_count",
+        "line_bytes",
     )
     return lake.store("reports/bronze_landing", report)
 
@@ -129,10 +133,11 @@ def yearly_ingestion(spark: SparkSession, data_dir: str, *, lake_dir: str | None
     """The yearly load: land the downloads, check each file, and store every year's newest sound one in Silver.
 
     A faulty file is refused whole and leaves its year as it was. Each loaded year is queued for
-    Gold. Returns stored Silver.
+    ``gold_requested_runs``. Returns stored Silver.
     """
     lake = Lake(spark, lake_dir)
-    ingest(lake, *read_deliveries(spark, data_dir), read_products(spark, data_dir), lambda loaded: request_gold(lake, loaded))
+    deliveries, lines = read_deliveries(spark, data_dir)
+    ingest(lake, deliveries, lines, read_products(spark, data_dir), lambda loaded: request_gold(lake, loaded))
     return lake.silver.read()
 
 
@@ -150,7 +155,8 @@ def files_to_reports(
     Returns the three results as one list: ``gold`` and ``series`` in millions, ``race`` in billions.
     """
     lake = Lake(spark, lake_dir, landing_dir)
-    ingest(lake, *read_deliveries(spark, data_dir), read_products(spark, data_dir), lambda loaded: build_gold(lake, list(loaded), state))
+    deliveries, lines = read_deliveries(spark, data_dir)
+    ingest(lake, deliveries, lines, read_products(spark, data_dir), lambda loaded: build_gold(lake, loaded, state))
     race, series = publish_state_race(lake), publish_product_series(lake, code, state)
     return (
         lake.gold.read()
@@ -161,7 +167,13 @@ def files_to_reports(
 
 
 def load_yearly_files(
-    spark: SparkSession, data_dir: str, *, files_dir: str, years: Sequence[int], state: str = DEFAULT_STATE, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_dir: str,
+    years: Sequence[int],
+    state: str = DEFAULT_STATE,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Load plain ``IMP_<year>.csv`` files from ``files_dir`` into Silver and Gold, and return those Gold years.
 
@@ -175,7 +187,7 @@ def load_yearly_files(
 
 
 def bronze_inspect(spark: SparkSession, data_dir: str, *, lines: int = checks.SAMPLE_LINES) -> DataFrame:
-    """Show the column names and the first lines of every downloaded file, to check structure and encoding by eye."""
+    """Show the column names and first lines of every downloaded file, to check structure and encoding by eye."""
     return checks.sample_lines(*read_deliveries(spark, data_dir), lines)
 
 
@@ -192,12 +204,13 @@ def bronze_scan_quarantine(spark: SparkSession, data_dir: str, *, lake_dir: str
     """Read every downloaded file into one typed table, and set faulty lines aside with their raw bytes.
 
     The lenient counterpart of the yearly load, for when most of a faulty file is still of use. One
-    write fills both tables, as two partitions, so each line lands in exactly one of them.
+    write fills ``zone=records`` and ``zone=quarantine``, so each line lands in exactly one of them.
     """
     deliveries, lines = read_deliveries(spark, data_dir)
-    parsed = checks.parse_lines(lines, deliveries.where(checks.downloaded()))
     faulty = F.col("fault").isNotNull()
-    routed = parsed.withColumns({"raw_line": F.when(faulty, F.col("raw_line")), "zone": F.when(faulty, "quarantine").otherwise("records")})
+    routed = checks.parse_lines(lines, deliveries.where(checks.downloaded())).withColumns(
+        {"raw_line": F.when(faulty, F.col("raw_line")), "zone": F.when(faulty, "quarantine").otherwise("records")}
+    )
     table = Lake(spark, lake_dir).partitioned_table("typed_lines", routed.schema, "zone")
     table.replace(["records", "quarantine"], routed)
     return table.read().select("line_id", "delivery_id", "fault", *schemas.BRONZE.names)

@@ -1,6 +1,7 @@
 """Building Silver and Gold, and the two chart reports drawn from them.
 
-The ``build_`` and ``publish_`` steps work on any lake, and the other job modules reuse them.
+The functions that take a ``lake`` are the steps, which the other job modules reuse. A job that needs
+Silver uses the stored one; only a lake without Silver first gets it from the import records.
 """
 
 from __future__ import annotations
@@ -21,22 +22,56 @@ from quayside.session import materialize
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
 
+Years = Collection[int]
 
-def build_silver(lake: Lake, raw: DataFrame, products: DataFrame, years: Collection[int] | None = None) -> list[int]:
-    """Replace the given years of Silver, or else those that ``raw`` has rows for. Returns the years."""
-    rows = silver.to_silver(raw, products)
+
+def build_silver(lake: Lake, raw: DataFrame, products: DataFrame, years: Years | None = None) -> None:
+    """Replace the given years of Silver, or else those that ``raw`` has rows for. Nothing is shuffled.
+
+    The writer needs each task's rows sorted by year, which is cheaper before they carry descriptions.
+    Sorting by state too lets Gold skip most of each file.
+    """
+    rows = silver.to_silver(raw.sortWithinPartitions("co_ano", "sg_uf_ncm"), products)
+    if years is None:
+        lake.silver.write(rows)
+    else:
+        lake.silver.replace(years, rows)
+
+
+def load_first_publications(lake: Lake, raw: DataFrame, products: DataFrame, years: Years | None = None) -> None:
+    """Build Silver from first publications, which never replace a year that holds a revision."""
+    revised = lake.held_revisions()
     if years is None:
-        return lake.silver.write(rows)
-    lake.silver.replace(years, rows)
-    return sorted(years)
+        build_silver(lake, raw.where(~F.col("co_ano").isin(list(revised))), products)
+    else:
+        build_silver(lake, raw, products, [year for year in years if year not in revised])
+
 
+def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None, years: Years | None = None) -> Lake:
+    """The lake at ``lake_dir``, with Silver. A throwaway lake only gets the ``years`` that the job needs."""
+    lake = Lake(spark, lake_dir)
+    if not lake.silver.years():
+        build_silver(lake, read_raw(spark, data_dir), read_products(spark, data_dir), None if lake_dir else years)
+    return lake
 
-def build_gold(lake: Lake, years: Collection[int], state: str | None = DEFAULT_STATE) -> None:
-    """Replace the given years of Gold from stored Silver, with their rows in ranking order."""
-    ranking = gold.state_product_ranking(lake.silver.read(years), state)
+
+def store_gold(lake: Lake, years: Years, silver_rows: DataFrame, state: str | None = DEFAULT_STATE) -> None:
+    """Replace the given years of Gold with the ranking of ``silver_rows``, stored in ranking order."""
+    ranking = gold.state_product_ranking(silver_rows, state)
     lake.gold.replace(years, ranking, order=[F.asc_nulls_last("state"), "position"])
 
 
+def build_gold(lake: Lake, years: Years, state: str | None = DEFAULT_STATE) -> None:
+    """Replace the given years of Gold from the same years of stored Silver."""
+    if years:
+        store_gold(lake, years, lake.silver.read(years), state)
+
+
+def complete_gold(lake: Lake, state: str | None = DEFAULT_STATE) -> None:
+    """Build Gold for the years of Silver that it doesn't have yet."""
+    build_gold(lake, set(lake.silver.years()) - set(lake.gold.years()), state)
+
+
 def _publish(lake: Lake, name: str, report: DataFrame) -> DataFrame:
     """Store a report. An empty one isn't written, so no blank chart replaces a good one."""
     report = materialize(report)
@@ -48,84 +83,95 @@ def publish_state_race(lake: Lake, k: int = charts.RACE_SIZE) -> DataFrame:
 
 
 def publish_product_series(lake: Lake, code: str = DEFAULT_PRODUCT, state: str = DEFAULT_STATE) -> DataFrame:
-    return _publish(lake, f"product_series_{quote(code, safe='')}", charts.series_points(lake.gold.read(), code, state))
+    name = quote(f"product_series_{state}_{code}", safe="")
+    return _publish(lake, name, charts.series_points(lake.gold.read(), code, state))
 
 
 def serve_gold_requests(lake: Lake, requests: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
-    """Build Gold once for each year that ``requests`` ask for, and report every request's outcome."""
+    """Build Gold once for each year that ``requests`` ask for, and store every request's outcome."""
     runs = requests.select("run_id", resolve_year(F.col("interval_start"), F.col("target_year")).alias("year"))
-    requested = [row.year for row in runs.select("year").dropna().distinct().collect()]
-    available = [row.year for row in lake.silver.read(requested).select("year").distinct().collect()]
+    available = gold.years_in(lake.silver.read(gold.years_in(runs)))
     build_gold(lake, available, state)
 
-    figures = gold.sum_and_count(lake.gold.read(available), "year")
     built = F.col("year").isin(available)
-    return runs.join(figures, "year", "left").select(
+    outcomes = runs.join(gold.sum_and_count(lake.gold.read(available), "year"), "year", "left").select(
         "run_id",
         "year",
         F.when(F.col("year").isNull(), "invalid").when(built, "built").otherwise("missing").alias("status"),
         F.when(built, F.coalesce("record_count", F.lit(0))).alias("product_count"),
         F.when(built, scale_units(F.coalesce("value_usd", F.lit(0)), MILLION)).alias("total_usd"),
     )
-
-
-def lake_with_silver(spark: SparkSession, data_dir: str, lake_dir: str | None) -> tuple[Lake, list[int]]:
-    """A lake whose Silver was just built from all import records, and the years that it got."""
-    lake = Lake(spark, lake_dir)
-    return lake, build_silver(lake, read_raw(spark, data_dir), read_products(spark, data_dir))
+    return lake.store("reports/gold_runs", outcomes)
 
 
 def silver_imports(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Store the import records that have a value, with product descriptions, as Silver by year.
 
-    Silver is the clean record-level table that every report starts from. Returns all stored years.
+    Silver is the clean record-level table that Gold and the charts start from. Returns all stored years.
     """
-    lake, _ = lake_with_silver(spark, data_dir, lake_dir)
+    lake = Lake(spark, lake_dir)
+    load_first_publications(lake, read_raw(spark, data_dir), read_products(spark, data_dir))
     return lake.silver.read()
 
 
 def gold_product_ranking(
-    spark: SparkSession, data_dir: str, *, year: int = LAST_COMPLETE_YEAR, state: str = DEFAULT_STATE, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = LAST_COMPLETE_YEAR,
+    state: str = DEFAULT_STATE,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Build one year of Gold: every product that a state imported, in millions of dollars, largest first."""
-    lake = Lake(spark, lake_dir)
-    build_silver(lake, read_raw(spark, data_dir), read_products(spark, data_dir), [year])
+    lake = open_lake(spark, data_dir, lake_dir, [year])
     build_gold(lake, [year], state)
     return lake.gold.read([year]).drop("value_usd")
 
 
-def gold_requested_runs(spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, lake_dir: str | None = None) -> DataFrame:
+def gold_requested_runs(
+    spark: SparkSession, data_dir: str, *, queued: bool = False, state: str = DEFAULT_STATE, lake_dir: str | None = None
+) -> DataFrame:
     """Serve the requests to build Gold, each for its target year or else its scheduled one.
 
-    A request is reported as built, as missing if Silver lacks its year, or as invalid. One bad
-    request doesn't stop the others.
+    A request is reported as built, as missing if Silver lacks its year, or as invalid; a bad one
+    doesn't stop the others. With ``queued``, the requests are those that the yearly load left in the
+    lake, and they are cleared once served.
     """
-    lake, _ = lake_with_silver(spark, data_dir, lake_dir)
-    return serve_gold_requests(lake, read_input(spark, data_dir, "run_requests"), state)
+    lake = open_lake(spark, data_dir, lake_dir)
+    if not queued:
+        return serve_gold_requests(lake, read_input(spark, data_dir, "run_requests"), state)
+    outcomes = serve_gold_requests(lake, lake.gold_requests.read(), state)
+    lake.gold_requests.replace(lake.gold_requests.read().limit(0))
+    return outcomes
 
 
-def state_race_frames(spark: SparkSession, data_dir: str, *, k: int = charts.RACE_SIZE, lake_dir: str | None = None) -> DataFrame:
+def state_race_frames(
+    spark: SparkSession, data_dir: str, *, k: int = charts.RACE_SIZE, lake_dir: str | None = None
+) -> DataFrame:
     """Publish the data for a bar chart race of the largest importing states, one frame per year.
 
     Each bar comes with its slot, its label and a palette position that its state keeps in all frames.
     """
-    lake, _ = lake_with_silver(spark, data_dir, lake_dir)
-    return publish_state_race(lake, k)
+    return publish_state_race(open_lake(spark, data_dir, lake_dir), k)
 
 
 def product_series(
-    spark: SparkSession, data_dir: str, *, code: str = DEFAULT_PRODUCT, state: str = DEFAULT_STATE, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    code: str = DEFAULT_PRODUCT,
+    state: str = DEFAULT_STATE,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Publish the data for a line chart of one state's yearly imports of one product, read from Gold."""
-    lake, years = lake_with_silver(spark, data_dir, lake_dir)
-    build_gold(lake, years, state)
+    lake = open_lake(spark, data_dir, lake_dir)
+    complete_gold(lake, state)
     return publish_product_series(lake, code, state)
 
 
 def product_rank(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Build Gold for all states at once, with each product's rank. Equal totals share a rank."""
-    schema = schemas.columns(schemas.DESCRIBED_TOTALS, product_rank=schemas.INT)
-    table = Lake(spark, lake_dir).partitioned_table("gold/product_ranks", schema)
+    table = Lake(spark, lake_dir).partitioned_table("gold/product_ranks", schemas.PRODUCT_RANKS)
     ranked = gold.describe(gold.rank_products(read_totals(spark, data_dir)), read_products(spark, data_dir))
     table.write(ranked.withColumn("total_usd", gold.in_millions()), order=[F.asc_nulls_last("state"), "product_rank"])
     return table.read()

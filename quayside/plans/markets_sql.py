@@ -1,12 +1,10 @@
 """What the jobs of ``markets`` return, in DuckDB SQL."""
 
-from quayside.plans.common_sql import RANKED, RECORDS, STATE_RANKS, TOTALS, tenths_label
+from quayside.plans.common_sql import RANKED, RECORDS, STATE_RANKS, TOTALS, magnitude
 
 STATE_TOTALS = f"""
 WITH {STATE_RANKS}
-SELECT year, state, value_usd / 1e9 AS total_usd, position,
-       CASE WHEN value_usd >= 1000000000 THEN {tenths_label("value_usd", 10**9, "B")}
-            ELSE ((value_usd + 500000) // 1000000) || 'M' END AS label
+SELECT year, state, value_usd / 1e9 AS total_usd, position, {magnitude("value_usd")} AS label
 FROM state_ranks
 """
 

@@ -5,25 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import estimates, quality, silver
+from quayside.operators import estimates, gold, quality, silver
 from quayside.operators.gold import DEFAULT_STATE
 from quayside.plans.common import read_raw, read_records
-from quayside.plans.layers import build_gold, lake_with_silver
+from quayside.plans.layers import complete_gold, open_lake
 from quayside.sources.lake import Lake
 
 
 def check_layers(lake: Lake, raw: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     """Store the account of ``raw`` against stored Silver and Gold, and fail if a year doesn't add up."""
-    account = lake.store("reports/reconciliation", quality.reconcile(raw, lake.silver.read(), lake.gold.read(), state))
-    if unbalanced := sorted(row.year for row in account.where(~F.col("balanced")).select("year").collect()):
+    account = quality.reconcile(raw, lake.silver.read(), lake.gold.read(), state)
+    stored = lake.store("reports/reconciliation", account)
+    if unbalanced := gold.years_in(stored.where(~F.col("balanced"))):
         raise ValueError(f"rows or dollars don't add up across the layers in {unbalanced}")
-    return account.drop("balanced")
+    return stored.drop("balanced")
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, lake_dir: str | None = None) -> DataFrame:
-    """Build Silver and Gold, and account for every raw row and dollar in them, year by year."""
-    lake, years = lake_with_silver(spark, data_dir, lake_dir)
-    build_gold(lake, years, state)
+def layer_reconciliation(
+    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, lake_dir: str | None = None
+) -> DataFrame:
+    """Account for every raw row and dollar in stored Silver and Gold, year by year, and fail if any is missing."""
+    lake = open_lake(spark, data_dir, lake_dir)
+    complete_gold(lake, state)
     return check_layers(lake, read_raw(spark, data_dir), state)
 
 
@@ -47,7 +50,8 @@ def audit_sample(spark: SparkSession, data_dir: str, *, size: int = 20, seed: in
 
     A record is identified by its file and its place in it, so the same files give the same sample.
     """
-    place = ["source_file", "source_row"]
-    raw = read_raw(spark, data_dir).select("*", F.col("_metadata.file_name").alias(place[0]), F.col("_metadata.row_index").alias(place[1]))
-    sample = estimates.stratified_sample(silver.clean_records(raw, place), ["year", *place], size, seed)
-    return sample.select("year", "state", "draw", "month", "country_code", "ncm_code", "value_usd", "stratum_rows", "weight")
+    place = {"source_file": F.col("_metadata.file_name"), "source_row": F.col("_metadata.row_index")}
+    records = silver.clean_records(read_raw(spark, data_dir).withColumns(place), keep=list(place))
+    return estimates.stratified_sample(records, ["year", *place], size, seed).select(
+        "year", "state", "draw", "month", "country_code", "ncm_code", "value_usd", "stratum_rows", "weight"
+    )

@@ -2,53 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.operators import gold, revisions, silver
-from quayside.plans.common import read_products, read_raw, read_totals
-from quayside.plans.layers import build_silver
-from quayside.sources.inputs import read_input
+from quayside.plans.common import read_products, read_raw, read_revisions, read_totals
+from quayside.plans.layers import build_gold, build_silver, open_lake
 from quayside.sources.lake import Lake
-from quayside.sources.tables import PartitionedTable, local_rows
-
-TOTAL_CHANGES = schemas.columns(
-    year=schemas.INT, state=schemas.TEXT, ncm_code=schemas.TEXT, change=schemas.TEXT, old_usd=schemas.LONG, new_usd=schemas.LONG
-)
-
-
-def held_revisions(lake: Lake) -> dict[int, int]:
-    """The revision that each revised year of Silver holds."""
-    return dict(lake.revision_log.read().collect())
+from quayside.sources.tables import PartitionedTable
 
 
-def log_revisions(lake: Lake, held: Mapping[int, int]) -> None:
-    lake.revision_log.replace(local_rows(lake.spark, held.items(), schemas.REVISION_LOG))
+def reload_years(lake: Lake, published: DataFrame, products: DataFrame, state: str = gold.DEFAULT_STATE) -> list[int]:
+    """Replace each year of Silver for which ``published`` has a newer revision, and return those years.
 
-
-def load_first_publications(lake: Lake, raw: DataFrame, products: DataFrame) -> list[int]:
-    """Build Silver from first publications, except for the years that already hold a revision."""
-    return build_silver(lake, raw.where(~F.col("co_ano").isin(list(held_revisions(lake)))), products)
-
-
-def reload_years(lake: Lake, published: DataFrame, products: DataFrame) -> list[int]:
-    """Replace each year of Silver for which ``published`` has a newer revision. Returns those years."""
-    held = held_revisions(lake)
+    Gold follows for the years that it has. The revisions are logged last, so a failed reload is redone.
+    """
+    held = lake.held_revisions()
     offered = revisions.newest_revision_ids(published)
     newer = {year: revision for year, revision in offered.items() if year not in held or revision > held[year]}
     if newer:
-        build_silver(lake, revisions.select_revisions(published, newer), products, list(newer))
-        log_revisions(lake, held | newer)
+        build_silver(lake, revisions.select_revisions(published, newer), products, newer)
+        build_gold(lake, newer.keys() & lake.gold.years(), state)
+        lake.log_revisions(held | newer)
     return sorted(newer)
 
 
 def merge_revisions(totals: PartitionedTable, changes: PartitionedTable, published: DataFrame) -> list[int]:
     """Bring stored ``totals`` in line with the newest revisions, and return the years that changed.
 
-    The changes are stored before they are applied, so that no change goes unpublished.
+    The changes are stored before they are applied, so that none goes unpublished. ``changes`` keeps
+    the latest ones of each year.
     """
     newest = revisions.newest_revision_ids(published)
     revised = gold.sum_dollars(silver.clean_records(revisions.select_revisions(published, newest)), *gold.PRODUCT_KEY)
@@ -58,14 +42,15 @@ def merge_revisions(totals: PartitionedTable, changes: PartitionedTable, publish
     return years
 
 
-def reload_revised_years(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+def reload_revised_years(
+    spark: SparkSession, data_dir: str, *, state: str = gold.DEFAULT_STATE, lake_dir: str | None = None
+) -> DataFrame:
     """Replace whole years of Silver with their newest corrected publication, and leave the others alone.
 
     Returns Silver's rows and dollars per year, month and state, with the revision that each year holds.
     """
-    lake, products = Lake(spark, lake_dir), read_products(spark, data_dir)
-    load_first_publications(lake, read_raw(spark, data_dir), products)
-    reload_years(lake, read_input(spark, data_dir, "import_revisions"), products)
+    lake = open_lake(spark, data_dir, lake_dir)
+    reload_years(lake, read_revisions(spark, data_dir), read_products(spark, data_dir), state)
     return (
         gold.sum_and_count(lake.silver.read(), "year", "month", "state")
         .join(lake.revision_log.read(), "year", "left")
@@ -81,10 +66,9 @@ def gold_revision_merge(spark: SparkSession, data_dir: str, *, lake_dir: str | N
     """
     lake = Lake(spark, lake_dir)
     totals = lake.partitioned_table("gold/product_totals", schemas.PRODUCT_TOTALS)
-    changes = lake.partitioned_table("gold/product_total_changes", TOTAL_CHANGES)
-    known = [row.year for row in totals.read().select("year").union(changes.read().select("year")).distinct().collect()]
-    totals.write(read_totals(spark, data_dir).where(~F.col("year").isin(known)).hint("rebalance", "year"))
-    merge_revisions(totals, changes, read_input(spark, data_dir, "import_revisions"))
+    changes = lake.partitioned_table("gold/product_total_changes", schemas.TOTAL_CHANGES)
+    totals.write(read_totals(spark, data_dir).where(~F.col("year").isin(totals.years())).hint("rebalance", "year"))
+    merge_revisions(totals, changes, read_revisions(spark, data_dir))
     return changes.read()
 
 
@@ -93,7 +77,7 @@ def revision_record_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records have no key, so a corrected value shows as one record withdrawn and one added.
     """
-    published = read_input(spark, data_dir, "import_revisions")
+    published = read_revisions(spark, data_dir)
     newest = revisions.newest_revision_ids(published)
     first = read_raw(spark, data_dir).where(F.col("co_ano").isin(list(newest)))
     return revisions.changed_records(first, revisions.select_revisions(published, newest))
@@ -101,6 +85,6 @@ def revision_record_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_totals_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each republication of a year moved the states' totals and ranks from the one before."""
-    published = read_input(spark, data_dir, "import_revisions")
+    published = read_revisions(spark, data_dir)
     first = read_raw(spark, data_dir).where(F.col("co_ano").isin(list(revisions.newest_revision_ids(published))))
     return revisions.state_movements(first, published)

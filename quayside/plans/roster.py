@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from quayside.operators import roster
 from quayside.operators.roster import DEFAULT_GREETING, DEFAULT_ROSTER, Roster
-from quayside.sources.inputs import read_input
+from quayside.plans.common import read_rosters
 
 
-def read_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roster.read_rosters(read_input(spark, data_dir, "roster_responses"))
-
-
-def roster_messages(spark: SparkSession, data_dir: str, *, default: Roster = DEFAULT_ROSTER, greeting: str = DEFAULT_GREETING) -> DataFrame:
+def roster_messages(
+    spark: SparkSession, data_dir: str, *, default: Roster = DEFAULT_ROSTER, greeting: str = DEFAULT_GREETING
+) -> DataFrame:
     """Write one greeting for each person in each response, taking the default roster where a response is unusable."""
     people = roster.explode_records(roster.json_with_fallback(read_rosters(spark, data_dir), default))
     return roster.record_message(people, greeting).select("response_id", "number", "craft", "name", "message")

@@ -12,6 +12,7 @@ LONG = T.LongType()
 DOUBLE = T.DoubleType()
 TEXT = T.StringType()
 BYTES = T.BinaryType()
+FLAG = T.BooleanType()
 INSTANT = T.TimestampType()
 
 
@@ -63,6 +64,13 @@ PRODUCT_TOTALS = columns(year=INT, state=TEXT, ncm_code=TEXT, value_usd=LONG)
 # total_usd is in millions. Gold also keeps the whole dollars, so that sums over it stay exact.
 DESCRIBED_TOTALS = columns(year=INT, state=TEXT, ncm_code=TEXT, ncm_description=TEXT, total_usd=DOUBLE)
 GOLD = columns(DESCRIBED_TOTALS, position=INT, value_usd=LONG)
+PRODUCT_RANKS = columns(DESCRIBED_TOTALS, product_rank=INT)
+LIVE_TOTALS = columns(DESCRIBED_TOTALS, record_count=LONG)
+
+TOTAL_CHANGES = columns(year=INT, state=TEXT, ncm_code=TEXT, change=TEXT, old_usd=LONG, new_usd=LONG)
+MONTHLY_RACE = columns(year=INT, month=INT, position=INT, state=TEXT, total_usd=DOUBLE)
+SURGE_ALERTS = columns(year=INT, state=TEXT, ncm_code=TEXT, alert_month=INT, year_to_date_usd=LONG, previous_usd=LONG)
+PERSONS = columns(name=TEXT, craft=TEXT, first_seen=INSTANT, last_seen=INSTANT, response_count=LONG, aboard=FLAG)
 
 DELIVERY_LOG = columns(
     delivery_id=LONG,

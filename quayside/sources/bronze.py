@@ -22,12 +22,18 @@ from quayside.sources.tables import local_rows, overwrite_partitions
 
 _LANDED_PATH = re.compile(r"delivery_id=(-?\d+)/file_name=IMP_(-?\d+)\.csv$")
 _PARTITIONS = schemas.columns(delivery_id=schemas.LONG, file_name=schemas.TEXT)
+_LINES = schemas.columns(delivery_id=schemas.LONG, raw_line=schemas.BYTES, piece=schemas.TEXT, size=schemas.LONG)
 
 
 def file_name(year: Column) -> Column:
     return F.concat(F.lit("IMP_"), year.cast("string"), F.lit(".csv"))
 
 
+def delivery_of(path: Column) -> Column:
+    """The id of the delivery that a landed piece belongs to."""
+    return F.regexp_extract(path, r"delivery_id=(-?\d+)/file_name=[^/]+/[^/]+$", 1).try_cast("long")
+
+
 @dataclass(frozen=True, order=True)
 class LandedFile:
     delivery_id: int
@@ -48,7 +54,7 @@ class Bronze:
         new = deliveries.where(~F.col("delivery_id").isin([file.delivery_id for file in self.files()]))
         named = new.select("delivery_id", file_name(F.col("file_year")).alias("file_name"), "header")
         headers = named.select(*_PARTITIONS.names, encode_line(F.col("header")).alias("raw_line"))
-        bodies = lookup(lines, named.drop("header"), "delivery_id", how="inner")
+        bodies = lookup(lines, named.drop("header"), "delivery_id", how="inner", check_unique=False)
         in_order = bodies.unionByName(headers, allowMissingColumns=True).orderBy(
             *_PARTITIONS.names, F.asc_nulls_first("line_id")
         )
@@ -75,20 +81,26 @@ class Bronze:
         """The first lines of a file, beginning with its header."""
         return [line.decode(ENCODING) for line in files.first_lines(self.spark, file.path, count)]
 
+    def _scan(self, landed: Sequence[LandedFile]) -> DataFrame:
+        if not landed:
+            return local_rows(self.spark, [], _LINES)
+        reader = self.spark.read.schema(schemas.columns(_PARTITIONS, value=schemas.TEXT)).option("basePath", self.path)
+        return reader.text([file.path for file in landed], lineSep="\n").selectExpr(
+            "delivery_id", "binary(value) AS raw_line", "_metadata.file_name AS piece", "_metadata.file_size AS size"
+        )
+
     def lines(self, landed: Sequence[LandedFile]) -> DataFrame:
         """``delivery_id`` and ``raw_line`` for every line of the files, their headers included."""
-        schema = schemas.columns(_PARTITIONS, value=schemas.TEXT)
-        if landed:
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            text = reader.text([file.path for file in landed], lineSep="\n")
-        else:
-            text = local_rows(self.spark, [], schema)
-        return text.select("delivery_id", F.col("value").cast("binary").alias("raw_line"))
+        return self._scan(landed).select("delivery_id", "raw_line")
+
+    def measure(self, landed: Sequence[LandedFile]) -> DataFrame:
+        """``file_lines`` and ``file_bytes`` of each file as it is on disk."""
+        pieces = self._scan(landed).groupBy("delivery_id", "piece", "size").count()
+        return pieces.groupBy("delivery_id").agg(F.sum("count").alias("file_lines"), F.sum("size").alias("file_bytes"))
 
     def watch(self) -> DataFrame:
         """A stream with the ``delivery_id`` of each new piece. The pieces' contents aren't read."""
         files.make_folder(self.spark, self.path)
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         pieces = self.spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
-        delivery_id = F.regexp_extract("path", r"delivery_id=(-?\d+)/file_name=[^/]+/[^/]+$", 1)
-        return pieces.load(self.path).select(delivery_id.try_cast("long").alias("delivery_id"))
+        return pieces.load(self.path).select(delivery_of(F.col("path")).alias("delivery_id"))

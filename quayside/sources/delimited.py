@@ -7,9 +7,9 @@ because Spark applies a schema by position and would silently swap reordered col
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,69 +18,75 @@ from pyspark.sql.types import StructField
 from quayside import schemas
 from quayside.functions.delimited import ENCODING, QUOTE, SEPARATOR, whole_number
 from quayside.sources import files
+from quayside.sources.bronze import file_name
 from quayside.sources.tables import local_rows
 
+_TEXT_FIELDS = schemas.columns(**dict.fromkeys([*schemas.BRONZE.names, "path"], schemas.TEXT))
+
 
 def split_line(line: str, separator: str = SEPARATOR) -> list[str]:
-    """The fields of a header or of a sampled line."""
-    return next(csv.reader(line.splitlines()[:1], delimiter=separator, quotechar=QUOTE), [])
+    """The fields of one line, such as a header."""
+    return next(csv.reader([line.replace("\r", "")], delimiter=separator, quotechar=QUOTE), [])
 
 
 def inspect_source(spark: SparkSession, path: str, rows: int = 5) -> tuple[list[str], list[str]]:
     """A file's column names and first lines, to check its structure and encoding by eye."""
-    header, *lines = [line.decode(ENCODING) for line in files.first_lines(spark, path, rows + 1)] or [""]
+    header, *lines = [line.decode(ENCODING) for line in files.first_lines(spark, path, rows + 1)]
     return split_line(header), lines
 
 
-def _strictly_typed(text: Column, field: StructField, path: str) -> Column:
-    if field.dataType == schemas.TEXT:
-        return text.alias(field.name)
-    failure = F.raise_error(F.concat(F.lit(f"{path}: {field.name.upper()} is no integer: "), text))
-    return F.when(text.isNotNull(), F.coalesce(whole_number(text, field.dataType), failure)).alias(field.name)
-
+def union_years(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Separately read files as one table, by column name. Repeated rows stay."""
+    return reduce(DataFrame.unionByName, others, first)
 
-def scan_delimited(spark: SparkSession, path: str, separator: str = SEPARATOR, encoding: str = ENCODING) -> DataFrame:
-    """The six Bronze columns of one headed file, typed. Its other columns are dropped."""
-    names = split_line(b"".join(files.first_lines(spark, path, 1)).decode(encoding), separator)
-    if missing := [name.upper() for name in schemas.BRONZE.names if name.upper() not in names]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
+def _scan_layout(spark: SparkSession, names: Sequence[str], paths: list[str], **options: str) -> DataFrame:
     slots = [f"field_{position}" for position in range(len(names))]
-    fields = spark.read.csv(
-        path,
-        schema=schemas.columns(**dict.fromkeys(slots, schemas.TEXT)),
-        sep=separator,
-        encoding=encoding,
-        quote=QUOTE,
-        escape=QUOTE,
-        mode="FAILFAST",
-    )
+    schema = schemas.columns(**dict.fromkeys(slots, schemas.TEXT))
+    fields = spark.read.csv(paths, schema, quote=QUOTE, escape=QUOTE, mode="FAILFAST", **options)
     # The header is dropped by value, since only the first piece of a file has it. Comparing every
     # field also keeps Spark from pruning columns, which would hide lines with a wrong field count.
-    is_header = reduce(and_, (F.concat_ws("", slot) == name for slot, name in zip(slots, names, strict=True)))
-    return fields.where(~is_header).select(
-        *(_strictly_typed(F.col(slots[names.index(field.name.upper())]), field, path) for field in schemas.BRONZE)
-    )
+    is_header = F.array(*slots).eqNullSafe(F.lit([name or None for name in names]))
+    bound = (F.col(slots[names.index(name.upper())]).alias(name) for name in schemas.BRONZE.names)
+    return fields.where(~is_header).select(*bound, F.col("_metadata.file_path").alias("path"))
+
+
+def _strictly_typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    failure = F.raise_error(F.concat("path", F.lit(f": {field.name.upper()} is no integer: "), text))
+    return F.when(text.isNotNull(), F.coalesce(whole_number(text, field.dataType), failure))
 
 
-def union_years(spark: SparkSession, years: Iterable[DataFrame]) -> DataFrame:
-    """Separately read files as one table. Repeated rows stay."""
-    return reduce(DataFrame.unionByName, years, local_rows(spark, [], schemas.BRONZE))
+def scan_delimited(
+    spark: SparkSession, paths: Iterable[str], separator: str = SEPARATOR, encoding: str = ENCODING
+) -> DataFrame:
+    """The six Bronze columns of headed files, typed, and the ``path`` that each record was read from.
 
+    Other columns are dropped. Files with the same header share one scan.
+    """
+    layouts = defaultdict(list)
+    for path in paths:
+        names = split_line(files.first_lines(spark, path, 1)[0].decode(encoding), separator)
+        if missing := [name.upper() for name in schemas.BRONZE.names if name.upper() not in names]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        layouts[tuple(names)].append(path)
 
-def scan_yearly_files(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
-    """The records of one file per year. A record of another year would damage that year, so it fails."""
+    scans = (_scan_layout(spark, names, alike, sep=separator, encoding=encoding) for names, alike in layouts.items())
+    numbers = {field.name: _strictly_typed(field) for field in schemas.BRONZE if field.dataType != schemas.TEXT}
+    return union_years(local_rows(spark, [], _TEXT_FIELDS), *scans).withColumns(numbers)
 
-    def scan(year: int, path: str) -> DataFrame:
-        stray = F.raise_error(F.lit(f"{path} holds a record that isn't of {year}"))
-        return scan_delimited(spark, path).withColumn("co_ano", F.when(F.col("co_ano") == year, year).otherwise(stray))
 
-    return union_years(spark, (scan(year, path) for year, path in paths.items()))
+def scan_yearly_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The records of files named ``IMP_<year>.csv``. One of another year would damage that year, so it fails."""
+    belongs = F.col("path").contains(file_name(F.col("co_ano")))
+    stray = F.raise_error(F.concat("path", F.lit(" holds a record of another year")))
+    records = scan_delimited(spark, paths)
+    return records.withColumn("co_ano", F.when(belongs, F.col("co_ano")).otherwise(stray)).drop("path")
 
 
 def scan_bronze_years(spark: SparkSession, folder: str, years: Iterable[int]) -> DataFrame:
     """The records of ``<folder>/IMP_<year>.csv`` for the given years. A missing year is an error."""
-    paths = {year: f"{folder}/IMP_{year}.csv" for year in years}
-    if missing := [path for path in paths.values() if not files.exists(spark, path)]:
+    paths = [f"{folder}/IMP_{year}.csv" for year in years]
+    if missing := [path for path in paths if not files.exists(spark, path)]:
         raise FileNotFoundError(f"missing yearly files: {', '.join(missing)}")
     return scan_yearly_files(spark, paths)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_CHUNK_BYTES = 1 << 16
+_CHUNK_BYTES = 2048
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
@@ -35,25 +34,28 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
-def _pieces(file_system, hadoop_path) -> Iterator:
+def _pieces(file_system: JavaObject, hadoop_path: JavaObject) -> list[JavaObject]:
     """A plain file itself, or the pieces that Spark wrote into a folder, in their order."""
-    paths = {path.getName(): path for path in (status.getPath() for status in file_system.listStatus(hadoop_path))}
-    for name in sorted(paths, key=lambda name: (len(name), name)):
-        if not name.startswith(("_", ".")):
-            yield paths[name]
+    paths = [status.getPath() for status in file_system.listStatus(hadoop_path)]
+    by_name = {path.getName(): path for path in paths}
+    in_order = sorted(by_name, key=lambda name: (len(name), name))
+    return [by_name[name] for name in in_order if not name.startswith(("_", "."))]
 
 
 def first_lines(spark: SparkSession, path: str, count: int) -> list[bytes]:
-    """The first ``count`` lines of a file or of a folder of pieces, without reading the rest."""
+    """The first ``count`` lines of a file or of a folder of pieces, without reading the rest.
+
+    An empty file counts as one empty line, so there is always a header.
+    """
     file_system, hadoop_path = _resolve(spark, path)
     start = b""
     for piece in _pieces(file_system, hadoop_path):
+        if start.count(b"\n") >= count:
+            break
         stream = file_system.open(piece)
         try:
             while start.count(b"\n") < count and (chunk := stream.readNBytes(_CHUNK_BYTES)):
                 start += chunk
         finally:
             stream.close()
-        if start.count(b"\n") >= count:
-            break
-    return start.removesuffix(b"\n").split(b"\n")[:count] if start else []
+    return start.removesuffix(b"\n").split(b"\n")[:count]

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside import schemas
 from quayside.session import fresh_folder
 from quayside.sources.bronze import Bronze
-from quayside.sources.tables import PartitionedTable, Table
+from quayside.sources.tables import PartitionedTable, Table, local_rows
 
 
 class Lake:
@@ -44,3 +46,10 @@ class Lake:
         table = self.table(name, rows.schema)
         table.replace(rows)
         return table.read()
+
+    def held_revisions(self) -> dict[int, int]:
+        """The revision that each revised year of Silver holds."""
+        return dict(self.revision_log.collect())
+
+    def log_revisions(self, held: Mapping[int, int]) -> None:
+        self.revision_log.replace(local_rows(self.spark, held.items(), schemas.REVISION_LOG))

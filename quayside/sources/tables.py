@@ -12,7 +12,7 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,6 +47,10 @@ class PartitionedTable:
     def _only(self, parts: Collection, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(self.partition).isin(list(parts)))
 
+    def years(self) -> list[int]:
+        """The years that were ever stored, emptied ones included, from the folder listing alone."""
+        return sorted(int(folder.rpartition("=")[2]) for folder in files.glob(self.spark, f"{self.path}/year=*"))
+
     def read(self, parts: Collection | None = None) -> DataFrame:
         """The given partitions, or all of them. One that was never stored has no rows."""
         if not files.exists(self.spark, self.path):
@@ -80,7 +84,8 @@ class PartitionedTable:
         for part in sorted(set(parts) - set(written)):
             folder = f"{self.path}/{self.partition}={part}"
             if files.exists(self.spark, folder):
-                local_rows(self.spark, [], self.schema).drop(self.partition).write.mode("overwrite").parquet(folder)
+                nothing = local_rows(self.spark, [], self.schema).drop(self.partition)
+                nothing.write.mode("overwrite").parquet(folder)
 
     def merge(self, parts: Collection, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
         """Insert or update the rows of ``changes`` by key, and remove those for which ``deleted`` holds.
@@ -97,12 +102,19 @@ class Table:
     """A table that is replaced whole. It is stored as a single partition, to get the staged swap."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.path, self.schema = path, schema
+        self.spark, self.path, self.schema = spark, path, schema
         self._stored = PartitionedTable(spark, path, schemas.columns(schema, edition=schemas.TEXT), "edition")
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/edition=current")
+
     def read(self) -> DataFrame:
         return self._stored.read().drop("edition")
 
+    def collect(self) -> list[Row]:
+        """All rows, for the logs that have a row or two per year or per file."""
+        return self.read().collect() if self.exists() else []
+
     def replace(self, rows: DataFrame) -> None:
         self._stored.replace(["current"], rows.withColumn("edition", F.lit("current")))
 

@@ -1,7 +1,7 @@
 """Streams of import records: into Silver, the product totals, the state race and the surge alerts.
 
 The three aggregating streams keep their sums in Spark's state store and write absolute values,
-never increments. A batch that is handed over twice therefore writes the same rows twice.
+never increments. A batch that is handed over twice therefore leaves the same rows.
 """
 
 from __future__ import annotations
@@ -11,12 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside import schemas
 from quayside.operators import charts, gold, growth, silver
-from quayside.operators.gold import MONTH_COLUMNS, PRODUCT_KEY, STATE_YEAR
+from quayside.operators.gold import PRODUCT_KEY, STATE_YEAR
 from quayside.plans.common import read_products, read_raw
-from quayside.schemas import DOUBLE, INT, LONG, TEXT, columns
 from quayside.sources.lake import Lake
 from quayside.sources.tables import PartitionedTable, Table
-from quayside.streaming.runner import ARRIVALS, Trigger, for_each_batch, replay, scattered, start
+from quayside.streaming.runner import ARRIVALS, Trigger, for_each_batch, replay, start
 
 
 def appended_silver(lake: Lake) -> PartitionedTable:
@@ -25,20 +24,15 @@ def appended_silver(lake: Lake) -> PartitionedTable:
 
 
 def live_totals(lake: Lake) -> PartitionedTable:
-    return lake.partitioned_table("gold/live_totals", columns(schemas.DESCRIBED_TOTALS, record_count=LONG))
+    return lake.partitioned_table("gold/live_totals", schemas.LIVE_TOTALS)
 
 
 def live_race(lake: Lake) -> Table:
-    return lake.table("reports/monthly_state_race", columns(year=INT, month=INT, position=INT, state=TEXT, total_usd=DOUBLE))
+    return lake.table("reports/monthly_state_race", schemas.MONTHLY_RACE)
 
 
 def surge_alerts(lake: Lake) -> PartitionedTable:
-    schema = columns(year=INT, state=TEXT, ncm_code=TEXT, alert_month=INT, year_to_date_usd=LONG, previous_usd=LONG)
-    return lake.partitioned_table("reports/surge_alerts", schema)
-
-
-def _years_in(batch: DataFrame) -> set[int]:
-    return {row.year for row in batch.select("year").distinct().collect()}
+    return lake.partitioned_table("reports/surge_alerts", schemas.SURGE_ALERTS)
 
 
 def start_silver_append(raw: DataFrame, lake: Lake, products: DataFrame, trigger: Trigger = None) -> StreamingQuery:
@@ -50,12 +44,12 @@ def start_silver_append(raw: DataFrame, lake: Lake, products: DataFrame, trigger
 def start_gold_upsert(raw: DataFrame, lake: Lake, products: DataFrame, trigger: Trigger = None) -> StreamingQuery:
     """Merge the totals that each batch changes into the stored product totals."""
 
-    def upsert(changed: DataFrame, _: int) -> None:
+    def upsert(changed: DataFrame) -> None:
         described = gold.describe(changed, products).withColumn("total_usd", gold.in_millions())
-        live_totals(lake).merge(_years_in(changed), described, PRODUCT_KEY)
+        live_totals(lake).merge(gold.years_in(changed), described, PRODUCT_KEY)
 
     totals = gold.sum_and_count(silver.clean_records(raw), *PRODUCT_KEY)
-    return start(for_each_batch(totals, upsert, "update"), lake, "gold_upsert", trigger)
+    return start(for_each_batch(totals, "update", upsert), lake, "gold_upsert", trigger)
 
 
 def start_state_race(raw: DataFrame, lake: Lake, k: int = charts.RACE_SIZE, trigger: Trigger = None) -> StreamingQuery:
@@ -70,46 +64,53 @@ def start_state_race(raw: DataFrame, lake: Lake, k: int = charts.RACE_SIZE, trig
 
 def start_surge_alerts(raw: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
     """Work out the alerts again for the years that a batch touches, and for the years that follow those."""
-    schema = columns(year=INT, state=TEXT, ncm_code=TEXT, **dict.fromkeys(MONTH_COLUMNS, LONG))
-    monthly_totals = lake.partitioned_table("gold/monthly_totals", schema)
+    monthly = gold.sum_by_month(silver.clean_records(raw), *PRODUCT_KEY)
+    monthly_totals = lake.partitioned_table("gold/monthly_totals", monthly.schema)
 
-    def update(changed: DataFrame, _: int) -> None:
-        touched = _years_in(changed)
+    def update(changed: DataFrame) -> None:
+        touched = gold.years_in(changed)
         monthly_totals.merge(touched, changed, PRODUCT_KEY)
-        affected = touched | {year + 1 for year in touched}
+        affected = {*touched, *(year + 1 for year in touched)}
         alerts = growth.find_surge_alerts(monthly_totals.read(affected | {year - 1 for year in affected}))
         surge_alerts(lake).replace(affected, alerts.hint("rebalance", "year"))
 
-    monthly = gold.sum_by_month(silver.clean_records(raw), *PRODUCT_KEY)
-    return start(for_each_batch(monthly, update, "update"), lake, "surge_alerts", trigger)
+    return start(for_each_batch(monthly, "update", update), lake, "surge_alerts", trigger)
 
 
-def stream_silver_append(spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None) -> DataFrame:
-    """Clean and describe records as they arrive, and append each to Silver exactly once. Returns the stored table."""
+def stream_silver_append(
+    spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None
+) -> DataFrame:
+    """Clean and describe records as they arrive, and append each to Silver exactly once."""
     lake, raw, products = Lake(spark, lake_dir), read_raw(spark, data_dir), read_products(spark, data_dir)
-    replay(lake, "silver_append", raw, scattered(raw, arrivals), lambda stream: start_silver_append(stream, lake, products))
+    replay(lake, "silver_append", raw, arrivals, lambda stream: start_silver_append(stream, lake, products))
     return appended_silver(lake).read()
 
 
-def stream_gold_upsert(spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None) -> DataFrame:
-    """Keep the product totals of all states current as records arrive. Returns the stored table."""
+def stream_gold_upsert(
+    spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None
+) -> DataFrame:
+    """Keep the stored product totals of all states current as records arrive."""
     lake, raw, products = Lake(spark, lake_dir), read_raw(spark, data_dir), read_products(spark, data_dir)
-    replay(lake, "gold_upsert", raw, scattered(raw, arrivals), lambda stream: start_gold_upsert(stream, lake, products))
+    replay(lake, "gold_upsert", raw, arrivals, lambda stream: start_gold_upsert(stream, lake, products))
     return live_totals(lake).read()
 
 
-def stream_state_race(spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None) -> DataFrame:
-    """Keep a month-by-month race of the largest states current as records arrive. Returns the last frames published."""
-    lake, raw = Lake(spark, lake_dir), read_raw(spark, data_dir)
-    replay(lake, "state_race", raw, scattered(raw, arrivals), lambda stream: start_state_race(stream, lake))
+def stream_state_race(
+    spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None
+) -> DataFrame:
+    """Keep a month-by-month race of the largest states current as records arrive, late ones included."""
+    lake = Lake(spark, lake_dir)
+    replay(lake, "state_race", read_raw(spark, data_dir), arrivals, lambda stream: start_state_race(stream, lake))
     return live_race(lake).read()
 
 
-def stream_surge_alerts(spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None) -> DataFrame:
+def stream_surge_alerts(
+    spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None
+) -> DataFrame:
     """Alert as soon as a state's imports of a product reach a million dollars and twice the whole previous year.
 
     Late records can move an alert to another month or withdraw it. Returns the stored alerts.
     """
-    lake, raw = Lake(spark, lake_dir), read_raw(spark, data_dir)
-    replay(lake, "surge_alerts", raw, scattered(raw, arrivals), lambda stream: start_surge_alerts(stream, lake))
+    lake = Lake(spark, lake_dir)
+    replay(lake, "surge_alerts", read_raw(spark, data_dir), arrivals, lambda stream: start_surge_alerts(stream, lake))
     return surge_alerts(lake).read()

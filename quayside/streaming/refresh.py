@@ -9,81 +9,88 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside import schemas
 from quayside.operators import deliveries, gold, revisions
 from quayside.operators.gold import DEFAULT_STATE
-from quayside.plans.common import read_deliveries, read_products, read_raw
+from quayside.plans.common import read_deliveries, read_products, read_revisions
 from quayside.plans.ingestion import load_landed_files
-from quayside.plans.layers import build_gold, build_silver
-from quayside.plans.revisions import held_revisions, load_first_publications, log_revisions
-from quayside.sources.inputs import read_input
+from quayside.plans.layers import build_gold, build_silver, complete_gold, open_lake
 from quayside.sources.lake import Lake
 from quayside.sources.tables import overwrite_partitions
-from quayside.streaming.runner import Trigger, replay, scattered, start
+from quayside.streaming.runner import ARRIVALS, Trigger, replay, start
 
 
-def refresh_from_batch(lake: Lake, batch: DataFrame, batch_id: int, products: DataFrame, state: str = DEFAULT_STATE) -> None:
-    """Refresh Silver and then Gold for the years of which ``batch`` has the newest revision so far.
+def start_revision_refresh(
+    published: DataFrame, lake: Lake, products: DataFrame, state: str = DEFAULT_STATE, trigger: Trigger = None
+) -> StreamingQuery:
+    """Keep Silver and Gold on each year's newest revision in the stream ``published``.
 
     A revision can span batches, so its rows are kept and its year is rebuilt from all that have come.
     They are kept under their batch's id, where a repeated batch overwrites itself. A revision older
     than the one that its year holds is ignored.
     """
-    held = held_revisions(lake)
-    offered = revisions.newest_revision_ids(batch)
-    current = {year: revision for year, revision in offered.items() if revision >= held.get(year, revision)}
-    if not current:
-        return
     received_path = lake.path("received_revisions")
-    new_rows = revisions.select_revisions(batch, current).withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(new_rows, "co_ano", "revision_id", "batch_id").parquet(received_path)
 
-    received = lake.spark.read.schema(schemas.IMPORT_REVISIONS).parquet(received_path)
-    build_silver(lake, revisions.select_revisions(received, current), products, list(current))
-    build_gold(lake, list(current), state)
-    if held | current != held:
-        log_revisions(lake, held | current)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        held, offered = lake.held_revisions(), revisions.newest_revision_ids(batch)
+        current = {year: revision for year, revision in offered.items() if revision >= held.get(year, revision)}
+        if not current:
+            return
+        new_rows = revisions.select_revisions(batch, current).withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(new_rows, "co_ano", "revision_id", "batch_id").parquet(received_path)
 
+        received = lake.spark.read.schema(schemas.IMPORT_REVISIONS).parquet(received_path)
+        build_silver(lake, revisions.select_revisions(received, current), products, current)
+        build_gold(lake, current, state)
+        if held | current != held:
+            lake.log_revisions(held | current)
 
-def start_revision_refresh(
-    published: DataFrame, lake: Lake, products: DataFrame, state: str = DEFAULT_STATE, trigger: Trigger = None
-) -> StreamingQuery:
-    """Keep Silver and Gold on each year's newest revision in the stream ``published``."""
-    writer = published.writeStream.foreachBatch(lambda batch, batch_id: refresh_from_batch(lake, batch, batch_id, products, state))
-    return start(writer, lake, "revision_refresh", trigger)
+    return start(published.writeStream.foreachBatch(refresh), lake, "revision_refresh", trigger)
+
+
+def start_landing(downloads: DataFrame, lines: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
+    """Land each successful download in the stream ``downloads`` as a new file, with its ``lines``."""
+    writer = downloads.where(deliveries.has_file()).writeStream
+    return start(writer.foreachBatch(lambda batch, _: lake.bronze.land(batch, lines)), lake, "landing", trigger)
 
 
-def start_landing_watch(lake: Lake, products: DataFrame, state: str = DEFAULT_STATE, trigger: Trigger = None) -> StreamingQuery:
+def start_landing_watch(
+    lake: Lake, products: DataFrame, state: str = DEFAULT_STATE, trigger: Trigger = None
+) -> StreamingQuery:
     """Keep Silver and Gold on each year's newest sound file in the lake's Bronze folder."""
 
     def load(pieces: DataFrame, _: int) -> None:
         arrived = {row.delivery_id for row in pieces.distinct().collect()}
         landed = [file for file in lake.bronze.files() if file.delivery_id in arrived]
-        load_landed_files(lake, landed, products, lambda loaded: build_gold(lake, list(loaded), state))
+        load_landed_files(lake, landed, products, lambda loaded: build_gold(lake, loaded, state))
 
     return start(lake.bronze.watch().writeStream.foreachBatch(load), lake, "landing_watch", trigger)
 
 
-def start_landing(downloads: DataFrame, lines: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
-    """Land each successful download in the stream ``downloads`` as a new file, with its ``lines``."""
-    writer = downloads.where(deliveries.has_file()).writeStream.foreachBatch(lambda batch, _: lake.bronze.land(batch, lines))
-    return start(writer, lake, "landing", trigger)
-
-
 def refresh_incremental(
-    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, arrivals: int = 2, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str = DEFAULT_STATE,
+    arrivals: int = ARRIVALS,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Refresh a year's Silver and Gold whenever a corrected publication of it arrives. Returns final Gold.
 
-    The lake starts from the first publications. Restarts, repeated batches and an older revision
+    A new lake starts from the first publications. Restarts, repeated batches and an older revision
     that arrives after a newer one all leave the same result.
     """
-    lake, products = Lake(spark, lake_dir), read_products(spark, data_dir)
-    build_gold(lake, load_first_publications(lake, read_raw(spark, data_dir), products), state)
-    published = read_input(spark, data_dir, "import_revisions")
-    replay(lake, "revisions", published, scattered(published, arrivals), lambda stream: start_revision_refresh(stream, lake, products, state))
+    lake, products = open_lake(spark, data_dir, lake_dir), read_products(spark, data_dir)
+    complete_gold(lake, state)
+    published = read_revisions(spark, data_dir)
+    replay(lake, "revisions", published, arrivals, lambda stream: start_revision_refresh(stream, lake, products, state))
     return lake.gold.read().select(*schemas.DESCRIBED_TOTALS.names)
 
 
 def stream_landed_files(
-    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, arrivals: int = 2, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str = DEFAULT_STATE,
+    arrivals: int = ARRIVALS,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Land downloads as they arrive, and keep Silver and Gold on each year's newest sound file.
 
@@ -97,10 +104,10 @@ def stream_landed_files(
         start_landing(stream, lines, lake).awaitTermination()
         return start_landing_watch(lake, products, state)
 
-    replay(lake, "deliveries", downloads, scattered(downloads, arrivals), land_and_load)
-    held = lake.delivery_log.read().where(F.col("refusal").isNull()).groupBy("year").agg(F.max("delivery_id").alias("delivery_id"))
+    replay(lake, "deliveries", downloads, arrivals, land_and_load)
+    sound = lake.delivery_log.read().where(F.col("refusal").isNull())
     return (
         gold.sum_and_count(lake.silver.read(), "year", "state")
-        .join(held, "year")
+        .join(sound.groupBy("year").agg(F.max("delivery_id").alias("delivery_id")), "year")
         .select("year", "state", "delivery_id", F.col("record_count").alias("row_count"), "value_usd")
     )

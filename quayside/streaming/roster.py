@@ -3,33 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside import schemas
 from quayside.operators import roster
-from quayside.schemas import INSTANT, LONG, TEXT, columns
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
 from quayside.sources.tables import Table
-from quayside.streaming.runner import ARRIVALS, Trigger, for_each_batch, replay, scattered, start
+from quayside.streaming.runner import ARRIVALS, Trigger, for_each_batch, replay, start
 
 
 def persons(lake: Lake) -> Table:
-    schema = columns(name=TEXT, craft=TEXT, first_seen=INSTANT, last_seen=INSTANT, response_count=LONG, aboard=T.BooleanType())
-    return lake.table("roster/persons", schema)
+    return lake.table("roster/persons", schemas.PERSONS)
 
 
 def start_roster_presence(responses: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
     """Store all persons after each batch, since one new response also changes those that it doesn't list."""
-    writer = for_each_batch(roster.sightings(responses), lambda seen, _: persons(lake).replace(roster.presence(seen)), "complete")
-    return start(writer, lake, "roster_presence", trigger)
 
+    def store(seen: DataFrame) -> None:
+        persons(lake).replace(roster.presence(seen))
 
-def stream_roster_presence(spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None) -> DataFrame:
+    return start(for_each_batch(roster.sightings(responses), "complete", store), lake, "roster_presence", trigger)
+
+
+def stream_roster_presence(
+    spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None
+) -> DataFrame:
     """Track when each person was first and last listed, on which craft, and who is aboard now.
 
-    A response counts once however often it was saved, and unusable ones are skipped. Returns the stored table.
+    A response counts once however often it was saved, and unusable ones are skipped.
     """
     lake, responses = Lake(spark, lake_dir), read_input(spark, data_dir, "roster_responses")
-    replay(lake, "roster", responses, scattered(responses, arrivals), lambda stream: start_roster_presence(stream, lake))
+    replay(lake, "roster", responses, arrivals, lambda stream: start_roster_presence(stream, lake))
     return persons(lake).read()

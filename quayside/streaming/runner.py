@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,8 +12,10 @@ from quayside.sources import files
 from quayside.sources.lake import Lake
 
 Trigger = Mapping[str, object] | None
+StartStream = Callable[[DataFrame], StreamingQuery]
 
-ARRIVALS = 3
+# Two arrivals are the fewest that make a stream stop midway and resume.
+ARRIVALS = 2
 
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, trigger: Trigger) -> StreamingQuery:
@@ -21,45 +23,40 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, trigger: Trigger) ->
     return checkpointed.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, mode: str, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Pass each batch to ``handle``, cached, so that reading it twice doesn't run the stream's plan twice.
 
     A batch is handed over again after a failure, so ``handle`` must be safe to repeat.
     """
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+    def handle_cached(batch: DataFrame, _: int) -> None:
         batch.persist()
         try:
-            handle(batch, batch_id)
+            handle(batch)
         finally:
             batch.unpersist()
 
     return stream.writeStream.outputMode(mode).foreachBatch(handle_cached)
 
 
-def scattered(rows: DataFrame, arrivals: int) -> Column:
-    """An arrival for each row that ignores its date, so that every batch brings late rows."""
-    return F.pmod(F.xxhash64(*rows.columns), arrivals)
+def replay(lake: Lake, name: str, rows: DataFrame, arrivals: int, start_stream: StartStream) -> None:
+    """Feed all ``rows`` to a stream as files, in several arrivals, stopping and resuming it after each.
 
-
-def replay(lake: Lake, name: str, rows: DataFrame, arrival: Column, start_stream: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Feed all ``rows`` to a stream as files, in the order of ``arrival``, restarting it for each arrival.
-
-    The files wait in the lake and enter the inbox by a move. So a replay that was cut short goes on
-    with the arrivals that are left, and one that has finished adds nothing when it is run again.
+    A row's arrival ignores its date, so every batch brings late rows. The files wait in the lake and
+    enter the inbox by a move. So a replay that was cut short goes on with the arrivals that are
+    left, and one that has finished adds nothing when it is run again.
     """
     spark = lake.spark
     waiting, inbox = lake.path(f"replay/{name}/waiting"), lake.path(f"replay/{name}/inbox")
     if not files.exists(spark, inbox):
-        rows.withColumn("arrival", arrival).write.mode("overwrite").partitionBy("arrival").parquet(waiting)
+        scattered = rows.withColumn("arrival", F.pmod(F.xxhash64(*rows.columns), arrivals))
+        scattered.write.mode("overwrite").partitionBy("arrival").parquet(waiting)
         files.make_folder(spark, inbox)
 
-    def drain() -> None:
-        start_stream(spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)).awaitTermination()
-
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
     left = files.glob(spark, f"{waiting}/arrival=*")
     for folder in left:
         files.move(spark, folder, inbox)
-        drain()
+        start_stream(stream).awaitTermination()
     if not left:
-        drain()
+        start_stream(stream).awaitTermination()
