@@ -8,25 +8,20 @@ import json
 import logging
 from collections.abc import Sequence
 
-from quayside.catalog import Job, jobs
+from quayside.catalog import Job, jobs, options_of, required_options
 from quayside.session import build_session
 
 
-def _options_of(job: Job) -> dict[str, inspect.Parameter]:
-    parameters = inspect.signature(job).parameters
-    return {name: parameter for name, parameter in parameters.items() if parameter.kind is parameter.KEYWORD_ONLY}
-
-
 def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     """Turn ``NAME=VALUE`` into keyword arguments. Values are JSON, except that text options stay as typed."""
-    known, options = _options_of(job), {}
+    known, options = options_of(job), {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in known:
             raise ValueError(f"{job.__name__} has no option {name!r}; it has: {', '.join(known) or 'none'}")
         is_text = known[name].annotation.startswith("str") and text != "null"
         options[name] = text if is_text else json.loads(text)
-    if missing := [name for name, option in known.items() if option.default is option.empty and name not in options]:
+    if missing := [name for name in required_options(job) if name not in options]:
         raise ValueError(f"{job.__name__} needs the options: {', '.join(missing)}")
     return options
 
@@ -35,7 +30,8 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayside", description="Load and analyse yearly import records.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    commands.add_parser("describe", help="explain a job and its options").add_argument("job", choices=names, metavar="JOB")
+    describe = commands.add_parser("describe", help="explain a job and its options")
+    describe.add_argument("job", choices=names, metavar="JOB")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=names, metavar="JOB")
     run.add_argument("data_dir", help="the folder of the input tables")
@@ -56,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = available[chosen.job]
     if chosen.command == "describe":
         print(inspect.getdoc(job))
-        for name, option in _options_of(job).items():
+        for name, option in options_of(job).items():
             print(f"  {name}: {'required' if option.default is option.empty else repr(option.default)}")
         return
 

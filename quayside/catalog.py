@@ -45,3 +45,12 @@ def jobs() -> dict[str, Job]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
+
+
+def options_of(job: Job) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(job).parameters
+    return {name: parameter for name, parameter in parameters.items() if parameter.kind is parameter.KEYWORD_ONLY}
+
+
+def required_options(job: Job) -> list[str]:
+    return [name for name, option in options_of(job).items() if option.default is option.empty]

@@ -11,15 +11,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.text import matches_whole
+
 PRODUCT_DIGITS = 8
 HEADING_DIGITS = range(2, PRODUCT_DIGITS)
 
 
-def matches_whole(text: Column, pattern: str) -> Column:
-    """Whether all of ``text`` matches; unlike ``$``, this lets no trailing line break through."""
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
 def is_product_code(code: Column) -> Column:
     return matches_whole(code, "[0-9]{8}")
 

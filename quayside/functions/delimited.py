@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from quayside.functions.codes import matches_whole
+from quayside.functions.text import matches_whole
 
 ENCODING = "ISO-8859-1"
 SEPARATOR = ";"

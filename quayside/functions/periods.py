@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.codes import matches_whole
+from quayside.functions.text import matches_whole
 
 MONTHS = range(1, 13)
 SECONDS_PER_DAY = 86_400

@@ -1,4 +1,4 @@
-"""Searching and cleaning the Portuguese descriptions of the nomenclature."""
+"""Matching text, and searching and cleaning the Portuguese descriptions of the nomenclature."""
 
 from __future__ import annotations
 
@@ -9,12 +9,15 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.codes import matches_whole
-
 # Precomposed letters of the European scripts all lie below this code point.
 _PRECOMPOSED_END = 0x2200
 
 
+def matches_whole(text: Column, pattern: str) -> Column:
+    """Whether all of ``text`` matches; unlike ``$``, this lets no trailing line break through."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
 def _without_marks(text: str) -> str:
     decomposed = unicodedata.normalize("NFD", text)
     return "".join(char for char in decomposed if not unicodedata.category(char).startswith("M"))

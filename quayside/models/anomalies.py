@@ -11,7 +11,7 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.money import sum_or_zero
@@ -87,16 +87,14 @@ def score_anomalies(records: DataFrame) -> DataFrame:
     histories = materialize(describe_histories(records))
     means, covariances = _fit_gaussians(histories)
 
-    def of_class(values: np.ndarray):
+    def of_class(values: np.ndarray) -> Column:
         return F.lit(values.tolist())[F.col("size_class")]
 
     gaps = [F.col(name) - of_class(means[:, i]) for i, name in enumerate(FEATURES)]
     whitening = np.linalg.inv(np.linalg.cholesky(covariances))
     whitened = (sum(of_class(whitening[:, i, j]) * gaps[j] for j in range(i + 1)) for i in range(len(FEATURES)))
-    deviations = (
-        F.struct((F.abs(gaps[i]) / of_class(np.sqrt(covariances[:, i, i]))).alias("sigmas"), F.lit(name).alias("feature"))
-        for i, name in enumerate(FEATURES)
-    )
+    sigmas = (F.abs(gap) / of_class(np.sqrt(covariances[:, i, i])) for i, gap in enumerate(gaps))
+    deviations = (F.struct(far.alias("sigmas"), F.lit(name).alias("feature")) for far, name in zip(sigmas, FEATURES))
     scored = histories.withColumns(
         {"surprise": F.sqrt(sum(F.pow(term, 2) for term in whitened)), "main_reason": F.greatest(*deviations).feature}
     )

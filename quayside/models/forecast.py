@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.money import sum_or_zero
@@ -21,7 +21,7 @@ from quayside.session import materialize
 _PRODUCT = ["ncm_code"]
 
 
-def _product_years(records: DataFrame, *more_sums) -> DataFrame:
+def _product_years(records: DataFrame, *more_sums: Column) -> DataFrame:
     return (
         records.dropna(subset=_PRODUCT)
         .groupBy("ncm_code", "year")
@@ -62,7 +62,10 @@ def forecast_next_year(records: DataFrame, last_year: int, min_history: int = 3)
     examples = examples.withColumn("change", F.ln(F.col("actual_usd") / F.col("value_usd")))
     change = fit_linear(examples, list(features), "change", otherwise=F.lit(0.0))
     return gold.filter_year(panel, last_year).select(
-        "ncm_code", F.col("value_usd").alias("last_usd"), "actual_usd", (F.col("value_usd") * F.exp(change)).alias("forecast_usd")
+        "ncm_code",
+        F.col("value_usd").alias("last_usd"),
+        "actual_usd",
+        (F.col("value_usd") * F.exp(change)).alias("forecast_usd"),
     )
 
 
@@ -83,7 +86,8 @@ def nowcast_years(records: DataFrame, years: Sequence[int], through_month: int =
     by_year = Window.partitionBy(*_PRODUCT).orderBy("year")
     past, recent = by_year.rangeBetween(Window.unboundedPreceding, -1), by_year.rangeBetween(-3, -1)
     seen_count = F.coalesce(F.sum("record_count").over(past), F.lit(0)) + F.col("early_count")
-    typical_record = F.exp(F.try_divide(F.coalesce(F.sum("log_sum").over(past), F.lit(0)) + F.col("early_log_sum"), seen_count))
+    seen_log_sum = F.coalesce(F.sum("log_sum").over(past), F.lit(0)) + F.col("early_log_sum")
+    typical_record = F.exp(F.try_divide(seen_log_sum, seen_count))
     recent_count = F.coalesce(F.sum("record_count").over(recent), F.lit(0)) / 3
     guesses_of_rest = {
         "by_last_year": year_before("rest_usd", _PRODUCT),
@@ -91,8 +95,9 @@ def nowcast_years(records: DataFrame, years: Sequence[int], through_month: int =
         "by_recent_records": typical_record * recent_count,
         "by_early_records": typical_record * F.col("early_count"),
     }
+    multiples = {name: F.coalesce(F.try_divide(rest, "early_usd"), F.lit(0)) for name, rest in guesses_of_rest.items()}
     features = {
-        **{name: F.log1p(F.coalesce(F.try_divide(rest, "early_usd"), F.lit(0))) for name, rest in guesses_of_rest.items()},
+        **{name: F.log1p(multiple) for name, multiple in multiples.items()},
         "log_early_count": F.log1p("early_count"),
         "log_recent_count": F.log1p(recent_count),
     }
@@ -102,7 +107,7 @@ def nowcast_years(records: DataFrame, years: Sequence[int], through_month: int =
     def estimate(year: int) -> DataFrame:
         pro_rata = F.ln(F.lit(12 / through_month))
         log_factor = fit_linear(labelled.where(F.col("year") < year), list(features), "log_factor", pro_rata)
-        estimate_usd = F.col("early_usd") * F.exp(F.greatest(log_factor, F.lit(0.0)))
-        return gold.filter_year(panel, year).select("year", "ncm_code", "early_usd", "value_usd", estimate_usd.alias("estimate_usd"))
+        estimate_usd = (F.col("early_usd") * F.exp(F.greatest(log_factor, F.lit(0.0)))).alias("estimate_usd")
+        return gold.filter_year(panel, year).select("year", "ncm_code", "early_usd", "value_usd", estimate_usd)
 
     return reduce(DataFrame.union, map(estimate, years))

@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
@@ -38,7 +38,8 @@ class StateModel:
         for name in self.predictors:
             known = self.evidence.where(F.col("predictor") == name).select(F.col("value").alias(name), "odds")
             added = F.zip_with("scores", "odds", lambda score, odds: score + odds)
-            scored = lookup(scored, known, name, null_keys_match=True).withColumn("scores", F.coalesce(added, "scores")).drop("odds")
+            scored = lookup(scored, known, name, check_unique=False, null_keys_match=True)
+            scored = scored.withColumn("scores", F.coalesce(added, "scores")).drop("odds")
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         return scored.select(*rows.columns, F.element_at(F.lit(list(self.states)), best).alias("predicted_state"))
 
@@ -63,11 +64,12 @@ def fit_state_model(examples: DataFrame, predictors: Sequence[str]) -> StateMode
     agreements = values.where(rows > 1).groupBy("predictor").agg(beyond_chance.alias("agreement"))
 
     agreement = F.least(F.greatest("agreement", F.lit(AGREEMENT_RANGE[0])), F.lit(AGREEMENT_RANGE[1]))
-    odds = F.zip_with(
-        F.lit(list(sizes)).cast("array<string>"),
-        F.lit(priors).cast("array<double>"),
-        lambda state, prior: F.log1p(F.coalesce(F.try_element_at("counts", state), F.lit(0.0)) * F.col("trust") / prior),
-    )
+
+    def log_odds(state: Column, prior: Column) -> Column:
+        seen = F.coalesce(F.try_element_at("counts", state), F.lit(0.0))
+        return F.log1p(seen * F.col("trust") / prior)
+
+    odds = F.zip_with(F.lit(list(sizes)).cast("array<string>"), F.lit(priors).cast("array<double>"), log_odds)
     evidence = (
         values.join(agreements, "predictor", "left")
         .withColumn("trust", agreement / (1 - agreement))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.money import sum_or_zero
@@ -20,11 +20,12 @@ CENTRE_TOLERANCE = 0.005
 def product_shapes(records: DataFrame, years: Sequence[int], min_years: int) -> DataFrame:
     """Each product's ``shape``: the share of its imports that fell in each of the years."""
     names = [f"year_{place}" for place in range(len(years))]
+    sums = (sum_or_zero(F.col("value_usd"), F.col("year") == year) for year in years)
     summed = (
         records.dropna(subset="ncm_code")
         .where(F.col("year").isin(list(years)))
         .groupBy("ncm_code")
-        .agg(*(sum_or_zero(F.col("value_usd"), F.col("year") == year).alias(name) for year, name in zip(years, names, strict=True)))
+        .agg(*map(Column.alias, sums, names))
     )
     total = sum(F.col(name) for name in names)
     return summed.select(
@@ -34,7 +35,9 @@ def product_shapes(records: DataFrame, years: Sequence[int], min_years: int) ->
     ).where(F.col("year_count") >= min_years)
 
 
-def cluster_trajectories(records: DataFrame, years: Sequence[int], clusters: int = 8, min_years: int = 3, seed: int = 1) -> DataFrame:
+def cluster_trajectories(
+    records: DataFrame, years: Sequence[int], clusters: int = 8, min_years: int = 3, seed: int = 1
+) -> DataFrame:
     """K-means over the products' shapes, with each product's ``distance`` from its cluster's mean.
 
     Clusters are numbered by when their imports fell, so 0 holds fading markets and the last rising ones.
@@ -48,7 +51,8 @@ def cluster_trajectories(records: DataFrame, years: Sequence[int], clusters: int
     assigned = model.transform(vectors)
 
     places = range(len(years))
-    means = dict(assigned.groupBy("prediction").agg(F.array(*(F.avg(F.col("shape")[place]) for place in places))).collect())
+    mean_shape = F.array(*(F.avg(F.col("shape")[place]) for place in places))
+    means = dict(assigned.groupBy("prediction").agg(mean_shape).collect())
     by_timing = sorted(means, key=lambda label: sum(place * share for place, share in enumerate(means[label])))
     cluster = F.array_position(F.lit(by_timing), F.col("prediction")).cast("int") - 1
     mean = F.lit([means[label] for label in by_timing])[F.col("cluster")]

@@ -133,8 +133,8 @@ def sum_by_keyword(totals: DataFrame, edition: DataFrame, word: str) -> DataFram
         .select(*PRODUCT_KEY, "value_usd")
         .distinct()
     )
-    summed = gold.sum_and_count(found, *STATE_YEAR)
-    return summed.select(*STATE_YEAR, F.col("record_count").alias("product_count"), gold.in_millions("total_usd_millions"))
+    summed = gold.sum_and_count(found, *STATE_YEAR).withColumnRenamed("record_count", "product_count")
+    return summed.select(*STATE_YEAR, "product_count", gold.in_millions("total_usd_millions"))
 
 
 def _links(successions: DataFrame) -> DataFrame:
@@ -165,5 +165,10 @@ def sum_by_family(totals: DataFrame, successions: DataFrame) -> DataFrame:
         F.coalesce("size", F.lit(1)).alias("family_size"),
     )
     return summed.select(
-        *summed.columns[:4], F.col("record_count").cast("int").alias("codes_used"), gold.in_millions("total_usd_millions")
+        "state",
+        "family_code",
+        "year",
+        "family_size",
+        F.col("record_count").cast("int").alias("codes_used"),
+        gold.in_millions("total_usd_millions"),
     )

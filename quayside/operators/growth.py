@@ -37,15 +37,26 @@ def with_rank_history(totals: DataFrame) -> DataFrame:
     return with_growth(gold.rank_products(totals)).withColumn("previous_rank", year_before("product_rank"))
 
 
-def find_surges(totals: DataFrame, min_growth_pct: float = 100, max_rank: int = 10) -> DataFrame:
-    """Products that rank high in their state and grew fast, with the places that they gained."""
+def _surged(min_growth_pct: float, max_rank: int) -> Column:
+    """Compared in decimal, so that a total that exactly doubled isn't lost to rounding."""
     exact = "decimal(20,0)"
     increase = (F.col("value_usd") - F.col("previous_usd")).cast(exact)
     grew_enough = increase * 100 >= F.col("previous_usd").cast(exact) * F.lit(min_growth_pct).cast("decimal(16,6)")
-    surges = with_rank_history(totals).where(grew_enough & (F.col("product_rank") <= max_rank))
+    return grew_enough & (F.col("product_rank") <= max_rank)
+
+
+def find_surges(totals: DataFrame, min_growth_pct: float = 100, max_rank: int = 10) -> DataFrame:
+    """Products that rank high in their state and grew fast, with the places that they gained."""
+    surges = with_rank_history(totals).where(_surged(min_growth_pct, max_rank))
     return surges.withColumn("rank_gain", F.col("previous_rank") - F.col("product_rank"))
 
 
+def leading_surges(totals: DataFrame, min_growth_pct: float = 100, max_rank: int = 10) -> DataFrame:
+    """The surges without the places gained. Only each task's leaders are then shuffled to be ranked."""
+    rank = F.rank().over(Window.partitionBy(*STATE_YEAR).orderBy(F.desc("value_usd")))
+    return with_growth(totals).withColumn("product_rank", rank).where(_surged(min_growth_pct, max_rank))
+
+
 def _in_both_roles(rows: DataFrame) -> DataFrame:
     """Each row twice: as itself in its year, and with ``is_previous`` in the year after."""
     roles = rows.withColumn("is_previous", F.explode(F.array(F.lit(False), F.lit(True))))
@@ -158,6 +169,40 @@ def split_price_and_volume(records: DataFrame) -> DataFrame:
     return weighed.select(*PRODUCT_KEY, F.col("price").alias("usd_per_kg"), *factors).dropna(subset="value_factor")
 
 
+def measure_mix_shifts(records: DataFrame, part: str) -> DataFrame:
+    """How far each product's dollars moved between the values of the column ``part`` since the year before.
+
+    ``moved_share`` is 0 for the same mix and 1 for one with nothing in common. Gains and losses of
+    share balance, so adding up the gains is enough. The ``gainer`` is the part that gained the most.
+    """
+    product_year = Window.partitionBy("ncm_code", "year")
+    last_year = Window.partitionBy("ncm_code").orderBy("year").rangeBetween(-1, -1)
+    shares = (
+        gold.sum_dollars(records, "ncm_code", "year", part)
+        .repartition("ncm_code")
+        .withColumn("share", F.col("value_usd") / F.sum("value_usd").over(product_year))
+        .withColumn("previous_usd", F.sum("value_usd").over(last_year))
+        .withColumn("previous_share", F.coalesce(year_before("share", ["ncm_code", part]), F.lit(0.0)))
+    )
+    gain = F.col("share") - F.col("previous_share")
+    by_gain = F.struct(-gain, F.col(part).isNull(), F.col(part).alias("part"), "share", "previous_share")
+    products = shares.dropna(subset="previous_usd").groupBy("year", "ncm_code", "previous_usd")
+    return products.agg(
+        F.sum("value_usd").alias("value_usd"),
+        F.sum(F.greatest(gain, F.lit(0.0))).alias("moved_share"),
+        F.min(by_gain).alias("best"),
+    ).select(
+        "year",
+        "ncm_code",
+        "value_usd",
+        "previous_usd",
+        "moved_share",
+        F.col("best.part").alias("gainer"),
+        F.col("best.share").alias("gainer_share"),
+        F.col("best.previous_share").alias("gainer_previous_share"),
+    )
+
+
 def fit_exponential_trends(totals: DataFrame, last_year: int, min_years: int = 4) -> DataFrame:
     """A least-squares line through the logarithms of each series, extended to the year after ``last_year``."""
     log_usd, years_to_go = F.ln("value_usd"), F.col("year") - (last_year + 1.0)

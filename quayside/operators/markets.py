@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import is_product_code
@@ -28,15 +28,12 @@ def top_with_rest(totals: DataFrame, k: int = 10) -> DataFrame:
     in_order = Window.partitionBy(*STATE_YEAR).orderBy("position")
     above = in_order.rowsBetween(Window.unboundedPreceding, -1)
     is_rest = F.col("position") > k
-    rows = top.unionByName(states, allowMissingColumns=True).withColumns(
-        {
-            "state_usd": F.max("value_usd").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            **{
-                name: F.when(is_rest, F.col(name) - F.sum(name).over(above)).otherwise(F.col(name))
-                for name in ("product_count", "value_usd")
-            },
-        }
-    )
+    rest = {
+        name: F.when(is_rest, F.col(name) - F.sum(name).over(above)).otherwise(F.col(name))
+        for name in ("product_count", "value_usd")
+    }
+    state_usd = F.max("value_usd").over(Window.partitionBy(*STATE_YEAR))
+    rows = top.unionByName(states, allowMissingColumns=True).withColumns({"state_usd": state_usd, **rest})
     return rows.where(F.col("product_count") > 0).select(
         *STATE_YEAR,
         "position",
@@ -66,9 +63,10 @@ def measure_concentration(records: DataFrame, covered_pct: int = 80) -> DataFram
     """How much each product's yearly imports depend on few countries, as the Herfindahl index and more."""
     product = ["year", "ncm_code"]
     by_size = Window.partitionBy(*product).orderBy(*largest_first("value_usd", "country_code"))
-    countries = gold.sum_dollars(records.where(F.col("country_code").isNotNull()), *product, "country_code").withColumns(
+    all_countries = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    countries = gold.sum_dollars(records.dropna(subset="country_code"), *product, "country_code").withColumns(
         {
-            "product_usd": F.sum("value_usd").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "product_usd": F.sum("value_usd").over(all_countries),
             "larger_usd": F.sum("value_usd").over(by_size) - F.col("value_usd"),
             "top_country": F.first("country_code").over(by_size),
         }
@@ -139,7 +137,7 @@ def fit_to_margins(totals: DataFrame, passes: int = 10) -> DataFrame:
     third spans all products, so its factors are aggregated and joined back.
     """
 
-    def factor(over: Window | None = None):
+    def factor(over: WindowSpec | None = None) -> Column:
         actual, expected = F.sum("value_usd"), F.sum("expected_usd")
         return actual.over(over) / expected.over(over) if over else actual / expected
 

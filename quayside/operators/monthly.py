@@ -11,9 +11,8 @@ from quayside.functions.money import growth_pct
 from quayside.functions.periods import month_index, month_of_index, year_of_index
 from quayside.operators import gold
 from quayside.operators.gold import MONTH_COLUMNS, SERIES, SERIES_KEY
-
-# Scales a median absolute deviation to the standard deviation of a normal distribution.
-MAD_TO_SIGMA = 0.6745
+from quayside.operators.outliers import OUTLIER_SCORE, find_outliers
+from quayside.session import materialize
 
 # Split scores this close differ only by the rounding of their sums, and count as a tie.
 TIE_TOLERANCE = 1e-11
@@ -48,7 +47,7 @@ def rolling_totals(records: DataFrame) -> DataFrame:
 
 def seasonal_shares(records: DataFrame) -> DataFrame:
     """Each month's mean share of a product's yearly imports, over the years that have all twelve months."""
-    yearly = gold.sum_by_month(records, "year", "ncm_code")
+    yearly = materialize(gold.sum_by_month(records, "year", "ncm_code"))
     complete_years = (
         yearly.groupBy("year").agg(*(F.max(month).alias(month) for month in MONTH_COLUMNS)).dropna().select("year")
     )
@@ -72,29 +71,10 @@ def seasonal_shares(records: DataFrame) -> DataFrame:
     )
 
 
-def _log_series(records: DataFrame, min_months: int) -> DataFrame:
-    """The months of each state's series of a product that is long enough, with ``log_usd``."""
-    months = monthly_totals(records, SERIES_KEY)
-    counted = months.withColumn("month_count", F.count("*").over(Window.partitionBy(*SERIES)).cast("int"))
-    return counted.where(F.col("month_count") >= min_months).withColumn("log_usd", F.ln("value_usd"))
-
-
-def find_outlying_months(records: DataFrame, min_months: int = 12, threshold: float = 3.5) -> DataFrame:
-    """Months whose modified z-score (Iglewicz and Hoaglin, 1993) on the log scale exceeds ``threshold``.
-
-    Median and median deviation aren't moved by the outliers themselves, as mean and variance are.
-    """
-    series = Window.partitionBy(*SERIES)
-    deviation = F.col("log_usd") - F.col("typical")
-    scored = (
-        _log_series(records, min_months)
-        .withColumn("typical", F.median("log_usd").over(series))
-        .withColumn("spread", F.median(F.abs(deviation)).over(series))
-        .withColumn("score", F.try_divide(MAD_TO_SIGMA * deviation, F.col("spread")))
-    )
-    return scored.where(F.abs("score") > threshold).select(
-        *SERIES_KEY, "year", "month", "value_usd", F.exp("typical").alias("typical_usd"), "score"
-    )
+def find_outlying_months(records: DataFrame, min_months: int = 12, threshold: float = OUTLIER_SCORE) -> DataFrame:
+    """The months that lie far from the typical one of their state's series of a product."""
+    outlying = find_outliers(monthly_totals(records, SERIES_KEY), SERIES, F.col("value_usd"), min_months, threshold)
+    return outlying.withColumnRenamed("typical", "typical_usd")
 
 
 def find_level_shifts(records: DataFrame, min_months: int = 24, min_part: int = 6) -> DataFrame:
@@ -106,7 +86,10 @@ def find_level_shifts(records: DataFrame, min_months: int = 24, min_part: int =
     in_time = Window.partitionBy(*SERIES).orderBy("year", "month")
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier, later = F.col("earlier"), F.col("month_count") - F.col("earlier")
-    sums = _log_series(records, min_months).withColumns(
+    months = monthly_totals(records, SERIES_KEY).withColumns(
+        {"month_count": F.count("*").over(whole).cast("int"), "log_usd": F.ln("value_usd")}
+    )
+    sums = months.where(F.col("month_count") >= min_months).withColumns(
         {
             "earlier": F.row_number().over(in_time) - 1,
             "earlier_sum": F.sum("log_usd").over(in_time.rowsBetween(Window.unboundedPreceding, -1)),

@@ -124,9 +124,8 @@ def outdated_descriptions(silver: DataFrame, products: DataFrame) -> DataFrame:
         gold.sum_and_count(silver, "year", "ncm_code", F.col("ncm_description").alias("old_description"))
         .join(_new_wordings(products), "ncm_code")
         .where(~F.col("new_description").eqNullSafe(F.col("old_description")))
-        .select(
-            "year", "ncm_code", "old_description", "new_description", F.col("record_count").alias("row_count"), "value_usd"
-        )
+        .withColumnRenamed("record_count", "row_count")
+        .select("year", "ncm_code", "old_description", "new_description", "row_count", "value_usd")
     )
 
 

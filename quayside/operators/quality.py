@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.codes import is_product_code, matches_whole
+from quayside.functions.codes import is_product_code
 from quayside.functions.money import MILLION, scale_units, sum_or_zero
 from quayside.functions.periods import is_calendar_month
+from quayside.functions.text import matches_whole
 from quayside.operators import gold
 
 
@@ -55,7 +56,8 @@ def find_month_gaps(records: DataFrame) -> DataFrame:
     present = gold.filter_dated(records).groupBy(*gold.STATE_YEAR).agg(F.collect_set("month").alias("months"))
     years = present.groupBy("year").agg(F.max(F.array_max("months")).alias("last_month"))
     calendar = years.agg(F.collect_list(F.struct("year", "last_month"))).scalar()
-    states = present.groupBy("state").agg(F.map_from_entries(F.collect_list(F.struct("year", "months"))).alias("by_year"))
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "months")))
+    states = present.groupBy("state").agg(by_year.alias("by_year"))
 
     months = F.coalesce(F.try_element_at("by_year", F.col("year")), F.array().cast("array<int>"))
     return states.select("state", "by_year", F.inline(calendar)).select(

@@ -15,6 +15,7 @@ from quayside.functions.money import sum_or_zero
 from quayside.operators import gold
 from quayside.operators.joins import join_on_keys
 from quayside.operators.silver import SILVER_NAMES, project_rename
+from quayside.session import materialize
 
 
 def newest_revision_ids(revisions: DataFrame) -> dict[int, int]:
@@ -42,15 +43,21 @@ def _side_by_side(before: DataFrame, after: DataFrame, measure: str, keys: Seque
 
 def changed_totals(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn the ``old`` product totals into the ``new`` ones."""
+    before, after = F.col("before"), F.col("after")
+    change = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     return (
         _side_by_side(old, new, "value_usd", gold.PRODUCT_KEY)
-        .where(~F.col("before").eqNullSafe(F.col("after")))
-        .select(
-            *gold.PRODUCT_KEY,
-            F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update").alias("change"),
-            F.col("before").alias("old_usd"),
-            F.col("after").alias("new_usd"),
-        )
+        .where(~before.eqNullSafe(after))
+        .select(*gold.PRODUCT_KEY, change.alias("change"), before.alias("old_usd"), after.alias("new_usd"))
+    )
+
+
+def compare_surges(first: DataFrame, revised: DataFrame) -> DataFrame:
+    """The surges found before or after revision, with their ``status`` and their growth on each side."""
+    before, after = F.col("before"), F.col("after")
+    status = F.when(before.isNull(), "emerged").when(after.isNull(), "withdrawn").otherwise("confirmed")
+    return _side_by_side(first, revised, "growth_pct", gold.PRODUCT_KEY).select(
+        *gold.PRODUCT_KEY, status.alias("status"), before.alias("first_growth_pct"), after.alias("revised_growth_pct")
     )
 
 
@@ -73,11 +80,10 @@ def state_movements(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     publication = ["year", "revision_id"]
     published = revisions.unionByName(raw, allowMissingColumns=True).withColumnsRenamed(SILVER_NAMES)
-    totals = published.groupBy(*publication, "state").agg(
-        sum_or_zero(F.col("value_usd"), F.col("value_usd") > 0).alias("value_usd")
-    )
+    positive_usd = sum_or_zero(F.col("value_usd"), F.col("value_usd") > 0)
+    totals = materialize(published.groupBy(*publication, "state").agg(positive_usd.alias("value_usd")))
     successor = F.lead("revision_id").over(Window.partitionBy("year").orderBy(F.asc_nulls_first("revision_id")))
-    successors = totals.groupBy(*publication).agg(F.sum("value_usd").alias("all_usd")).withColumn("successor", successor)
+    successors = totals.select(*publication).distinct().withColumn("successor", successor)
     handed_on = join_on_keys(totals, successors, publication).withColumn("revision_id", F.col("successor"))
 
     compared = (

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import schemas
@@ -13,21 +10,7 @@ from quayside.functions.documents import extract_json, is_json_object
 
 FIRST_HTTP_ERROR = 400
 DEFAULT_GREETING = "Hello! :)"
-
-
-@dataclass(frozen=True)
-class Roster:
-    """A head count as reported, and the people as ``(craft, name)`` pairs."""
-
-    number: int
-    people: Sequence[tuple[str, str]]
-
-    def as_column(self) -> Column:
-        people = F.array(*(F.struct(F.lit(craft), F.lit(name)) for craft, name in self.people))
-        return F.struct(F.lit(self.number), people).cast(schemas.ROSTER)
-
-
-DEFAULT_ROSTER = Roster(1, [("Spare", "Zed")])
+DEFAULT_ROSTER = '{"number": 1, "people": [{"craft": "Spare", "name": "Zed"}]}'
 
 
 def parse_rosters(responses: DataFrame) -> DataFrame:
@@ -49,9 +32,10 @@ def parse_rosters(responses: DataFrame) -> DataFrame:
     return parsed.select(*responses.drop("body").columns, F.inline(F.array(judged)))
 
 
-def json_with_fallback(rosters: DataFrame, default: Roster = DEFAULT_ROSTER) -> DataFrame:
-    """Give ``number`` and ``people``; an unusable response takes both from ``default``, never just one."""
-    roster = F.when(F.col("outcome") == "ok", F.col("roster")).otherwise(default.as_column())
+def json_with_fallback(rosters: DataFrame, default: str = DEFAULT_ROSTER) -> DataFrame:
+    """Give ``number`` and ``people``; an unusable response takes both from the JSON text ``default``."""
+    fallback = F.from_json(F.lit(default), schemas.ROSTER, {"mode": "FAILFAST"})
+    roster = F.when(F.col("outcome") == "ok", F.col("roster")).otherwise(fallback)
     return rosters.withColumn("roster", roster).select("*", "roster.*").drop("roster")
 
 

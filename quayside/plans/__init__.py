@@ -1,8 +1,8 @@
 """The batch jobs.
 
 A job is called as ``job(spark, data_dir, **options)``, where ``data_dir`` holds the input tables,
-and returns a DataFrame. A job that stores tables takes ``lake_dir``; without it, the job works in
-a new folder under ``spark.checkpoint.dir``.
+and returns a DataFrame. ``lake_dir`` is where it stores tables and finds the stored Silver. Without
+it, a job starts from the input tables and stores into a new folder under ``spark.checkpoint.dir``.
 
 Next to each module, a ``_sql`` module states the jobs' results in DuckDB SQL for the tests.
 """

@@ -1,4 +1,8 @@
-"""Catching up on past years, in a way that is safe to repeat and to interrupt."""
+"""Catching up on past years, in a way that is safe to repeat and to interrupt.
+
+``backfill`` and ``catch_up`` do the work. ``backfill_years`` and ``backfill_resume`` rehearse a retry
+and an interruption of them, which is worth doing before trusting a new cluster or file system.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,8 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.operators import gold, silver
 from quayside.operators.gold import DEFAULT_STATE
-from quayside.plans.common import read_products, read_raw
-from quayside.plans.layers import build_gold, load_first_publications
+from quayside.plans.common import FIRST_YEAR, LAST_COMPLETE_YEAR, products_for, read_raw
+from quayside.plans.layers import load_first_publications, refresh_gold
 from quayside.sources.lake import Lake
 from quayside.sources.tables import local_rows
 
@@ -19,13 +23,11 @@ from quayside.sources.tables import local_rows
 YEARS_PER_STEP = 8
 
 
-def backfill(lake: Lake, raw: DataFrame, products: DataFrame, years: Sequence[int], state: str = DEFAULT_STATE) -> None:
-    """Rebuild Silver and then Gold for ``years``. Other years aren't touched."""
-    load_first_publications(lake, raw, products, years)
-    build_gold(lake, years, state)
+def _gold_event(state: str) -> str:
+    return f"gold {state}"
 
 
-def catch_up(
+def build_unfinished_years(
     lake: Lake,
     raw: DataFrame,
     products: DataFrame,
@@ -51,21 +53,21 @@ def catch_up(
             record("silver", missing)
 
     record("start", [None])
-    pending = [year for year in gold.years_in(silver.clean_records(raw)) if ("gold", year) not in stored]
+    pending = [year for year in gold.years_in(silver.clean_records(raw)) if (_gold_event(state), year) not in stored]
     before_stop = [year for year in pending if stop_after_silver_of is None or year < stop_after_silver_of]
     for first in range(0, len(before_stop), years_per_step):
         step = before_stop[first : first + years_per_step]
         store_silver(step)
-        build_gold(lake, step, state)
-        record("gold", step)
+        refresh_gold(lake, step, state)
+        record(_gold_event(state), step)
     store_silver([year for year in pending if year == stop_after_silver_of])
 
 
-def finished_years(lake: Lake) -> DataFrame:
+def finished_years(lake: Lake, state: str = DEFAULT_STATE) -> DataFrame:
     """What Silver and Gold hold for each year that the backfill log lists as finished, and in which run."""
-    finished = lake.backfill_log.read().where(F.col("event") == "gold")
+    finished = lake.backfill_log.read().where(F.col("event") == _gold_event(state))
     in_silver = gold.sum_and_count(lake.silver.read(), "year").toDF("year", "silver_rows", "silver_usd")
-    in_gold = gold.sum_and_count(lake.gold.read(), "year").withColumnRenamed("record_count", "gold_rows")
+    in_gold = gold.sum_and_count(lake.gold(state).read(), "year").withColumnRenamed("record_count", "gold_rows")
     return (
         finished.join(in_silver, "year")
         .join(in_gold, "year", "left")
@@ -75,42 +77,64 @@ def finished_years(lake: Lake) -> DataFrame:
     )
 
 
-def backfill_years(
+def backfill(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_year: int = 2015,
-    last_year: int = 2026,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_COMPLETE_YEAR + 1,
     state: str = DEFAULT_STATE,
-    runs: int = 2,
     lake_dir: str | None = None,
 ) -> DataFrame:
-    """Build Silver and Gold for a range of years, and return stored Gold.
+    """Rebuild Silver and then Gold for a range of years, and return stored Gold. Other years aren't touched."""
+    lake, years = Lake(spark, lake_dir), range(first_year, last_year + 1)
+    load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir), years)
+    refresh_gold(lake, years, state)
+    return lake.gold(state).read().drop("value_usd")
 
-    Schedulers retry, so by default the backfill runs twice, to show that a repeat adds and loses
-    nothing. Pass ``runs=1`` for a plain backfill.
-    """
-    lake, raw, products = Lake(spark, lake_dir), read_raw(spark, data_dir), read_products(spark, data_dir)
-    for _ in range(runs):
-        backfill(lake, raw, products, range(first_year, last_year + 1), state)
-    return lake.gold.read().drop("value_usd")
+
+def catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str = DEFAULT_STATE,
+    years_per_step: int = YEARS_PER_STEP,
+    lake_dir: str | None = None,
+) -> DataFrame:
+    """Build the years that no earlier run has finished, and report what is stored for every year."""
+    lake = Lake(spark, lake_dir)
+    build_unfinished_years(lake, read_raw(spark, data_dir), products_for(lake, data_dir), state, years_per_step)
+    return finished_years(lake, state)
+
+
+def backfill_years(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_COMPLETE_YEAR + 1,
+    state: str = DEFAULT_STATE,
+    lake_dir: str | None = None,
+) -> DataFrame:
+    """Run ``backfill`` twice on one lake, as a scheduler's retry would. Gold is the same as after one run."""
+    options = {"first_year": first_year, "last_year": last_year, "state": state, "lake_dir": Lake(spark, lake_dir).root}
+    backfill(spark, data_dir, **options)
+    return backfill(spark, data_dir, **options)
 
 
 def backfill_resume(
     spark: SparkSession,
     data_dir: str,
     *,
+    interrupt_at: int = 2020,
     state: str = DEFAULT_STATE,
-    interrupt_at: int | None = 2020,
     lake_dir: str | None = None,
 ) -> DataFrame:
-    """Finish an interrupted backfill without redoing its finished years, and report on every year.
+    """Stop a backfill between Silver and Gold of one year, and let ``catch_up`` finish it.
 
-    As a drill, a first run is stopped between Silver and Gold of ``interrupt_at``. The second is told
-    nothing and finds the unfinished work in the log. Pass None to only finish what is left.
+    The second run is told nothing. It finds the unfinished work in the log and redoes no finished year.
     """
-    lake, raw, products = Lake(spark, lake_dir), read_raw(spark, data_dir), read_products(spark, data_dir)
-    if interrupt_at is not None:
-        catch_up(lake, raw, products, state, stop_after_silver_of=interrupt_at)
-    catch_up(lake, raw, products, state)
-    return finished_years(lake)
+    lake = Lake(spark, lake_dir)
+    raw, products = read_raw(spark, data_dir), products_for(lake, data_dir)
+    build_unfinished_years(lake, raw, products, state, stop_after_silver_of=interrupt_at)
+    return catch_up(spark, data_dir, state=state, lake_dir=lake.root)

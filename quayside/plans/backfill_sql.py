@@ -17,3 +17,7 @@ SELECT year, sum(record_count)::BIGINT AS silver_rows, sum(value_usd)::BIGINT AS
        CASE WHEN year < 2020 THEN 1 ELSE 2 END AS finished_in_run
 FROM totals GROUP BY year
 """
+
+BACKFILL = BACKFILL_YEARS
+
+CATCH_UP = f"SELECT * REPLACE (1 AS finished_in_run) FROM ({BACKFILL_RESUME})"

@@ -10,39 +10,43 @@ from quayside.plans.common import read_edition, read_records, read_totals
 from quayside.sources.inputs import read_input
 
 
-def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_codes(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """List the imported codes that the nomenclature lacks, with their dollars and the nearest heading as a hint."""
-    return codes.find_unmatched(read_records(spark, data_dir), read_edition(spark, data_dir))
+    return codes.find_unmatched(read_records(spark, data_dir, lake_dir), read_edition(spark, data_dir))
 
 
-def ncm_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def ncm_code_repair(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Map every spelling of a code to its plain and dotted forms, and show the dollars that a repair would describe."""
-    return codes.repair_spellings(read_records(spark, data_dir), read_edition(spark, data_dir))
+    return codes.repair_spellings(read_records(spark, data_dir, lake_dir), read_edition(spark, data_dir))
 
 
-def nomenclature_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def nomenclature_rollup(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Sum each state's yearly imports up the nomenclature, from product to subheading, heading and chapter."""
-    return codes.roll_up(read_totals(spark, data_dir), read_edition(spark, data_dir))
+    return codes.roll_up(read_totals(spark, data_dir, lake_dir), read_edition(spark, data_dir))
 
 
-def generic_product_paths(spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE) -> DataFrame:
+def generic_product_paths(
+    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, lake_dir: str | None = None
+) -> DataFrame:
     """Tell what stands behind a state's ranked products that are only called "others", by the headings above them."""
-    ranked = gold.rank_products(gold.filter_state(read_totals(spark, data_dir), state))
+    ranked = gold.rank_products(gold.filter_state(read_totals(spark, data_dir, lake_dir), state))
     explained = ranked.join(codes.generic_paths(read_edition(spark, data_dir)), "ncm_code")
     return explained.select("year", "ncm_code", gold.in_millions(), "product_rank", "context_code", "path")
 
 
-def keyword_product_series(spark: SparkSession, data_dir: str, *, word: str = "óleo") -> DataFrame:
+def keyword_product_series(
+    spark: SparkSession, data_dir: str, *, word: str = "óleo", lake_dir: str | None = None
+) -> DataFrame:
     """Sum each state's yearly imports of all products found by a word, for when the codes aren't known."""
-    return codes.sum_by_keyword(read_totals(spark, data_dir), read_edition(spark, data_dir), word)
+    return codes.sum_by_keyword(read_totals(spark, data_dir, lake_dir), read_edition(spark, data_dir), word)
 
 
-def current_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_codes(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Follow renumberings from each retired code in the records to the codes in force that replaced it."""
-    successions = read_input(spark, data_dir, "ncm_successions")
-    return codes.follow_renumberings(read_records(spark, data_dir), read_edition(spark, data_dir), successions)
+    records, successions = read_records(spark, data_dir, lake_dir), read_input(spark, data_dir, "ncm_successions")
+    return codes.follow_renumberings(records, read_edition(spark, data_dir), successions)
 
 
-def product_family_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_family_series(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Sum each state's yearly imports by families of linked codes, so that a renumbering doesn't break a series."""
-    return codes.sum_by_family(read_totals(spark, data_dir), read_input(spark, data_dir, "ncm_successions"))
+    return codes.sum_by_family(read_totals(spark, data_dir, lake_dir), read_input(spark, data_dir, "ncm_successions"))

@@ -3,12 +3,16 @@
 from quayside.plans.common_sql import PRODUCTS, RANKED, RECORDS, TOTALS
 
 _HEADINGS = "headings AS (SELECT * FROM ncm_codes WHERE regexp_full_match(codigo_ncm, '[0-9]{2,7}'))"
-_LINKS = "links AS (SELECT DISTINCT old_code, new_code FROM ncm_successions WHERE old_code IS NOT NULL AND new_code IS NOT NULL)"
+_LINKS = """
+links AS (
+    SELECT DISTINCT old_code, new_code FROM ncm_successions WHERE old_code IS NOT NULL AND new_code IS NOT NULL
+)"""
 
 UNMATCHED_CODES = f"""
 WITH {RECORDS}, {PRODUCTS}, {_HEADINGS},
 unmatched AS (
-    SELECT ncm_code, count(*) AS record_count, sum(value_usd)::BIGINT AS value_usd, min(year) AS first_year, max(year) AS last_year
+    SELECT ncm_code, count(*) AS record_count, sum(value_usd)::BIGINT AS value_usd, min(year) AS first_year,
+           max(year) AS last_year
     FROM records ANTI JOIN products USING (ncm_code) GROUP BY ncm_code
 )
 SELECT unmatched.*, codigo_ncm AS heading_code, descricao_ncm AS heading_description
@@ -37,7 +41,8 @@ FROM spellings
 NOMENCLATURE_ROLLUP = f"""
 WITH {RECORDS},
 levels AS (
-    SELECT year, state, ncm_code[:digits] AS code, digits, sum(value_usd)::BIGINT AS value_usd, count(DISTINCT ncm_code) AS product_count
+    SELECT year, state, ncm_code[:digits] AS code, digits, sum(value_usd)::BIGINT AS value_usd,
+           count(DISTINCT ncm_code) AS product_count
     FROM records, (VALUES (0), (2), (4), (6), (8)) AS lengths(digits)
     WHERE regexp_full_match(ncm_code, '[0-9]{{8}}') GROUP BY ALL
 )
@@ -56,9 +61,11 @@ cleaned AS (
     FROM ncm_codes
 ),
 paths AS (
-    SELECT g.code, arg_max(a.code, length(a.code)) AS context_code, string_agg(a.wording, ' > ' ORDER BY length(a.code)) AS path
+    SELECT g.code, arg_max(a.code, length(a.code)) AS context_code,
+           string_agg(a.wording, ' > ' ORDER BY length(a.code)) AS path
     FROM (SELECT code FROM cleaned WHERE is_generic AND regexp_full_match(code, '[0-9]{{8}}')) g
-    LEFT JOIN (SELECT * FROM cleaned WHERE regexp_full_match(code, '[0-9]{{2,7}}') AND wording <> '' AND NOT is_generic) a
+    LEFT JOIN (SELECT * FROM cleaned WHERE regexp_full_match(code, '[0-9]{{2,7}}') AND wording <> ''
+        AND NOT is_generic) a
       ON starts_with(g.code, a.code)
     GROUP BY g.code
 )
@@ -80,7 +87,9 @@ WHERE regexp_full_match(ncm_code, '[0-9]{{8}}') GROUP BY ALL
 
 CURRENT_CODES = f"""
 WITH RECURSIVE {RECORDS}, {PRODUCTS}, {_LINKS},
-starts AS (SELECT ncm_code, sum(value_usd)::BIGINT AS value_usd FROM records ANTI JOIN products USING (ncm_code) GROUP BY ALL),
+starts AS (
+    SELECT ncm_code, sum(value_usd)::BIGINT AS value_usd FROM records ANTI JOIN products USING (ncm_code) GROUP BY ALL
+),
 walks(ncm_code, reached, hops) AS (
     SELECT ncm_code, ncm_code, 0 FROM starts
     UNION
@@ -101,7 +110,9 @@ relatives(ncm_code, relative) AS (
     UNION
     SELECT ncm_code, b FROM relatives JOIN both_ways ON a = relative
 ),
-families AS (SELECT ncm_code, min(relative) AS family_code, count(*)::INT AS family_size FROM relatives GROUP BY ncm_code)
+families AS (
+    SELECT ncm_code, min(relative) AS family_code, count(*)::INT AS family_size FROM relatives GROUP BY ncm_code
+)
 SELECT state, family_code, year, family_size, count(*)::INT AS codes_used, sum(value_usd) / 1e6 AS total_usd_millions
 FROM totals JOIN families USING (ncm_code) GROUP BY ALL
 """

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import gold, nomenclature, roster, silver
 from quayside.sources.inputs import read_input
+from quayside.sources.lake import Lake
 
-# The last year for which all twelve months are published.
+log = logging.getLogger(__name__)
+
+# The first published year, and the last one for which all twelve months are published.
+FIRST_YEAR = 2015
 LAST_COMPLETE_YEAR = 2025
 
 
@@ -17,14 +21,28 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "import_records")
 
 
-def read_records(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The import records with a positive value, under Silver's column names."""
-    return silver.clean_records(read_raw(spark, data_dir), keep)
+def read_records(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The records with a positive value, under Silver's column names.
+
+    They come from the lake's Silver if there is one, so that a report sees the files and revisions
+    loaded into it. Otherwise they are the first publications in ``data_dir``.
+    """
+    if lake_dir is not None:
+        stored = Lake(spark, lake_dir).silver
+        if stored.years():
+            return stored.read().select(*silver.SILVER_NAMES.values())
+        log.warning("%s has no Silver; reading the import records of %s", lake_dir, data_dir)
+    return silver.clean_records(read_raw(spark, data_dir))
+
 
+def read_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the first publications with the details that Silver drops: transport, office and weight."""
+    return silver.clean_records(read_raw(spark, data_dir), keep=["co_via", "co_urf", "kg_liquido"])
 
-def read_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def read_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Dollars per year, state and product."""
-    return gold.sum_dollars(read_records(spark, data_dir), *gold.PRODUCT_KEY)
+    return gold.sum_dollars(read_records(spark, data_dir, lake_dir), *gold.PRODUCT_KEY)
 
 
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +57,11 @@ def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return nomenclature.load_product_dimension(read_edition(spark, data_dir))
 
 
+def products_for(lake: Lake, data_dir: str) -> DataFrame:
+    """What a load into ``lake`` describes records with: the lake's own dimension, once it keeps one."""
+    return lake.products.read() if lake.products.exists() else read_products(lake.spark, data_dir)
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The downloads and their lines."""
     return read_input(spark, data_dir, "deliveries"), read_input(spark, data_dir, "delivery_lines")

@@ -38,7 +38,9 @@ state_ranks AS (
 )"""
 
 # Joins a row ``t`` to the row ``p`` of the same state and product one year earlier.
-YEAR_BEFORE = "p.year = t.year - 1 AND p.state IS NOT DISTINCT FROM t.state AND p.ncm_code IS NOT DISTINCT FROM t.ncm_code"
+YEAR_BEFORE = (
+    "p.year = t.year - 1 AND p.state IS NOT DISTINCT FROM t.state AND p.ncm_code IS NOT DISTINCT FROM t.ncm_code"
+)
 
 REVISED = """
 newest_revisions AS (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators import gold, nomenclature
 from quayside.operators.gold import DEFAULT_STATE
 from quayside.plans.common import read_products, read_records
-from quayside.plans.layers import open_lake
+from quayside.plans.layers import open_lake, refresh_gold
 from quayside.session import materialize
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
@@ -35,6 +35,7 @@ def update_descriptions(lake: Lake, products: DataFrame) -> DataFrame:
     updates = lake.partitioned_table("reports/description_updates", outdated.schema)
     if years := updates.write(outdated.hint("rebalance", "year")):
         lake.silver.replace(years, nomenclature.redescribe(lake.silver.read(years), products))
+        refresh_gold(lake, years)
     return updates.read(years)
 
 
@@ -78,12 +79,14 @@ def silver_redescribe(spark: SparkSession, data_dir: str, *, lake_dir: str | Non
     return update_descriptions(lake, materialize(_read_newest_products(spark, data_dir)))
 
 
-def descriptions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def descriptions_as_of(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Describe each month's imports with the wording known then, so that reworded codes keep their meaning."""
-    return nomenclature.describe_as_of(read_records(spark, data_dir), _read_snapshots(spark, data_dir))
+    return nomenclature.describe_as_of(read_records(spark, data_dir, lake_dir), _read_snapshots(spark, data_dir))
 
 
-def repeated_code_inflation(spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE) -> DataFrame:
+def repeated_code_inflation(
+    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, lake_dir: str | None = None
+) -> DataFrame:
     """Show how far a state's Gold totals would be inflated by joining to the newest fetch with its repeats."""
-    records = gold.filter_state(read_records(spark, data_dir), state)
+    records = gold.filter_state(read_records(spark, data_dir, lake_dir), state)
     return nomenclature.inflation_by_repeats(records, _read_newest_products(spark, data_dir))

@@ -5,11 +5,13 @@ from quayside.plans.common_sql import DATED, PRODUCTS, RECORDS, utc
 FETCHED = """
 payloads AS MATERIALIZED (SELECT fetched_at, try_cast(payload AS JSON) AS document FROM ncm_snapshots),
 entries AS (
-    SELECT fetched_at, replace(document ->> '$.codigo_ncm', '.', '') AS ncm_code, document ->> '$.descricao_ncm' AS wording
+    SELECT fetched_at, replace(document ->> '$.codigo_ncm', '.', '') AS ncm_code,
+           document ->> '$.descricao_ncm' AS wording
     FROM payloads WHERE regexp_full_match(ncm_code, '[0-9]{8}')
 ),
 fetched AS (
-    SELECT fetched_at, ncm_code, max(wording) AS wording, count(*) AS entry_count, count(DISTINCT wording) > 1 AS conflicting
+    SELECT fetched_at, ncm_code, max(wording) AS wording, count(*) AS entry_count,
+           count(DISTINCT wording) > 1 AS conflicting
     FROM entries GROUP BY ALL
 ),
 newest AS (SELECT * FROM fetched WHERE fetched_at = (SELECT max(fetched_at) FROM ncm_snapshots))"""
@@ -31,12 +33,18 @@ FROM products p FULL JOIN newest n ON p.ncm_code = n.ncm_code
 
 PRODUCT_DIMENSION_HISTORY = f"""
 WITH {FETCHED},
-fetches AS (SELECT fetched_at, row_number() OVER (ORDER BY fetched_at) AS turn FROM (SELECT DISTINCT fetched_at FROM ncm_snapshots)),
+fetches AS (
+    SELECT fetched_at, row_number() OVER (ORDER BY fetched_at) AS turn
+    FROM (SELECT DISTINCT fetched_at FROM ncm_snapshots)
+),
 islands AS (
     SELECT *, turn - row_number() OVER (PARTITION BY ncm_code, wording ORDER BY turn) AS island
     FROM fetched JOIN fetches USING (fetched_at)
 ),
-runs AS (SELECT ncm_code, wording, min(fetched_at) AS valid_from, max(turn) AS last_turn FROM islands GROUP BY ncm_code, wording, island)
+runs AS (
+    SELECT ncm_code, wording, min(fetched_at) AS valid_from, max(turn) AS last_turn
+    FROM islands GROUP BY ncm_code, wording, island
+)
 SELECT ncm_code, row_number() OVER (PARTITION BY ncm_code ORDER BY valid_from)::INT AS version,
        wording AS ncm_description, valid_from, fetches.fetched_at AS valid_to
 FROM runs LEFT JOIN fetches ON turn = last_turn + 1
@@ -56,14 +64,18 @@ WITH {DATED}, {FETCHED},
 months AS (SELECT year, month, ncm_code, sum(value_usd)::BIGINT AS value_usd FROM dated GROUP BY ALL)
 SELECT m.*, fetched_at AS described_at, wording AS ncm_description
 FROM months m LEFT JOIN fetched f
-  ON f.ncm_code = m.ncm_code AND year({utc("fetched_at")}) * 12 + month({utc("fetched_at")}) <= m.year::BIGINT * 12 + m.month
+  ON f.ncm_code = m.ncm_code
+      AND year({utc("fetched_at")}) * 12 + month({utc("fetched_at")}) <= m.year::BIGINT * 12 + m.month
 QUALIFY row_number() OVER (PARTITION BY m.year, m.month, m.ncm_code ORDER BY fetched_at DESC) = 1
 """
 
 REPEATED_CODE_INFLATION = f"""
 WITH {RECORDS}, {FETCHED},
 listed AS (SELECT * FROM entries WHERE fetched_at = (SELECT max(fetched_at) FROM ncm_snapshots)),
-own AS (SELECT year, ncm_code, count(*) AS record_count, sum(value_usd) AS value_usd FROM records WHERE state = 'SP' GROUP BY ALL),
+own AS (
+    SELECT year, ncm_code, count(*) AS record_count, sum(value_usd) AS value_usd
+    FROM records WHERE state = 'SP' GROUP BY ALL
+),
 joined AS (
     SELECT year, r.ncm_code, count(listed.ncm_code) AS matches, max(wording) AS wording, sum(value_usd) AS value_usd
     FROM records r LEFT JOIN listed ON listed.ncm_code = r.ncm_code WHERE state = 'SP' GROUP BY ALL

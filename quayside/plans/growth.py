@@ -8,58 +8,89 @@ from pyspark.sql import functions as F
 from quayside.functions.money import MILLION, scale_units
 from quayside.operators import gold, growth
 from quayside.operators.gold import PRODUCT_KEY
-from quayside.plans.common import LAST_COMPLETE_YEAR, read_products, read_records, read_totals
+from quayside.plans.common import LAST_COMPLETE_YEAR, read_products, read_records, read_shipments, read_totals
 from quayside.session import materialize
 
 
-def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year_growth(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Give each product's total in each state, in millions, and its growth on the previous calendar year."""
     previous = scale_units(F.col("previous_usd"), MILLION).alias("previous_usd")
-    return growth.with_growth(read_totals(spark, data_dir)).select(*PRODUCT_KEY, gold.in_millions(), previous, "growth_pct")
+    compared = growth.with_growth(read_totals(spark, data_dir, lake_dir))
+    return compared.select(*PRODUCT_KEY, gold.in_millions(), previous, "growth_pct")
 
 
-def surging_products(spark: SparkSession, data_dir: str, *, min_growth_pct: float = 100, max_rank: int = 10) -> DataFrame:
+def surging_products(
+    spark: SparkSession, data_dir: str, *, min_growth_pct: float = 100, max_rank: int = 10, lake_dir: str | None = None
+) -> DataFrame:
     """Find the products that grew fast and now rank high in a state: the new markets that hide behind codes."""
-    surges = growth.find_surges(read_totals(spark, data_dir), min_growth_pct, max_rank)
+    surges = growth.find_surges(read_totals(spark, data_dir, lake_dir), min_growth_pct, max_rank)
     return gold.describe(surges, read_products(spark, data_dir)).select(
         *PRODUCT_KEY, "ncm_description", gold.in_millions(), "product_rank", "growth_pct", "rank_gain"
     )
 
 
-def surge_origins(spark: SparkSession, data_dir: str, *, min_growth_pct: float = 100, max_rank: int = 10) -> DataFrame:
+def surge_origins(
+    spark: SparkSession, data_dir: str, *, min_growth_pct: float = 100, max_rank: int = 10, lake_dir: str | None = None
+) -> DataFrame:
     """Follow up on every surge: which countries supplied the increase, and from which month on."""
-    surges = materialize(growth.find_surges(read_totals(spark, data_dir), min_growth_pct, max_rank).select(*PRODUCT_KEY, "value_usd", "previous_usd"))
-    return growth.trace_origins(read_records(spark, data_dir), surges)
+    surges = materialize(growth.leading_surges(read_totals(spark, data_dir, lake_dir), min_growth_pct, max_rank))
+    return growth.trace_origins(read_records(spark, data_dir, lake_dir), surges)
 
 
-def year_to_date_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_to_date_ranking(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Rank each state's products in the unfinished year, against the same months a year before."""
-    ranked = gold.describe(growth.rank_year_to_date(read_records(spark, data_dir)), read_products(spark, data_dir))
-    return ranked.select(
-        "year", "through_month", "state", "ncm_code", "ncm_description", "value_usd", "previous_usd", "product_rank", "previous_rank", "growth_pct"
+    ranked = growth.rank_year_to_date(read_records(spark, data_dir, lake_dir))
+    return gold.describe(ranked, read_products(spark, data_dir)).select(
+        "year",
+        "through_month",
+        "state",
+        "ncm_code",
+        "ncm_description",
+        "value_usd",
+        "previous_usd",
+        "product_rank",
+        "previous_rank",
+        "growth_pct",
     )
 
 
-def growth_contributors(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+def growth_contributors(
+    spark: SparkSession, data_dir: str, *, count: int = 5, lake_dir: str | None = None
+) -> DataFrame:
     """Explain each state's yearly change by the products that added and removed the most dollars."""
-    return growth.find_contributors(read_totals(spark, data_dir), count)
+    return growth.find_contributors(read_totals(spark, data_dir, lake_dir), count)
 
 
-def product_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_turnover(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Count the products that each state newly imported, kept, took up again and dropped in each year."""
-    return growth.count_turnover(read_totals(spark, data_dir).dropna(subset="ncm_code"))
+    return growth.count_turnover(read_totals(spark, data_dir, lake_dir).dropna(subset="ncm_code"))
 
 
-def growth_streaks(spark: SparkSession, data_dir: str, *, min_rises: int = 3) -> DataFrame:
+def growth_streaks(spark: SparkSession, data_dir: str, *, min_rises: int = 3, lake_dir: str | None = None) -> DataFrame:
     """Find products whose imports into a state rose for several years running, which a one-off jump doesn't."""
-    return growth.find_streaks(read_totals(spark, data_dir), min_rises)
+    return growth.find_streaks(read_totals(spark, data_dir, lake_dir), min_rises)
 
 
 def price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether a product's yearly growth in a state came from more weight or from a higher price."""
-    return growth.split_price_and_volume(read_records(spark, data_dir, keep=["kg_liquido"]))
+    return growth.split_price_and_volume(read_shipments(spark, data_dir))
 
 
-def exponential_growth_fit(spark: SparkSession, data_dir: str, *, last_year: int = LAST_COMPLETE_YEAR) -> DataFrame:
+def origin_mix_shifts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Measure how much of each product's supply changed country since the year before, and which one gained most."""
+    return growth.measure_mix_shifts(read_records(spark, data_dir, lake_dir), "country_code")
+
+
+def transport_mix_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of each product changed its means of transport since the year before.
+
+    A move from sea to air suggests that a code now covers other, dearer goods than it used to.
+    """
+    return growth.measure_mix_shifts(read_shipments(spark, data_dir), "co_via")
+
+
+def exponential_growth_fit(
+    spark: SparkSession, data_dir: str, *, last_year: int = LAST_COMPLETE_YEAR, lake_dir: str | None = None
+) -> DataFrame:
     """Fit a steady yearly growth factor to each state's imports of each product, and extend it by a year."""
-    return growth.fit_exponential_trends(read_totals(spark, data_dir), last_year)
+    return growth.fit_exponential_trends(read_totals(spark, data_dir, lake_dir), last_year)

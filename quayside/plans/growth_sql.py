@@ -32,7 +32,8 @@ supplied AS (
            coalesce(sum(r.value_usd) FILTER (r.year < s.year), 0)::BIGINT AS before_usd,
            min(month) FILTER (r.year = s.year AND month BETWEEN 1 AND 12) AS first_month
     FROM surges s JOIN records r
-      ON r.state IS NOT DISTINCT FROM s.state AND r.ncm_code IS NOT DISTINCT FROM s.ncm_code AND s.year - r.year IN (0, 1)
+      ON r.state IS NOT DISTINCT FROM s.state AND r.ncm_code IS NOT DISTINCT FROM s.ncm_code
+          AND s.year - r.year IN (0, 1)
     GROUP BY ALL
 )
 SELECT year, state, ncm_code, country_code, now_usd AS value_usd, before_usd AS previous_usd,
@@ -62,12 +63,14 @@ comparable AS (
     FROM states t JOIN states p ON p.year = t.year - 1 AND p.state IS NOT DISTINCT FROM t.state
 ),
 changes AS (
-    SELECT coalesce(t.year, p.year + 1) AS year, coalesce(t.state, p.state) AS state, coalesce(t.ncm_code, p.ncm_code) AS ncm_code,
+    SELECT coalesce(t.year, p.year + 1) AS year, coalesce(t.state, p.state) AS state,
+           coalesce(t.ncm_code, p.ncm_code) AS ncm_code,
            coalesce(t.value_usd, 0) - coalesce(p.value_usd, 0) AS change_usd
     FROM totals t FULL JOIN totals p ON {YEAR_BEFORE}
 )
 SELECT c.year, c.state, CASE WHEN change_usd > 0 THEN 'gain' ELSE 'loss' END AS direction,
-       row_number() OVER (PARTITION BY c.year, c.state, change_usd > 0 ORDER BY abs(change_usd) DESC, ncm_code NULLS LAST)::INT AS position,
+       row_number() OVER (PARTITION BY c.year, c.state, change_usd > 0 ORDER BY abs(change_usd) DESC,
+           ncm_code NULLS LAST)::INT AS position,
        ncm_code, change_usd, 100 * (change_usd / base_usd) AS contribution_pct
 FROM changes c JOIN comparable s ON s.year = c.year AND s.state IS NOT DISTINCT FROM c.state
 WHERE change_usd <> 0 QUALIFY position <= 5
@@ -90,7 +93,8 @@ GROUP BY 1, 2 HAVING count(t.year) > 0
 GROWTH_STREAKS = f"""
 WITH {TOTALS},
 rising AS (
-    SELECT t.*, p.value_usd AS previous_usd, t.year - row_number() OVER (PARTITION BY t.state, t.ncm_code ORDER BY t.year) AS island
+    SELECT t.*, p.value_usd AS previous_usd, t.year - row_number() OVER (PARTITION BY t.state,
+           t.ncm_code ORDER BY t.year) AS island
     FROM totals t JOIN totals p ON {YEAR_BEFORE} WHERE t.value_usd > p.value_usd
 )
 SELECT state, ncm_code, min(year) - 1 AS base_year, max(year) AS last_year, count(*)::INT AS rises,
@@ -101,8 +105,12 @@ FROM rising GROUP BY state, ncm_code, island HAVING count(*) >= 3
 
 PRICE_VOLUME_SPLIT = f"""
 WITH {RECORDS},
-weighed AS (SELECT year, state, ncm_code, sum(value_usd) AS usd, sum(kg_liquido) AS kg FROM records WHERE kg_liquido > 0 GROUP BY ALL)
-SELECT t.year, t.state, t.ncm_code, t.usd / t.kg AS usd_per_kg, t.usd / p.usd AS value_factor, t.kg / p.kg AS volume_factor,
+weighed AS (
+    SELECT year, state, ncm_code, sum(value_usd) AS usd, sum(kg_liquido) AS kg
+    FROM records WHERE kg_liquido > 0 GROUP BY ALL
+)
+SELECT t.year, t.state, t.ncm_code, t.usd / t.kg AS usd_per_kg, t.usd / p.usd AS value_factor,
+       t.kg / p.kg AS volume_factor,
        (t.usd / t.kg) / (p.usd / p.kg) AS price_factor
 FROM weighed t JOIN weighed p ON {YEAR_BEFORE}
 """
@@ -110,7 +118,8 @@ FROM weighed t JOIN weighed p ON {YEAR_BEFORE}
 EXPONENTIAL_GROWTH_FIT = f"""
 WITH {TOTALS},
 centred AS (
-    SELECT state, ncm_code, year, ln(value_usd) AS log_usd, year - avg(year) OVER (PARTITION BY state, ncm_code) AS offset_years
+    SELECT state, ncm_code, year, ln(value_usd) AS log_usd,
+           year - avg(year) OVER (PARTITION BY state, ncm_code) AS offset_years
     FROM totals WHERE year <= 2025
 ),
 lines AS (
@@ -118,6 +127,35 @@ lines AS (
            sum(offset_years * log_usd) / sum(offset_years ** 2) AS slope
     FROM centred GROUP BY ALL HAVING count(*) >= 4
 )
-SELECT state, ncm_code, year_count, exp(slope) AS yearly_factor, exp(level + slope * (2026 - mean_year)) AS trend_2026_usd
+SELECT state, ncm_code, year_count, exp(slope) AS yearly_factor,
+       exp(level + slope * (2026 - mean_year)) AS trend_2026_usd
 FROM lines
 """
+
+
+def _mix_shifts(part: str) -> str:
+    return f"""
+WITH parts AS (
+    SELECT co_ano AS year, co_ncm AS ncm_code, {part} AS part, sum(vl_fob) AS usd,
+           sum(vl_fob) / sum(sum(vl_fob)) OVER (PARTITION BY co_ano, co_ncm) AS share
+    FROM import_records WHERE vl_fob > 0 GROUP BY co_ano, co_ncm, {part}
+),
+paired AS (
+    SELECT coalesce(t.year, p.year + 1) AS year, coalesce(t.ncm_code, p.ncm_code) AS ncm_code, t.part,
+           t.usd, p.usd AS previous_usd, coalesce(t.share, 0) AS share, coalesce(p.share, 0) AS previous_share
+    FROM parts t FULL JOIN parts p
+      ON p.year = t.year - 1 AND p.ncm_code IS NOT DISTINCT FROM t.ncm_code AND p.part IS NOT DISTINCT FROM t.part
+)
+SELECT year, ncm_code, (sum(usd) OVER product)::BIGINT AS value_usd,
+       (sum(previous_usd) OVER product)::BIGINT AS previous_usd,
+       sum(abs(share - previous_share)) OVER product / 2 AS moved_share,
+       part AS gainer, share AS gainer_share, previous_share AS gainer_previous_share
+FROM paired WINDOW product AS (PARTITION BY year, ncm_code)
+QUALIFY usd IS NOT NULL AND count(paired.previous_usd) OVER product > 0
+    AND row_number() OVER (product ORDER BY usd IS NULL, share - previous_share DESC, part NULLS LAST) = 1
+"""
+
+
+ORIGIN_MIX_SHIFTS = _mix_shifts("co_pais")
+
+TRANSPORT_MIX_SHIFTS = _mix_shifts("co_via")

@@ -17,8 +17,8 @@ from quayside import schemas
 from quayside.functions.delimited import encode_line
 from quayside.operators import deliveries as checks
 from quayside.operators.gold import DEFAULT_PRODUCT, DEFAULT_STATE
-from quayside.plans.common import read_deliveries, read_products
-from quayside.plans.layers import build_gold, build_silver, publish_product_series, publish_state_race
+from quayside.plans.common import products_for, read_deliveries
+from quayside.plans.layers import build_silver, publish_product_series, publish_state_race, refresh_gold
 from quayside.sources import delimited
 from quayside.sources.bronze import LandedFile, file_name
 from quayside.sources.lake import Lake
@@ -137,7 +137,7 @@ def yearly_ingestion(spark: SparkSession, data_dir: str, *, lake_dir: str | None
     """
     lake = Lake(spark, lake_dir)
     deliveries, lines = read_deliveries(spark, data_dir)
-    ingest(lake, deliveries, lines, read_products(spark, data_dir), lambda loaded: request_gold(lake, loaded))
+    ingest(lake, deliveries, lines, products_for(lake, data_dir), lambda loaded: request_gold(lake, loaded))
     return lake.silver.read()
 
 
@@ -156,10 +156,10 @@ def files_to_reports(
     """
     lake = Lake(spark, lake_dir, landing_dir)
     deliveries, lines = read_deliveries(spark, data_dir)
-    ingest(lake, deliveries, lines, read_products(spark, data_dir), lambda loaded: build_gold(lake, loaded, state))
+    ingest(lake, deliveries, lines, products_for(lake, data_dir), lambda loaded: refresh_gold(lake, loaded, state))
     race, series = publish_state_race(lake), publish_product_series(lake, code, state)
     return (
-        lake.gold.read()
+        lake.gold(state).read()
         .select(F.lit("gold").alias("report"), "year", "position", F.col("ncm_code").alias("item"), "total_usd")
         .union(race.select(F.lit("race"), "year", "position", "state", "total_usd"))
         .union(series.select(F.lit("series"), "year", F.lit(1), F.lit(code), "total_usd_millions"))
@@ -181,9 +181,9 @@ def load_yearly_files(
     leaves the stored years as they were. ``data_dir`` only supplies the nomenclature.
     """
     lake = Lake(spark, lake_dir)
-    build_silver(lake, delimited.scan_bronze_years(spark, files_dir, years), read_products(spark, data_dir), years)
-    build_gold(lake, years, state)
-    return lake.gold.read(years)
+    build_silver(lake, delimited.scan_bronze_years(spark, files_dir, years), products_for(lake, data_dir), years)
+    refresh_gold(lake, years, state)
+    return lake.gold(state).read(years)
 
 
 def bronze_inspect(spark: SparkSession, data_dir: str, *, lines: int = checks.SAMPLE_LINES) -> DataFrame:

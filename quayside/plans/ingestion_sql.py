@@ -2,7 +2,9 @@
 
 from quayside.plans.common_sql import PRODUCTS
 
-_LATIN_1 = "coalesce(array_to_string([chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(raw_line), '..')], ''), '')"
+_LATIN_1 = (
+    "coalesce(array_to_string([chr(('0x' || pair)::INT) FOR pair IN regexp_extract_all(hex(raw_line), '..')], ''), '')"
+)
 
 
 def _fields(line: str) -> str:
@@ -23,7 +25,8 @@ def _integer(text: str, data_type: str) -> str:
 PARSED = f"""
 headers AS (
     SELECT *, {_fields("header")} AS names,
-           coalesce(list_has_all(names, ['CO_ANO', 'CO_MES', 'CO_NCM', 'CO_PAIS', 'SG_UF_NCM', 'VL_FOB']), false) AS complete
+           coalesce(list_has_all(names, ['CO_ANO', 'CO_MES', 'CO_NCM', 'CO_PAIS', 'SG_UF_NCM', 'VL_FOB']), false)
+               AS complete
     FROM deliveries
 ),
 decoded AS MATERIALIZED (SELECT line_id, delivery_id, {_LATIN_1} AS line_text FROM delivery_lines),

@@ -17,7 +17,7 @@ from quayside.functions.money import MILLION, scale_units
 from quayside.functions.periods import resolve_year
 from quayside.operators import charts, gold, silver
 from quayside.operators.gold import DEFAULT_PRODUCT, DEFAULT_STATE
-from quayside.plans.common import LAST_COMPLETE_YEAR, read_products, read_raw, read_totals
+from quayside.plans.common import LAST_COMPLETE_YEAR, products_for, read_raw, read_totals
 from quayside.session import materialize
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
@@ -26,12 +26,8 @@ Years = Collection[int]
 
 
 def build_silver(lake: Lake, raw: DataFrame, products: DataFrame, years: Years | None = None) -> None:
-    """Replace the given years of Silver, or else those that ``raw`` has rows for. Nothing is shuffled.
-
-    The writer needs each task's rows sorted by year, which is cheaper before they carry descriptions.
-    Sorting by state too lets Gold skip most of each file.
-    """
-    rows = silver.to_silver(raw.sortWithinPartitions("co_ano", "sg_uf_ncm"), products)
+    """Replace the given years of Silver, or else those that ``raw`` has rows for. Nothing is shuffled."""
+    rows = silver.to_silver(raw, products)
     if years is None:
         lake.silver.write(rows)
     else:
@@ -51,25 +47,34 @@ def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None, years: Y
     """The lake at ``lake_dir``, with Silver. A throwaway lake only gets the ``years`` that the job needs."""
     lake = Lake(spark, lake_dir)
     if not lake.silver.years():
-        build_silver(lake, read_raw(spark, data_dir), read_products(spark, data_dir), None if lake_dir else years)
+        needed = years if lake.is_throwaway else None
+        build_silver(lake, read_raw(spark, data_dir), products_for(lake, data_dir), needed)
     return lake
 
 
-def store_gold(lake: Lake, years: Years, silver_rows: DataFrame, state: str | None = DEFAULT_STATE) -> None:
-    """Replace the given years of Gold with the ranking of ``silver_rows``, stored in ranking order."""
-    ranking = gold.state_product_ranking(silver_rows, state)
-    lake.gold.replace(years, ranking, order=[F.asc_nulls_last("state"), "position"])
+def store_gold(lake: Lake, years: Years, silver_rows: DataFrame, state: str = DEFAULT_STATE) -> None:
+    """Replace the given years of a state's Gold with the ranking of ``silver_rows``, in ranking order."""
+    lake.gold(state).replace(years, gold.state_product_ranking(silver_rows, state), order=["position"])
 
 
-def build_gold(lake: Lake, years: Years, state: str | None = DEFAULT_STATE) -> None:
-    """Replace the given years of Gold from the same years of stored Silver."""
+def build_gold(lake: Lake, years: Years, state: str = DEFAULT_STATE) -> None:
+    """Replace the given years of a state's Gold from the same years of stored Silver."""
     if years:
         store_gold(lake, years, lake.silver.read(years), state)
 
 
-def complete_gold(lake: Lake, state: str | None = DEFAULT_STATE) -> None:
-    """Build Gold for the years of Silver that it doesn't have yet."""
-    build_gold(lake, set(lake.silver.years()) - set(lake.gold.years()), state)
+def refresh_gold(lake: Lake, years: Years, state: str | None = None) -> None:
+    """Follow a change to ``years`` of Silver: build them for ``state``, and again for any state that has them."""
+    if state is not None:
+        build_gold(lake, years, state)
+    for other in lake.gold_states():
+        if other != state:
+            build_gold(lake, set(years).intersection(lake.gold(other).years()), other)
+
+
+def complete_gold(lake: Lake, state: str = DEFAULT_STATE) -> None:
+    """Build a state's Gold for the years of Silver that it doesn't have yet."""
+    build_gold(lake, set(lake.silver.years()) - set(lake.gold(state).years()), state)
 
 
 def _publish(lake: Lake, name: str, report: DataFrame) -> DataFrame:
@@ -84,17 +89,21 @@ def publish_state_race(lake: Lake, k: int = charts.RACE_SIZE) -> DataFrame:
 
 def publish_product_series(lake: Lake, code: str = DEFAULT_PRODUCT, state: str = DEFAULT_STATE) -> DataFrame:
     name = quote(f"product_series_{state}_{code}", safe="")
-    return _publish(lake, name, charts.series_points(lake.gold.read(), code, state))
+    return _publish(lake, name, charts.series_points(lake.gold(state).read(), code, state))
 
 
-def serve_gold_requests(lake: Lake, requests: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
-    """Build Gold once for each year that ``requests`` ask for, and store every request's outcome."""
-    runs = requests.select("run_id", resolve_year(F.col("interval_start"), F.col("target_year")).alias("year"))
-    available = gold.years_in(lake.silver.read(gold.years_in(runs)))
+def requested_years(requests: DataFrame) -> DataFrame:
+    """Each request's ``run_id`` and the ``year`` that it is for, null if that can't be told."""
+    return requests.select("run_id", resolve_year(F.col("interval_start"), F.col("target_year")).alias("year"))
+
+
+def serve_gold_runs(lake: Lake, runs: DataFrame, years: Years, state: str = DEFAULT_STATE) -> DataFrame:
+    """Build Gold once for each of the ``years`` of ``runs`` that Silver has, and store every run's outcome."""
+    available = gold.years_in(lake.silver.read(years))
     build_gold(lake, available, state)
 
     built = F.col("year").isin(available)
-    outcomes = runs.join(gold.sum_and_count(lake.gold.read(available), "year"), "year", "left").select(
+    outcomes = runs.join(gold.sum_and_count(lake.gold(state).read(available), "year"), "year", "left").select(
         "run_id",
         "year",
         F.when(F.col("year").isNull(), "invalid").when(built, "built").otherwise("missing").alias("status"),
@@ -110,10 +119,25 @@ def silver_imports(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
     Silver is the clean record-level table that Gold and the charts start from. Returns all stored years.
     """
     lake = Lake(spark, lake_dir)
-    load_first_publications(lake, read_raw(spark, data_dir), read_products(spark, data_dir))
+    load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir))
     return lake.silver.read()
 
 
+def silver_compaction(
+    spark: SparkSession, data_dir: str, *, years: Years | None = None, lake_dir: str | None = None
+) -> DataFrame:
+    """Rewrite years of Silver as evenly sized files, sorted by state and product, and count what they hold.
+
+    A load avoids the shuffle and so leaves a file per task and year, each with all states in it. After
+    this job, a query for one state or product can skip most row groups. No row changes.
+    """
+    stored = open_lake(spark, data_dir, lake_dir, years).silver
+    # The number of the reading task comes last, so that even equal records spread over several files.
+    rows = stored.read(years).withColumn("reader", F.spark_partition_id())
+    stored.write(rows, order=["state", "ncm_code", "reader"])
+    return gold.sum_and_count(stored.read(years), "year")
+
+
 def gold_product_ranking(
     spark: SparkSession,
     data_dir: str,
@@ -125,7 +149,7 @@ def gold_product_ranking(
     """Build one year of Gold: every product that a state imported, in millions of dollars, largest first."""
     lake = open_lake(spark, data_dir, lake_dir, [year])
     build_gold(lake, [year], state)
-    return lake.gold.read([year]).drop("value_usd")
+    return lake.gold(state).read([year]).drop("value_usd")
 
 
 def gold_requested_runs(
@@ -135,13 +159,16 @@ def gold_requested_runs(
 
     A request is reported as built, as missing if Silver lacks its year, or as invalid; a bad one
     doesn't stop the others. With ``queued``, the requests are those that the yearly load left in the
-    lake, and they are cleared once served.
+    lake. They are cleared once served, and so is Gold for a year that the load emptied.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
-    if not queued:
-        return serve_gold_requests(lake, read_input(spark, data_dir, "run_requests"), state)
-    outcomes = serve_gold_requests(lake, lake.gold_requests.read(), state)
-    lake.gold_requests.replace(lake.gold_requests.read().limit(0))
+    queue = Lake(spark, lake_dir).gold_requests
+    runs = requested_years(queue.read() if queued else read_input(spark, data_dir, "run_requests"))
+    years = gold.years_in(runs)
+    lake = open_lake(spark, data_dir, lake_dir, years)
+    outcomes = serve_gold_runs(lake, runs, years, state)
+    if queued:
+        lake.gold(state).clear(gold.years_in(outcomes.where(F.col("status") == "missing")))
+        queue.clear()
     return outcomes
 
 
@@ -171,7 +198,9 @@ def product_series(
 
 def product_rank(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Build Gold for all states at once, with each product's rank. Equal totals share a rank."""
-    table = Lake(spark, lake_dir).partitioned_table("gold/product_ranks", schemas.PRODUCT_RANKS)
-    ranked = gold.describe(gold.rank_products(read_totals(spark, data_dir)), read_products(spark, data_dir))
-    table.write(ranked.withColumn("total_usd", gold.in_millions()), order=[F.asc_nulls_last("state"), "product_rank"])
+    lake = Lake(spark, lake_dir)
+    table = lake.partitioned_table("gold/product_ranks", schemas.PRODUCT_RANKS)
+    ranked = gold.rank_products(read_totals(spark, data_dir, lake_dir)).withColumn("total_usd", gold.in_millions())
+    described = gold.describe(ranked, products_for(lake, data_dir))
+    table.replace_all(described, order=[F.asc_nulls_last("state"), "product_rank"])
     return table.read()

@@ -8,6 +8,11 @@ SELECT year, month, state, country_code, value_usd, 'IMPORT' AS flow_type, ncm_c
 FROM records LEFT JOIN products USING (ncm_code)
 """
 
+SILVER_COMPACTION = f"""
+WITH {RECORDS}
+SELECT year, count(*) AS record_count, sum(value_usd)::BIGINT AS value_usd FROM records GROUP BY year
+"""
+
 GOLD_PRODUCT_RANKING = f"""
 WITH {RANKED}, {PRODUCTS}
 SELECT year, state, ncm_code, ncm_description, value_usd / 1e6 AS total_usd, position

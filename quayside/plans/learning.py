@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 from quayside.models import anomalies, forecast, states, trajectories
 from quayside.operators import gold
 from quayside.operators.gold import PRODUCT_KEY
-from quayside.plans.common import LAST_COMPLETE_YEAR, read_products, read_records
+from quayside.plans.common import FIRST_YEAR, LAST_COMPLETE_YEAR, read_products, read_records, read_shipments
 
 STATE_PREDICTORS = ["co_urf", "co_via", "co_ncm", "co_pais"]
 
 
-def next_year_forecast(spark: SparkSession, data_dir: str, *, year: int = LAST_COMPLETE_YEAR) -> DataFrame:
+def next_year_forecast(
+    spark: SparkSession, data_dir: str, *, year: int = LAST_COMPLETE_YEAR, lake_dir: str | None = None
+) -> DataFrame:
     """Forecast each product's imports in ``year`` from the years before, next to what really came, if known."""
-    return forecast.forecast_next_year(read_records(spark, data_dir), year - 1)
+    return forecast.forecast_next_year(read_records(spark, data_dir, lake_dir), year - 1)
 
 
-def partial_year_nowcast(spark: SparkSession, data_dir: str, *, year: int = LAST_COMPLETE_YEAR + 1) -> DataFrame:
+def partial_year_nowcast(
+    spark: SparkSession, data_dir: str, *, year: int = LAST_COMPLETE_YEAR + 1, lake_dir: str | None = None
+) -> DataFrame:
     """Estimate each product's whole ``year`` from January to March.
 
     The year before is estimated in the same way and shown with its actual total, as a test of the method.
     """
-    return forecast.nowcast_years(read_records(spark, data_dir), [year - 1, year]).select(
+    return forecast.nowcast_years(read_records(spark, data_dir, lake_dir), [year - 1, year]).select(
         "year",
         "ncm_code",
         F.col("early_usd").alias("to_march_usd"),
@@ -33,10 +37,17 @@ def partial_year_nowcast(spark: SparkSession, data_dir: str, *, year: int = LAST
 
 
 def product_trajectory_clusters(
-    spark: SparkSession, data_dir: str, *, first_year: int = 2015, last_year: int = LAST_COMPLETE_YEAR, clusters: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_COMPLETE_YEAR,
+    clusters: int = 8,
+    lake_dir: str | None = None,
 ) -> DataFrame:
-    """Group the products by the course of their imports, whatever their size, to bring out rising and fading markets."""
-    return trajectories.cluster_trajectories(read_records(spark, data_dir), range(first_year, last_year + 1), clusters)
+    """Group the products by the course of their imports, whatever their size, to show rising and fading markets."""
+    years = range(first_year, last_year + 1)
+    return trajectories.cluster_trajectories(read_records(spark, data_dir, lake_dir), years, clusters)
 
 
 def missing_state_imputation(spark: SparkSession, data_dir: str, *, test_from: int = LAST_COMPLETE_YEAR) -> DataFrame:
@@ -44,20 +55,30 @@ def missing_state_imputation(spark: SparkSession, data_dir: str, *, test_from: i
 
     The years from ``test_from`` on are left out of training and guessed too, to show how often the guess is right.
     """
-    records = read_records(spark, data_dir, keep=["co_urf", "co_via"]).withColumnsRenamed({"ncm_code": "co_ncm", "country_code": "co_pais"})
+    records = read_shipments(spark, data_dir).withColumnsRenamed({"ncm_code": "co_ncm", "country_code": "co_pais"})
     is_example = (F.col("year") < test_from) & F.col("state").isNotNull()
     model = states.fit_state_model(records.where(is_example), STATE_PREDICTORS)
     return model.predict(gold.sum_and_count(records.where(~is_example), "year", "state", *STATE_PREDICTORS))
 
 
-def gold_anomaly_discovery(spark: SparkSession, data_dir: str, *, count: int = 200) -> DataFrame:
+def gold_anomaly_discovery(
+    spark: SparkSession, data_dir: str, *, count: int = 200, lake_dir: str | None = None
+) -> DataFrame:
     """List the state and product years most worth auditing, with the dollars expected and the main reason.
 
     Unlike a fixed rule for surges, this learns what is usual across value, growth, rank and origins.
     """
     order = [F.desc("audit_score"), *PRODUCT_KEY]
-    shortlist = anomalies.score_anomalies(read_records(spark, data_dir)).orderBy(*order).limit(count)
+    shortlist = anomalies.score_anomalies(read_records(spark, data_dir, lake_dir)).orderBy(*order).limit(count)
     numbered = shortlist.withColumn("audit_rank", F.row_number().over(Window.orderBy(*order)))
     return gold.describe(numbered, read_products(spark, data_dir)).select(
-        "audit_rank", *PRODUCT_KEY, "ncm_description", "value_usd", "usual_usd", "product_rank", "surprise", "main_reason", "audit_score"
+        "audit_rank",
+        *PRODUCT_KEY,
+        "ncm_description",
+        "value_usd",
+        "usual_usd",
+        "product_rank",
+        "surprise",
+        "main_reason",
+        "audit_score",
     )

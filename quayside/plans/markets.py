@@ -11,31 +11,33 @@ from quayside.plans.common import read_records, read_totals
 from quayside.sources.lake import Lake
 
 
-def state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_totals(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Rank the states by their imports in each year, in billions of dollars and with a short label."""
-    return gold.rank_states(read_records(spark, data_dir)).select(
+    return gold.rank_states(read_records(spark, data_dir, lake_dir)).select(
         "year", "state", gold.in_billions(), "position", magnitude_label(F.col("value_usd")).alias("label")
     )
 
 
-def top_products_with_rest(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def top_products_with_rest(
+    spark: SparkSession, data_dir: str, *, k: int = 10, lake_dir: str | None = None
+) -> DataFrame:
     """List each state's largest products per year and one row for the rest, so that the shares add up to 1."""
-    return markets.top_with_rest(read_totals(spark, data_dir), k)
+    return markets.top_with_rest(read_totals(spark, data_dir, lake_dir), k)
 
 
-def partner_country_race(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+def partner_country_race(spark: SparkSession, data_dir: str, *, k: int = 10, lake_dir: str | None = None) -> DataFrame:
     """List each state's largest supplying countries per year, with their shares and their places the year before."""
-    return markets.top_partners(read_records(spark, data_dir), k)
+    return markets.top_partners(read_records(spark, data_dir, lake_dir), k)
 
 
-def origin_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_concentration(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Measure how much each product's yearly supply depends on a few countries."""
-    return markets.measure_concentration(read_records(spark, data_dir))
+    return markets.measure_concentration(read_records(spark, data_dir, lake_dir))
 
 
-def state_specialisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each state's mix of product headings with the country's. Above 1, it imports more than its size suggests."""
-    return markets.location_quotients(read_records(spark, data_dir))
+def state_specialisation(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Compare each state's mix of product headings with the country's, to see what it imports beyond its size."""
+    return markets.location_quotients(read_records(spark, data_dir, lake_dir))
 
 
 def import_cube(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -44,20 +46,24 @@ def import_cube(spark: SparkSession, data_dir: str, *, lake_dir: str | None = No
     ``rolled_up`` adds 8, 4, 2 and 1 for the dimensions that are summed over, which tells a subtotal
     from a null key.
     """
-    return Lake(spark, lake_dir).store("gold/import_cube", markets.build_cube(read_records(spark, data_dir)))
+    return Lake(spark, lake_dir).store("gold/import_cube", markets.build_cube(read_records(spark, data_dir, lake_dir)))
 
 
-def expected_totals_fit(spark: SparkSession, data_dir: str, *, passes: int = 10) -> DataFrame:
+def expected_totals_fit(
+    spark: SparkSession, data_dir: str, *, passes: int = 10, lake_dir: str | None = None
+) -> DataFrame:
     """Compare each total with what its state, product and year would lead one to expect.
 
     A high ``lift`` marks a surge of that state alone, as opposed to a product that grew everywhere.
     """
-    return markets.fit_to_margins(read_totals(spark, data_dir), passes)
+    return markets.fit_to_margins(read_totals(spark, data_dir, lake_dir), passes)
 
 
-def heavy_lanes(spark: SparkSession, data_dir: str, *, min_share: float = 0.002) -> DataFrame:
+def heavy_lanes(
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.002, lake_dir: str | None = None
+) -> DataFrame:
     """Find the combinations of state, product and country that carry a large part of a year's dollars."""
-    return estimates.find_heavy_lanes(read_records(spark, data_dir), min_share)
+    return estimates.find_heavy_lanes(read_records(spark, data_dir, lake_dir), min_share)
 
 
 def approx_distinct_lanes(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -65,12 +71,12 @@ def approx_distinct_lanes(spark: SparkSession, data_dir: str, *, lake_dir: str |
 
     One small sketch per state and year is stored, so a new year never needs the old records again.
     """
-    sketches = estimates.sketch_lanes(read_records(spark, data_dir))
+    sketches = estimates.sketch_lanes(read_records(spark, data_dir, lake_dir))
     table = Lake(spark, lake_dir).partitioned_table("gold/lane_sketches", sketches.schema)
     table.write(sketches.hint("rebalance", "year"))
     return estimates.estimate_lanes(table.read())
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Estimate the median and the upper tail of record values per state and year, to see what a large shipment is."""
-    return estimates.estimate_quantiles(read_records(spark, data_dir))
+    return estimates.estimate_quantiles(read_records(spark, data_dir, lake_dir))

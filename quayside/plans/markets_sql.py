@@ -25,7 +25,8 @@ PARTNER_COUNTRY_RACE = f"""
 WITH {RECORDS},
 places AS (
     SELECT year, state,
-           row_number() OVER (PARTITION BY year, state ORDER BY sum(value_usd) DESC, country_code NULLS LAST)::INT AS position,
+           row_number() OVER (PARTITION BY year, state ORDER BY sum(value_usd) DESC, country_code NULLS LAST)::INT
+               AS position,
            country_code, sum(value_usd) / 1e6 AS total_usd,
            sum(value_usd) / sum(sum(value_usd)) OVER (PARTITION BY year, state) AS share
     FROM records GROUP BY year, state, country_code
@@ -67,7 +68,9 @@ FROM cells
 
 IMPORT_CUBE = f"""
 WITH {RECORDS},
-chaptered AS (SELECT *, CASE WHEN regexp_full_match(ncm_code, '[0-9]{{8}}') THEN ncm_code[:2] END AS chapter FROM records)
+chaptered AS (
+    SELECT *, CASE WHEN regexp_full_match(ncm_code, '[0-9]{{8}}') THEN ncm_code[:2] END AS chapter FROM records
+)
 SELECT grouping(year, state, country_code, chapter)::INT AS rolled_up, year, state, country_code, chapter,
        count(*) AS record_count, sum(value_usd)::BIGINT AS value_usd, count(DISTINCT ncm_code) AS product_count
 FROM chaptered GROUP BY CUBE (year, state, country_code, chapter) HAVING count(*) > 0

@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import monthly
+from quayside.operators.outliers import OUTLIER_SCORE
 from quayside.plans.common import read_records
 
 
-def monthly_rolling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rolling_totals(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Give every product a monthly series without gaps, and twelve-month totals that make a partial year comparable."""
-    return monthly.rolling_totals(read_records(spark, data_dir))
+    return monthly.rolling_totals(read_records(spark, data_dir, lake_dir))
 
 
-def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_profile(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Show how each product's imports spread over the months, to judge what a partial year implies."""
-    return monthly.seasonal_shares(read_records(spark, data_dir))
+    return monthly.seasonal_shares(read_records(spark, data_dir, lake_dir))
 
 
-def monthly_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 3.5) -> DataFrame:
+def monthly_anomalies(
+    spark: SparkSession, data_dir: str, *, threshold: float = OUTLIER_SCORE, lake_dir: str | None = None
+) -> DataFrame:
     """Flag the months in which a state's imports of a product lie far outside their usual range."""
-    return monthly.find_outlying_months(read_records(spark, data_dir), threshold=threshold)
+    return monthly.find_outlying_months(read_records(spark, data_dir, lake_dir), threshold=threshold)
 
 
-def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_shifts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Date the strongest lasting jump or fall in each state's monthly imports of each product."""
-    return monthly.find_level_shifts(read_records(spark, data_dir))
+    return monthly.find_level_shifts(read_records(spark, data_dir, lake_dir))

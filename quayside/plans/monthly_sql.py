@@ -14,14 +14,16 @@ WITH {DATED},
 months AS (SELECT ncm_code, year::BIGINT * 12 + month - 1 AS turn, sum(value_usd) AS usd FROM dated GROUP BY ALL),
 calendar AS (SELECT ncm_code, unnest(range(min(turn), max(turn) + 1)) AS turn FROM months GROUP BY ncm_code),
 filled AS (
-    SELECT c.ncm_code, c.turn, (c.turn // 12)::INT AS year, (c.turn % 12 + 1)::INT AS month, coalesce(usd, 0)::BIGINT AS value_usd
+    SELECT c.ncm_code, c.turn, (c.turn // 12)::INT AS year, (c.turn % 12 + 1)::INT AS month,
+           coalesce(usd, 0)::BIGINT AS value_usd
     FROM calendar c LEFT JOIN months m ON m.turn = c.turn AND m.ncm_code IS NOT DISTINCT FROM c.ncm_code
 ),
 summed AS (
     SELECT * EXCLUDE (turn),
            (sum(value_usd) OVER (PARTITION BY ncm_code, year ORDER BY month))::BIGINT AS year_to_date_usd,
            (sum(value_usd) OVER (PARTITION BY ncm_code ORDER BY turn RANGE 11 PRECEDING))::BIGINT AS rolling_usd,
-           nullif(sum(value_usd) OVER (PARTITION BY ncm_code ORDER BY turn RANGE BETWEEN 23 PRECEDING AND 12 PRECEDING), 0) AS earlier
+           nullif(sum(value_usd) OVER (PARTITION BY ncm_code ORDER BY turn RANGE BETWEEN 23 PRECEDING
+               AND 12 PRECEDING), 0) AS earlier
     FROM filled
 )
 SELECT * EXCLUDE (earlier), 100 * ((rolling_usd - earlier) / earlier) AS rolling_growth_pct FROM summed
@@ -29,12 +31,17 @@ SELECT * EXCLUDE (earlier), 100 * ((rolling_usd - earlier) / earlier) AS rolling
 
 SEASONAL_PROFILE = f"""
 WITH {DATED},
-complete AS (SELECT * FROM dated WHERE year IN (SELECT year FROM dated GROUP BY year HAVING count(DISTINCT month) = 12)),
+complete AS (
+    SELECT * FROM dated WHERE year IN (SELECT year FROM dated GROUP BY year HAVING count(DISTINCT month) = 12)
+),
 shares AS (
     SELECT ncm_code, year, month, sum(value_usd) / sum(sum(value_usd)) OVER (PARTITION BY ncm_code, year) AS share
     FROM complete GROUP BY ncm_code, year, month
 ),
-calendar AS (SELECT ncm_code, unnest(range(1, 13))::INT AS month, count(DISTINCT year)::INT AS year_count FROM complete GROUP BY ncm_code),
+calendar AS (
+    SELECT ncm_code, unnest(range(1, 13))::INT AS month, count(DISTINCT year)::INT AS year_count
+    FROM complete GROUP BY ncm_code
+),
 means AS (
     SELECT c.ncm_code, c.month, year_count, coalesce(sum(share), 0) / year_count AS mean_share
     FROM calendar c LEFT JOIN shares s ON s.month = c.month AND s.ncm_code IS NOT DISTINCT FROM c.ncm_code
@@ -58,7 +65,8 @@ splits AS (
            count(*) OVER earlier AS a, count(*) OVER later AS b, avg(x) OVER later - avg(x) OVER earlier AS shift,
            count(DISTINCT value_usd) OVER (PARTITION BY state, ncm_code) AS levels
     FROM series WHERE month_count >= 24
-    WINDOW earlier AS (PARTITION BY state, ncm_code ORDER BY year, month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+    WINDOW earlier AS (PARTITION BY state, ncm_code ORDER BY year,
+        month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
            later AS (PARTITION BY state, ncm_code ORDER BY year, month ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
 )
 SELECT state, ncm_code, month_count, year AS shift_year, month AS shift_month, exp(shift) AS factor

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import estimates, gold, quality, silver
+from quayside.operators import estimates, gold, outliers, quality, silver
 from quayside.operators.gold import DEFAULT_STATE
-from quayside.plans.common import read_raw, read_records
+from quayside.plans.common import read_raw, read_records, read_shipments
 from quayside.plans.layers import complete_gold, open_lake
 from quayside.sources.lake import Lake
 
 
 def check_layers(lake: Lake, raw: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     """Store the account of ``raw`` against stored Silver and Gold, and fail if a year doesn't add up."""
-    account = quality.reconcile(raw, lake.silver.read(), lake.gold.read(), state)
+    account = quality.reconcile(raw, lake.silver.read(), lake.gold(state).read(), state)
     stored = lake.store("reports/reconciliation", account)
     if unbalanced := gold.years_in(stored.where(~F.col("balanced"))):
         raise ValueError(f"rows or dollars don't add up across the layers in {unbalanced}")
@@ -40,9 +40,19 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.find_repeats(read_raw(spark, data_dir))
 
 
-def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_coverage(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Find unfinished years and the months that a state lacks, which would distort a comparison of years."""
-    return quality.find_month_gaps(read_records(spark, data_dir))
+    return quality.find_month_gaps(read_records(spark, data_dir, lake_dir))
+
+
+def unit_price_outliers(
+    spark: SparkSession, data_dir: str, *, min_lanes: int = 8, threshold: float = outliers.OUTLIER_SCORE
+) -> DataFrame:
+    """Flag the states and origins whose price per kilogram for a product is far from that year's usual one.
+
+    Such a price points to a mistyped value, a wrong code or false invoicing, any of which can move a ranking.
+    """
+    return outliers.find_odd_prices(read_shipments(spark, data_dir), min_lanes, threshold)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 0) -> DataFrame:

@@ -51,3 +51,19 @@ SELECT e.year, e.state, last_month, last_month < 12 AS partial_year, count(p.mon
 FROM expected e LEFT JOIN present p ON p.year = e.year AND p.month = e.month AND p.state IS NOT DISTINCT FROM e.state
 GROUP BY e.year, e.state, last_month
 """
+
+UNIT_PRICE_OUTLIERS = """
+WITH lanes AS (
+    SELECT co_ano AS year, sg_uf_ncm AS state, co_ncm AS ncm_code, co_pais AS country_code,
+           sum(vl_fob)::BIGINT AS value_usd, sum(kg_liquido)::BIGINT AS weight_kg, value_usd / weight_kg AS usd_per_kg
+    FROM import_records WHERE vl_fob > 0 AND kg_liquido > 0 AND co_ncm IS NOT NULL GROUP BY 1, 2, 3, 4
+),
+centred AS (
+    SELECT *, median(ln(usd_per_kg)) OVER product AS m FROM lanes
+    WINDOW product AS (PARTITION BY year, ncm_code) QUALIFY count(*) OVER product >= 8
+),
+spread AS (SELECT *, nullif(median(abs(ln(usd_per_kg) - m)) OVER (PARTITION BY year, ncm_code), 0) AS d FROM centred)
+SELECT * EXCLUDE (m, d), exp(m) AS typical_usd_per_kg, 0.6745 * (ln(usd_per_kg) - m) / d AS score,
+       value_usd - weight_kg * exp(m) AS gap_usd
+FROM spread WHERE abs(score) > 3.5
+"""

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.operators import gold, revisions, silver
-from quayside.plans.common import read_products, read_raw, read_revisions, read_totals
-from quayside.plans.layers import build_gold, build_silver, open_lake
+from quayside.operators import gold, growth, revisions, silver
+from quayside.plans.common import products_for, read_raw, read_revisions, read_totals
+from quayside.plans.layers import build_silver, open_lake, refresh_gold
+from quayside.session import materialize
 from quayside.sources.lake import Lake
 from quayside.sources.tables import PartitionedTable
 
 
-def reload_years(lake: Lake, published: DataFrame, products: DataFrame, state: str = gold.DEFAULT_STATE) -> list[int]:
+def reload_years(lake: Lake, published: DataFrame, products: DataFrame) -> list[int]:
     """Replace each year of Silver for which ``published`` has a newer revision, and return those years.
 
     Gold follows for the years that it has. The revisions are logged last, so a failed reload is redone.
@@ -23,7 +24,7 @@ def reload_years(lake: Lake, published: DataFrame, products: DataFrame, state: s
     newer = {year: revision for year, revision in offered.items() if year not in held or revision > held[year]}
     if newer:
         build_silver(lake, revisions.select_revisions(published, newer), products, newer)
-        build_gold(lake, newer.keys() & lake.gold.years(), state)
+        refresh_gold(lake, newer)
         lake.log_revisions(held | newer)
     return sorted(newer)
 
@@ -42,15 +43,13 @@ def merge_revisions(totals: PartitionedTable, changes: PartitionedTable, publish
     return years
 
 
-def reload_revised_years(
-    spark: SparkSession, data_dir: str, *, state: str = gold.DEFAULT_STATE, lake_dir: str | None = None
-) -> DataFrame:
+def reload_revised_years(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Replace whole years of Silver with their newest corrected publication, and leave the others alone.
 
     Returns Silver's rows and dollars per year, month and state, with the revision that each year holds.
     """
     lake = open_lake(spark, data_dir, lake_dir)
-    reload_years(lake, read_revisions(spark, data_dir), read_products(spark, data_dir), state)
+    reload_years(lake, read_revisions(spark, data_dir), products_for(lake, data_dir))
     return (
         gold.sum_and_count(lake.silver.read(), "year", "month", "state")
         .join(lake.revision_log.read(), "year", "left")
@@ -88,3 +87,19 @@ def state_totals_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     published = read_revisions(spark, data_dir)
     first = read_raw(spark, data_dir).where(F.col("co_ano").isin(list(revisions.newest_revision_ids(published))))
     return revisions.state_movements(first, published)
+
+
+def surges_after_revision(
+    spark: SparkSession, data_dir: str, *, min_growth_pct: float = 100, max_rank: int = 10
+) -> DataFrame:
+    """Tell which surges of the first publications are confirmed or withdrawn by the newest revisions, and which emerge.
+
+    A surge can be a single mistyped record, so a finding should be checked again once its years are corrected.
+    """
+    published = read_revisions(spark, data_dir)
+    newest = revisions.newest_revision_ids(published)
+    first = materialize(read_totals(spark, data_dir))
+    corrected = gold.sum_dollars(silver.clean_records(revisions.select_revisions(published, newest)), *gold.PRODUCT_KEY)
+    current = first.where(~F.col("year").isin(list(newest))).unionByName(corrected)
+    before, after = (growth.leading_surges(totals, min_growth_pct, max_rank) for totals in (first, current))
+    return revisions.compare_surges(before, after)

@@ -1,6 +1,6 @@
 """What the jobs of ``revisions`` return, in DuckDB SQL."""
 
-from quayside.plans.common_sql import REVISED, TOTALS
+from quayside.plans.common_sql import REVISED, TOTALS, YEAR_BEFORE
 
 RELOAD_REVISED_YEARS = f"""
 WITH {REVISED}
@@ -15,7 +15,8 @@ after AS (
     SELECT co_ano AS year, sg_uf_ncm AS state, co_ncm AS ncm_code, sum(vl_fob)::BIGINT AS value_usd
     FROM revised WHERE vl_fob > 0 GROUP BY ALL
 )
-SELECT coalesce(a.year, b.year) AS year, coalesce(a.state, b.state) AS state, coalesce(a.ncm_code, b.ncm_code) AS ncm_code,
+SELECT coalesce(a.year, b.year) AS year, coalesce(a.state, b.state) AS state,
+       coalesce(a.ncm_code, b.ncm_code) AS ncm_code,
        CASE WHEN b.year IS NULL THEN 'insert' WHEN a.year IS NULL THEN 'delete' ELSE 'update' END AS change,
        b.value_usd AS old_usd, a.value_usd AS new_usd
 FROM totals b FULL JOIN after a
@@ -26,7 +27,8 @@ WHERE a.value_usd IS DISTINCT FROM b.value_usd
 REVISION_RECORD_DIFF = f"""
 WITH {REVISED},
 sides AS (SELECT *, false AS is_after FROM import_records UNION ALL BY NAME SELECT *, true AS is_after FROM revised)
-SELECT co_ano AS year, co_mes AS month, sg_uf_ncm AS state, co_pais AS country_code, co_ncm AS ncm_code, vl_fob AS value_usd,
+SELECT co_ano AS year, co_mes AS month, sg_uf_ncm AS state, co_pais AS country_code, co_ncm AS ncm_code,
+       vl_fob AS value_usd,
        count(*) FILTER (NOT is_after) AS copies_before, count(*) FILTER (is_after) AS copies_after
 FROM sides GROUP BY ALL HAVING copies_before <> copies_after
 """
@@ -52,6 +54,27 @@ compared AS (
     FROM amounts WHERE vl_fob > 0 GROUP BY ALL
 )
 SELECT *, value_usd - previous_usd AS change_usd,
-       CASE WHEN value_usd > 0 THEN rank() OVER (PARTITION BY year, revision_id ORDER BY value_usd DESC) END::INT AS state_rank
+       CASE WHEN value_usd > 0 THEN rank() OVER (PARTITION BY year, revision_id ORDER BY value_usd DESC) END::INT
+           AS state_rank
 FROM compared
 """
+
+SURGES_AFTER_REVISION = f"""
+WITH {REVISED},
+sides AS (SELECT *, false AS is_after FROM import_records UNION ALL BY NAME SELECT *, true AS is_after FROM revised),
+ranked AS (
+    SELECT is_after, co_ano AS year, sg_uf_ncm AS state, co_ncm AS ncm_code, sum(vl_fob) AS usd,
+           rank() OVER (PARTITION BY is_after, co_ano, sg_uf_ncm ORDER BY sum(vl_fob) DESC) AS place
+    FROM sides WHERE vl_fob > 0 GROUP BY is_after, co_ano, sg_uf_ncm, co_ncm
+),
+surges AS (
+    SELECT t.*, 100 * ((t.usd - p.usd) / p.usd) AS growth_pct
+    FROM ranked t JOIN ranked p ON t.is_after = p.is_after AND {YEAR_BEFORE}
+    WHERE t.usd >= 2 * p.usd AND t.place <= 10
+)
+SELECT year, state, ncm_code,
+       CASE WHEN count(*) = 2 THEN 'confirmed' WHEN bool_or(is_after) THEN 'emerged' ELSE 'withdrawn' END AS status,
+       max(growth_pct) FILTER (NOT is_after) AS first_growth_pct,
+       max(growth_pct) FILTER (is_after) AS revised_growth_pct
+FROM surges GROUP BY year, state, ncm_code
+"""

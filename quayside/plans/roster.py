@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import roster
-from quayside.operators.roster import DEFAULT_GREETING, DEFAULT_ROSTER, Roster
+from quayside.operators.roster import DEFAULT_GREETING, DEFAULT_ROSTER
 from quayside.plans.common import read_rosters
 
 
 def roster_messages(
-    spark: SparkSession, data_dir: str, *, default: Roster = DEFAULT_ROSTER, greeting: str = DEFAULT_GREETING
+    spark: SparkSession, data_dir: str, *, default: str = DEFAULT_ROSTER, greeting: str = DEFAULT_GREETING
 ) -> DataFrame:
     """Write one greeting for each person in each response, taking the default roster where a response is unusable."""
     people = roster.explode_records(roster.json_with_fallback(read_rosters(spark, data_dir), default))
     return roster.record_message(people, greeting).select("response_id", "number", "craft", "name", "message")
 
 
-def roster_documents(spark: SparkSession, data_dir: str, *, default: Roster = DEFAULT_ROSTER) -> DataFrame:
+def roster_documents(spark: SparkSession, data_dir: str, *, default: str = DEFAULT_ROSTER) -> DataFrame:
     """Give one row per response: why it fell back on the default, if it did, and whether its head count is right.
 
     Responses saved twice are dropped after parsing, so that no body is shuffled.

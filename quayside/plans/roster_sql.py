@@ -15,7 +15,8 @@ judged AS (
 ),
 rosters AS (
     SELECT response_id, fetched_at, outcome,
-           CASE WHEN outcome = 'ok' THEN document ELSE '{"number": 1, "people": [{"craft": "Spare", "name": "Zed"}]}' END AS roster,
+           CASE WHEN outcome = 'ok' THEN document
+               ELSE '{"number": 1, "people": [{"craft": "Spare", "name": "Zed"}]}' END AS roster,
            (roster ->> '$.number')::BIGINT AS number, json_extract(roster, '$.people[*]') AS people
     FROM judged
 )"""

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.functions import codes, documents, labels
 from quayside.functions.money import BILLION, MILLION
-from quayside.operators import charts, deliveries, gold, roster, silver
+from quayside.operators import charts, deliveries, gold, nomenclature, roster, silver
 from quayside.operators.gold import DEFAULT_PRODUCT, DEFAULT_STATE, PRODUCT_KEY, STATE_YEAR
 from quayside.plans.common import (
     LAST_COMPLETE_YEAR,
+    products_for,
     read_deliveries,
+    read_edition,
     read_products,
     read_raw,
     read_records,
@@ -24,7 +26,7 @@ from quayside.plans.common import (
     read_rosters,
     read_totals,
 )
-from quayside.plans.layers import load_first_publications, open_lake, store_gold
+from quayside.plans.layers import load_first_publications, open_lake, requested_years, store_gold
 from quayside.sources import delimited
 from quayside.sources.bronze import Bronze, delivery_of
 from quayside.sources.inputs import read_input
@@ -89,7 +91,7 @@ def write_year(
 ) -> DataFrame:
     """Replace one year of Silver, and count what every stored year then holds."""
     lake = Lake(spark, lake_dir)
-    load_first_publications(lake, read_raw(spark, data_dir), read_products(spark, data_dir), [year])
+    load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir), [year])
     return gold.sum_and_count(lake.silver.read(), "year")
 
 
@@ -106,7 +108,7 @@ def write_year_sorted(
     """Replace one year of Gold, in ranking order, without storing Silver on the way."""
     lake = Lake(spark, lake_dir)
     store_gold(lake, [year], gold.filter_year(_silver(spark, data_dir), year))
-    return lake.gold.read([year])
+    return lake.gold(DEFAULT_STATE).read([year])
 
 
 def scan_all_years(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -129,6 +131,18 @@ def tag_flow(spark: SparkSession, data_dir: str, *, flow: str = "IMPORT") -> Dat
     return silver.tag_flow(read_records(spark, data_dir), flow)
 
 
+def filter_leaf_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the nomenclature's products, without its headings, and sum the records that each of them takes."""
+    imported = gold.sum_and_count(read_records(spark, data_dir), F.col("ncm_code").alias("codigo_ncm"))
+    return nomenclature.filter_leaf_codes(read_edition(spark, data_dir)).join(imported, "codigo_ncm", "left").fillna(0)
+
+
+def load_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dimension that the load joins to, with the last year in which each product was imported."""
+    last_years = read_records(spark, data_dir).groupBy("ncm_code").agg(F.max("year").alias("last_year"))
+    return read_products(spark, data_dir).join(last_years, "ncm_code", "left")
+
+
 def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cleaned records their product descriptions, keeping those that find none."""
     return silver.enrich_products(read_records(spark, data_dir), read_products(spark, data_dir))
@@ -154,6 +168,13 @@ def filter_year(spark: SparkSession, data_dir: str, *, year: int = LAST_COMPLETE
     return gold.filter_year(_state_totals(spark, data_dir), year)
 
 
+def resolve_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the year of each request for Gold, and count the records that it would read, without building it."""
+    sizes = read_records(spark, data_dir).groupBy("year").agg(F.count("*").alias("record_count"))
+    runs = requested_years(read_input(spark, data_dir, "run_requests"))
+    return runs.join(sizes, "year", "left").fillna(0, "record_count").select("run_id", "year", "record_count")
+
+
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum Silver per year, state and product, with the product's description."""
     return gold.product_totals(_silver(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from quayside.plans.common_sql import PRODUCTS, RANKED, RECORDS, STATE_RANKS, TOTALS, magnitude, tenths_label
 from quayside.plans.ingestion_sql import PARSED
-from quayside.plans.layers_sql import SILVER_IMPORTS
+from quayside.plans.layers_sql import GOLD_REQUESTED_RUNS, SILVER_IMPORTS
 from quayside.plans.roster_sql import ROSTER_MESSAGES, ROSTERS
 
 _BRONZE = "co_ano, co_mes, co_ncm, co_pais, sg_uf_ncm, vl_fob"
@@ -60,6 +60,18 @@ FROM import_records
 
 TAG_FLOW = f"WITH {RECORDS} SELECT {_CLEAN}, 'IMPORT' AS flow_type FROM records"
 
+FILTER_LEAF_CODES = f"""
+WITH {RECORDS}
+SELECT codigo_ncm, descricao_ncm, count(value_usd) AS record_count, coalesce(sum(value_usd), 0)::BIGINT AS value_usd
+FROM ncm_codes LEFT JOIN records ON ncm_code = codigo_ncm
+WHERE regexp_full_match(codigo_ncm, '[0-9]{{8}}') GROUP BY ALL
+"""
+
+LOAD_PRODUCT_DIMENSION = f"""
+WITH {RECORDS}, {PRODUCTS}
+SELECT ncm_code, ncm_description, max(year) AS last_year FROM products LEFT JOIN records USING (ncm_code) GROUP BY ALL
+"""
+
 ENRICH_PRODUCTS = f"""
 SELECT ncm_code, year, month, state, country_code, value_usd, ncm_description FROM ({SILVER_IMPORTS})
 """
@@ -72,6 +84,12 @@ FILTER_PRODUCT = f"WITH {RECORDS} SELECT {_CLEAN} FROM records WHERE ncm_code =
 
 FILTER_YEAR = f"WITH {STATE_RANKS} SELECT year, state, value_usd FROM state_ranks WHERE year = 2025"
 
+RESOLVE_YEAR = f"""
+WITH {RECORDS}
+SELECT run_id, year, count(value_usd) AS record_count
+FROM ({GOLD_REQUESTED_RUNS}) LEFT JOIN records USING (year) GROUP BY ALL
+"""
+
 PRODUCT_TOTALS = f"""
 SELECT year, state, ncm_code, max(ncm_description) AS ncm_description, sum(value_usd)::BIGINT AS value_usd
 FROM ({SILVER_IMPORTS}) GROUP BY year, state, ncm_code
@@ -108,11 +126,17 @@ SELECT r.*, category_index, palette_position
 FROM state_ranks r JOIN legend ON legend.state IS NOT DISTINCT FROM r.state WHERE position <= 10
 """
 
-PERIOD_BOUNDS = f"WITH {RECORDS} SELECT state, min(year) AS first_year, max(year) AS last_year FROM records GROUP BY state"
+PERIOD_BOUNDS = f"""
+WITH {RECORDS}
+SELECT state, min(year) AS first_year, max(year) AS last_year FROM records GROUP BY state
+"""
 
 PERIOD_LABEL = f"SELECT state, first_year || '-' || last_year AS period FROM ({PERIOD_BOUNDS})"
 
-MAGNITUDE_LABEL = f"WITH {TOTALS} SELECT year, state, ncm_code, value_usd, {magnitude('value_usd')} AS label FROM totals"
+MAGNITUDE_LABEL = f"""
+WITH {TOTALS}
+SELECT year, state, ncm_code, value_usd, {magnitude('value_usd')} AS label FROM totals
+"""
 
 CURRENCY_LABEL = f"""
 WITH {TOTALS}
@@ -127,7 +151,10 @@ WITH {ROSTERS}
 SELECT response_id, http_status, json_type(document) IS NOT DISTINCT FROM 'OBJECT' AS is_object FROM documents
 """
 
-JSON_WITH_FALLBACK = f"WITH {ROSTERS} SELECT response_id, outcome, number, len(people)::INT AS people_count FROM rosters"
+JSON_WITH_FALLBACK = f"""
+WITH {ROSTERS}
+SELECT response_id, outcome, number, len(people)::INT AS people_count FROM rosters
+"""
 
 EXTRACT_JSON = f"SELECT response_id, number, people_count FROM ({JSON_WITH_FALLBACK}) WHERE outcome = 'ok'"
 

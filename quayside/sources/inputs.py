@@ -18,11 +18,22 @@ INPUT_SCHEMAS = {
     "roster_responses": schemas.ROSTER_RESPONSES,
 }
 
+# The most that one batch of a stream takes in, and so the most that a failure makes it redo.
+BYTES_PER_BATCH = 256 << 30
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of its files. The braces make a pattern, which may also match a single file."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).parquet(
+        f"{data_dir}/{{{name}.parquet}}"
+    )
+
+
 def scan_json_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Saved JSON documents, one per file, as ``path`` and ``body``. Nothing is parsed yet."""
     return spark.read.text(paths, wholetext=True).selectExpr("_metadata.file_path AS path", "value AS body")

@@ -3,30 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside import schemas
 from quayside.session import fresh_folder
+from quayside.sources import files
 from quayside.sources.bronze import Bronze
 from quayside.sources.tables import PartitionedTable, Table, local_rows
 
+_GOLD_PREFIX = "gold/product_ranking_"
+
 
 class Lake:
     """The layers under ``root``, or under a new folder in the shared folder if none is given.
 
-    Bronze holds the raw yearly files, Silver the cleaned and described records, and Gold one
-    state's product ranking. A write replaces a whole year, so each state needs its own lake.
+    Bronze holds the raw yearly files, Silver the cleaned and described records, and Gold a product
+    ranking for each state that was asked for.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, landing_dir: str | None = None) -> None:
         self.spark = spark
-        self.root = (root or fresh_folder(spark, "lake")).rstrip("/")
+        self.is_throwaway = root is None
+        self.root = (fresh_folder(spark, "lake") if root is None else root).rstrip("/")
         self.bronze = Bronze(spark, landing_dir or self.path("bronze"))
         self.products = self.table("nomenclature/products", schemas.PRODUCTS)
         self.silver = self.partitioned_table("silver/imports", schemas.SILVER)
-        self.gold = self.partitioned_table("gold/product_ranking", schemas.GOLD)
         self.gold_requests = self.table("logs/gold_requests", schemas.RUN_REQUESTS)
         self.delivery_log = self.table("logs/deliveries", schemas.DELIVERY_LOG)
         self.revision_log = self.table("logs/revisions", schemas.REVISION_LOG)
@@ -41,6 +45,15 @@ class Lake:
     def partitioned_table(self, name: str, schema: StructType, partition: str = "year") -> PartitionedTable:
         return PartitionedTable(self.spark, self.path(name), schema, partition)
 
+    def gold(self, state: str) -> PartitionedTable:
+        """A state's product ranking. It is a table of its own, because a write replaces a whole year."""
+        return self.partitioned_table(_GOLD_PREFIX + quote(state, safe=""), schemas.GOLD)
+
+    def gold_states(self) -> list[str]:
+        """The states that have a product ranking."""
+        folders = files.glob(self.spark, self.path(f"{_GOLD_PREFIX}*"))
+        return [unquote(folder.rpartition(_GOLD_PREFIX)[2]) for folder in folders]
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` with ``rows``, and return them as stored."""
         table = self.table(name, rows.schema)

@@ -64,28 +64,33 @@ class PartitionedTable:
         With ``order``, a partition's files hold its rows in that order. The sort is by range, so a
         large year still spreads over many tasks.
         """
-        rows = rows.select(*self.schema.names)
-        if order:
-            rows = rows.orderBy(self.partition, *order)
+        # Spark keeps a sort only if it is the last step before the write, so the observation goes first.
         written = Observation()
+        if order:
+            rows = rows.repartitionByRange(self.partition, *order)
         rows = rows.observe(written, F.collect_set(self.partition).alias("parts"))
+        rows = rows.sortWithinPartitions(self.partition, *order).select(*self.schema.names)
         overwrite_partitions(rows, self.partition).parquet(self.path)
         return sorted(written.get["parts"])
 
+    def clear(self, parts: Collection) -> None:
+        """Leave the given partitions without rows. Those that were never stored aren't created."""
+        for folder in (f"{self.path}/{self.partition}={part}" for part in sorted(parts)):
+            if files.exists(self.spark, folder):
+                local_rows(self.spark, [], self.schema).drop(self.partition).write.mode("overwrite").parquet(folder)
+
     def replace(self, parts: Collection, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
         """Make the given partitions hold exactly ``rows``. Rows of other partitions are ignored.
 
         An overwrite skips a partition that has no new rows, which would leave its old ones standing.
         Those are emptied afterwards, once the write is known to have succeeded.
         """
-        if not parts:
-            return
-        written = self.write(self._only(parts, rows), order)
-        for part in sorted(set(parts) - set(written)):
-            folder = f"{self.path}/{self.partition}={part}"
-            if files.exists(self.spark, folder):
-                nothing = local_rows(self.spark, [], self.schema).drop(self.partition)
-                nothing.write.mode("overwrite").parquet(folder)
+        if parts:
+            self.clear(set(parts) - set(self.write(self._only(parts, rows), order)))
+
+    def replace_all(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
+        """Make a table of years hold exactly ``rows``."""
+        self.clear(set(self.years()) - set(self.write(rows, order)))
 
     def merge(self, parts: Collection, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
         """Insert or update the rows of ``changes`` by key, and remove those for which ``deleted`` holds.
@@ -116,7 +121,14 @@ class Table:
         return self.read().collect() if self.exists() else []
 
     def replace(self, rows: DataFrame) -> None:
-        self._stored.replace(["current"], rows.withColumn("edition", F.lit("current")))
+        written = Observation()
+        counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
+        overwrite_partitions(counted.withColumn("edition", F.lit("current")), "edition").parquet(self.path)
+        if not written.get["rows"]:
+            self.clear()
+
+    def clear(self) -> None:
+        self._stored.clear(["current"])
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*self.schema.names).write.mode("append").parquet(f"{self.path}/edition=current")

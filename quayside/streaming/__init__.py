@@ -6,6 +6,7 @@ it again resumes where it stopped. By default it handles what has arrived and en
 
 No job sets a watermark: imports are corrected years later, and no row may be dropped for being late.
 
-The jobs called as ``job(spark, data_dir)`` replay an input table through these streams in several
-arrivals, with a restart after each. That seeds a new lake with history and rehearses recovery.
+The jobs called as ``job(spark, data_dir, lake_dir=...)`` run these streams on the input files that
+are new since their last run. Without ``lake_dir`` they rehearse: the whole input arrives in parts,
+with a stop and a restart in between.
 """

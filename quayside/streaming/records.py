@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside import schemas
 from quayside.operators import charts, gold, growth, silver
 from quayside.operators.gold import PRODUCT_KEY, STATE_YEAR
-from quayside.plans.common import read_products, read_raw
+from quayside.plans.common import products_for
 from quayside.sources.lake import Lake
 from quayside.sources.tables import PartitionedTable, Table
-from quayside.streaming.runner import ARRIVALS, Trigger, for_each_batch, replay, start
+from quayside.streaming.runner import Trigger, feed, for_each_batch, start
 
 
 def appended_silver(lake: Lake) -> PartitionedTable:
@@ -77,40 +77,34 @@ def start_surge_alerts(raw: DataFrame, lake: Lake, trigger: Trigger = None) -> S
     return start(for_each_batch(monthly, "update", update), lake, "surge_alerts", trigger)
 
 
-def stream_silver_append(
-    spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None
-) -> DataFrame:
+def stream_silver_append(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Clean and describe records as they arrive, and append each to Silver exactly once."""
-    lake, raw, products = Lake(spark, lake_dir), read_raw(spark, data_dir), read_products(spark, data_dir)
-    replay(lake, "silver_append", raw, arrivals, lambda stream: start_silver_append(stream, lake, products))
+    lake = Lake(spark, lake_dir)
+    feed(lake, data_dir, "import_records", lambda raw: start_silver_append(raw, lake, products_for(lake, data_dir)))
     return appended_silver(lake).read()
 
 
-def stream_gold_upsert(
-    spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None
-) -> DataFrame:
+def stream_gold_upsert(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Keep the stored product totals of all states current as records arrive."""
-    lake, raw, products = Lake(spark, lake_dir), read_raw(spark, data_dir), read_products(spark, data_dir)
-    replay(lake, "gold_upsert", raw, arrivals, lambda stream: start_gold_upsert(stream, lake, products))
+    lake = Lake(spark, lake_dir)
+    feed(lake, data_dir, "import_records", lambda raw: start_gold_upsert(raw, lake, products_for(lake, data_dir)))
     return live_totals(lake).read()
 
 
 def stream_state_race(
-    spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, k: int = charts.RACE_SIZE, lake_dir: str | None = None
 ) -> DataFrame:
     """Keep a month-by-month race of the largest states current as records arrive, late ones included."""
     lake = Lake(spark, lake_dir)
-    replay(lake, "state_race", read_raw(spark, data_dir), arrivals, lambda stream: start_state_race(stream, lake))
+    feed(lake, data_dir, "import_records", lambda raw: start_state_race(raw, lake, k))
     return live_race(lake).read()
 
 
-def stream_surge_alerts(
-    spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None
-) -> DataFrame:
+def stream_surge_alerts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Alert as soon as a state's imports of a product reach a million dollars and twice the whole previous year.
 
     Late records can move an alert to another month or withdraw it. Returns the stored alerts.
     """
     lake = Lake(spark, lake_dir)
-    replay(lake, "surge_alerts", read_raw(spark, data_dir), arrivals, lambda stream: start_surge_alerts(stream, lake))
+    feed(lake, data_dir, "import_records", lambda raw: start_surge_alerts(raw, lake))
     return surge_alerts(lake).read()

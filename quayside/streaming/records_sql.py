@@ -25,7 +25,8 @@ STREAM_SURGE_ALERTS = f"""
 WITH {DATED},
 years AS (SELECT year, state, ncm_code, sum(value_usd) AS value_usd FROM dated GROUP BY ALL),
 running AS (
-    SELECT year, state, ncm_code, month, sum(sum(value_usd)) OVER (PARTITION BY year, state, ncm_code ORDER BY month) AS to_date
+    SELECT year, state, ncm_code, month,
+           sum(sum(value_usd)) OVER (PARTITION BY year, state, ncm_code ORDER BY month) AS to_date
     FROM dated GROUP BY year, state, ncm_code, month
 )
 SELECT t.year, t.state, t.ncm_code, min(month) AS alert_month, min(to_date)::BIGINT AS year_to_date_usd,

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside import schemas
 from quayside.operators import deliveries, gold, revisions
 from quayside.operators.gold import DEFAULT_STATE
-from quayside.plans.common import read_deliveries, read_products, read_revisions
+from quayside.plans.common import products_for
 from quayside.plans.ingestion import load_landed_files
-from quayside.plans.layers import build_gold, build_silver, complete_gold, open_lake
+from quayside.plans.layers import build_silver, complete_gold, open_lake, refresh_gold
+from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
 from quayside.sources.tables import overwrite_partitions
-from quayside.streaming.runner import ARRIVALS, Trigger, replay, start
+from quayside.streaming.runner import Trigger, feed, start
 
 
 def start_revision_refresh(
@@ -38,7 +39,7 @@ def start_revision_refresh(
 
         received = lake.spark.read.schema(schemas.IMPORT_REVISIONS).parquet(received_path)
         build_silver(lake, revisions.select_revisions(received, current), products, current)
-        build_gold(lake, current, state)
+        refresh_gold(lake, current, state)
         if held | current != held:
             lake.log_revisions(held | current)
 
@@ -59,52 +60,42 @@ def start_landing_watch(
     def load(pieces: DataFrame, _: int) -> None:
         arrived = {row.delivery_id for row in pieces.distinct().collect()}
         landed = [file for file in lake.bronze.files() if file.delivery_id in arrived]
-        load_landed_files(lake, landed, products, lambda loaded: build_gold(lake, loaded, state))
+        load_landed_files(lake, landed, products, lambda loaded: refresh_gold(lake, loaded, state))
 
     return start(lake.bronze.watch().writeStream.foreachBatch(load), lake, "landing_watch", trigger)
 
 
 def refresh_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    state: str = DEFAULT_STATE,
-    arrivals: int = ARRIVALS,
-    lake_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, lake_dir: str | None = None
 ) -> DataFrame:
     """Refresh a year's Silver and Gold whenever a corrected publication of it arrives. Returns final Gold.
 
     A new lake starts from the first publications. Restarts, repeated batches and an older revision
     that arrives after a newer one all leave the same result.
     """
-    lake, products = open_lake(spark, data_dir, lake_dir), read_products(spark, data_dir)
+    lake = open_lake(spark, data_dir, lake_dir)
     complete_gold(lake, state)
-    published = read_revisions(spark, data_dir)
-    replay(lake, "revisions", published, arrivals, lambda stream: start_revision_refresh(stream, lake, products, state))
-    return lake.gold.read().select(*schemas.DESCRIBED_TOTALS.names)
+    products = products_for(lake, data_dir)
+    feed(lake, data_dir, "import_revisions", lambda published: start_revision_refresh(published, lake, products, state))
+    return lake.gold(state).read().select(*schemas.DESCRIBED_TOTALS.names)
 
 
 def stream_landed_files(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    state: str = DEFAULT_STATE,
-    arrivals: int = ARRIVALS,
-    lake_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, lake_dir: str | None = None
 ) -> DataFrame:
     """Land downloads as they arrive, and keep Silver and Gold on each year's newest sound file.
 
     One stream lands the files and a second one watches the folder. A faulty file is refused and the
     streams go on. Returns Silver's rows and dollars per year and state, with the delivery held.
     """
-    lake, products = Lake(spark, lake_dir), read_products(spark, data_dir)
-    downloads, lines = read_deliveries(spark, data_dir)
+    lake = Lake(spark, lake_dir)
+    products, lines = products_for(lake, data_dir), read_input(spark, data_dir, "delivery_lines")
 
-    def land_and_load(stream: DataFrame) -> StreamingQuery:
-        start_landing(stream, lines, lake).awaitTermination()
+    def land_and_load(downloads: DataFrame) -> StreamingQuery:
+        start_landing(downloads, lines, lake).awaitTermination()
         return start_landing_watch(lake, products, state)
 
-    replay(lake, "deliveries", downloads, arrivals, land_and_load)
+    feed(lake, data_dir, "deliveries", land_and_load)
     sound = lake.delivery_log.read().where(F.col("refusal").isNull())
     return (
         gold.sum_and_count(lake.silver.read(), "year", "state")

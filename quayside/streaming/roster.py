@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside import schemas
 from quayside.operators import roster
-from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
 from quayside.sources.tables import Table
-from quayside.streaming.runner import ARRIVALS, Trigger, for_each_batch, replay, start
+from quayside.streaming.runner import Trigger, feed, for_each_batch, start
 
 
 def persons(lake: Lake) -> Table:
@@ -26,13 +25,11 @@ def start_roster_presence(responses: DataFrame, lake: Lake, trigger: Trigger = N
     return start(for_each_batch(roster.sightings(responses), "complete", store), lake, "roster_presence", trigger)
 
 
-def stream_roster_presence(
-    spark: SparkSession, data_dir: str, *, arrivals: int = ARRIVALS, lake_dir: str | None = None
-) -> DataFrame:
+def stream_roster_presence(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Track when each person was first and last listed, on which craft, and who is aboard now.
 
     A response counts once however often it was saved, and unusable ones are skipped.
     """
-    lake, responses = Lake(spark, lake_dir), read_input(spark, data_dir, "roster_responses")
-    replay(lake, "roster", responses, arrivals, lambda stream: start_roster_presence(stream, lake))
+    lake = Lake(spark, lake_dir)
+    feed(lake, data_dir, "roster_responses", lambda responses: start_roster_presence(responses, lake))
     return persons(lake).read()

@@ -11,6 +11,7 @@ listed AS (
 )
 SELECT name, first(craft ORDER BY fetched_at DESC, response_id DESC, place DESC) AS craft,
        min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(DISTINCT response_id) AS response_count,
-       bool_or(response_id = (SELECT response_id FROM sound ORDER BY fetched_at DESC, response_id DESC LIMIT 1)) AS aboard
+       bool_or(response_id = (SELECT response_id FROM sound ORDER BY fetched_at DESC, response_id DESC LIMIT 1))
+           AS aboard
 FROM listed WHERE name IS NOT NULL GROUP BY name
 """

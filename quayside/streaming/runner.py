@@ -1,4 +1,4 @@
-"""Starting a stream that can be resumed, and replaying a stored table through one."""
+"""Starting a stream that can be resumed, and feeding it an input table."""
 
 from __future__ import annotations
 
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.sources import files
+from quayside.sources.inputs import read_input, stream_input
 from quayside.sources.lake import Lake
 
 Trigger = Mapping[str, object] | None
 StartStream = Callable[[DataFrame], StreamingQuery]
 
 # Two arrivals are the fewest that make a stream stop midway and resume.
-ARRIVALS = 2
+REHEARSED_ARRIVALS = 2
 
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, trigger: Trigger) -> StreamingQuery:
@@ -39,24 +40,28 @@ def for_each_batch(stream: DataFrame, mode: str, handle: Callable[[DataFrame], N
     return stream.writeStream.outputMode(mode).foreachBatch(handle_cached)
 
 
-def replay(lake: Lake, name: str, rows: DataFrame, arrivals: int, start_stream: StartStream) -> None:
-    """Feed all ``rows`` to a stream as files, in several arrivals, stopping and resuming it after each.
+def rehearse(lake: Lake, data_dir: str, table: str, start_stream: StartStream) -> None:
+    """Let all rows of an input table arrive in parts, and stop and resume the stream after each.
 
-    A row's arrival ignores its date, so every batch brings late rows. The files wait in the lake and
-    enter the inbox by a move. So a replay that was cut short goes on with the arrivals that are
-    left, and one that has finished adds nothing when it is run again.
+    A row's part ignores its date, so every batch brings late rows.
     """
-    spark = lake.spark
-    waiting, inbox = lake.path(f"replay/{name}/waiting"), lake.path(f"replay/{name}/inbox")
-    if not files.exists(spark, inbox):
-        scattered = rows.withColumn("arrival", F.pmod(F.xxhash64(*rows.columns), arrivals))
-        scattered.write.mode("overwrite").partitionBy("arrival").parquet(waiting)
-        files.make_folder(spark, inbox)
-
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
-    left = files.glob(spark, f"{waiting}/arrival=*")
-    for folder in left:
-        files.move(spark, folder, inbox)
-        start_stream(stream).awaitTermination()
-    if not left:
-        start_stream(stream).awaitTermination()
+    rows = read_input(lake.spark, data_dir, table)
+    waiting, inbox = lake.path("rehearsal/waiting"), lake.path("rehearsal/inbox")
+    scattered = rows.withColumn("arrival", F.pmod(F.xxhash64(*rows.columns), REHEARSED_ARRIVALS))
+    scattered.write.partitionBy("arrival").parquet(waiting)
+
+    files.make_folder(lake.spark, f"{inbox}/{table}.parquet")
+    for part in files.glob(lake.spark, f"{waiting}/arrival=*"):
+        files.move(lake.spark, part, f"{inbox}/{table}.parquet")
+        start_stream(stream_input(lake.spark, inbox, table)).awaitTermination()
+
+
+def feed(lake: Lake, data_dir: str, table: str, start_stream: StartStream) -> None:
+    """Run a stream on the files of an input table that it hasn't seen yet, reading them where they are.
+
+    A throwaway lake will never see a second run, so it gets a rehearsal with several arrivals instead.
+    """
+    if lake.is_throwaway:
+        rehearse(lake, data_dir, table, start_stream)
+    else:
+        start_stream(stream_input(lake.spark, data_dir, table)).awaitTermination()

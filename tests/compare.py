@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import sys
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -18,7 +18,7 @@ from quayside.sources.inputs import INPUT_SCHEMAS
 def stated_sql(job: Job) -> str | None:
     """The constant of the job's name in the ``_sql`` module next to it, if there is one."""
     name = f"{job.__module__}_sql"
-    module = sys.modules.get(name) or (find_spec(name) and import_module(name))
+    module = find_spec(name) and import_module(name)
     return getattr(module, job.__name__.upper(), None)
 
 
@@ -44,7 +44,21 @@ def assert_same_rows(actual: DataFrame, sql: str, data_dir: str) -> None:
     for name in got.column_names:
         if pa.types.is_floating(got[name].type):
             assert got[name].is_null().equals(expected[name].is_null()), name
-            np.testing.assert_allclose(got[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
+            numbers = got[name].to_numpy(), expected[name].to_numpy()
+            np.testing.assert_allclose(*numbers, rtol=1e-9, atol=1e-12, err_msg=name)
         elif not got[name].equals(expected[name]):
             row = next(i for i in range(got.num_rows) if got[name][i] != expected[name][i])
             raise AssertionError(f"{name}: {got.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result's rows as plain tuples, sorted with null last."""
+    rows = map(tuple, result.select(*columns or ["*"]).collect())
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def stored_files(folder: str) -> dict[str, int]:
+    """The Parquet files under a folder with their modification times, to tell whether any was rewritten."""
+    found = {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+    assert found, f"{folder} holds no files"
+    return found
