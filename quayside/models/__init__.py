@@ -1,5 +1,5 @@
 """Models learned from the import records.
 
 Records are summed first, and training and scoring run on Spark over those sums. Only a model's
-parameters reach the driver.
+parameters are collected.
 """

@@ -19,7 +19,7 @@ from quayside.session import materialize
 
 
 def newest_revision_ids(revisions: DataFrame) -> dict[int, int]:
-    """The highest revision of each revised year: one pair per year reaches the driver."""
+    """The highest revision of each revised year. Only one pair per year is collected."""
     return dict(revisions.groupBy("co_ano").agg(F.max("revision_id")).collect())
 
 
@@ -30,6 +30,12 @@ def select_revisions(revisions: DataFrame, chosen: Mapping[int, int]) -> DataFra
     return candidates.where(F.struct("co_ano", "revision_id").isin(pairs))
 
 
+def apply_revisions(raw: DataFrame, revisions: DataFrame, chosen: Mapping[int, int]) -> DataFrame:
+    """The first publications in ``raw``, with each year of ``chosen`` replaced by its revision."""
+    unrevised = raw.where(~F.col("co_ano").isin(list(chosen)))
+    return unrevised.union(select_revisions(revisions, chosen).select(*raw.columns))
+
+
 def _side_by_side(before: DataFrame, after: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
     """Sum ``measure`` per key into ``before`` and ``after``, null on a side that lacks the key.
 

@@ -30,12 +30,16 @@ def upsert_dimension(lake: Lake, fetched: DataFrame) -> DataFrame:
 
 
 def update_descriptions(lake: Lake, products: DataFrame) -> DataFrame:
-    """Rewrite the years of Silver in which ``products`` words a code differently, and return the updates."""
+    """Rewrite the years of Silver in which ``products`` words a code differently, and return the updates.
+
+    Gold goes first. Silver tells a later run what is left to do, so it has to change last.
+    """
     outdated = nomenclature.outdated_descriptions(lake.silver.read(), products)
     updates = lake.partitioned_table("reports/description_updates", outdated.schema)
     if years := updates.write(outdated.hint("rebalance", "year")):
-        lake.silver.replace(years, nomenclature.redescribe(lake.silver.read(years), products))
-        refresh_gold(lake, years)
+        reworded = nomenclature.redescribe(lake.silver.read(years), products)
+        refresh_gold(lake, years, silver_rows=reworded)
+        lake.silver.replace(years, reworded)
     return updates.read(years)
 
 

@@ -31,7 +31,7 @@ OnLoaded = Callable[[Mapping[int, int]], None]
 
 
 class LogEntry(NamedTuple):
-    """A row of the delivery log. There is one per landed file, so the log fits the driver as the listing does."""
+    """A row of the delivery log. There is one per landed file, so the log is as small as the folder listing."""
 
     delivery_id: int
     year: int

@@ -25,22 +25,29 @@ from quayside.sources.lake import Lake
 Years = Collection[int]
 
 
-def build_silver(lake: Lake, raw: DataFrame, products: DataFrame, years: Years | None = None) -> None:
-    """Replace the given years of Silver, or else those that ``raw`` has rows for. Nothing is shuffled."""
+def build_silver(lake: Lake, raw: DataFrame, products: DataFrame, years: Years | None = None) -> list[int]:
+    """Replace the given years of Silver, or else those that ``raw`` has rows for, and return them.
+
+    Nothing is shuffled. A stored year whose raw rows have all lost their value is emptied.
+    """
     rows = silver.to_silver(raw, products)
-    if years is None:
-        lake.silver.write(rows)
-    else:
+    if years is not None:
         lake.silver.replace(years, rows)
+        return sorted(years)
+
+    written, emptied = lake.silver.write(rows), []
+    if unwritten := set(lake.silver.years()) - set(written):
+        emptied = gold.years_in(silver.project_rename(raw).where(F.col("year").isin(unwritten)))
+        lake.silver.clear(emptied)
+    return sorted(written + emptied)
 
 
-def load_first_publications(lake: Lake, raw: DataFrame, products: DataFrame, years: Years | None = None) -> None:
+def load_first_publications(lake: Lake, raw: DataFrame, products: DataFrame, years: Years | None = None) -> list[int]:
     """Build Silver from first publications, which never replace a year that holds a revision."""
     revised = lake.held_revisions()
     if years is None:
-        build_silver(lake, raw.where(~F.col("co_ano").isin(list(revised))), products)
-    else:
-        build_silver(lake, raw, products, [year for year in years if year not in revised])
+        return build_silver(lake, raw.where(~F.col("co_ano").isin(list(revised))), products)
+    return build_silver(lake, raw, products, [year for year in years if year not in revised])
 
 
 def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None, years: Years | None = None) -> Lake:
@@ -54,22 +61,26 @@ def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None, years: Y
 
 def store_gold(lake: Lake, years: Years, silver_rows: DataFrame, state: str = DEFAULT_STATE) -> None:
     """Replace the given years of a state's Gold with the ranking of ``silver_rows``, in ranking order."""
-    lake.gold(state).replace(years, gold.state_product_ranking(silver_rows, state), order=["position"])
+    if years:
+        lake.gold(state).replace(years, gold.state_product_ranking(silver_rows, state), order=["position"])
 
 
 def build_gold(lake: Lake, years: Years, state: str = DEFAULT_STATE) -> None:
     """Replace the given years of a state's Gold from the same years of stored Silver."""
-    if years:
-        store_gold(lake, years, lake.silver.read(years), state)
+    store_gold(lake, years, lake.silver.read(years), state)
 
 
-def refresh_gold(lake: Lake, years: Years, state: str | None = None) -> None:
-    """Follow a change to ``years`` of Silver: build them for ``state``, and again for any state that has them."""
+def refresh_gold(lake: Lake, years: Years, state: str | None = None, silver_rows: DataFrame | None = None) -> None:
+    """Follow a change to ``years`` of Silver: build them for ``state``, and again for any state that has them.
+
+    ``silver_rows`` stand in for those years if the change isn't stored yet.
+    """
+    rows = lake.silver.read(years) if silver_rows is None else silver_rows
     if state is not None:
-        build_gold(lake, years, state)
+        store_gold(lake, years, rows, state)
     for other in lake.gold_states():
         if other != state:
-            build_gold(lake, set(years).intersection(lake.gold(other).years()), other)
+            store_gold(lake, set(years).intersection(lake.gold(other).years()), rows, other)
 
 
 def complete_gold(lake: Lake, state: str = DEFAULT_STATE) -> None:
@@ -98,9 +109,9 @@ def requested_years(requests: DataFrame) -> DataFrame:
 
 
 def serve_gold_runs(lake: Lake, runs: DataFrame, years: Years, state: str = DEFAULT_STATE) -> DataFrame:
-    """Build Gold once for each of the ``years`` of ``runs`` that Silver has, and store every run's outcome."""
+    """Bring Gold in line with Silver, once for each of the ``years`` of ``runs``, and store every run's outcome."""
     available = gold.years_in(lake.silver.read(years))
-    build_gold(lake, available, state)
+    refresh_gold(lake, set(years).intersection(lake.silver.years()), state)
 
     built = F.col("year").isin(available)
     outcomes = runs.join(gold.sum_and_count(lake.gold(state).read(available), "year"), "year", "left").select(
@@ -116,10 +127,11 @@ def serve_gold_runs(lake: Lake, runs: DataFrame, years: Years, state: str = DEFA
 def silver_imports(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Store the import records that have a value, with product descriptions, as Silver by year.
 
-    Silver is the clean record-level table that Gold and the charts start from. Returns all stored years.
+    Silver is the clean record-level table that Gold and the charts start from. Gold that the lake
+    already has is kept in step. Returns all stored years.
     """
     lake = Lake(spark, lake_dir)
-    load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir))
+    refresh_gold(lake, load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir)))
     return lake.silver.read()
 
 
@@ -159,7 +171,7 @@ def gold_requested_runs(
 
     A request is reported as built, as missing if Silver lacks its year, or as invalid; a bad one
     doesn't stop the others. With ``queued``, the requests are those that the yearly load left in the
-    lake. They are cleared once served, and so is Gold for a year that the load emptied.
+    lake, and they are cleared once served. A year that was emptied in Silver is emptied in Gold too.
     """
     queue = Lake(spark, lake_dir).gold_requests
     runs = requested_years(queue.read() if queued else read_input(spark, data_dir, "run_requests"))
@@ -167,7 +179,6 @@ def gold_requested_runs(
     lake = open_lake(spark, data_dir, lake_dir, years)
     outcomes = serve_gold_runs(lake, runs, years, state)
     if queued:
-        lake.gold(state).clear(gold.years_in(outcomes.where(F.col("status") == "missing")))
         queue.clear()
     return outcomes
 

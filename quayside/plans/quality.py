@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import estimates, gold, outliers, quality, silver
+from quayside.operators import estimates, gold, outliers, quality, revisions, silver
 from quayside.operators.gold import DEFAULT_STATE
-from quayside.plans.common import read_raw, read_records, read_shipments
+from quayside.plans.common import read_raw, read_records, read_revisions, read_shipments
 from quayside.plans.layers import complete_gold, open_lake
 from quayside.sources.lake import Lake
 
@@ -24,10 +24,15 @@ def check_layers(lake: Lake, raw: DataFrame, state: str = DEFAULT_STATE) -> Data
 def layer_reconciliation(
     spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, lake_dir: str | None = None
 ) -> DataFrame:
-    """Account for every raw row and dollar in stored Silver and Gold, year by year, and fail if any is missing."""
-    lake = open_lake(spark, data_dir, lake_dir)
+    """Account for every raw row and dollar in stored Silver and Gold, year by year, and fail if any is missing.
+
+    A year that was reloaded is held against the revision that it holds.
+    """
+    lake, raw = open_lake(spark, data_dir, lake_dir), read_raw(spark, data_dir)
     complete_gold(lake, state)
-    return check_layers(lake, read_raw(spark, data_dir), state)
+    if held := lake.held_revisions():
+        raw = revisions.apply_revisions(raw, read_revisions(spark, data_dir), held)
+    return check_layers(lake, raw, state)
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

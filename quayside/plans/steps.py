@@ -91,7 +91,7 @@ def write_year(
 ) -> DataFrame:
     """Replace one year of Silver, and count what every stored year then holds."""
     lake = Lake(spark, lake_dir)
-    load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir), [year])
+    refresh_gold(lake, load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir), [year]))
     return gold.sum_and_count(lake.silver.read(), "year")
 
 

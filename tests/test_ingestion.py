@@ -53,6 +53,17 @@ def test_later_downloads_replace_empty_or_spare_their_own_year(spark, inputs, la
     assert lake.gold_requests.collect() == []
 
 
+def test_queued_runs_refresh_the_gold_of_every_state(spark, inputs, lake_dir):
+    data_dir = inputs(**downloads((1, 2025, 200, HEADER, [line(2025, 10)])))
+    ingestion.yearly_ingestion(spark, data_dir, lake_dir=lake_dir)
+    layers.gold_requested_runs(spark, data_dir, queued=True, lake_dir=lake_dir)
+
+    add_inputs(data_dir, **downloads((2, 2025, 200, HEADER, [line(2025, 30)])))
+    ingestion.yearly_ingestion(spark, data_dir, lake_dir=lake_dir)
+    layers.gold_requested_runs(spark, data_dir, queued=True, state="RJ", lake_dir=lake_dir)
+    assert rows_of(Lake(spark, lake_dir).gold("SP").read(), "value_usd") == [(30,)]
+
+
 def write_file(folder: Path, year: int, *lines: str, end: str = "\n") -> None:
     (folder / f"IMP_{year}.csv").write_bytes(end.join([*lines, ""]).encode("latin-1"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.plans import backfill, dimension, growth, layers, quality
 from quayside.sources.lake import Lake
 from tests.compare import rows_of, stored_files
-from tests.datasets import DIESEL, EXAMPLE_CODES, EXAMPLE_RECORDS, HORMONES, HORSES, UNLISTED, instant
+from tests.datasets import DIESEL, EXAMPLE_CODES, EXAMPLE_RECORDS, HORMONES, HORSES, UNLISTED, instant, record
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +74,15 @@ def test_race_without_data_writes_nothing(spark, empty_dir, lake_dir):
     assert not Path(lake_dir, "reports").exists()
 
 
+def test_loading_silver_again_reaches_gold_and_clears_a_year_without_values(spark, inputs, lake_dir):
+    first = inputs(import_records=[record(2023, 10), record(2024, 20), record(2025, 30)])
+    backfill.backfill(spark, first, lake_dir=lake_dir)
+
+    silver = layers.silver_imports(spark, inputs(import_records=[record(2024, 0), record(2025, 5)]), lake_dir=lake_dir)
+    assert rows_of(silver, "year", "value_usd") == [(2023, 10), (2025, 5)]
+    assert rows_of(Lake(spark, lake_dir).gold("SP").read(), "year", "value_usd") == [(2023, 10), (2025, 5)]
+
+
 def test_backfill_leaves_years_outside_its_range_alone(spark, example_dir, example_lake):
     folders = [f"{table.path}/year=2024" for table in (example_lake.silver, example_lake.gold("SP"))]
     files, rows = list(map(stored_files, folders)), rows_of(example_lake.gold("SP").read().drop("value_usd"))
@@ -153,6 +162,19 @@ def test_redescribing_reaches_gold_and_a_second_time_changes_nothing(spark, rewo
     assert stored_files(lake.silver.path) == updated
 
 
+def test_redescribing_that_stopped_before_gold_is_finished_by_the_next_run(spark, reworded_dir, lake_dir, monkeypatch):
+    def crash(*_, **__):
+        raise ConnectionError("the cluster went away")
+
+    layers.gold_product_ranking(spark, reworded_dir, year=2024, lake_dir=lake_dir)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(dimension, "refresh_gold", crash)
+        dimension.silver_redescribe(spark, reworded_dir, lake_dir=lake_dir)
+
+    dimension.silver_redescribe(spark, reworded_dir, lake_dir=lake_dir)
+    assert (HORSES, "Reprodutores") in rows_of(Lake(spark, lake_dir).gold("SP").read(), "ncm_code", "ncm_description")
+
+
 def test_upserted_dimension_is_stable_and_describes_later_loads(spark, reworded_dir, lake_dir):
     dimension.product_dimension_upsert(spark, reworded_dir, lake_dir=lake_dir)
     once = rows_of(Lake(spark, lake_dir).products.read())

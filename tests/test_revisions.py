@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.plans import backfill, layers, revisions
+from quayside.plans import backfill, layers, quality, revisions
 from quayside.plans.common import read_products, read_revisions
 from quayside.sources.lake import Lake
 from tests.compare import rows_of, stored_files
@@ -42,6 +42,12 @@ def test_reload_replaces_revised_years_in_silver_and_in_every_gold(spark, revise
     assert rows_of(first_publications_again, "value_usd") == [(4,), (10,), (15,)]
 
 
+def test_reloaded_years_are_reconciled_with_the_revision_that_they_hold(spark, revised_dir, lake_dir):
+    revisions.reload_revised_years(spark, revised_dir, lake_dir=lake_dir)
+    account = quality.layer_reconciliation(spark, revised_dir, lake_dir=lake_dir)
+    assert rows_of(account, "year", "bronze_rows", "silver_usd") == [(2023, 1, 10), (2024, 2, 19), (2025, 1, 0)]
+
+
 def test_failed_reload_leaves_the_old_years_readable(spark, revised_dir, lake_dir):
     lake = layers.open_lake(spark, revised_dir, lake_dir)
     before = rows_of(lake.silver.read())
