@@ -19,6 +19,9 @@ QUOTE = '"'
 # A separator and the field after it. The possessive quantifiers keep long lines linear.
 _FIELD = r';("(?:[^"]++|"")*+"(?=;|\z)|[^;]*+)'
 
+# The usual quoted line: every field in quotes, and neither a separator nor a quote inside any.
+_PLAINLY_QUOTED = r'"[^";]*+(?:";"[^";]*+)*+"'
+
 
 def decode_line(raw_line: Column) -> Column:
     return F.decode(raw_line, ENCODING)
@@ -31,8 +34,9 @@ def encode_line(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's fields, still in their quotes. A separator inside quotes is text."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), F.lit(_FIELD), 1)
-    return F.when(line.contains(QUOTE), quoted).otherwise(F.split(line, SEPARATOR))
+    may_hide_separator = line.contains(QUOTE) & ~matches_whole(line, _PLAINLY_QUOTED)
+    field_by_field = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), F.lit(_FIELD), 1)
+    return F.when(may_hide_separator, field_by_field).otherwise(F.split(line, SEPARATOR))
 
 
 def unquote(field: Column) -> Column:

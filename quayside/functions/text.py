@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import defaultdict
 from functools import cache
 
 from pyspark.sql import Column
@@ -18,26 +19,27 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def _without_marks(text: str) -> str:
+def _fold(text: str) -> str:
     decomposed = unicodedata.normalize("NFD", text)
-    return "".join(char for char in decomposed if not unicodedata.category(char).startswith("M"))
+    return "".join(char for char in decomposed if not unicodedata.category(char).startswith("M")).lower()
 
 
 @cache
-def _base_letters() -> tuple[str, str]:
-    bases = {char: _without_marks(char) for char in map(chr, range(_PRECOMPOSED_END))}
-    changed = {char: base for char, base in bases.items() if len(base) == 1 and base != char}
-    return "".join(changed), "".join(changed.values())
-
-
-def fold(text: Column) -> Column:
-    """``text`` in lower case and without accents, whether they were precomposed or combining."""
-    return F.lower(F.regexp_replace(F.translate(text, *_base_letters()), r"\p{M}", ""))
+def _spellings() -> dict[str, str]:
+    """For each plain lower-case character, all characters that read as it without their case and accents."""
+    spellings = defaultdict(str)
+    for char in map(chr, range(_PRECOMPOSED_END)):
+        spellings[_fold(char)] += char
+    return dict(spellings)
 
 
 def contains_word(text: Column, word: str) -> Column:
-    """Whether ``text`` holds ``word`` with no letter or digit next to it, ignoring case and accents."""
-    return fold(text).rlike(rf"(?<![\p{{L}}\p{{N}}]){re.escape(_without_marks(word).lower())}(?![\p{{L}}\p{{N}}])")
+    """Whether ``text`` holds ``word`` with no letter or digit next to it, ignoring case and accents.
+
+    Spark has no Unicode decomposition, so each letter of the word stands for all its accented forms.
+    """
+    letters = "".join(f"[{re.escape(_spellings().get(char, char))}]" for char in _fold(word))
+    return F.regexp_replace(text, r"\p{M}", "").rlike(rf"(?<![\p{{L}}\p{{N}}]){letters}(?![\p{{L}}\p{{N}}])")
 
 
 def clean_description(description: Column) -> Column:

@@ -52,15 +52,11 @@ def _layouts(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The lines of ``deliveries``, each with its first ``fault`` or else the six Bronze columns.
-
-    The faults are ``header`` (a required name is missing), ``fields`` (another field count than
-    the header's), ``year`` (not the file's year) and ``number`` (month or value is no integer).
-    """
+def _judge_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add each line's ``fault`` and, as far as they can be read, the six Bronze columns."""
     laid_out = lookup(lines, _layouts(deliveries), "delivery_id", how="inner", check_unique=False)
-    split = laid_out.withColumn("fields", split_fields(decode_line(F.col("raw_line"))))
-    texts = split.withColumns(
+    decoded = laid_out.withColumn("line", decode_line(F.col("raw_line")))
+    texts = decoded.withColumn("fields", split_fields(F.col("line"))).withColumns(
         {f"{name}_text": F.nullif(unquote(F.get("fields", f"{name}_at")), F.lit("")) for name in schemas.BRONZE.names}
     )
     numbers = [field for field in schemas.BRONZE if field.dataType != schemas.TEXT]
@@ -69,17 +65,25 @@ def parse_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         | {field.name: whole_number(F.col(f"{field.name}_text"), field.dataType) for field in numbers}
     )
     unreadable = (F.col(field.name).isNull() & F.col(f"{field.name}_text").isNotNull() for field in numbers)
-    judged = typed.withColumn(
+    return typed.withColumn(
         "fault",
         F.when(F.col("field_count").isNull(), "header")
         .when(F.size("fields") != F.col("field_count"), "fields")
         .when(~F.col("co_ano").eqNullSafe(F.col("file_year")), "year")
         .when(reduce(or_, unreadable), "number"),
     )
+
+
+def parse_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The lines of ``deliveries``, each with its first ``fault`` or else the six Bronze columns.
+
+    The faults are ``header`` (a required name is missing), ``fields`` (another field count than
+    the header's), ``year`` (not the file's year) and ``number`` (month or value is no integer).
+    """
     values = (F.when(F.col("fault").isNull(), F.col(name)).alias(name) for name in schemas.BRONZE.names)
     # A one-row generator stops Spark from pushing later filters down into the parsing, which would
     # split each line again for every field that the filter depends on.
-    return judged.select(*lines.columns, F.inline(F.array(F.struct("fault", *values))))
+    return _judge_lines(lines, deliveries).select(*lines.columns, F.inline(F.array(F.struct("fault", *values))))
 
 
 def sound_records(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -93,7 +97,7 @@ def check_deliveries(deliveries: DataFrame, lines: DataFrame, lines_hold_header:
     With ``lines_hold_header``, one line of each delivery is its header, which isn't held against it.
     """
     counts = (
-        parse_lines(lines, deliveries)
+        _judge_lines(lines, deliveries)
         .groupBy("delivery_id")
         .agg(
             F.count("*").alias("line_count"),

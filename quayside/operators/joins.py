@@ -21,6 +21,11 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def task_salt() -> Column:
+    """One of ``SALTS`` numbers, the same for all rows of a task, and again the same if the task is retried."""
+    return F.pmod(F.spark_partition_id(), SALTS)
+
+
 def _value_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         return F.octet_length(field.name)
@@ -47,8 +52,7 @@ def lookup(
     """Attach the columns of a small ``table`` to record-level ``rows``, however skewed they are.
 
     The table is measured first. Up to ``broadcast_bytes`` it is broadcast and the rows aren't
-    shuffled at all. Beyond that, the rows of each key are spread over ``SALTS`` tasks. The salt is
-    the input partition's number, so a task that is run again sends its rows to the same place.
+    shuffled at all. Beyond that, the rows of each key are spread over ``SALTS`` tasks.
 
     A key that the table repeats would multiply rows, which is an error unless ``check_unique`` is off.
     """
@@ -63,6 +67,6 @@ def lookup(
     join = join_on_keys if null_keys_match else DataFrame.join
     if (size or 0) <= broadcast_bytes:
         return join(rows, F.broadcast(table), keys, how)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), SALTS))
+    salted_rows = rows.withColumn("_salt", task_salt())
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return join(salted_rows, salted_table.hint("merge"), [*keys, "_salt"], how).drop("_salt")

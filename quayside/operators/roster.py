@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.functions.documents import extract_json, is_json_object
+from quayside.operators.joins import task_salt
 
 FIRST_HTTP_ERROR = 400
 DEFAULT_GREETING = "Hello! :)"
@@ -53,11 +54,14 @@ def record_message(people: DataFrame, greeting: str = DEFAULT_GREETING) -> DataF
 def sightings(responses: DataFrame) -> DataFrame:
     """Per name: first and last sighting, number of responses, and the newest response with its craft.
 
-    Works on a stream, where it keeps one small row per response and per name as state. Every sound
-    response also counts under the null name, so that row knows the newest response of all.
+    Works on a stream, where it keeps the response ids and one small row per name as state. Every
+    sound response also counts under the null name, so that row knows the newest response of all.
     """
     sound = parse_rosters(responses).where(F.col("outcome") == "ok")
-    once = sound.select("response_id", "fetched_at", "roster.people").dropDuplicates(["response_id"])
+
+    # A stream drops no copies before it shuffles. The salted step keeps them from all meeting in one task.
+    salted = sound.select("response_id", "fetched_at", "roster.people", task_salt().alias("salt"))
+    once = salted.dropDuplicates(["response_id", "salt"]).dropDuplicates(["response_id"])
 
     # Reversed, a name's first element is the one that was listed last.
     listed = once.withColumn("people", F.reverse("people")).withColumn("names", F.col("people.name"))

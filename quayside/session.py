@@ -7,15 +7,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark drops a checkpoint's files once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A sketch for every state and year stays in a task's hash table. The default of 128 would sort the records.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Noting the Python line behind every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit`` and the cluster's defaults."""
-    builder = (
-        SparkSession.builder.appName("quayside")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName("quayside").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

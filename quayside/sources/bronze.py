@@ -18,6 +18,7 @@ from quayside import schemas
 from quayside.functions.delimited import ENCODING, encode_line
 from quayside.operators.joins import lookup
 from quayside.sources import files
+from quayside.sources.inputs import FOLLOW_ALL_FILES
 from quayside.sources.tables import local_rows, overwrite_partitions
 
 _LANDED_PATH = re.compile(r"delivery_id=(-?\d+)/file_name=IMP_(-?\d+)\.csv$")
@@ -102,5 +103,5 @@ class Bronze:
         """A stream with the ``delivery_id`` of each new piece. The pieces' contents aren't read."""
         files.make_folder(self.spark, self.path)
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        pieces = self.spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
+        pieces = self.spark.readStream.format("binaryFile").schema(schema).options(**FOLLOW_ALL_FILES)
         return pieces.load(self.path).select(delivery_of(F.col("path")).alias("delivery_id"))

@@ -23,12 +23,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, source_path = _resolve(spark, source)
-    if not file_system.rename(source_path, _resolve(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, hadoop_path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])

@@ -18,20 +18,28 @@ INPUT_SCHEMAS = {
     "roster_responses": schemas.ROSTER_RESPONSES,
 }
 
-# The most that one batch of a stream takes in, and so the most that a failure makes it redo.
-BYTES_PER_BATCH = 256 << 30
+# The most files that one batch of a stream takes in, and so the most that a failure makes it redo.
+FILES_PER_BATCH = 2_000
+
+# By default, a file stream silently skips a new file whose date is a week older than the newest it has seen.
+FOLLOW_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+
+def input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH, file_pattern: str = "*"
+) -> DataFrame:
     """An input table as a stream of its files. The braces make a pattern, which may also match a single file."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH).parquet(
-        f"{data_dir}/{{{name}.parquet}}"
-    )
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, pathGlobFilter=file_pattern, **FOLLOW_ALL_FILES)
+    return reader.parquet(input_path(data_dir, f"{{{name}}}"))
 
 
 def scan_json_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -47,15 +47,23 @@ class PartitionedTable:
     def _only(self, parts: Collection, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(self.partition).isin(list(parts)))
 
+    def _stored_folders(self, parts: Collection | None) -> list[str]:
+        folders = [self.path] if parts is None else [f"{self.path}/{self.partition}={part}" for part in set(parts)]
+        return [folder for folder in sorted(folders) if files.exists(self.spark, folder)]
+
     def years(self) -> list[int]:
         """The years that were ever stored, emptied ones included, from the folder listing alone."""
         return sorted(int(folder.rpartition("=")[2]) for folder in files.glob(self.spark, f"{self.path}/year=*"))
 
     def read(self, parts: Collection | None = None) -> DataFrame:
-        """The given partitions, or all of them. One that was never stored has no rows."""
-        if not files.exists(self.spark, self.path):
+        """The given partitions, or all of them. One that was never stored has no rows.
+
+        The files of other partitions aren't even listed, which takes minutes for a large table.
+        """
+        if not (folders := self._stored_folders(parts)):
             return local_rows(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        rows = rows.select(*self.schema.names)
         return rows if parts is None else self._only(parts, rows)
 
     def write(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> list:
@@ -75,9 +83,8 @@ class PartitionedTable:
 
     def clear(self, parts: Collection) -> None:
         """Leave the given partitions without rows. Those that were never stored aren't created."""
-        for folder in (f"{self.path}/{self.partition}={part}" for part in sorted(parts)):
-            if files.exists(self.spark, folder):
-                local_rows(self.spark, [], self.schema).drop(self.partition).write.mode("overwrite").parquet(folder)
+        for folder in self._stored_folders(parts):
+            local_rows(self.spark, [], self.schema).drop(self.partition).write.mode("overwrite").parquet(folder)
 
     def replace(self, parts: Collection, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
         """Make the given partitions hold exactly ``rows``. Rows of other partitions are ignored.

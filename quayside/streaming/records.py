@@ -19,7 +19,7 @@ from quayside.streaming.runner import Trigger, feed, for_each_batch, start
 
 
 def appended_silver(lake: Lake) -> PartitionedTable:
-    """Spark's file sink lists this table's files in its own log, so no batch job may write to it."""
+    """Spark's file sink lists this table's files in its own log. Read it whole, and let no batch job write to it."""
     return lake.partitioned_table("silver/appended_imports", schemas.SILVER)
 
 

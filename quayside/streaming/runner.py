@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quayside.sources import files
-from quayside.sources.inputs import read_input, stream_input
+from quayside.sources.inputs import FILES_PER_BATCH, input_path, read_input, stream_input
 from quayside.sources.lake import Lake
 
 Trigger = Mapping[str, object] | None
 StartStream = Callable[[DataFrame], StreamingQuery]
 
-# Two arrivals are the fewest that make a stream stop midway and resume.
-REHEARSED_ARRIVALS = 2
+# A replay has one batch before its restart and at least two after it.
+REPLAY_BATCHES = 3
 
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, trigger: Trigger) -> StreamingQuery:
@@ -40,28 +41,32 @@ def for_each_batch(stream: DataFrame, mode: str, handle: Callable[[DataFrame], N
     return stream.writeStream.outputMode(mode).foreachBatch(handle_cached)
 
 
-def rehearse(lake: Lake, data_dir: str, table: str, start_stream: StartStream) -> None:
-    """Let all rows of an input table arrive in parts, and stop and resume the stream after each.
+def replay(lake: Lake, data_dir: str, table: str, start_stream: StartStream) -> None:
+    """Send a whole input table through a stream in several batches, with a stop and a restart after the first.
 
-    A row's part ignores its date, so every batch brings late rows.
+    The files are read where they are. A batch can't be less than a file, so a table with too few
+    files is first copied into the lake in smaller pieces.
     """
     rows = read_input(lake.spark, data_dir, table)
-    waiting, inbox = lake.path("rehearsal/waiting"), lake.path("rehearsal/inbox")
-    scattered = rows.withColumn("arrival", F.pmod(F.xxhash64(*rows.columns), REHEARSED_ARRIVALS))
-    scattered.write.partitionBy("arrival").parquet(waiting)
+    if len(rows.inputFiles()) < REPLAY_BATCHES:
+        data_dir = lake.path("arrivals")
+        rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(input_path(data_dir, table))
 
-    files.make_folder(lake.spark, f"{inbox}/{table}.parquet")
-    for part in files.glob(lake.spark, f"{waiting}/arrival=*"):
-        files.move(lake.spark, part, f"{inbox}/{table}.parquet")
-        start_stream(stream_input(lake.spark, inbox, table)).awaitTermination()
+    first, *others = sorted(read_input(lake.spark, data_dir, table).inputFiles())
+    first_name = re.escape(unquote(first.rpartition("/")[2]))
+    start_stream(stream_input(lake.spark, data_dir, table, file_pattern=first_name)).awaitTermination()
+    if others:
+        files_per_batch = min(math.ceil(len(others) / (REPLAY_BATCHES - 1)), FILES_PER_BATCH)
+        start_stream(stream_input(lake.spark, data_dir, table, files_per_batch)).awaitTermination()
 
 
 def feed(lake: Lake, data_dir: str, table: str, start_stream: StartStream) -> None:
-    """Run a stream on the files of an input table that it hasn't seen yet, reading them where they are.
+    """Run a stream on the files of an input table that it hasn't seen yet.
 
-    A throwaway lake will never see a second run, so it gets a rehearsal with several arrivals instead.
+    A throwaway lake will never see a second run, so its stream gets a replay with a restart instead.
     """
     if lake.is_throwaway:
-        rehearse(lake, data_dir, table, start_stream)
+        replay(lake, data_dir, table, start_stream)
     else:
         start_stream(stream_input(lake.spark, data_dir, table)).awaitTermination()

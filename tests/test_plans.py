@@ -37,8 +37,9 @@ def test_oversized_dimension_is_salted_and_not_broadcast(spark, small_dir, plan_
 
 
 def test_one_year_of_silver_prunes_the_others(spark, example_dir, lake_dir, plan_of):
-    plan = plan_of(layers.open_lake(spark, example_dir, lake_dir).silver.read([2024]))
+    plan = plan_of(year := layers.open_lake(spark, example_dir, lake_dir).silver.read([2024]))
     assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ = 2024", plan)
+    assert all("/year=2024/" in path for path in year.inputFiles())
 
 
 @pytest.mark.parametrize(

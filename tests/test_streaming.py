@@ -1,5 +1,6 @@
 """Streams that follow an input folder across restarts, repeated batches and late data."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from quayside.sources.lake import Lake
 from quayside.sources.tables import PartitionedTable
-from quayside.streaming import records, refresh, roster
+from quayside.streaming import records, refresh, roster, runner
 from tests.compare import assert_same_rows, rows_of, stated_sql, stored_files
 from tests.datasets import DIESEL, HEADER, HORMONES, add_inputs, downloads, instant, record, revision, roster_body
 
@@ -21,12 +22,40 @@ def test_silver_takes_each_new_file_once(spark, inputs, lake_dir):
     assert rows_of(silver, "year", "value_usd") == [(2015, 2), (2025, 1), (2025, 1)]
 
 
+def test_file_that_arrives_with_an_old_date_isnt_skipped(spark, inputs, lake_dir):
+    data_dir = inputs(import_records=[record(2025, 1)])
+    records.stream_silver_append(spark, data_dir, lake_dir=lake_dir)
+    seen = stored_files(data_dir)
+    add_inputs(data_dir, import_records=[record(2015, 2)])
+    (restored,) = stored_files(data_dir).keys() - seen.keys()
+    os.utime(restored, (instant(2016).timestamp(),) * 2)
+    assert rows_of(records.stream_silver_append(spark, data_dir, lake_dir=lake_dir), "year") == [(2015,), (2025,)]
+
+
 def test_table_of_a_single_file_is_followed_in_place(spark, small_dir, lake_dir):
     frames = records.stream_state_race(spark, small_dir, lake_dir=lake_dir)
     assert_same_rows(frames, stated_sql(records.stream_state_race), small_dir)
     assert sorted(folder.name for folder in Path(lake_dir).iterdir()) == ["checkpoints", "reports"]
 
 
+@pytest.mark.parametrize(("file_count", "is_copied"), [(1, True), (6, False)])
+def test_replay_restarts_once_and_copies_only_a_table_of_few_files(spark, inputs, lake_dir, file_count, is_copied):
+    first, *others = [[record(2025, value) for value in range(start, 6, file_count)] for start in range(file_count)]
+    data_dir, lake, runs = inputs(import_records=first), Lake(spark, lake_dir), []
+    for rows in others:
+        add_inputs(data_dir, import_records=rows)
+
+    def start_stream(raw):
+        runs.append([])
+        writer = raw.writeStream.foreachBatch(lambda batch, _: runs[-1].append(rows_of(batch, "vl_fob")))
+        return runner.start(writer, lake, "probe", None)
+
+    runner.replay(lake, data_dir, "import_records", start_stream)
+    assert [len(batches) for batches in runs] == [1, 2]
+    assert sorted(value for batches in runs for batch in batches for (value,) in batch) == list(range(6))
+    assert Path(lake_dir, "arrivals").exists() == is_copied
+
+
 def test_batch_that_fails_after_its_write_isnt_counted_twice(spark, inputs, lake_dir, monkeypatch):
     data_dir = inputs(import_records=[record(2024, 1_000_000), record(2025, 1_000_000, None, None)])
     records.stream_gold_upsert(spark, data_dir, lake_dir=lake_dir)
