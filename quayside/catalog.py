@@ -19,6 +19,7 @@ JOB_MODULES = (
     "plans.quality",
     "plans.markets",
     "plans.growth",
+    "plans.surges",
     "plans.monthly",
     "plans.codes",
     "plans.learning",

@@ -7,6 +7,7 @@ that begin with it.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from quayside.functions.text import matches_whole
 PRODUCT_DIGITS = 8
 HEADING_DIGITS = range(2, PRODUCT_DIGITS)
 
+# The levels that every product has: chapter, heading, subheading and the product itself.
+LEVEL_DIGITS = (2, 4, 6, PRODUCT_DIGITS)
+
 
 def is_product_code(code: Column) -> Column:
     return matches_whole(code, "[0-9]{8}")
@@ -25,6 +29,11 @@ def is_heading_code(code: Column) -> Column:
     return matches_whole(code, "[0-9]{2,7}")
 
 
+def chapter_of(code: Column) -> Column:
+    """The first two digits of a product code; null for anything else."""
+    return F.when(is_product_code(code), code.substr(1, 2))
+
+
 def code_to_string(code: Column) -> Column:
     """A code of any type as text without dots: ``3004.39.29`` becomes ``30043929``."""
     return F.translate(code.cast("string"), ".", "")
@@ -48,3 +57,19 @@ def dotted_code(code: Column) -> Column:
 def code_prefixes(code: Column, lengths: Iterable[int]) -> Column:
     """The distinct beginnings of ``code`` with the given lengths: the headings it can fall under."""
     return F.array_distinct(F.array(*(code.substr(1, length) for length in lengths)))
+
+
+def slip_keys(code: Column) -> Column:
+    """Keys that two product codes share exactly if they are equal or one slip of the finger apart.
+
+    A slip is one wrong digit, or two neighbouring digits in the wrong order. So a key either blanks
+    out one digit, or marks two neighbours and sorts them.
+    """
+
+    def replaced(place: int, width: int, *middle: Column) -> Column:
+        return F.concat(code.substr(1, place), F.lit("_"), *middle, code.substr(place + width + 1, PRODUCT_DIGITS))
+
+    digits = [code.substr(place + 1, 1) for place in range(PRODUCT_DIGITS)]
+    blanked = (replaced(place, 1) for place in range(PRODUCT_DIGITS))
+    unordered = (replaced(place, 2, F.least(*pair), F.greatest(*pair)) for place, pair in enumerate(pairwise(digits)))
+    return F.array(*blanked, *unordered)

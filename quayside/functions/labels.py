@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.money import BILLION, MILLION
+from quayside.functions.money import BILLION, MILLION, exact
 
 SUFFIXES = {MILLION: "M", BILLION: "B"}
 
 
 def _amount(dollars: Column, unit: int, decimals: int) -> Column:
-    rounded = F.round(dollars.cast("decimal(20,0)") / unit, decimals)
+    rounded = F.round(exact(dollars) / unit, decimals)
     return F.concat(rounded.cast("string"), F.lit(SUFFIXES[unit]))
 
 

@@ -14,6 +14,11 @@ def scale_units(dollars: Column, unit: int) -> Column:
     return dollars / float(unit)
 
 
+def exact(dollars: Column) -> Column:
+    """``dollars`` as a decimal, in which products and quotients neither overflow nor lose a half."""
+    return dollars.cast("decimal(20,0)")
+
+
 def sum_or_zero(amount: Column, where: Column | None = None) -> Column:
     """The sum of ``amount``, over the rows that satisfy ``where`` if given; 0 if there are none."""
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))

@@ -82,7 +82,8 @@ def _fit_gaussians(histories: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def score_anomalies(records: DataFrame) -> DataFrame:
     """Add ``surprise``, the feature that is its ``main_reason``, and ``audit_score``.
 
-    The audit score weighs the surprise by the order of magnitude of the dollars that it concerns.
+    The audit score weighs the surprise by the order of magnitude of the dollars that it concerns,
+    counted in average totals. An odd total of no consequence so scores next to nothing.
     """
     histories = materialize(describe_histories(records))
     means, covariances = _fit_gaussians(histories)
@@ -98,5 +99,5 @@ def score_anomalies(records: DataFrame) -> DataFrame:
     scored = histories.withColumns(
         {"surprise": F.sqrt(sum(F.pow(term, 2) for term in whitened)), "main_reason": F.greatest(*deviations).feature}
     )
-    at_stake = F.abs(F.col("value_usd") - F.col("usual_usd"))
+    at_stake = F.abs(F.col("value_usd") - F.col("usual_usd")) / histories.agg(F.avg("value_usd")).scalar()
     return scored.withColumn("audit_score", F.col("surprise") * F.log10(1 + at_stake))

@@ -44,8 +44,11 @@ def forecast_next_year(records: DataFrame, last_year: int, min_history: int = 3)
     recent = so_far.rangeBetween(-2, 0)
     log_usd, log_count = F.ln("value_usd"), F.ln("record_count")
     usual_gap = F.avg(log_usd).over(so_far) - log_usd
+    # How far the product's own trend would carry it from its usual level, as far as the trend explains its past.
+    trend = F.regr_slope(log_usd, "year").over(so_far) * (F.col("year") + 1 - F.avg("year").over(so_far))
     features = {
         "usual_gap": usual_gap,
+        "trend": F.coalesce(trend * F.regr_r2(log_usd, "year").over(so_far), F.lit(0.0)),
         "recent_gap": F.avg(log_usd).over(recent) - log_usd,
         "typical_record_gap": F.sum("log_sum").over(so_far) / F.sum("record_count").over(so_far) + log_count - log_usd,
         "count_gap": F.avg(log_count).over(recent) - log_count,
@@ -60,7 +63,7 @@ def forecast_next_year(records: DataFrame, last_year: int, min_history: int = 3)
     )
     examples = panel.where((F.col("year") < last_year) & F.col("actual_usd").isNotNull())
     examples = examples.withColumn("change", F.ln(F.col("actual_usd") / F.col("value_usd")))
-    change = fit_linear(examples, list(features), "change", otherwise=F.lit(0.0))
+    change = fit_linear(examples, list(features), "change", baseline=F.lit(0.0))
     return gold.filter_year(panel, last_year).select(
         "ncm_code",
         F.col("value_usd").alias("last_usd"),

@@ -1,4 +1,4 @@
-"""Ridge regression whose predictions are a plain column expression."""
+"""Robust linear regression whose predictions are a plain column expression."""
 
 from __future__ import annotations
 
@@ -12,15 +12,26 @@ from pyspark.sql import functions as F
 RIDGE = 0.01
 MIN_EXAMPLES_PER_FEATURE = 5
 
+# An example that the fit so far misses by more than this counts for less in the next one.
+FULL_WEIGHT_ERROR = 0.5
+FITS = 2
 
-def fit_linear(examples: DataFrame, features: Sequence[str], label: str, otherwise: Column) -> Column:
-    """The fitted line as an expression over ``features``, or ``otherwise`` if examples are too few.
 
-    The normal equations need one pass over the examples and give the same answer on every run.
+def fit_linear(examples: DataFrame, features: Sequence[str], label: str, baseline: Column) -> Column:
+    """The fitted line as an expression over ``features``, or ``baseline`` if examples are too few.
+
+    A few erratic series would dominate plain least squares, so the examples are reweighted as in
+    Huber's estimator, starting from the baseline's errors. Each fit solves the normal equations,
+    which take one pass and give the same answer on every run.
     """
     if examples.count() < MIN_EXAMPLES_PER_FEATURE * len(features):
-        return otherwise
+        return baseline
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = LinearRegression(labelCol=label, solver="normal", regParam=RIDGE).fit(vectors)
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
-    return sum(terms, F.lit(model.intercept))
+    regression = LinearRegression(labelCol=label, weightCol="weight", solver="normal", regParam=RIDGE)
+    line = baseline
+    for _ in range(FITS):
+        weight = FULL_WEIGHT_ERROR / F.greatest(F.abs(F.col(label) - line), F.lit(FULL_WEIGHT_ERROR))
+        model = regression.fit(vectors.withColumn("weight", weight))
+        terms = (F.col(name) * float(slope) for name, slope in zip(features, model.coefficients, strict=True))
+        line = sum(terms, F.lit(model.intercept))
+    return line

@@ -13,6 +13,7 @@ from quayside.functions.money import BILLION, MILLION
 from quayside.operators import gold
 from quayside.operators.joins import join_on_keys
 from quayside.operators.ranking import largest_first, top_k
+from quayside.session import materialize
 
 RACE_SIZE = 10
 
@@ -57,8 +58,11 @@ def period_of_result(separator: str) -> Column:
 
 
 def race_frames(silver: DataFrame, k: int = RACE_SIZE) -> DataFrame:
-    """One frame per year with its ``k`` largest states, in billions of dollars."""
-    totals = gold.sum_dollars(silver, *gold.STATE_YEAR)
+    """One frame per year with its ``k`` largest states, in billions of dollars.
+
+    The state totals are stored first, or the bars and the legend would each scan all of Silver.
+    """
+    totals = materialize(gold.sum_dollars(silver, *gold.STATE_YEAR))
     frames = attach_category_index(reverse_top_k(top_k_per_year(totals, k)), category_index(totals))
     return frames.select(
         "year",
@@ -84,21 +88,12 @@ def series_points(gold_rows: DataFrame, code: str = gold.DEFAULT_PRODUCT, state:
     )
 
 
-def running_totals(monthly: DataFrame) -> Column:
-    """For a row of ``gold.sum_by_month``: the twelve totals from January through each month."""
-    total, totals = F.lit(0), []
-    for column in gold.MONTH_COLUMNS:
-        total = total + F.coalesce(monthly[column], F.lit(0))
-        totals.append(total)
-    return F.array(*totals)
-
-
 def monthly_race_frames(monthly: DataFrame, k: int = RACE_SIZE) -> DataFrame:
     """The race month by month, on totals since January, from monthly sums per year and state.
 
     A month has a frame if any state imported in it; the others compete with their earlier months.
     """
-    months = F.arrays_zip(F.array(*gold.MONTH_COLUMNS).alias("own"), running_totals(monthly).alias("to_date"))
+    months = F.arrays_zip(F.array(*gold.MONTH_COLUMNS).alias("own"), gold.totals_to_date().alias("to_date"))
     states = monthly.select(*gold.STATE_YEAR, F.posexplode(months)).select(
         *gold.STATE_YEAR, (F.col("pos") + 1).alias("month"), F.col("col.to_date").alias("value_usd"), "col.own"
     )

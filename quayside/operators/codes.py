@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import (
     HEADING_DIGITS,
+    LEVEL_DIGITS,
     PRODUCT_DIGITS,
     code_prefixes,
     dotted_code,
     is_heading_code,
     is_product_code,
     repair_code,
+    slip_keys,
 )
 from quayside.functions.text import clean_description, contains_word, is_generic
 from quayside.operators import gold, graph
 from quayside.operators.gold import PRODUCT_KEY, STATE_YEAR
 from quayside.operators.nomenclature import load_product_dimension
-
-ROLLUP_DIGITS = (2, 4, 6, PRODUCT_DIGITS)
+from quayside.operators.ranking import largest_first
+from quayside.session import materialize
 
 
 def _with_prefixes(rows: DataFrame, lengths: Iterable[int]) -> DataFrame:
@@ -78,13 +80,33 @@ def repair_spellings(records: DataFrame, edition: DataFrame) -> DataFrame:
     )
 
 
+def suggest_corrections(records: DataFrame, edition: DataFrame) -> DataFrame:
+    """For each unlisted eight-digit code, the listed products one slip away, the most often imported first.
+
+    The codes meet on ``slip_keys``. At most ten codes share a key, however many there are.
+    """
+    imported = materialize(gold.sum_and_count(records, "ncm_code"))
+    products = load_product_dimension(edition)
+    unlisted = imported.where(is_product_code(F.col("ncm_code"))).join(products, "ncm_code", "left_anti")
+    key = F.explode(slip_keys(F.col("ncm_code"))).alias("key")
+    suggestions = products.join(imported, "ncm_code", "left").select(
+        key,
+        F.col("ncm_code").alias("suggested_code"),
+        F.col("ncm_description").alias("suggested_description"),
+        F.coalesce("record_count", F.lit(0)).alias("suggested_records"),
+    )
+    likeliest_first = Window.partitionBy("ncm_code").orderBy(*largest_first("suggested_records", "suggested_code"))
+    matches = unlisted.select("*", key).join(suggestions, "key").drop("key")
+    return matches.withColumn("position", F.row_number().over(likeliest_first))
+
+
 def roll_up(totals: DataFrame, edition: DataFrame) -> DataFrame:
     """Totals at chapter, heading, subheading and product level, each as a share of the level above.
 
     A level adds two digits, so the window over a parent's children has at most a hundred rows.
     """
     levels = (
-        _with_prefixes(totals.where(is_product_code(F.col("ncm_code"))), ROLLUP_DIGITS)
+        _with_prefixes(totals.where(is_product_code(F.col("ncm_code"))), LEVEL_DIGITS)
         .groupBy(*STATE_YEAR, "codigo_ncm")
         .agg(F.sum("value_usd").alias("value_usd"), F.count("*").alias("product_count"))
         .withColumn("digits", F.length("codigo_ncm"))

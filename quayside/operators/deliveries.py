@@ -16,6 +16,7 @@ from quayside import schemas
 from quayside.functions.delimited import decode_line, header_names, split_fields, unquote, whole_number
 from quayside.operators.joins import lookup
 from quayside.operators.ranking import top_k
+from quayside.session import materialize
 
 HTTP_OK = 200
 SAMPLE_LINES = 5
@@ -138,6 +139,35 @@ def give_verdicts(checks: DataFrame) -> DataFrame:
     )
 
 
+def compare_redeliveries(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The records that each accepted delivery kept, removed and added, against the accepted one that it replaces.
+
+    Records are compared once they are parsed, so new quoting or a new column order is no change.
+    """
+    accepted = check_deliveries(deliveries, lines).where(F.col("refusal").isNull())
+    replaced = F.lag("delivery_id").over(Window.partitionBy("year").orderBy("delivery_id")).alias("replaced_id")
+    pairs = materialize(accepted.select(F.col("delivery_id").alias("new_id"), "year", replaced).dropna())
+    sides = pairs.select("new_id", F.explode(F.array("new_id", "replaced_id")).alias("delivery_id"))
+
+    records = parse_lines(lines, deliveries.join(sides, "delivery_id", "left_semi"))
+    is_new = F.col("delivery_id") == F.col("new_id")
+    copies = (
+        lookup(records, sides, "delivery_id", how="inner", check_unique=False)
+        .groupBy("new_id", *schemas.BRONZE.names)
+        .agg(F.count_if(~is_new).alias("before"), F.count_if(is_new).alias("after"))
+    )
+    before, after, dollars = F.col("before"), F.col("after"), F.greatest("vl_fob", F.lit(0))
+    kept = F.least(before, after)
+    changes = copies.groupBy("new_id").agg(
+        F.sum(kept).alias("kept_records"),
+        F.sum(before - kept).alias("removed_records"),
+        F.sum(after - kept).alias("added_records"),
+        F.sum(before * dollars).alias("previous_usd"),
+        F.sum(after * dollars).alias("value_usd"),
+    )
+    return pairs.join(changes, "new_id", "left").fillna(0).withColumnRenamed("new_id", "delivery_id")
+
+
 def sample_lines(deliveries: DataFrame, lines: DataFrame, count: int = SAMPLE_LINES) -> DataFrame:
     """Each downloaded file's column names and first lines; position 0 stands for a file without lines."""
     names = header_names(F.col("header"))

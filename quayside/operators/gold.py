@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,11 @@ def sum_by_month(records: DataFrame, *keys: str) -> DataFrame:
     return filter_dated(records).groupBy(*keys).agg(*map(Column.alias, sums, MONTH_COLUMNS))
 
 
+def totals_to_date() -> Column:
+    """For a row of ``sum_by_month``: the twelve totals from January through each month."""
+    return F.array(*accumulate(F.coalesce(column, F.lit(0)) for column in MONTH_COLUMNS))
+
+
 def in_millions(name: str = "total_usd") -> Column:
     return scale_units(F.col("value_usd"), MILLION).alias(name)
 

@@ -11,12 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.money import MILLION, growth_pct, sum_or_zero
-from quayside.functions.periods import is_calendar_month
+from quayside.functions.money import growth_pct, sum_or_zero
 from quayside.operators import gold
-from quayside.operators.charts import running_totals
 from quayside.operators.gold import PRODUCT_KEY, SERIES, SERIES_KEY, STATE_YEAR
-from quayside.operators.joins import join_on_keys, lookup
+from quayside.operators.joins import join_on_keys
 from quayside.operators.ranking import largest_first, top_k
 
 
@@ -37,76 +35,38 @@ def with_rank_history(totals: DataFrame) -> DataFrame:
     return with_growth(gold.rank_products(totals)).withColumn("previous_rank", year_before("product_rank"))
 
 
-def _surged(min_growth_pct: float, max_rank: int) -> Column:
-    """Compared in decimal, so that a total that exactly doubled isn't lost to rounding."""
-    exact = "decimal(20,0)"
-    increase = (F.col("value_usd") - F.col("previous_usd")).cast(exact)
-    grew_enough = increase * 100 >= F.col("previous_usd").cast(exact) * F.lit(min_growth_pct).cast("decimal(16,6)")
-    return grew_enough & (F.col("product_rank") <= max_rank)
-
-
-def find_surges(totals: DataFrame, min_growth_pct: float = 100, max_rank: int = 10) -> DataFrame:
-    """Products that rank high in their state and grew fast, with the places that they gained."""
-    surges = with_rank_history(totals).where(_surged(min_growth_pct, max_rank))
-    return surges.withColumn("rank_gain", F.col("previous_rank") - F.col("product_rank"))
-
-
-def leading_surges(totals: DataFrame, min_growth_pct: float = 100, max_rank: int = 10) -> DataFrame:
-    """The surges without the places gained. Only each task's leaders are then shuffled to be ranked."""
-    rank = F.rank().over(Window.partitionBy(*STATE_YEAR).orderBy(F.desc("value_usd")))
-    return with_growth(totals).withColumn("product_rank", rank).where(_surged(min_growth_pct, max_rank))
-
-
 def _in_both_roles(rows: DataFrame) -> DataFrame:
     """Each row twice: as itself in its year, and with ``is_previous`` in the year after."""
     roles = rows.withColumn("is_previous", F.explode(F.array(F.lit(False), F.lit(True))))
     return roles.withColumn("year", F.col("year") + F.col("is_previous").cast("int"))
 
 
-def _both_years() -> list[Column]:
+def sum_both_years(measure: str = "value_usd", previous: str = "previous_usd") -> list[Column]:
+    """The sums of ``measure`` over the rows without and with ``is_previous``."""
     return [
-        sum_or_zero(F.col("value_usd"), ~F.col("is_previous")).alias("value_usd"),
-        sum_or_zero(F.col("value_usd"), F.col("is_previous")).alias("previous_usd"),
+        sum_or_zero(F.col(measure), ~F.col("is_previous")).alias(measure),
+        sum_or_zero(F.col(measure), F.col("is_previous")).alias(previous),
     ]
 
 
-def trace_origins(records: DataFrame, surges: DataFrame) -> DataFrame:
-    """Split each surge's increase by partner country, and date each country's first shipment that year.
-
-    The surges filter the records before anything is shuffled. They are read twice, so pass them stored.
-    """
-    years_needed = surges.select(
-        *SERIES_KEY,
-        F.explode(F.array(F.col("year") - 1, F.col("year"))).alias("year"),
-        F.col("year").alias("surge_year"),
-        (F.col("value_usd") - F.col("previous_usd")).alias("increase_usd"),
-    )
-    supplied = lookup(records, years_needed, PRODUCT_KEY, how="inner", check_unique=False, null_keys_match=True)
-    dated = ~F.col("is_previous") & is_calendar_month(F.col("month"))
-    countries = (
-        supplied.withColumn("is_previous", F.col("year") < F.col("surge_year"))
-        .groupBy(F.col("surge_year").alias("year"), *SERIES_KEY, "country_code", "increase_usd")
-        .agg(*_both_years(), F.min(F.when(dated, F.col("month"))).alias("first_month"))
-    )
-    share = (F.col("value_usd") - F.col("previous_usd")) / F.nullif("increase_usd", F.lit(0))
-    return countries.select(
-        *PRODUCT_KEY, "country_code", "value_usd", "previous_usd", share.alias("share_of_increase"), "first_month"
-    )
+def beside_year_before(
+    sums: DataFrame, keys: Sequence[str], measure: str = "value_usd", previous: str = "previous_usd"
+) -> DataFrame:
+    """``measure`` per year and key, beside that of the year before. A key in only one of the two has 0 in the other."""
+    return _in_both_roles(sums).groupBy("year", *keys).agg(*sum_both_years(measure, previous))
 
 
 def find_contributors(totals: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` products that added, and that removed, the most dollars in each state's year."""
-    paired = _in_both_roles(totals)
     states = (
-        paired.groupBy(*STATE_YEAR)
-        .agg(*_both_years())
+        beside_year_before(totals, ["state"])
         .where((F.col("value_usd") > 0) & (F.col("previous_usd") > 0))
         .select(*STATE_YEAR, F.col("previous_usd").alias("state_previous_usd"))
     )
     change = F.col("change_usd")
     changes = (
-        paired.groupBy(*PRODUCT_KEY)
-        .agg(F.sum(F.when(F.col("is_previous"), -F.col("value_usd")).otherwise(F.col("value_usd"))).alias("change_usd"))
+        beside_year_before(totals, SERIES_KEY)
+        .withColumn("change_usd", F.col("value_usd") - F.col("previous_usd"))
         .where(change != 0)
         .withColumns({"direction": F.when(change > 0, "gain").otherwise("loss"), "size": F.abs(change)})
     )
@@ -157,14 +117,19 @@ def find_streaks(totals: DataFrame, min_rises: int = 3) -> DataFrame:
     return runs.where(F.col("rises") >= min_rises).withColumn("yearly_factor", factor).drop("run")
 
 
-def split_price_and_volume(records: DataFrame) -> DataFrame:
-    """Each total's growth as a factor of weight times a factor of price. Needs ``kg_liquido``."""
-    weighed = (
-        records.where(F.col("kg_liquido") > 0)
+def weigh_products(shipments: DataFrame) -> DataFrame:
+    """Dollars as ``value``, kilograms as ``volume`` and their ``price`` per total, over the records with a weight."""
+    return (
+        shipments.where(F.col("kg_liquido") > 0)
         .groupBy(*PRODUCT_KEY)
         .agg(F.sum("value_usd").alias("value"), F.sum("kg_liquido").alias("volume"))
         .withColumn("price", F.col("value") / F.col("volume"))
     )
+
+
+def split_price_and_volume(shipments: DataFrame) -> DataFrame:
+    """Each total's growth as a factor of weight times a factor of price."""
+    weighed = weigh_products(shipments)
     factors = ((F.col(name) / year_before(name)).alias(f"{name}_factor") for name in ("value", "volume", "price"))
     return weighed.select(*PRODUCT_KEY, F.col("price").alias("usd_per_kg"), *factors).dropna(subset="value_factor")
 
@@ -229,21 +194,3 @@ def rank_year_to_date(records: DataFrame) -> DataFrame:
     periods = dated.where(F.col("year").between(year - 1, year) & (F.col("month") <= through_month))
     ranked = with_rank_history(gold.sum_dollars(periods, *PRODUCT_KEY))
     return gold.filter_year(ranked, year).withColumn("through_month", F.lit(through_month))
-
-
-def find_surge_alerts(monthly: DataFrame, min_usd: int = MILLION, multiple: int = 2) -> DataFrame:
-    """The month in which a product's running total reached ``multiple`` times its whole previous year.
-
-    ``monthly`` holds ``gold.sum_by_month`` per year, state and product. Totals below ``min_usd``
-    raise no alert.
-    """
-    years = monthly.select(*PRODUCT_KEY, running_totals(monthly).alias("to_date"))
-    compared = with_growth(years.withColumn("value_usd", F.array_max("to_date")))
-    threshold = F.greatest(F.col("previous_usd").cast("decimal(20,0)") * multiple, F.lit(min_usd))
-    reached = F.filter("to_date", lambda total: total >= threshold)
-    return compared.where(F.col("previous_usd").isNotNull() & (F.col("value_usd") >= threshold)).select(
-        *PRODUCT_KEY,
-        (F.size("to_date") - F.size(reached) + 1).alias("alert_month"),
-        F.array_min(reached).alias("year_to_date_usd"),
-        "previous_usd",
-    )

@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.functions.codes import is_product_code
+from quayside.functions.codes import chapter_of, is_product_code
+from quayside.functions.money import exact
 from quayside.operators import gold
 from quayside.operators.gold import PRODUCT_KEY, SERIES_KEY, STATE_YEAR
 from quayside.operators.growth import year_before
 from quayside.operators.joins import join_on_keys
-from quayside.operators.ranking import largest_first, top_k
+from quayside.operators.ranking import largest_first, sum_from_top, top_k
 from quayside.session import materialize
 
 CUBE_DIMENSIONS = ["year", "state", "country_code", "chapter"]
 
 
+def _short_of(part: Column, whole: Column, percent: int) -> Column:
+    return exact(part) * 100 < exact(whole) * percent
+
+
 def top_with_rest(totals: DataFrame, k: int = 10) -> DataFrame:
     """Each state's ``k`` largest products of a year, and one more row for all others, with shares.
 
@@ -45,6 +50,25 @@ def top_with_rest(totals: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def classify_by_value(totals: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
+    """Sort each state's products of a year into the classes A, B and C.
+
+    Class A is the fewest products that make up ``a_pct`` of the dollars, B those that it takes to
+    reach ``b_pct``, and C the long tail.
+    """
+    states = totals.groupBy(*STATE_YEAR).agg(F.sum("value_usd").alias("state_usd"))
+    larger_usd, state_usd = F.col("running_usd") - F.col("value_usd"), F.col("state_usd")
+    return join_on_keys(sum_from_top(totals, STATE_YEAR, "running_usd", "ncm_code"), states, STATE_YEAR).select(
+        *PRODUCT_KEY,
+        "value_usd",
+        (F.col("running_usd") / state_usd).alias("cumulative_share"),
+        F.when(_short_of(larger_usd, state_usd, a_pct), "A")
+        .when(_short_of(larger_usd, state_usd, b_pct), "B")
+        .otherwise("C")
+        .alias("value_class"),
+    )
+
+
 def top_partners(records: DataFrame, k: int = 10) -> DataFrame:
     """Each state's ``k`` largest supplying countries of a year, with their places the year before."""
     in_state = Window.partitionBy(*STATE_YEAR)
@@ -72,7 +96,7 @@ def measure_concentration(records: DataFrame, covered_pct: int = 80) -> DataFram
         }
     )
     share = F.col("value_usd") / F.col("product_usd")
-    needed = F.col("larger_usd").cast("decimal(20,0)") * 100 < F.col("product_usd").cast("decimal(20,0)") * covered_pct
+    needed = _short_of(F.col("larger_usd"), F.col("product_usd"), covered_pct)
     measures = countries.groupBy(*product, "top_country").agg(
         F.sum("value_usd").alias("value_usd"),
         F.count("*").cast("int").alias("country_count"),
@@ -120,7 +144,7 @@ def build_cube(records: DataFrame) -> DataFrame:
         .agg(F.grouping_id().cast("int").alias("places_rolled_up"), *sums)
     )
     group = ["places_rolled_up", *places]
-    chapter = F.when(is_product_code(F.col("ncm_code")), F.substring("ncm_code", 1, 2))
+    chapter = chapter_of(F.col("ncm_code"))
     chapters = products.groupBy(*group, chapter.alias("chapter")).agg(*sums, F.count("ncm_code").alias("product_count"))
     cube = chapters.groupingSets([[*group, "chapter"], group], *group, "chapter").agg(
         F.grouping("chapter").alias("chapter_rolled_up"), *sums, F.sum("product_count").alias("product_count")

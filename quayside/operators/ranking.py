@@ -1,10 +1,15 @@
-"""Ranks and top-k cuts within groups."""
+"""Ranks, running sums and top-k cuts within groups.
+
+A plain window would sort a whole group in one task. Here a group is cut into narrow bands of value
+that are worked through on their own, and each band is then moved up by what the bands above it
+hold. Only those band totals, about a thousand at most, meet in one task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import join_on_keys
@@ -26,30 +31,34 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: in
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def rank_by_value(totals: DataFrame, groups: Sequence[str], name: str, tie: str | None = None) -> DataFrame:
-    """Rank all rows of each group by descending positive ``value_usd``, into the column ``name``.
+def _in_band(groups: Sequence[str], tie: str | None) -> WindowSpec:
+    order = largest_first("value_usd", tie) if tie else [F.desc("value_usd")]
+    return Window.partitionBy("_band", *groups).orderBy(*order)
 
-    Equal values share a rank and leave a gap, unless ``tie`` names a column that orders them.
 
-    A plain window would sort a whole group in one task. Here a group is cut into narrow bands of
-    value that are ranked on their own, and each band's ranks are moved up by the number of rows in
-    the bands above it. Only those counts, about a thousand at most, meet in one task.
-    """
+def _carry_down_bands(totals: DataFrame, groups: Sequence[str], name: str, own: Column, carried: Column) -> DataFrame:
+    """Add ``name``: the window expression ``own``, plus the aggregate ``carried`` of every higher band."""
     banded = totals.withColumn("_band", F.floor(F.log2("value_usd") * BANDS_PER_DOUBLING))
     band = [*groups, "_band"]
     from_top = Window.partitionBy(*groups).orderBy(F.desc("_band"))
     offsets = (
         banded.groupBy(*band)
-        .count()
-        .select(*band, (F.sum("count").over(from_top) - F.col("count")).alias("_rows_above"))
-    )
-    in_band = Window.partitionBy("_band", *groups)
-    if tie:
-        ranked = banded.withColumn(name, F.row_number().over(in_band.orderBy(*largest_first("value_usd", tie))))
-    else:
-        ranked = banded.withColumn(name, F.rank().over(in_band.orderBy(F.desc("value_usd"))))
-    return (
-        join_on_keys(ranked, offsets, band)
-        .withColumn(name, (F.col(name) + F.col("_rows_above")).cast("int"))
-        .drop("_band", "_rows_above")
+        .agg(carried.alias("_held"))
+        .select(*band, (F.sum("_held").over(from_top) - F.col("_held")).alias("_above"))
     )
+    placed = join_on_keys(banded.withColumn(name, own), offsets, band)
+    return placed.withColumn(name, F.col(name) + F.col("_above")).drop("_band", "_above")
+
+
+def rank_by_value(totals: DataFrame, groups: Sequence[str], name: str, tie: str | None = None) -> DataFrame:
+    """Rank all rows of each group by descending positive ``value_usd``, into the column ``name``.
+
+    Equal values share a rank and leave a gap, unless ``tie`` names a column that orders them.
+    """
+    place = (F.row_number() if tie else F.rank()).over(_in_band(groups, tie))
+    return _carry_down_bands(totals, groups, name, place, F.count("*")).withColumn(name, F.col(name).cast("int"))
+
+
+def sum_from_top(totals: DataFrame, groups: Sequence[str], name: str, tie: str) -> DataFrame:
+    """Add ``name``: the positive ``value_usd`` of each row and of all rows ranked before it in its group."""
+    return _carry_down_bands(totals, groups, name, F.sum("value_usd").over(_in_band(groups, tie)), F.sum("value_usd"))

@@ -79,6 +79,28 @@ def changed_records(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def sum_by_cause(changed: DataFrame) -> DataFrame:
+    """The records and dollars of ``changed_records`` per year, state and ``cause``.
+
+    Records that agree in all but their value are taken together. If a revision both removed and
+    added some of them, they were ``corrected``; otherwise they were ``withdrawn`` or ``reported_late``.
+    """
+    gained = F.col("copies_after") - F.col("copies_before")
+    measures = {
+        "removed_records": F.greatest(-gained, F.lit(0)),
+        "added_records": F.greatest(gained, F.lit(0)),
+        "change_usd": gained * F.greatest("value_usd", F.lit(0)),
+    }
+    sums = [F.sum(name).alias(name) for name in measures]
+    alike = changed.withColumns(measures).groupBy(*gold.PRODUCT_KEY, "month", "country_code").agg(*sums)
+    cause = (
+        F.when(F.col("added_records") == 0, "withdrawn")
+        .when(F.col("removed_records") == 0, "reported_late")
+        .otherwise("corrected")
+    )
+    return alike.groupBy(*gold.STATE_YEAR, cause.alias("cause")).agg(*sums)
+
+
 def state_movements(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each revision's state totals next to those of the publication before it.
 

@@ -20,6 +20,11 @@ def ncm_code_repair(spark: SparkSession, data_dir: str, *, lake_dir: str | None
     return codes.repair_spellings(read_records(spark, data_dir, lake_dir), read_edition(spark, data_dir))
 
 
+def mistyped_codes(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Suggest listed products for the unknown codes that are one wrong digit or one swap away from them."""
+    return codes.suggest_corrections(read_records(spark, data_dir, lake_dir), read_edition(spark, data_dir))
+
+
 def nomenclature_rollup(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Sum each state's yearly imports up the nomenclature, from product to subheading, heading and chapter."""
     return codes.roll_up(read_totals(spark, data_dir, lake_dir), read_edition(spark, data_dir))

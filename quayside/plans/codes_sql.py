@@ -116,3 +116,19 @@ families AS (
 SELECT state, family_code, year, family_size, count(*)::INT AS codes_used, sum(value_usd) / 1e6 AS total_usd_millions
 FROM totals JOIN families USING (ncm_code) GROUP BY ALL
 """
+
+MISTYPED_CODES = f"""
+WITH {RECORDS}, {PRODUCTS},
+imported AS (SELECT ncm_code, count(*) AS record_count, sum(value_usd)::BIGINT AS value_usd FROM records GROUP BY ALL),
+unlisted AS (FROM imported ANTI JOIN products USING (ncm_code) WHERE regexp_full_match(ncm_code, '[0-9]{{8}}')),
+slips AS (
+    SELECT DISTINCT u.*, unnest([
+        ncm_code[:place - 1] || digit || ncm_code[place + 1:],
+        ncm_code[:place - 1] || reverse(ncm_code[place:place + 1]) || ncm_code[place + 2:]
+    ]) AS suggested_code
+    FROM unlisted u, range(1, 9) places(place), range(10) digits(digit)
+)
+SELECT s.*, ncm_description AS suggested_description, coalesce(i.record_count, 0) AS suggested_records,
+       row_number() OVER (PARTITION BY s.ncm_code ORDER BY suggested_records DESC, suggested_code)::INT AS position
+FROM slips s JOIN products p ON p.ncm_code = suggested_code LEFT JOIN imported i ON i.ncm_code = suggested_code
+"""

@@ -41,6 +41,7 @@ state_ranks AS (
 YEAR_BEFORE = (
     "p.year = t.year - 1 AND p.state IS NOT DISTINCT FROM t.state AND p.ncm_code IS NOT DISTINCT FROM t.ncm_code"
 )
+GROWTH_PCT = "100 * ((t.value_usd - p.value_usd) / p.value_usd)"
 
 REVISED = """
 newest_revisions AS (

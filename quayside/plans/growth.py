@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.money import MILLION, scale_units
-from quayside.operators import gold, growth
+from quayside.operators import gold, growth, indices
 from quayside.operators.gold import PRODUCT_KEY
 from quayside.plans.common import LAST_COMPLETE_YEAR, read_products, read_records, read_shipments, read_totals
-from quayside.session import materialize
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -19,24 +18,6 @@ def year_over_year_growth(spark: SparkSession, data_dir: str, *, lake_dir: str |
     return compared.select(*PRODUCT_KEY, gold.in_millions(), previous, "growth_pct")
 
 
-def surging_products(
-    spark: SparkSession, data_dir: str, *, min_growth_pct: float = 100, max_rank: int = 10, lake_dir: str | None = None
-) -> DataFrame:
-    """Find the products that grew fast and now rank high in a state: the new markets that hide behind codes."""
-    surges = growth.find_surges(read_totals(spark, data_dir, lake_dir), min_growth_pct, max_rank)
-    return gold.describe(surges, read_products(spark, data_dir)).select(
-        *PRODUCT_KEY, "ncm_description", gold.in_millions(), "product_rank", "growth_pct", "rank_gain"
-    )
-
-
-def surge_origins(
-    spark: SparkSession, data_dir: str, *, min_growth_pct: float = 100, max_rank: int = 10, lake_dir: str | None = None
-) -> DataFrame:
-    """Follow up on every surge: which countries supplied the increase, and from which month on."""
-    surges = materialize(growth.leading_surges(read_totals(spark, data_dir, lake_dir), min_growth_pct, max_rank))
-    return growth.trace_origins(read_records(spark, data_dir, lake_dir), surges)
-
-
 def year_to_date_ranking(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Rank each state's products in the unfinished year, against the same months a year before."""
     ranked = growth.rank_year_to_date(read_records(spark, data_dir, lake_dir))
@@ -76,6 +57,16 @@ def price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.split_price_and_volume(read_shipments(spark, data_dir))
 
 
+def import_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a price index of each state's imports, so that real growth can be told from dearer goods."""
+    return indices.chain_price_index(read_shipments(spark, data_dir))
+
+
+def growth_shift_share(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Tell whether a state grew with the country, through the products that it happens to buy, or on its own."""
+    return indices.split_shift_share(read_totals(spark, data_dir, lake_dir))
+
+
 def origin_mix_shifts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Measure how much of each product's supply changed country since the year before, and which one gained most."""
     return growth.measure_mix_shifts(read_records(spark, data_dir, lake_dir), "country_code")

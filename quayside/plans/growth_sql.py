@@ -1,46 +1,14 @@
 """What the jobs of ``growth`` return, in DuckDB SQL."""
 
-from quayside.plans.common_sql import DATED, PRODUCTS, RANKED, RECORDS, TOTALS, YEAR_BEFORE
-
-_GROWTH_PCT = "100 * ((t.value_usd - p.value_usd) / p.value_usd)"
-
-_SURGES = f"""{RANKED},
-surges AS (
-    SELECT t.*, p.value_usd AS previous_usd, {_GROWTH_PCT} AS growth_pct, p.product_rank - t.product_rank AS rank_gain
-    FROM ranked t JOIN ranked p ON {YEAR_BEFORE}
-    WHERE t.value_usd - p.value_usd >= p.value_usd AND t.product_rank <= 10
-)"""
+from quayside.plans.common_sql import DATED, GROWTH_PCT, PRODUCTS, RECORDS, TOTALS, YEAR_BEFORE
 
 YEAR_OVER_YEAR_GROWTH = f"""
 WITH {TOTALS}
 SELECT t.year, t.state, t.ncm_code, t.value_usd / 1e6 AS total_usd, p.value_usd / 1e6 AS previous_usd,
-       {_GROWTH_PCT} AS growth_pct
+       {GROWTH_PCT} AS growth_pct
 FROM totals t LEFT JOIN totals p ON {YEAR_BEFORE}
 """
 
-SURGING_PRODUCTS = f"""
-WITH {_SURGES}, {PRODUCTS}
-SELECT year, state, ncm_code, ncm_description, value_usd / 1e6 AS total_usd, product_rank, growth_pct, rank_gain
-FROM surges LEFT JOIN products USING (ncm_code)
-"""
-
-SURGE_ORIGINS = f"""
-WITH {_SURGES},
-supplied AS (
-    SELECT s.year, s.state, s.ncm_code, country_code, s.value_usd - s.previous_usd AS increase,
-           coalesce(sum(r.value_usd) FILTER (r.year = s.year), 0)::BIGINT AS now_usd,
-           coalesce(sum(r.value_usd) FILTER (r.year < s.year), 0)::BIGINT AS before_usd,
-           min(month) FILTER (r.year = s.year AND month BETWEEN 1 AND 12) AS first_month
-    FROM surges s JOIN records r
-      ON r.state IS NOT DISTINCT FROM s.state AND r.ncm_code IS NOT DISTINCT FROM s.ncm_code
-          AND s.year - r.year IN (0, 1)
-    GROUP BY ALL
-)
-SELECT year, state, ncm_code, country_code, now_usd AS value_usd, before_usd AS previous_usd,
-       (now_usd - before_usd) / increase AS share_of_increase, first_month
-FROM supplied
-"""
-
 YEAR_TO_DATE_RANKING = f"""
 WITH {DATED}, {PRODUCTS},
 latest AS (SELECT year AS last_year, month AS through_month FROM dated ORDER BY year DESC, month DESC LIMIT 1),
@@ -50,7 +18,7 @@ periods AS (
     FROM dated JOIN latest ON month <= through_month GROUP BY year, last_year, through_month, state, ncm_code
 )
 SELECT t.year, t.through_month, t.state, t.ncm_code, ncm_description, t.value_usd, p.value_usd AS previous_usd,
-       t.product_rank, p.product_rank AS previous_rank, {_GROWTH_PCT} AS growth_pct
+       t.product_rank, p.product_rank AS previous_rank, {GROWTH_PCT} AS growth_pct
 FROM periods t LEFT JOIN periods p ON {YEAR_BEFORE} LEFT JOIN products ON products.ncm_code = t.ncm_code
 WHERE t.year = t.last_year
 """
@@ -115,6 +83,57 @@ SELECT t.year, t.state, t.ncm_code, t.usd / t.kg AS usd_per_kg, t.usd / p.usd AS
 FROM weighed t JOIN weighed p ON {YEAR_BEFORE}
 """
 
+IMPORT_PRICE_INDEX = f"""
+WITH RECURSIVE {RECORDS},
+weighed AS (
+    SELECT year, state, ncm_code, sum(value_usd) AS usd, sum(value_usd) / sum(kg_liquido) AS price
+    FROM records WHERE kg_liquido > 0 AND ncm_code IS NOT NULL GROUP BY ALL
+),
+matched AS (
+    SELECT t.year, t.state, t.price / p.price AS change,
+           (t.usd / sum(t.usd) OVER in_state + p.usd / sum(p.usd) OVER in_state) / 2 AS share
+    FROM weighed t JOIN weighed p ON {YEAR_BEFORE} WINDOW in_state AS (PARTITION BY t.year, t.state)
+),
+links AS (
+    SELECT year, state, sum(usd)::BIGINT AS weighed_usd, count(change) AS matched_products,
+           product(change ** share) AS link
+    FROM (SELECT year, state, usd FROM weighed UNION ALL BY NAME FROM matched) GROUP BY ALL
+),
+chained AS (
+    SELECT *, year AS base_year, 100::DOUBLE AS price_index FROM links WHERE matched_products = 0
+    UNION ALL
+    SELECT l.*, base_year, price_index * l.link
+    FROM chained c JOIN links l ON l.year = c.year + 1 AND l.state IS NOT DISTINCT FROM c.state
+    WHERE l.matched_products > 0
+)
+SELECT year, state, base_year, matched_products, price_index, weighed_usd,
+       weighed_usd / price_index * 100 AS constant_usd
+FROM chained
+"""
+
+GROWTH_SHIFT_SHARE = f"""
+WITH {TOTALS},
+sums AS (
+    SELECT *, sum(value_usd) OVER (PARTITION BY year, ncm_code) AS product_usd,
+           sum(value_usd) OVER (PARTITION BY year, state) AS state_usd,
+           sum(value_usd) OVER (PARTITION BY year) AS year_usd
+    FROM totals
+),
+expected AS (
+    SELECT p.year + 1 AS year, p.state, p.state_usd, p.year_usd,
+           sum(p.value_usd * (coalesce(t.product_usd, 0) / p.product_usd)) AS usd
+    FROM sums p LEFT JOIN (SELECT DISTINCT year, ncm_code, product_usd FROM sums) t
+      ON t.year = p.year + 1 AND t.ncm_code IS NOT DISTINCT FROM p.ncm_code
+    GROUP BY ALL
+)
+SELECT e.year, e.state, coalesce(s.state_usd, 0)::BIGINT AS value_usd, e.state_usd::BIGINT AS previous_usd,
+       y.year_usd / e.year_usd AS national_factor, usd / previous_usd / national_factor AS mix_factor,
+       value_usd / nullif(usd, 0) AS local_factor
+FROM expected e JOIN (SELECT DISTINCT year, year_usd FROM sums) y USING (year)
+LEFT JOIN (SELECT DISTINCT year, state, state_usd FROM sums) s
+  ON s.year = e.year AND s.state IS NOT DISTINCT FROM e.state
+"""
+
 EXPONENTIAL_GROWTH_FIT = f"""
 WITH {TOTALS},
 centred AS (

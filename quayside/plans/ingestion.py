@@ -17,10 +17,12 @@ from quayside import schemas
 from quayside.functions.delimited import encode_line
 from quayside.operators import deliveries as checks
 from quayside.operators.gold import DEFAULT_PRODUCT, DEFAULT_STATE
+from quayside.operators.nomenclature import fetched_products
 from quayside.plans.common import products_for, read_deliveries
 from quayside.plans.layers import build_silver, publish_product_series, publish_state_race, refresh_gold
 from quayside.sources import delimited
 from quayside.sources.bronze import LandedFile, file_name
+from quayside.sources.inputs import scan_nomenclature
 from quayside.sources.lake import Lake
 from quayside.sources.tables import local_rows
 
@@ -172,16 +174,22 @@ def load_yearly_files(
     *,
     files_dir: str,
     years: Sequence[int],
+    nomenclature_path: str | None = None,
     state: str = DEFAULT_STATE,
     lake_dir: str | None = None,
 ) -> DataFrame:
     """Load plain ``IMP_<year>.csv`` files from ``files_dir`` into Silver and Gold, and return those Gold years.
 
     For files that were downloaded by other means. A missing file or a faulty line fails the job and
-    leaves the stored years as they were. ``data_dir`` only supplies the nomenclature.
+    leaves the stored years as they were. Descriptions come from the JSON lines at ``nomenclature_path``
+    if it is given, and ``data_dir`` then isn't read at all.
     """
     lake = Lake(spark, lake_dir)
-    build_silver(lake, delimited.scan_bronze_years(spark, files_dir, years), products_for(lake, data_dir), years)
+    if nomenclature_path is None:
+        products = products_for(lake, data_dir)
+    else:
+        products = fetched_products(scan_nomenclature(spark, nomenclature_path)).select(*schemas.PRODUCTS.names)
+    build_silver(lake, delimited.scan_bronze_years(spark, files_dir, years), products, years)
     refresh_gold(lake, years, state)
     return lake.gold(state).read(years)
 
@@ -200,6 +208,11 @@ def delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("delivery_id", "year", "verdict", "line_count", *checks.LINE_FAULTS.values())
 
 
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each new sound file of a year changes, since a truncated download passes every check of its lines."""
+    return checks.compare_redeliveries(*read_deliveries(spark, data_dir))
+
+
 def bronze_scan_quarantine(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Read every downloaded file into one typed table, and set faulty lines aside with their raw bytes.
 

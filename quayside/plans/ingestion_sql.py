@@ -122,3 +122,25 @@ FROM parsed WHERE http_status = 200 AND fault IS NULL
 UNION ALL BY NAME
 SELECT line_id, delivery_id, fault FROM parsed WHERE http_status = 200 AND fault IS NOT NULL
 """
+
+REDELIVERY_CHANGES = f"""
+WITH {PARSED},
+pairs AS (
+    SELECT delivery_id, file_year AS year,
+           lag(delivery_id) OVER (PARTITION BY file_year ORDER BY delivery_id) AS replaced_id
+    FROM accepted QUALIFY replaced_id IS NOT NULL
+),
+records AS (SELECT delivery_id AS id, co_ano, co_mes, co_ncm, co_pais, sg_uf_ncm, vl_fob FROM parsed),
+before AS (SELECT delivery_id, records.* EXCLUDE (id) FROM pairs JOIN records ON id = replaced_id),
+after AS (SELECT delivery_id, records.* EXCLUDE (id) FROM pairs JOIN records ON id = delivery_id),
+sorted AS (
+    SELECT *, 'kept' AS fate FROM (FROM before INTERSECT ALL FROM after)
+    UNION ALL SELECT *, 'removed' FROM (FROM before EXCEPT ALL FROM after)
+    UNION ALL SELECT *, 'added' FROM (FROM after EXCEPT ALL FROM before)
+)
+SELECT delivery_id, year, replaced_id, count(*) FILTER (fate = 'kept') AS kept_records,
+       count(*) FILTER (fate = 'removed') AS removed_records, count(*) FILTER (fate = 'added') AS added_records,
+       coalesce(sum(vl_fob) FILTER (vl_fob > 0 AND fate <> 'added'), 0)::BIGINT AS previous_usd,
+       coalesce(sum(vl_fob) FILTER (vl_fob > 0 AND fate <> 'removed'), 0)::BIGINT AS value_usd
+FROM pairs LEFT JOIN sorted USING (delivery_id) GROUP BY ALL
+"""

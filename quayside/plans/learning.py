@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.models import anomalies, forecast, states, trajectories
+from quayside.models import anomalies, forecast, states, survival, trajectories, weights
 from quayside.operators import gold
 from quayside.operators.gold import PRODUCT_KEY
 from quayside.plans.common import FIRST_YEAR, LAST_COMPLETE_YEAR, read_products, read_records, read_shipments
@@ -61,6 +61,25 @@ def missing_state_imputation(spark: SparkSession, data_dir: str, *, test_from: i
     return model.predict(gold.sum_and_count(records.where(~is_example), "year", "state", *STATE_PREDICTORS))
 
 
+def missing_weight_imputation(
+    spark: SparkSession, data_dir: str, *, min_records: int = weights.MIN_WEIGHED_RECORDS
+) -> DataFrame:
+    """Estimate the kilograms of the records that declare none, so that volumes aren't understated."""
+    return weights.estimate_weights(read_shipments(spark, data_dir), min_records)
+
+
+def lane_survival(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_COMPLETE_YEAR,
+    lake_dir: str | None = None,
+) -> DataFrame:
+    """Estimate how long each state keeps buying a product from a new origin, to judge whether a new trade will last."""
+    return survival.survival_curves(read_records(spark, data_dir, lake_dir), first_year, last_year)
+
+
 def gold_anomaly_discovery(
     spark: SparkSession, data_dir: str, *, count: int = 200, lake_dir: str | None = None
 ) -> DataFrame:

@@ -25,6 +25,11 @@ def top_products_with_rest(
     return markets.top_with_rest(read_totals(spark, data_dir, lake_dir), k)
 
 
+def product_value_classes(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Mark the few products that carry 80% of a state's year, the next 15% and the tail, to know which to watch."""
+    return markets.classify_by_value(read_totals(spark, data_dir, lake_dir))
+
+
 def partner_country_race(spark: SparkSession, data_dir: str, *, k: int = 10, lake_dir: str | None = None) -> DataFrame:
     """List each state's largest supplying countries per year, with their shares and their places the year before."""
     return markets.top_partners(read_records(spark, data_dir, lake_dir), k)

@@ -99,3 +99,16 @@ SELECT year, state, ncm_code, country_code, sum(value_usd)::BIGINT AS estimated_
 FROM records GROUP BY year, state, ncm_code, country_code
 QUALIFY estimated_usd::HUGEINT * 500 >= year_usd
 """
+
+PRODUCT_VALUE_CLASSES = f"""
+WITH {RANKED},
+running AS (
+    SELECT *, sum(value_usd) OVER (PARTITION BY year, state ORDER BY position) AS running_usd,
+           sum(value_usd) OVER (PARTITION BY year, state) AS state_usd
+    FROM ranked
+)
+SELECT year, state, ncm_code, value_usd, running_usd / state_usd AS cumulative_share,
+       CASE WHEN (running_usd - value_usd) * 100 < state_usd * 80 THEN 'A'
+            WHEN (running_usd - value_usd) * 100 < state_usd * 95 THEN 'B' ELSE 'C' END AS value_class
+FROM running
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import estimates, gold, outliers, quality, revisions, silver
+from quayside.operators import estimates, gold, outliers, quality, revisions, screening, silver
 from quayside.operators.gold import DEFAULT_STATE
 from quayside.plans.common import read_raw, read_records, read_revisions, read_shipments
 from quayside.plans.layers import complete_gold, open_lake
@@ -60,6 +60,16 @@ def unit_price_outliers(
     return outliers.find_odd_prices(read_shipments(spark, data_dir), min_lanes, threshold)
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each year's records differ in kind from the year before's, to notice a change of coding."""
+    return screening.measure_drift(read_shipments(spark, data_dir))
+
+
+def first_digit_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen each customs office's declared values for first digits that suggest estimated or invented amounts."""
+    return screening.screen_first_digits(read_shipments(spark, data_dir), ["year", "co_urf"])
+
+
 def audit_sample(spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 0) -> DataFrame:
     """Draw records from every state and year to check by hand, with the weight that each stands for.
 

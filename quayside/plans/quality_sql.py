@@ -67,3 +67,42 @@ SELECT * EXCLUDE (m, d), exp(m) AS typical_usd_per_kg, 0.6745 * (ln(usd_per_kg)
        value_usd - weight_kg * exp(m) AS gap_usd
 FROM spread WHERE abs(score) > 3.5
 """
+
+FEED_DRIFT = """
+WITH traits AS (
+    SELECT co_ano AS year, unnest(['state', 'country', 'transport', 'office', 'chapter', 'value_digits']) AS trait,
+           unnest([sg_uf_ncm, co_pais, co_via, co_urf,
+                   CASE WHEN regexp_full_match(co_ncm, '[0-9]{8}') THEN co_ncm[:2] END,
+                   length(vl_fob::VARCHAR)::VARCHAR]) AS value
+    FROM import_records WHERE vl_fob > 0
+),
+shares AS (
+    SELECT year, trait, value, count(*) / sum(count(*)) OVER (PARTITION BY year, trait) AS share
+    FROM traits GROUP BY year, trait, value
+),
+paired AS (
+    SELECT coalesce(t.year, p.year + 1) AS year, coalesce(t.trait, p.trait) AS trait,
+           coalesce(t.value, p.value) AS value, t.share AS now, p.share AS before,
+           (coalesce(now, 0) + coalesce(before, 0)) / 2 AS mean, coalesce(now, 0) - coalesce(before, 0) AS change
+    FROM shares t FULL JOIN shares p
+      ON p.year = t.year - 1 AND p.trait = t.trait AND p.value IS NOT DISTINCT FROM t.value
+)
+SELECT year, trait, (sum(now * log2(now)) + sum(before * log2(before))) / 2 - sum(mean * log2(mean)) AS divergence,
+       count(*) - count(before) AS new_values, count(*) - count(now) AS vanished_values,
+       first(value ORDER BY abs(change) DESC, value NULLS LAST) AS mover,
+       first(change ORDER BY abs(change) DESC, value NULLS LAST) AS mover_share_change
+FROM paired GROUP BY ALL HAVING count(now) > 0 AND count(before) > 0
+"""
+
+FIRST_DIGIT_SCREEN = """
+WITH digits AS (
+    SELECT co_ano AS year, co_urf, digit, count(*) AS record_count,
+           avg((vl_fob % 1000 = 0)::INT) AS whole_thousands_share,
+           count(*) FILTER (vl_fob::VARCHAR LIKE digit || '%') AS seen, count(*) * log10(1 + 1 / digit) AS expected
+    FROM (SELECT *, unnest(range(1, 10)) AS digit FROM import_records WHERE vl_fob > 0) GROUP BY co_ano, co_urf, digit
+)
+SELECT year, co_urf, record_count, whole_thousands_share, sum((seen - expected) ** 2 / expected) AS chi_square,
+       avg(abs(seen - expected)) / record_count AS mean_deviation,
+       record_count >= 110 AND chi_square > 20.09 AND mean_deviation > 0.015 AS departs
+FROM digits GROUP BY year, co_urf, record_count, whole_thousands_share
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.operators import gold, growth, revisions, silver
+from quayside.operators import gold, revisions, silver
+from quayside.operators.surges import MAX_RANK, MIN_GROWTH_PCT, leading_surges
 from quayside.plans.common import products_for, read_raw, read_revisions, read_totals
 from quayside.plans.layers import build_silver, open_lake, refresh_gold
 from quayside.session import materialize
@@ -82,6 +83,11 @@ def revision_record_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.changed_records(first, revisions.select_revisions(published, newest))
 
 
+def revision_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split what the newest revisions did to each state's total into withdrawals, corrections and late reports."""
+    return revisions.sum_by_cause(revision_record_diff(spark, data_dir))
+
+
 def state_totals_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each republication of a year moved the states' totals and ranks from the one before."""
     published = read_revisions(spark, data_dir)
@@ -90,7 +96,7 @@ def state_totals_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surges_after_revision(
-    spark: SparkSession, data_dir: str, *, min_growth_pct: float = 100, max_rank: int = 10
+    spark: SparkSession, data_dir: str, *, min_growth_pct: float = MIN_GROWTH_PCT, max_rank: int = MAX_RANK
 ) -> DataFrame:
     """Tell which surges of the first publications are confirmed or withdrawn by the newest revisions, and which emerge.
 
@@ -101,5 +107,5 @@ def surges_after_revision(
     first = materialize(read_totals(spark, data_dir))
     corrected = gold.sum_dollars(silver.clean_records(revisions.select_revisions(published, newest)), *gold.PRODUCT_KEY)
     current = first.where(~F.col("year").isin(list(newest))).unionByName(corrected)
-    before, after = (growth.leading_surges(totals, min_growth_pct, max_rank) for totals in (first, current))
+    before, after = (leading_surges(totals, min_growth_pct, max_rank) for totals in (first, current))
     return revisions.compare_surges(before, after)

@@ -33,6 +33,19 @@ SELECT co_ano AS year, co_mes AS month, sg_uf_ncm AS state, co_pais AS country_c
 FROM sides GROUP BY ALL HAVING copies_before <> copies_after
 """
 
+REVISION_CAUSES = f"""
+WITH changed AS (
+    SELECT *, copies_after - copies_before AS gained,
+           CASE WHEN bool_and(gained < 0) OVER alike THEN 'withdrawn'
+                WHEN bool_and(gained > 0) OVER alike THEN 'reported_late' ELSE 'corrected' END AS cause
+    FROM ({REVISION_RECORD_DIFF}) WINDOW alike AS (PARTITION BY year, month, state, country_code, ncm_code)
+)
+SELECT year, state, cause, coalesce(-sum(gained) FILTER (gained < 0), 0)::BIGINT AS removed_records,
+       coalesce(sum(gained) FILTER (gained > 0), 0)::BIGINT AS added_records,
+       coalesce(sum(gained * value_usd) FILTER (value_usd > 0), 0)::BIGINT AS change_usd
+FROM changed GROUP BY ALL
+"""
+
 STATE_TOTALS_BY_REVISION = """
 WITH publications AS (
     SELECT co_ano, revision_id, lag(revision_id) OVER (PARTITION BY co_ano ORDER BY revision_id) AS previous_id

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import roster
 from quayside.operators.roster import DEFAULT_GREETING, DEFAULT_ROSTER
 from quayside.plans.common import read_rosters
+from quayside.sources.inputs import scan_json_documents
 
 
 def roster_messages(
@@ -18,6 +21,15 @@ def roster_messages(
     return roster.record_message(people, greeting).select("response_id", "number", "craft", "name", "message")
 
 
+def roster_file_messages(
+    spark: SparkSession, data_dir: str, *, pattern: str, default: str = DEFAULT_ROSTER, greeting: str = DEFAULT_GREETING
+) -> DataFrame:
+    """Write the greetings for rosters saved as one JSON file each: those in ``data_dir`` named ``pattern``."""
+    saved = scan_json_documents(spark, f"{data_dir}/{pattern}").withColumn("http_status", F.lit(HTTPStatus.OK.value))
+    people = roster.explode_records(roster.json_with_fallback(roster.parse_rosters(saved), default))
+    return roster.record_message(people, greeting).select("path", "number", "craft", "name", "message")
+
+
 def roster_documents(spark: SparkSession, data_dir: str, *, default: str = DEFAULT_ROSTER) -> DataFrame:
     """Give one row per response: why it fell back on the default, if it did, and whether its head count is right.
 

@@ -26,7 +26,8 @@ from quayside.plans.common import (
     read_rosters,
     read_totals,
 )
-from quayside.plans.layers import load_first_publications, open_lake, requested_years, store_gold
+from quayside.plans.layers import load_first_publications, open_lake, refresh_gold, requested_years, store_gold
+from quayside.session import materialize
 from quayside.sources import delimited
 from quayside.sources.bronze import Bronze, delivery_of
 from quayside.sources.inputs import read_input
@@ -168,6 +169,13 @@ def filter_year(spark: SparkSession, data_dir: str, *, year: int = LAST_COMPLETE
     return gold.filter_year(_state_totals(spark, data_dir), year)
 
 
+def empty_result(spark: SparkSession, data_dir: str, *, code: str = DEFAULT_PRODUCT) -> DataFrame:
+    """Tell for each state whether its series of a product is empty, in which case no chart is published."""
+    points = F.count_if(F.col("ncm_code") == code)
+    by_state = read_totals(spark, data_dir).groupBy("state")
+    return by_state.agg(points.alias("point_count"), (points == 0).alias("is_empty"))
+
+
 def resolve_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the year of each request for Gold, and count the records that it would read, without building it."""
     sizes = read_records(spark, data_dir).groupBy("year").agg(F.count("*").alias("record_count"))
@@ -232,7 +240,7 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_category_index(spark: SparkSession, data_dir: str, *, k: int = charts.RACE_SIZE) -> DataFrame:
     """Give each year's largest states their places in the palette."""
-    totals = _state_totals(spark, data_dir)
+    totals = materialize(_state_totals(spark, data_dir))
     return charts.attach_category_index(charts.top_k_per_year(totals, k), charts.category_index(totals))
 
 

@@ -84,6 +84,12 @@ FILTER_PRODUCT = f"WITH {RECORDS} SELECT {_CLEAN} FROM records WHERE ncm_code =
 
 FILTER_YEAR = f"WITH {STATE_RANKS} SELECT year, state, value_usd FROM state_ranks WHERE year = 2025"
 
+EMPTY_RESULT = f"""
+WITH {RECORDS}
+SELECT state, count(DISTINCT year) FILTER (ncm_code = '30043929') AS point_count, point_count = 0 AS is_empty
+FROM records GROUP BY state
+"""
+
 RESOLVE_YEAR = f"""
 WITH {RECORDS}
 SELECT run_id, year, count(value_usd) AS record_count

@@ -42,6 +42,11 @@ def stream_input(
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
 
 
+def scan_nomenclature(spark: SparkSession, path: str) -> DataFrame:
+    """A saved nomenclature with one JSON entry per line, as a single fetch of unknown date."""
+    return spark.read.text(path).selectExpr("CAST(NULL AS TIMESTAMP) AS fetched_at", "value AS payload")
+
+
 def scan_json_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Saved JSON documents, one per file, as ``path`` and ``body``. Nothing is parsed yet."""
     return spark.read.text(paths, wholetext=True).selectExpr("_metadata.file_path AS path", "value AS body")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside import schemas
-from quayside.operators import charts, gold, growth, silver
+from quayside.operators import charts, gold, silver, surges
 from quayside.operators.gold import PRODUCT_KEY, STATE_YEAR
 from quayside.plans.common import products_for
 from quayside.sources.lake import Lake
@@ -71,7 +71,7 @@ def start_surge_alerts(raw: DataFrame, lake: Lake, trigger: Trigger = None) -> S
         touched = gold.years_in(changed)
         monthly_totals.merge(touched, changed, PRODUCT_KEY)
         affected = {*touched, *(year + 1 for year in touched)}
-        alerts = growth.find_surge_alerts(monthly_totals.read(affected | {year - 1 for year in affected}))
+        alerts = surges.find_surge_alerts(monthly_totals.read(affected | {year - 1 for year in affected}))
         surge_alerts(lake).replace(affected, alerts.hint("rebalance", "year"))
 
     return start(for_each_batch(monthly, "update", update), lake, "surge_alerts", trigger)

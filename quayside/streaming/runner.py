@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.sources.inputs import FILES_PER_BATCH, input_path, read_input, stream_input
@@ -19,10 +20,31 @@ StartStream = Callable[[DataFrame], StreamingQuery]
 # A replay has one batch before its restart and at least two after it.
 REPLAY_BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_PARTITIONS = 8
+
+
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Size the state of a stream started here to the cluster, unless the session names a number of partitions.
+
+    Spark can't merge a state's partitions as it does a batch job's, and each one writes files in every batch.
+    """
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, trigger: Trigger) -> StreamingQuery:
+    """Start or resume the stream ``name``, whose progress is kept in the lake."""
     checkpointed = writer.option("checkpointLocation", lake.path(f"checkpoints/{name}"))
-    return checkpointed.trigger(**(trigger or {"availableNow": True})).start()
+    with _one_partition_per_core(lake.spark):
+        return checkpointed.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def for_each_batch(stream: DataFrame, mode: str, handle: Callable[[DataFrame], None]) -> DataStreamWriter:

@@ -116,6 +116,22 @@ def _awkward_records(draw: random.Random, years: Sequence[int], count: int) -> l
     return hot + unnamed + [one(draw.choice(codes), draw.choice(states)) for _ in range(count - len(hot + unnamed))]
 
 
+def market_records() -> list[tuple]:
+    """Products with a size, a trend and a season of their own, offices that favour a state, and awkward rows."""
+    draw = random.Random(11)
+    years, offices = range(2015, 2027), {"0817800": "SP", "0717600": "RJ", "0227600": "AM"}
+    records = _awkward_records(draw, years[:-1], 600)
+    for product in range(150):
+        size, trend, season = 10 ** draw.uniform(4, 7), draw.uniform(0.8, 1.25), draw.uniform(0.1, 5)
+        for year in years:
+            for month in (2,) if year == years[-1] else (2, 5, 8, 11):
+                value = size * trend ** (year - 2020) * (season if month == 2 else 1) * draw.lognormvariate(0, 0.7)
+                office = draw.choice(list(offices))
+                state = offices[office] if draw.random() < 0.85 else draw.choice([None, *offices.values()])
+                records.append(record(year, int(value), f"{product:08d}", state, month, office=office))
+    return records
+
+
 def _awkward_downloads() -> dict[str, list[tuple]]:
     quoted = '"VL_FOB";"OBSERVAÇÃO; ""livre""";"SG_UF_NCM";"CO_PAIS";"CO_NCM";"CO_MES";"CO_ANO"'
     sound = [

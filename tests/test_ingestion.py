@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from quayside.plans import ingestion, layers
+from quayside.plans import ingestion, layers, roster
 from quayside.sources import delimited
 from quayside.sources.inputs import scan_json_documents
 from quayside.sources.lake import Lake
 from tests.compare import rows_of, stored_files
-from tests.datasets import EXAMPLE_CODES, HEADER, HORSES, add_inputs, downloads
+from tests.datasets import EXAMPLE_CODES, HEADER, HORSES, add_inputs, downloads, roster_body
 
 
 def line(year: int, value: object) -> str:
@@ -83,6 +83,15 @@ def test_plain_files_bind_by_header_and_a_faulty_one_spares_the_stored_year(spar
     assert rows_of(Lake(spark, lake_dir).silver.read(), "year", "value_usd") == [(2024, 2_000_000), (2025, 500_000)]
 
 
+def test_plain_files_load_with_a_saved_nomenclature_and_no_input_tables(spark, tmp_path):
+    write_file(tmp_path, 2024, HEADER, line(2024, 2_000_000))
+    saved = tmp_path / "nomenclature.json"
+    saved.write_text('{"codigo_ncm": "0101.21.00", "descricao_ncm": "Reprodutores"}\n' * 2 + '{"codigo_ncm": "01.01"}')
+    options = {"files_dir": str(tmp_path), "years": [2024], "nomenclature_path": str(saved)}
+    loaded = ingestion.load_yearly_files(spark, str(tmp_path), **options)
+    assert rows_of(loaded, "ncm_description", "total_usd") == [("Reprodutores", 2.0)]
+
+
 @pytest.mark.parametrize(
     ("lines", "complaint"),
     [
@@ -106,3 +115,10 @@ def test_missing_yearly_file_is_an_error(spark, tmp_path):
 def test_json_documents_are_read_whole(spark, tmp_path):
     (tmp_path / "roster.json").write_text('{"number": 0,\n "people": []}')
     assert rows_of(scan_json_documents(spark, str(tmp_path)), "body") == [('{"number": 0,\n "people": []}',)]
+
+
+def test_roster_file_that_is_cut_off_takes_the_default(spark, tmp_path):
+    # The person and the damaged file are made up for the test.
+    (tmp_path / "sound.json").write_text(roster_body(("Alpha", "Ana")))
+    (tmp_path / "cut.json").write_text('{"number": 3, "peo')
+    assert rows_of(roster.roster_file_messages(spark, str(tmp_path), pattern="*.json"), "name") == [("Ana",), ("Zed",)]

@@ -10,7 +10,14 @@ from quayside.models import forecast
 from quayside.plans import learning
 from quayside.plans.common import read_records
 from tests.compare import connect, rows_of
-from tests.datasets import record
+from tests.datasets import market_records, record
+
+
+@pytest.fixture(scope="module", params=["generated", "built"])
+def data_dir(request, inputs) -> str:
+    if request.param == "generated":
+        return request.getfixturevalue("medium_dir")
+    return inputs(import_records=market_records())
 
 
 def log_error(estimate, actual) -> float:
@@ -21,9 +28,9 @@ def inflated(records, where):
     return records.withColumn("value_usd", F.col("value_usd") * F.when(where, F.col("month") + 2).otherwise(1))
 
 
-def test_forecast_beats_repeating_the_last_year(spark, medium_dir):
-    result = learning.next_year_forecast(spark, medium_dir).toPandas()
-    expected = connect(medium_dir).sql(
+def test_forecast_beats_repeating_the_last_year(spark, data_dir):
+    result = learning.next_year_forecast(spark, data_dir).toPandas()
+    expected = connect(data_dir).sql(
         """SELECT co_ncm, sum(vl_fob) FILTER (co_ano = 2024) AS last_usd FROM import_records
            WHERE vl_fob > 0 AND co_ncm IS NOT NULL AND co_ano <= 2024 GROUP BY co_ncm
            HAVING last_usd > 0 AND count(DISTINCT co_ano) >= 3"""
@@ -43,8 +50,8 @@ def test_forecast_ignores_the_year_that_it_forecasts(spark, small_dir):
     assert plain and altered == pytest.approx(plain)
 
 
-def test_nowcast_beats_four_times_the_first_quarter(spark, medium_dir):
-    result = learning.partial_year_nowcast(spark, medium_dir).toPandas()
+def test_nowcast_beats_four_times_the_first_quarter(spark, data_dir):
+    result = learning.partial_year_nowcast(spark, data_dir).toPandas()
     assert np.isfinite(result.estimate_usd).all() and (result.estimate_usd >= result.to_march_usd).all()
     assert (result.actual_usd.isna() == (result.year == 2026)).all()
     known = result[result.year == 2025]
@@ -60,9 +67,9 @@ def test_nowcast_ignores_the_months_after_march(spark, small_dir):
     assert plain and altered == pytest.approx(plain)
 
 
-def test_clusters_are_tight_and_distances_true(spark, medium_dir):
-    result = learning.product_trajectory_clusters(spark, medium_dir).toPandas().set_index("ncm_code")
-    records = connect(medium_dir).sql("FROM import_records WHERE vl_fob > 0 AND co_ano BETWEEN 2015 AND 2025").df()
+def test_clusters_are_tight_and_distances_true(spark, data_dir):
+    result = learning.product_trajectory_clusters(spark, data_dir).toPandas().set_index("ncm_code")
+    records = connect(data_dir).sql("FROM import_records WHERE vl_fob > 0 AND co_ano BETWEEN 2015 AND 2025").df()
     totals = records.pivot_table("vl_fob", "co_ncm", "co_ano", "sum", fill_value=0)
     assert set(result.index) == set(totals.index[(totals > 0).sum(axis=1) >= 3])
     assert set(result.cluster) == set(range(8))
@@ -75,8 +82,8 @@ def test_clusters_are_tight_and_distances_true(spark, medium_dir):
     assert (distances.argmin(axis=1) == result.cluster).mean() >= 0.9
 
 
-def test_most_held_out_states_are_guessed_right(spark, medium_dir):
-    result = learning.missing_state_imputation(spark, medium_dir).toPandas()
+def test_most_held_out_states_are_guessed_right(spark, data_dir):
+    result = learning.missing_state_imputation(spark, data_dir).toPandas()
     assert (result.groupby(learning.STATE_PREDICTORS, dropna=False).predicted_state.nunique() == 1).all()
     known = result.dropna(subset="state")
     assert known.year.min() == 2025
@@ -90,14 +97,23 @@ def test_unseen_predictors_get_the_most_common_state(spark, inputs):
     assert rows_of(result, "value_usd", "predicted_state") == [(1, "SP"), (2, "RJ")]
 
 
-def test_planted_surge_tops_the_audit_list(spark, inputs):
+def steady_products() -> list[tuple]:
     draw = random.Random(3)
-    steady = [
+    return [
         record(year, int(10_000 * (product + 1) * draw.uniform(0.8, 1.25)), f"{product:08d}")
         for product in range(60)
         for year in range(2015, 2026)
     ]
-    data_dir = inputs(import_records=[*steady, record(2025, 2_500_000, "00000030", country="023")])
+
+
+def test_planted_surge_tops_the_audit_list(spark, inputs):
+    data_dir = inputs(import_records=[*steady_products(), record(2025, 2_500_000, "00000030", country="023")])
     top = learning.gold_anomaly_discovery(spark, data_dir, count=5).orderBy("audit_rank").collect()
     assert [row.audit_rank for row in top] == [1, 2, 3, 4, 5]
     assert (top[0].year, top[0].ncm_code) == (2025, "00000030")
+
+
+def test_large_surge_outranks_a_wilder_one_of_no_consequence(spark, inputs):
+    trifle = [record(2024, 1, "00000099"), record(2025, 5_000, "00000099")]
+    data_dir = inputs(import_records=[*steady_products(), *trifle, record(2025, 2_500_000, "00000050")])
+    assert rows_of(learning.gold_anomaly_discovery(spark, data_dir, count=1), "ncm_code") == [("00000050",)]

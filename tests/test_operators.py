@@ -1,6 +1,7 @@
 """Column functions on their edge cases, and the distributed operators against plain Python."""
 
 from collections import deque
+from itertools import accumulate
 
 import pytest
 from hypothesis import example, given, settings
@@ -13,7 +14,7 @@ from quayside.functions.delimited import split_fields, unquote
 from quayside.functions.money import MILLION
 from quayside.operators import gold, graph, nomenclature, silver
 from quayside.operators.joins import lookup
-from quayside.operators.ranking import rank_by_value
+from quayside.operators.ranking import rank_by_value, sum_from_top
 from quayside.plans import roster
 from quayside.schemas import LONG, TEXT, columns
 from quayside.sources.tables import local_rows
@@ -74,6 +75,15 @@ def test_banded_rank_counts_the_greater_values(spark, rows):
         assert row.rank == 1 + sum(state == row.state and value > row.value_usd for state, value in rows)
 
 
+@few_examples
+@given(st.lists(st.integers(1, 9) | st.integers(1, 2**50), min_size=30, max_size=200))
+def test_banded_running_sum_follows_the_ranking(spark, values):
+    totals = local_rows(spark, enumerate(values), columns(id=LONG, value_usd=LONG)).withColumn("state", F.lit("SP"))
+    ranking = sorted(range(len(values)), key=lambda place: -values[place])
+    expected = dict(zip(ranking, accumulate(values[place] for place in ranking), strict=True))
+    assert dict(rows_of(sum_from_top(totals, ["state"], "running", "id"), "id", "running")) == expected
+
+
 def hops_from(start: int, links: list[tuple[int, int]], stops: set[int]) -> dict[int, int]:
     hops, queue = {start: 0}, deque([start])
     while queue:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from quayside.catalog import jobs
-from quayside.operators import silver
+from quayside.operators import charts, silver
 from quayside.operators.joins import lookup
 from quayside.plans import layers
 from quayside.plans.common import read_products, read_raw, read_records
@@ -46,8 +46,13 @@ def test_one_year_of_silver_prunes_the_others(spark, example_dir, lake_dir, plan
     "name",
     [
         "bronze_column_profile",
+        "early_surge_backtest",
+        "feed_drift",
         "growth_contributors",
+        "growth_shift_share",
         "heavy_lanes",
+        "import_price_index",
+        "product_value_classes",
         "state_product_ranking",
         "state_specialisation",
         "surging_products",
@@ -66,5 +71,17 @@ def test_groups_are_cut_before_they_are_shuffled(spark, small_dir, plan_of, name
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(jobs()[name](spark, small_dir)))
 
 
+def test_race_reads_each_record_once(spark, example_dir):
+    records, seen = read_records(spark, example_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    charts.race_frames(records.mapInArrow(counted, records.schema)).collect()
+    assert seen.value == records.count()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert fresh_folder(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
