@@ -69,6 +69,25 @@ def find_month_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def compare_totals(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """Per year and state, the products that ``stored`` lacks, has too many, or has with other dollars or wording.
+
+    Each side counts for or against its version of a total, so the versions that both have cancel out.
+    """
+    version = [*gold.PRODUCT_KEY, "ncm_description", "value_usd"]
+    sides = stored.select(*version, F.lit(1).alias("excess")).union(due.select(*version, F.lit(-1)))
+    versions = sides.groupBy(*version).agg(F.sum("excess").alias("excess"))
+    products = versions.groupBy(*gold.PRODUCT_KEY).agg(F.sum("excess").alias("excess"), F.count("*").alias("versions"))
+    excess = F.col("excess")
+    faults = {
+        "missing_products": excess < 0,
+        "surplus_products": excess > 0,
+        "stale_products": (excess == 0) & (F.col("versions") > 1),
+    }
+    counted = products.groupBy(*gold.STATE_YEAR).agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))
+    return counted.withColumn("differs", F.greatest(*faults) > 0)
+
+
 def reconcile(raw: DataFrame, silver: DataFrame, gold_rows: DataFrame, state: str = gold.DEFAULT_STATE) -> DataFrame:
     """Each year's rows and dollars in the three layers, and whether they are ``balanced``."""
     value = F.col("vl_fob")

@@ -53,13 +53,16 @@ def read_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "ncm_codes")
 
 
-def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The products and their descriptions: the lake's own dimension once it keeps one, else the current edition."""
+    if lake_dir is not None and (stored := Lake(spark, lake_dir).products).exists():
+        return stored.read()
     return nomenclature.load_product_dimension(read_edition(spark, data_dir))
 
 
 def products_for(lake: Lake, data_dir: str) -> DataFrame:
-    """What a load into ``lake`` describes records with: the lake's own dimension, once it keeps one."""
-    return lake.products.read() if lake.products.exists() else read_products(lake.spark, data_dir)
+    """What a load into ``lake`` describes records with."""
+    return read_products(lake.spark, data_dir, lake.root)
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -21,7 +21,7 @@ def year_over_year_growth(spark: SparkSession, data_dir: str, *, lake_dir: str |
 def year_to_date_ranking(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Rank each state's products in the unfinished year, against the same months a year before."""
     ranked = growth.rank_year_to_date(read_records(spark, data_dir, lake_dir))
-    return gold.describe(ranked, read_products(spark, data_dir)).select(
+    return gold.describe(ranked, read_products(spark, data_dir, lake_dir)).select(
         "year",
         "through_month",
         "state",

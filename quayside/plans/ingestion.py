@@ -19,6 +19,7 @@ from quayside.operators import deliveries as checks
 from quayside.operators.gold import DEFAULT_PRODUCT, DEFAULT_STATE
 from quayside.operators.nomenclature import fetched_products
 from quayside.plans.common import products_for, read_deliveries
+from quayside.plans.dimension import upsert_dimension
 from quayside.plans.layers import build_silver, publish_product_series, publish_state_race, refresh_gold
 from quayside.sources import delimited
 from quayside.sources.bronze import LandedFile, file_name
@@ -181,15 +182,13 @@ def load_yearly_files(
     """Load plain ``IMP_<year>.csv`` files from ``files_dir`` into Silver and Gold, and return those Gold years.
 
     For files that were downloaded by other means. A missing file or a faulty line fails the job and
-    leaves the stored years as they were. Descriptions come from the JSON lines at ``nomenclature_path``
-    if it is given, and ``data_dir`` then isn't read at all.
+    leaves the stored years as they were. The JSON lines at ``nomenclature_path``, if given, are first
+    taken into the lake's dimension. ``data_dir`` only supplies the nomenclature of a lake without one.
     """
     lake = Lake(spark, lake_dir)
-    if nomenclature_path is None:
-        products = products_for(lake, data_dir)
-    else:
-        products = fetched_products(scan_nomenclature(spark, nomenclature_path)).select(*schemas.PRODUCTS.names)
-    build_silver(lake, delimited.scan_bronze_years(spark, files_dir, years), products, years)
+    if nomenclature_path is not None:
+        upsert_dimension(lake, fetched_products(scan_nomenclature(spark, nomenclature_path)))
+    build_silver(lake, delimited.scan_bronze_years(spark, files_dir, years), products_for(lake, data_dir), years)
     refresh_gold(lake, years, state)
     return lake.gold(state).read(years)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.functions.money import MILLION, scale_units
 from quayside.functions.periods import resolve_year
-from quayside.operators import charts, gold, silver
+from quayside.operators import charts, gold, quality, silver
 from quayside.operators.gold import DEFAULT_PRODUCT, DEFAULT_STATE
 from quayside.plans.common import LAST_COMPLETE_YEAR, products_for, read_raw, read_totals
 from quayside.session import materialize
@@ -88,6 +88,14 @@ def complete_gold(lake: Lake, state: str = DEFAULT_STATE) -> None:
     build_gold(lake, set(lake.silver.years()) - set(lake.gold(state).years()), state)
 
 
+def repair_gold(lake: Lake, state: str = DEFAULT_STATE) -> DataFrame:
+    """Rebuild the years in which a state's Gold differs from Silver, and return what was found in each year."""
+    due = gold.product_totals(gold.filter_state(lake.silver.read(), state))
+    findings = materialize(quality.compare_totals(lake.gold(state).read(), due))
+    build_gold(lake, gold.years_in(findings.where("differs")), state)
+    return findings.withColumnRenamed("differs", "rebuilt")
+
+
 def _publish(lake: Lake, name: str, report: DataFrame) -> DataFrame:
     """Store a report. An empty one isn't written, so no blank chart replaces a good one."""
     report = materialize(report)
@@ -183,6 +191,16 @@ def gold_requested_runs(
     return outcomes
 
 
+def gold_repair(
+    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, lake_dir: str | None = None
+) -> DataFrame:
+    """Check a state's Gold against Silver product by product, and rebuild only the years that are out of step.
+
+    Run it after a load that stopped between the two layers, or after Silver was changed by hand.
+    """
+    return repair_gold(open_lake(spark, data_dir, lake_dir), state)
+
+
 def state_race_frames(
     spark: SparkSession, data_dir: str, *, k: int = charts.RACE_SIZE, lake_dir: str | None = None
 ) -> DataFrame:
@@ -201,9 +219,16 @@ def product_series(
     state: str = DEFAULT_STATE,
     lake_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the data for a line chart of one state's yearly imports of one product, read from Gold."""
-    lake = open_lake(spark, data_dir, lake_dir)
-    complete_gold(lake, state)
+    """Publish the data for a line chart of one state's yearly imports of one product, read from Gold.
+
+    A lake without Silver gets that state's Gold straight from the import records, which saves storing them all.
+    """
+    lake = Lake(spark, lake_dir)
+    if lake.silver.years():
+        complete_gold(lake, state)
+    else:
+        described = silver.to_silver(read_raw(spark, data_dir), products_for(lake, data_dir))
+        lake.gold(state).replace_all(gold.state_product_ranking(described, state), order=["position"])
     return publish_product_series(lake, code, state)
 
 

@@ -64,3 +64,11 @@ WITH {RANKED}, {PRODUCTS}
 SELECT year, state, ncm_code, ncm_description, value_usd / 1e6 AS total_usd, product_rank
 FROM ranked LEFT JOIN products USING (ncm_code)
 """
+
+# In a new lake, all of Gold is missing.
+GOLD_REPAIR = f"""
+WITH {RANKED}
+SELECT year, state, count(*) AS missing_products, 0::BIGINT AS surplus_products, 0::BIGINT AS stale_products,
+       true AS rebuilt
+FROM totals WHERE state = 'SP' GROUP BY year, state
+"""

@@ -90,7 +90,7 @@ def gold_anomaly_discovery(
     order = [F.desc("audit_score"), *PRODUCT_KEY]
     shortlist = anomalies.score_anomalies(read_records(spark, data_dir, lake_dir)).orderBy(*order).limit(count)
     numbered = shortlist.withColumn("audit_rank", F.row_number().over(Window.orderBy(*order)))
-    return gold.describe(numbered, read_products(spark, data_dir)).select(
+    return gold.describe(numbered, read_products(spark, data_dir, lake_dir)).select(
         "audit_rank",
         *PRODUCT_KEY,
         "ncm_description",

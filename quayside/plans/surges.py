@@ -22,7 +22,7 @@ def surging_products(
 ) -> DataFrame:
     """Find the products that grew fast and now rank high in a state: the new markets that hide behind codes."""
     found = surges.find_surges(read_totals(spark, data_dir, lake_dir), min_growth_pct, max_rank)
-    return gold.describe(found, read_products(spark, data_dir)).select(
+    return gold.describe(found, read_products(spark, data_dir, lake_dir)).select(
         *PRODUCT_KEY, "ncm_description", gold.in_millions(), "product_rank", "growth_pct", "rank_gain"
     )
 

@@ -8,6 +8,7 @@ table, and run a failed job again.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -35,6 +36,11 @@ def overwrite_partitions(rows: DataFrame, *partition_columns: str) -> DataFrameW
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_columns)
 
 
+def _appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files. An attempt number of its own keeps it from committing a killed job's files too."""
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table partitioned by ``year``, the unit in which imports are published, or by another column."""
@@ -81,6 +87,10 @@ class PartitionedTable:
         overwrite_partitions(rows, self.partition).parquet(self.path)
         return sorted(written.get["parts"])
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Unlike the other writes, this isn't safe to repeat."""
+        _appending(rows.select(*self.schema.names)).partitionBy(self.partition).parquet(self.path)
+
     def clear(self, parts: Collection) -> None:
         """Leave the given partitions without rows. Those that were never stored aren't created."""
         for folder in self._stored_folders(parts):
@@ -138,4 +148,4 @@ class Table:
         self._stored.clear(["current"])
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.names).write.mode("append").parquet(f"{self.path}/edition=current")
+        _appending(rows.select(*self.schema.names)).parquet(f"{self.path}/edition=current")

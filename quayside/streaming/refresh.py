@@ -2,48 +2,62 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside import schemas
-from quayside.operators import deliveries, gold, revisions
+from quayside.operators import deliveries, gold, revisions, silver
 from quayside.operators.gold import DEFAULT_STATE
 from quayside.plans.common import products_for
 from quayside.plans.ingestion import load_landed_files
 from quayside.plans.layers import build_silver, complete_gold, open_lake, refresh_gold
+from quayside.sources import files
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
 from quayside.sources.tables import overwrite_partitions
 from quayside.streaming.runner import Trigger, feed, start
 
 
+def take_in_revisions(lake: Lake, batch: DataFrame, batch_id: int, products: DataFrame, state: str) -> None:
+    """Apply one batch of revised records. A revision older than the one that its year holds is ignored.
+
+    A revision can span many batches. Its first batch replaces the year, and the later ones add to it.
+    Each batch's rows are first kept under its id. A batch that finds its own id there has failed
+    before, perhaps halfway through adding, and so rebuilds the year from all the rows kept.
+    """
+    held, offered = lake.held_revisions(), revisions.newest_revision_ids(batch)
+    current = {year: revision for year, revision in offered.items() if revision >= held.get(year, revision)}
+    if not current:
+        return
+
+    kept_path, continued, rebuilt = lake.path("received_revisions"), {}, {}
+    for year, revision in current.items():
+        folder = f"{kept_path}/co_ano={year}/revision_id={revision}"
+        continues = files.exists(lake.spark, folder) and not files.exists(lake.spark, f"{folder}/batch_id={batch_id}")
+        (continued if continues else rebuilt)[year] = revision
+    new_rows = revisions.select_revisions(batch, current).withColumn("batch_id", F.lit(batch_id))
+    overwrite_partitions(new_rows, "co_ano", "revision_id", "batch_id").parquet(kept_path)
+
+    kept = lake.spark.read.schema(new_rows.schema).parquet(kept_path)
+    if continued:
+        added = revisions.select_revisions(kept.where(F.col("batch_id") == batch_id), continued)
+        lake.silver.append(silver.to_silver(added, products))
+    if rebuilt:
+        build_silver(lake, revisions.select_revisions(kept, rebuilt), products, rebuilt)
+    refresh_gold(lake, current, state)
+    if held | current != held:
+        lake.log_revisions(held | current)
+
+
 def start_revision_refresh(
     published: DataFrame, lake: Lake, products: DataFrame, state: str = DEFAULT_STATE, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Keep Silver and Gold on each year's newest revision in the stream ``published``.
-
-    A revision can span batches, so its rows are kept and its year is rebuilt from all that have come.
-    They are kept under their batch's id, where a repeated batch overwrites itself. A revision older
-    than the one that its year holds is ignored.
-    """
-    received_path = lake.path("received_revisions")
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        held, offered = lake.held_revisions(), revisions.newest_revision_ids(batch)
-        current = {year: revision for year, revision in offered.items() if revision >= held.get(year, revision)}
-        if not current:
-            return
-        new_rows = revisions.select_revisions(batch, current).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(new_rows, "co_ano", "revision_id", "batch_id").parquet(received_path)
-
-        received = lake.spark.read.schema(schemas.IMPORT_REVISIONS).parquet(received_path)
-        build_silver(lake, revisions.select_revisions(received, current), products, current)
-        refresh_gold(lake, current, state)
-        if held | current != held:
-            lake.log_revisions(held | current)
-
-    return start(published.writeStream.foreachBatch(refresh), lake, "revision_refresh", trigger)
+    """Keep Silver and Gold on each year's newest revision in the stream ``published``."""
+    writer = published.writeStream.foreachBatch(partial(take_in_revisions, lake, products=products, state=state))
+    return start(writer, lake, "revision_refresh", trigger)
 
 
 def start_landing(downloads: DataFrame, lines: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from quayside.plans import ingestion, layers, roster
+from quayside.plans import ingestion, layers, roster, surges
 from quayside.sources import delimited
 from quayside.sources.inputs import scan_json_documents
 from quayside.sources.lake import Lake
@@ -83,13 +83,17 @@ def test_plain_files_bind_by_header_and_a_faulty_one_spares_the_stored_year(spar
     assert rows_of(Lake(spark, lake_dir).silver.read(), "year", "value_usd") == [(2024, 2_000_000), (2025, 500_000)]
 
 
-def test_plain_files_load_with_a_saved_nomenclature_and_no_input_tables(spark, tmp_path):
+def test_plain_files_and_a_saved_nomenclature_need_no_input_tables(spark, tmp_path, lake_dir):
     write_file(tmp_path, 2024, HEADER, line(2024, 2_000_000))
-    saved = tmp_path / "nomenclature.json"
+    write_file(tmp_path, 2025, HEADER, line(2025, 5_000_000))
+    folder, saved = str(tmp_path), tmp_path / "nomenclature.json"
     saved.write_text('{"codigo_ncm": "0101.21.00", "descricao_ncm": "Reprodutores"}\n' * 2 + '{"codigo_ncm": "01.01"}')
-    options = {"files_dir": str(tmp_path), "years": [2024], "nomenclature_path": str(saved)}
-    loaded = ingestion.load_yearly_files(spark, str(tmp_path), **options)
-    assert rows_of(loaded, "ncm_description", "total_usd") == [("Reprodutores", 2.0)]
+    options = {"files_dir": folder, "years": [2024, 2025], "nomenclature_path": str(saved), "lake_dir": lake_dir}
+
+    loaded = ingestion.load_yearly_files(spark, folder, **options)
+    assert rows_of(loaded, "ncm_description", "total_usd") == [("Reprodutores", 2.0), ("Reprodutores", 5.0)]
+    found = surges.surging_products(spark, folder, lake_dir=lake_dir)
+    assert rows_of(found, "ncm_description", "growth_pct") == [("Reprodutores", 150.0)]
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.plans import backfill, dimension, growth, layers, quality
+from quayside.plans import backfill, dimension, layers, quality, surges
 from quayside.sources.lake import Lake
 from tests.compare import rows_of, stored_files
 from tests.datasets import DIESEL, EXAMPLE_CODES, EXAMPLE_RECORDS, HORMONES, HORSES, UNLISTED, instant, record
@@ -63,8 +63,8 @@ def test_absent_product_gives_no_report(spark, empty_dir, example_lake):
 
 
 def test_reports_read_the_lakes_silver(spark, empty_dir, example_lake):
-    surges = growth.surging_products(spark, empty_dir, lake_dir=example_lake.root)
-    assert rows_of(surges, "year", "ncm_code", "product_rank", "growth_pct", "rank_gain") == [
+    found = surges.surging_products(spark, empty_dir, lake_dir=example_lake.root)
+    assert rows_of(found, "year", "ncm_code", "product_rank", "growth_pct", "rank_gain") == [
         (2025, HORMONES, 2, 700.0, 1)
     ]
 
@@ -128,6 +128,18 @@ def test_reconciliation_fails_when_silver_lost_rows(spark, example_dir, lake_dir
         quality.layer_reconciliation(spark, example_dir, lake_dir=lake_dir)
 
 
+def test_repair_rebuilds_only_the_years_that_are_out_of_step(spark, example_dir, lake_dir):
+    lake = Lake(spark, lake_dir)
+    backfill.backfill(spark, example_dir, lake_dir=lake_dir)
+    sound_year = stored_files(f"{lake.gold('SP').path}/year=2025")
+    lake.silver.write(lake.silver.read([2024]).replace({HORSES: UNLISTED, "Outros": "Hormônios"}))
+
+    findings = layers.gold_repair(spark, example_dir, lake_dir=lake_dir)
+    assert rows_of(findings) == [(2024, "SP", 1, 1, 1, True), (2025, "SP", 0, 0, 0, False)]
+    assert stored_files(f"{lake.gold('SP').path}/year=2025") == sound_year
+    assert rows_of(layers.gold_repair(spark, example_dir, lake_dir=lake_dir), "rebuilt") == [(False,), (False,)]
+
+
 def test_compaction_sorts_files_and_changes_no_row(spark, awkward_dir, lake_dir):
     stored = layers.open_lake(spark, awkward_dir, lake_dir).silver
     stored.write(stored.read([2024]).repartition(5))

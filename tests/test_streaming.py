@@ -101,6 +101,24 @@ def test_revision_may_span_batches_and_outlasts_an_older_one(spark, inputs, lake
     assert lake.silver.read([2025]).isEmpty() and stored_files(f"{lake.gold('SP').path}/year=2022") == unrevised
 
 
+def test_revision_is_added_to_without_a_rewrite_and_rebuilt_after_a_crash(spark, inputs, lake_dir, monkeypatch):
+    def crash(*_):
+        raise ConnectionError("the cluster went away")
+
+    data_dir, silver = inputs(import_revisions=revision(5, record(2024, 1_000_000))), Lake(spark, lake_dir).silver
+    refresh.refresh_incremental(spark, data_dir, lake_dir=lake_dir)
+    first_part = stored_files(silver.path)
+
+    add_inputs(data_dir, import_revisions=revision(5, record(2024, 2_000_000)))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="went away"):
+        patched.setattr(refresh, "refresh_gold", crash)
+        refresh.refresh_incremental(spark, data_dir, lake_dir=lake_dir)
+    assert first_part.items() < stored_files(silver.path).items()
+
+    assert rows_of(refresh.refresh_incremental(spark, data_dir, lake_dir=lake_dir), "total_usd") == [(3.0,)]
+    assert rows_of(silver.read(), "value_usd") == [(1_000_000,), (2_000_000,)]
+
+
 def test_landing_watch_refuses_a_faulty_file_and_goes_on(spark, inputs, lake_dir):
     def file(delivery_id: int, year: int, value: object) -> tuple:
         return delivery_id, year, 200, HEADER, [f"{year};01;{HORMONES};249;SP;{value}"]
