@@ -12,12 +12,12 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def is_json_object(body: Column) -> Column:
     """Whether ``body`` is one complete JSON object and nothing else.
 
-    Spark stops reading at the end of the first value. Inside an envelope, text that follows the
-    object keeps the reader from reaching the closing key.
+    Spark stops reading at the end of the first value. So the body is put into a list inside an envelope,
+    where text after the object either lengthens the list or keeps the reader from the closing key.
     """
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
-    parsed = F.from_json(envelope, "body struct<>, closed boolean", _STANDARD_JSON)
-    return F.coalesce(parsed == F.struct(F.struct().alias("body"), F.lit(True).alias("closed")), F.lit(False))
+    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
+    parsed = F.from_json(envelope, "bodies array<struct<>>, closed boolean", _STANDARD_JSON)
+    return parsed.eqNullSafe(F.struct(F.array(F.struct()).alias("bodies"), F.lit(True).alias("closed")))
 
 
 def extract_json(body: Column, schema: StructType) -> Column:

@@ -62,16 +62,21 @@ def scan_delimited(
 ) -> DataFrame:
     """The six Bronze columns of headed files, typed, and the ``path`` that each record was read from.
 
-    Other columns are dropped. Files with the same header share one scan.
+    Other columns are dropped. Files with the same header share one scan. A file's lines end as its
+    header does, so a stray carriage return in a field stays text.
     """
     layouts = defaultdict(list)
     for path in paths:
-        names = split_line(files.first_lines(spark, path, 1)[0].decode(encoding), separator)
+        header = files.first_lines(spark, path, 1)[0].decode(encoding)
+        names = split_line(header, separator)
         if missing := [name.upper() for name in schemas.BRONZE.names if name.upper() not in names]:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-        layouts[tuple(names)].append(path)
+        layouts[tuple(names), "\r\n" if header.endswith("\r") else "\n"].append(path)
 
-    scans = (_scan_layout(spark, names, alike, sep=separator, encoding=encoding) for names, alike in layouts.items())
+    scans = (
+        _scan_layout(spark, names, alike, sep=separator, encoding=encoding, lineSep=line_end)
+        for (names, line_end), alike in layouts.items()
+    )
     numbers = {field.name: _strictly_typed(field) for field in schemas.BRONZE if field.dataType != schemas.TEXT}
     return union_years(local_rows(spark, [], _TEXT_FIELDS), *scans).withColumns(numbers)
 

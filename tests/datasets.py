@@ -140,6 +140,7 @@ def _awkward_downloads() -> dict[str, list[tuple]]:
         '"9223372036";"";"";"";"";"";"2021"',
         f'5;{"ç" * 4000};"S;""P";1; 01012100 ;13;02021',
         "-3;;RJ;249;27101921;-1;2021",
+        "8;two\rlines;RJ;249;27101921;03;2021",
         ';5" disk;RJ;249;27101921;02;2021',
     ]
     not_integers = ["+5", " 5", "5 ", "12.5", "1e3", "n/d", "-", "9" * 21, "5\r"]
@@ -166,7 +167,7 @@ def _awkward_snapshots() -> list[tuple]:
         return json.dumps({"codigo_ncm": code, "descricao_ncm": wording, "extra": {"codigo_ncm": "1"}})
 
     whole = entry(UNLISTED, "Nunca")
-    broken = [None, "", "null", "[]", f"[{whole}]", whole[:-1], whole + "}"]
+    broken = [None, "", "null", "[]", f"[{whole}]", whole[:-1], whole + "}", whole + ', "more": 1', f"{whole},{whole}"]
     fetches = {
         instant(2025, 3, 1, 1): [entry("3004.39.29", "Hormônios"), entry(HORMONES, "Outros"), entry(DIESEL, None)],
         instant(2019, 6, 30, 23): [entry("3004.39.29", "Outros"), entry(DIESEL, "Diesel"), entry(HORSES, "Cavalos")],
@@ -183,6 +184,7 @@ def _awkward_rosters() -> list[tuple]:
     crew = roster_body(("Alpha", "Ana"), ("Beta", "Bo"), ("Gamma", "Ana"), (None, "ana"), ("Alpha", None))
     bodies = [
         *(None, "", "<html>", "[]", "7", f"[{crew}]", crew[:-2], crew + " trailing", crew.replace('"', "'")),
+        *(crew + ending for ending in (', "more": 1', "]", ",", crew)),
         *('{"number": 2}', '{"people": []}', '{"number": null, "people": []}', '{"number": 1, "people": null}'),
         *(f'{{"number": {number}, "people": []}}' for number in ('"2"', "2.5", "true", "[2]", "9" * 20, "0", "-1")),
         *(f'{{"number": 1, "people": {people}}}' for people in ("{}", '"Ana"', '["Ana"]', "[null]", "[[]]", "[{}]")),
