@@ -61,7 +61,9 @@ def _choose_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     pairs = pa.array(np.column_stack([sequence[:-1], sequence[1:]]).view(np.uint64).ravel()).dictionary_encode()
     codes = pairs.indices.to_numpy().astype(np.int64)
     counts = np.bincount(codes)
-    priority = np.pad((counts << 32 | np.arange(len(counts))).take(codes), 1)
+    # Ties go by lot. In order of appearance, only one pair of a repeated passage could win in each pass.
+    lots = np.arange(len(counts), dtype=np.uint32) * np.uint32(0x9E3779B1)
+    priority = np.pad((counts << 32 | lots).take(codes), 1)
     own = priority[1:-1]
     places = without_overlaps(np.flatnonzero((own >= MIN_USES << 32) & (own >= priority[:-2]) & (own >= priority[2:])))
     codes = codes.take(places)
