@@ -140,7 +140,7 @@ class _Decoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> BatchEncoder:
+def batch_encoder(path: str) -> BatchEncoder:
     encoder = _Encoder(read_definition(path))
     return BatchEncoder(encoder, encoder.by_word)
 
@@ -174,7 +174,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     path = _supported_file(tokenizer_path)
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        ids, offsets = _encoder(path)(texts)
+        ids, offsets = batch_encoder(path)(texts)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view(np.int32))
 
     return docs.withColumn("ids", batch_column(ids_of, "array<int>", "text"))

@@ -37,6 +37,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _UNSEEN_TAGS = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPH_TAGS = _HEADINGS | frozenset("blockquote li ol p pre ul".split())
 
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -86,9 +87,15 @@ def _region(tag: str, attributes: dict[str, str | None], around: int) -> int:
     return ARTICLE if any(map(_ARTICLE_NAME.fullmatch, [tag, *names])) else around
 
 
-def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    return tag in _UNSEEN_TAGS or "hidden" in attributes or "display:none" in style
+def _child(around: _Element, tag: str, attributes: dict[str, str | None], number: int) -> _Element:
+    if tag in _UNSEEN_TAGS:
+        return _Element(tag, unseen=True)
+    region, style = _region(tag, attributes, around.region), (attributes.get("style") or "").replace(" ", "").lower()
+    unseen = around.unseen or "hidden" in attributes or "display:none" in style
+    if tag in _BLOCK_TAGS:
+        return _Element(tag, tag, around.container if tag in _PARAGRAPH_TAGS else number, region, unseen)
+    # Furniture in the middle of a block can't be judged apart from it, so it is left out here.
+    return _Element(tag, around.block_tag, around.container, region, unseen or region == FURNITURE != around.region)
 
 
 class _BlockParser(HTMLParser):
@@ -104,37 +111,29 @@ class _BlockParser(HTMLParser):
             words = "".join(self._parts).split()
             text = " ".join(words)
             stop_words = sum(map(STOP_WORDS.__contains__, text.lower().replace(",", "").replace(".", "").split()))
-            heading = element.block_tag in _HEADINGS
-            self.blocks.append((text, len(words), stop_words, self._link_chars, element.region, heading, element.container))
+            marks = element.region, element.block_tag in _HEADINGS, element.container
+            self.blocks.append((text, len(words), stop_words, self._link_chars, *marks))
         self._parts, self._link_chars, self._first_text_in = [], 0, None
 
+    def _break_line(self) -> None:
+        """One line break is white space, and two in a row part paragraphs."""
+        self._parts.append(" ")
+        if self._after_break:
+            self._end_block()
+        self._after_break = True
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            # One line break is white space, and two in a row part paragraphs.
-            self._end_block() if self._after_break else self._parts.append(" ")
-            self._after_break = True
-        is_block = tag in _BLOCK_TAGS
-        if is_block and not self._open[-1].unseen:
+            self._break_line()
+        if tag in _BLOCK_TAGS:
             if (unclosed := self._open[-1].block_tag) == "p" or unclosed in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(unclosed)
-            self._end_block()
-        if tag in _VOID_TAGS:
-            return
-        around, attributes = self._open[-1], dict(attrs)
-        region = _region(tag, attributes, around.region)
-        inline_furniture = not is_block and region == FURNITURE != around.region
-        holds_paragraphs = is_block and tag not in ("p", "ul", "ol", "li", "blockquote", "pre") and tag not in _HEADINGS
-        self._elements += 1
-        self._open_tags[tag] += 1
-        self._open.append(
-            _Element(
-                tag,
-                tag if is_block else around.block_tag,
-                self._elements if holds_paragraphs else around.container,
-                region,
-                around.unseen or inline_furniture or _is_unseen(tag, attributes),
-            )
-        )
+            if not self._open[-1].unseen:
+                self._end_block()
+        if tag not in _VOID_TAGS:
+            self._elements += 1
+            self._open_tags[tag] += 1
+            self._open.append(_child(self._open[-1], tag, dict(attrs), self._elements))
 
     def handle_endtag(self, tag: str) -> None:
         """Close the element, and whatever was left open inside it. A stray end tag closes nothing."""

@@ -30,6 +30,9 @@ GRADES = (4.0, 7.0, 12.0, 30.0)
 
 MAX_TERMS = 50_000
 
+# Each different word with a stem is a sighting of it, but no single document can make a stem more than weak evidence.
+_SIGHTINGS_PER_DOCUMENT = 3
+
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…"
 _END_OF_WORD = " "
 
@@ -62,16 +65,22 @@ class Lexicon:
         return np.append(self.grades, 0)[found].reshape(len(STEM_LETTERS) + 1, -1).max(axis=0)
 
 
-def _count_documents(batch: pa.RecordBatch, folds: int) -> dict:
-    """For each term of a batch, the number of clean and of toxic documents that have it in every fold."""
+def _count_sightings(batch: pa.RecordBatch, folds: int) -> dict:
+    """For each term of a batch, its sightings in the clean and in the toxic documents of every fold."""
     words = Words(batch["text"])
-    terms = _terms(bare(words.distinct)).dictionary_encode(null_encoding="encode")
-    codes = terms.indices.to_numpy().astype(np.int64).reshape(len(STEM_LETTERS) + 1, -1)
-    pairs = pc.unique(pa.array((codes[:, words.codes] * len(batch) + words.owners).ravel())).to_numpy()
+    forms = bare(words.distinct).dictionary_encode()
+    terms = _terms(forms.dictionary).dictionary_encode(null_encoding="encode")
+    terms_of_form = terms.indices.to_numpy().astype(np.int64).reshape(len(STEM_LETTERS) + 1, -1)
+
+    used = forms.indices.to_numpy().astype(np.int64)[words.codes] * len(batch) + words.owners
+    form, owner = np.divmod(pc.unique(used).to_numpy(), len(batch))
+    pairs, sightings = np.unique(terms_of_form[:, form] * len(batch) + owner, return_counts=True)
     term, owner = np.divmod(pairs, len(batch))
+
+    counts = np.zeros((2 * folds, len(terms.dictionary)), np.int64)
     kinds = batch["label"].to_numpy() * folds + batch["fold"].to_numpy()
-    counts = np.bincount(kinds[owner] * len(terms.dictionary) + term, minlength=2 * folds * len(terms.dictionary))
-    return {"term": terms.dictionary} | dict(zip(_count_names(folds), counts.reshape(2 * folds, -1), strict=True))
+    np.add.at(counts, (kinds[owner], term), np.minimum(sightings, _SIGHTINGS_PER_DOCUMENT))
+    return {"term": terms.dictionary} | dict(zip(_count_names(folds), counts, strict=True))
 
 
 def _count_names(folds: int) -> list[str]:
@@ -79,7 +88,7 @@ def _count_names(folds: int) -> list[str]:
 
 
 def _evidence(folds: list[int], toxic_share: float) -> Column:
-    """How badly chance explains a term's toxic documents in those folds. It must be in toxic ones mostly."""
+    """How badly chance explains a term's sightings in those folds. Most of them must be in toxic documents."""
     clean, toxic = (sum(F.col(f"{kind}_{fold}") for fold in folds) for kind in ("clean", "toxic"))
     surprise = [
         F.when(count > 0, count * F.ln(count / (clean + toxic) / share)).otherwise(0.0)
@@ -96,7 +105,7 @@ def learn_lexicons(examples: DataFrame, folds: int, toxic_share: float) -> tuple
     """
     names = _count_names(folds)
     schema = ", ".join(["term string", *(f"{name} long" for name in names)])
-    counts = map_batches(examples.select("text", "label", "fold"), partial(_count_documents, folds=folds), schema)
+    counts = map_batches(examples.select("text", "label", "fold"), partial(_count_sightings, folds=folds), schema)
     counts = counts.dropna().groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
     subsets = [[fold for fold in range(folds) if fold != left_out] for left_out in (None, *range(folds))]
     weighed = counts.select("term", F.array(*(_evidence(subset, toxic_share) for subset in subsets)).alias("evidence"))

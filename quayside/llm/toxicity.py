@@ -150,7 +150,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     """
     chunks = 8
     signatures = examples.select("doc_id", F.slice(minhash.sketch("text", 3)["signature"], 1, chunks).alias("chunks"))
-    firsts = signatures.select("doc_id", F.posexplode("chunks")).groupBy("pos", "col").agg(F.min("doc_id").alias("doc_id"))
+    holders = signatures.select("doc_id", F.posexplode("chunks")).groupBy("pos", "col")
+    firsts = holders.agg(F.min("doc_id").alias("doc_id"))
     originals = firsts.groupBy("doc_id").count().where(F.col("count") >= chunks)
     return examples.join(F.broadcast(store(originals, "original-examples")), "doc_id", "left_semi")
 
@@ -178,11 +179,12 @@ def train(
     # Boosting takes hundreds of tiny jobs, which a single sorted partition makes quick and repeatable.
     table = reduce(DataFrame.union, folds).drop("text").repartition(1).sortWithinPartitions("doc_id")
     table = store(table, "example-features").coalesce(1).withColumn("features", array_to_vector(F.col("features")))
-    boosting = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, maxBins=256, minInstancesPerNode=2, seed=0)
+    # Small trees with well-filled leaves can't single out the few documents whose label is wrong.
+    boosting = GBTClassifier(maxIter=20, maxDepth=2, stepSize=0.2, maxBins=256, minWeightFractionPerNode=0.01, seed=0)
     trees = boosting.fit(table.where("fold > 0") if table.where("fold > 0").head() else table)
 
-    # Two fixed points keep the curve rising when the calibration fold is small or has only one kind.
-    ends = docs.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("tree_score"), "id")
-    points = _with_tree_score(trees, table.where("fold = 0")).select("tree_score", "label").union(ends)
+    # A few points on the diagonal let the trees have their way wherever the calibration fold has no examples.
+    diagonal = docs.sparkSession.range(11, numPartitions=1).select(F.col("id") / 10, F.col("id") / 10)
+    points = _with_tree_score(trees, table.where("fold = 0")).select("tree_score", "label").union(diagonal)
     calibration = IsotonicRegression(featuresCol="tree_score", predictionCol="calibrated").fit(points)
     return ToxicityModel(toxic_share, insults, lexicon, trees, calibration)
