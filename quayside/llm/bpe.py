@@ -18,24 +18,26 @@ from pyspark.sql import DataFrame
 
 from quayside.llm.arrays import as_list, cut_bytes, flatten_bytes, offsets_of, owners_of, without_overlaps
 from quayside.llm.tasks import batch_column
-from quayside.llm.tokens import ID_TYPE, WORD_PIECES, BatchEncoder, read_definition, tokenizer_file, works_by_word
+from quayside.llm.tokens import (
+    ID_TYPE,
+    WORD_PIECES,
+    BatchEncoder,
+    byte_characters,
+    read_definition,
+    tokenizer_file,
+    works_by_word,
+)
 
 # The pieces of a byte-level tokenizer, which keeps a space with the word that follows it.
 _BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 
 
-def _byte_characters() -> list[str]:
-    """How vocabularies spell each byte: visible Latin-1 as itself, the rest as the characters from U+0100 on."""
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
-    return [chr(256 + hidden.index(byte)) if byte in hidden else chr(byte) for byte in range(256)]
-
-
 class _Merges:
     """A vocabulary's merges, ready to be applied to many pieces at once."""
 
     def __init__(self, model: dict):
-        vocabulary, suffix, characters = model["vocab"], model["end_of_word_suffix"] or "", _byte_characters()
+        vocabulary, suffix, characters = model["vocab"], model["end_of_word_suffix"] or "", byte_characters()
         self._inner_bytes = np.array([vocabulary[character] for character in characters])
         self._last_bytes = np.array([vocabulary[character + suffix] for character in characters])
 
@@ -120,7 +122,7 @@ class _Decoder:
         self._restores_bytes = definition["decoder"] is not None
         tokens = {number: token for token, number in definition["model"]["vocab"].items()}
         tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
-        bytes_of = {character: byte for byte, character in enumerate(_byte_characters())}
+        bytes_of = {character: byte for byte, character in enumerate(byte_characters())}
         spellings: list[bytes | None] = [None] * (max(tokens) + 1)
         for number, token in tokens.items():
             restorable = self._restores_bytes and all(character in bytes_of for character in token)

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 
-from quayside.llm.arrays import offsets_of, without_overlaps
+from quayside.llm.arrays import offsets_of, scramble, without_overlaps
 from quayside.llm.tokens import ID_TYPE
 
 # A rule is stored as two symbols and a length, so it pays from its fourth use.
@@ -53,36 +52,47 @@ class Grammar:
         return ids[start - origin : stop - origin]
 
 
-def _choose_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs worth a rule, the places at which to replace them, and which of them each place has.
+def _frequent_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that occur often enough, rarest first, and for each place the number of its pair, or -1."""
+    bits = len(sequence).bit_length()
+    pairs_and_places = np.sort((sequence[:-1] * symbols + sequence[1:]) << bits | np.arange(len(sequence) - 1))
+    pairs = pairs_and_places >> bits
+    run_goes_on = np.pad(pairs[MIN_USES - 1 :] == pairs[: 1 - MIN_USES], 1)
+    starts, stops = np.flatnonzero(run_goes_on[1:] != run_goes_on[:-1]).reshape(-1, 2).T
+    counts = stops - starts + MIN_USES - 1
+
+    # Ties go by lot. In any regular order, only one pair of a repeated passage might win in each pass.
+    order = np.lexsort([scramble(starts.astype(np.uint64)), counts])
+    starts, counts = starts[order], counts[order]
+    entries = np.repeat(starts - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
+    numbers = np.full(len(pairs), -1, np.int32)
+    numbers[pairs_and_places.take(entries) & (1 << bits) - 1] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    return np.column_stack(np.divmod(pairs[starts], symbols)), numbers
+
+
+def _replace_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shortened sequence, and the pairs that its new symbols stand for.
 
     Where two pairs overlap, the more frequent one is taken, as if pairs were replaced one by one.
     """
-    pairs = pa.array(np.column_stack([sequence[:-1], sequence[1:]]).view(np.uint64).ravel()).dictionary_encode()
-    codes = pairs.indices.to_numpy().astype(np.int64)
-    counts = np.bincount(codes)
-    # Ties go by lot. In order of appearance, only one pair of a repeated passage could win in each pass.
-    lots = np.arange(len(counts), dtype=np.uint32) * np.uint32(0x9E3779B1)
-    priority = np.pad((counts << 32 | lots).take(codes), 1)
-    own = priority[1:-1]
-    places = without_overlaps(np.flatnonzero((own >= MIN_USES << 32) & (own >= priority[:-2]) & (own >= priority[2:])))
-    codes = codes.take(places)
-    pays = np.bincount(codes, minlength=len(counts)) >= MIN_USES
-    taken = np.flatnonzero(pays.take(codes))
-    chosen = pairs.dictionary.to_numpy()[pays].view(ID_TYPE).reshape(-1, 2)
-    return chosen, places.take(taken), (np.cumsum(pays) - 1).take(codes.take(taken))
+    pairs, numbers = _frequent_pairs(sequence, symbols)
+    around = np.pad(numbers, 1)
+    places = without_overlaps(np.flatnonzero((numbers >= 0) & (numbers >= around[:-2]) & (numbers >= around[2:])))
+    numbers = numbers.take(places)
+    pays = np.bincount(numbers, minlength=len(pairs)) >= MIN_USES
+    taken = np.flatnonzero(pays.take(numbers))
+    places, sequence = places.take(taken), sequence.copy()
+    sequence[places], sequence[places + 1] = (symbols + np.cumsum(pays) - 1).take(numbers.take(taken)), -1
+    return sequence.take(np.flatnonzero(sequence >= 0)), pairs[pays]
 
 
 def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs by rules, all that don't overlap in one pass, and repeat on the result."""
-    sequence, first_rule = ids.astype(ID_TYPE), int(ids.max(initial=0)) + 1
-    rules, symbol_lengths = np.empty((0, 2), ID_TYPE), np.ones(first_rule, np.int64)
-    gain = 1.0
-    while gain >= MIN_GAIN and len(sequence) > 1:
-        pairs, places, numbers = _choose_pairs(sequence)
-        gain = len(places) / len(sequence)
-        sequence[places] = len(symbol_lengths) + numbers
-        sequence = np.delete(sequence, places + 1)
-        rules = np.concatenate([rules, pairs])
-        symbol_lengths = np.concatenate([symbol_lengths, symbol_lengths[pairs].sum(axis=1)])
-    return Grammar(first_rule, rules[:, 0], rules[:, 1], symbol_lengths[first_rule:], sequence)
+    sequence, first_rule = ids.astype(np.int64), int(ids.max(initial=0)) + 1
+    rules, lengths, gain = np.empty((0, 2), np.int64), np.ones(first_rule, np.int64), 1.0
+    # A pair and its place are sorted as one number, which they must fit.
+    while gain >= MIN_GAIN and len(sequence) > MIN_USES and len(lengths) ** 2 * len(sequence) < 1 << 62:
+        shorter, pairs = _replace_pairs(sequence, len(lengths))
+        sequence, gain = shorter, 1 - len(shorter) / len(sequence)
+        rules, lengths = np.concatenate([rules, pairs]), np.concatenate([lengths, lengths[pairs].sum(axis=1)])
+    return Grammar(first_rule, rules[:, 0], rules[:, 1], lengths[first_rule:], sequence)

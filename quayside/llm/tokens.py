@@ -9,6 +9,7 @@ import json
 import os
 import re
 import string
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -40,7 +41,7 @@ _WORD_PRETOKENIZERS = [
 ]
 
 # The letters of Latin-1, none of which is changed into anything but a letter by those steps.
-_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PLAIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def tokenizer_file(path: str | None) -> str:
@@ -52,6 +53,12 @@ def read_definition(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def byte_characters() -> list[str]:
+    """How vocabularies spell each byte: visible Latin-1 as itself, the rest as the characters from U+0100 on."""
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    return [chr(256 + hidden.index(byte)) if byte in hidden else chr(byte) for byte in range(256)]
+
+
 def works_by_word(definition: dict) -> bool:
     """Whether a text's ids are those of its words, one after the other, whatever their case."""
     return (
@@ -65,7 +72,7 @@ def _letters_and_signs(words: pa.Array) -> pa.Array:
     """Two parts for each word: "Port," gives "port" and ",". Any less plain word gives itself and nothing."""
     data, offsets = flatten_bytes(words)
     letters = pc.ascii_rtrim(words, string.punctuation)
-    plain = pc.match_substring_regex(letters, _PLAIN_LETTERS).to_numpy(zero_copy_only=False)
+    plain = pc.match_substring_regex(letters, f"^{_PLAIN_LETTERS.pattern}$").to_numpy(zero_copy_only=False)
     cuts = np.repeat(offsets, 2)[1:]
     cuts[1::2] = np.where(plain, offsets[:-1] + pc.binary_length(letters).to_numpy(), offsets[1:])
     parts = cut_bytes(data, cuts).view(pa.string())
@@ -96,33 +103,36 @@ class BatchEncoder:
 
     def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         parts = _letters_and_signs(words.distinct).dictionary_encode()
-        data, offsets = flatten_bytes(self._recall(as_list(parts.dictionary)).take(parts.indices))
+        data, offsets = flatten_bytes(self._recall(parts.dictionary).take(parts.indices))
         data, offsets = flatten_bytes(cut_bytes(data, offsets[::2]).take(words.codes))
         return data, offsets[words.offsets]
 
-    def _recall(self, parts: list[str]) -> pa.Array:
+    def _recall(self, parts: pa.Array) -> pa.Array:
         remembered = self._remembered
         if len(remembered) > REMEMBERED_WORDS:
             remembered.clear()
-        new = [part for part in parts if part not in remembered]
-        remembered.update(zip(new, self._encode(new), strict=True))
-        return pa.array([remembered[part] for part in parts], pa.binary())
+        known = pa.array(list(map(remembered.get, as_list(parts))), pa.binary())
+        new = as_list(parts.filter(known.is_null()))
+        new_ids = self._encode(new)
+        remembered.update(zip(new, new_ids, strict=True))
+        return pc.replace_with_mask(known, known.is_null(), pa.array(new_ids, pa.binary()))
 
 
 @lru_cache(maxsize=1)
 def library_encoder(path: str) -> BatchEncoder:
     """The encoder of a tokenizer file, without truncation, padding or added special tokens."""
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    by_word, model, spelling = works_by_word(read_definition(path)), tokenizer.model, byte_characters()
+
+    def ids_of(text: str) -> list[int]:
+        if by_word and _PLAIN_LETTERS.fullmatch(text):
+            # Such a word is one piece, and the library would spend most of its time on finding that out.
+            return [token.id for token in model.tokenize(text.lower().encode().decode("latin-1").translate(spelling))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(strings: list[str]) -> list[bytes]:
-        # The library's results are large objects, so only a few exist at a time.
-        groups = (strings[start : start + 256] for start in range(0, len(strings), 256))
-        ids = [found.ids for group in groups for found in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
-        lists = pa.array(ids, pa.large_list(pa.uint32()))
-        return as_list(cut_bytes(lists.values.to_numpy(), lists.offsets.to_numpy()))
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(ids_of, strings)]
 
-    return BatchEncoder(encode, works_by_word(read_definition(path)))
+    return BatchEncoder(encode, by_word)
