@@ -8,12 +8,11 @@ or a line to itself, so those are looked up too, each in its entirety.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.license_catalogue import CATEGORIES, LICENSES, built_in_catalogue
+from quayside.llm.license_catalogue import ALL_RIGHTS_RESERVED, CATEGORIES, LICENSES, built_in_catalogue
 from quayside.operators.joins import lookup
 from quayside.session import store
 
@@ -69,6 +68,13 @@ def known_digests(catalogue: DataFrame) -> DataFrame:
     )
 
 
+def _strictest_category(licenses: str) -> Column:
+    places = [CATEGORIES.index(category) for category, *_ in LICENSES.values()]
+    place_of, unclassified = F.map_from_arrays(F.lit(list(LICENSES)), F.lit(places)), CATEGORIES.index("unclassified")
+    strictest = F.array_max(F.transform(licenses, lambda name: F.coalesce(place_of[name], F.lit(unclassified))))
+    return F.get(F.lit(list(CATEGORIES)), strictest)
+
+
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """For each ``doc_id``, its sorted ``licenses``, the strictest ``category`` among them, and whether it
     ``is_license_text`` from beginning to end.
@@ -89,12 +95,9 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     known = store(known_digests(catalogue.select("license_id", "text")), "license-digests")
     matches = lookup(digests, known, "digest", check_unique=False)
 
-    found = F.col("license_id").isNotNull()
-    places = ((name, CATEGORIES.index(category)) for name, (category, *_) in LICENSES.items())
-    place = F.create_map(*map(F.lit, chain.from_iterable(places)))[F.col("license_id")]
-    strictest = F.max(F.when(found, F.coalesce(place, F.lit(CATEGORIES.index("unclassified")))))
-    return matches.groupBy("doc_id").agg(
-        F.array_sort(F.collect_set("license_id")).alias("licenses"),
-        F.get(F.lit(list(CATEGORIES)), strictest).alias("category"),
-        F.bool_or(found & F.col("entire")).alias("is_license_text"),
-    )
+    stated = F.array_sort(F.collect_set("license_id"))
+    # Reserving all rights is a formality where a licence goes on to grant them.
+    licenses = F.when(F.size(stated) > 1, F.array_remove(stated, ALL_RIGHTS_RESERVED)).otherwise(stated)
+    is_license_text = F.bool_or(F.col("license_id").isNotNull() & F.col("entire"))
+    found = matches.groupBy("doc_id").agg(licenses.alias("licenses"), is_license_text.alias("is_license_text"))
+    return found.select("doc_id", "licenses", _strictest_category("licenses").alias("category"), "is_license_text")
