@@ -12,12 +12,15 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def is_json_object(body: Column) -> Column:
     """Whether ``body`` is one complete JSON object and nothing else.
 
-    Spark stops reading at the end of the first value. So the body is put into a list inside an envelope,
-    where text after the object either lengthens the list or keeps the reader from the closing key.
+    Spark stops reading at the end of the first value. So the body is put into a list, followed by a
+    marker that is only read as the second element if the body is exactly one value. The marker is
+    the body's own digest, which no body can contain.
     """
-    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, "bodies array<struct<>>, closed boolean", _STANDARD_JSON)
-    return parsed.eqNullSafe(F.struct(F.array(F.struct()).alias("bodies"), F.lit(True).alias("closed")))
+    digest = F.sha2(body, 256)
+    listed = F.concat(F.lit("["), body, F.lit(',{"_end":"'), digest, F.lit('"}]'))
+    parsed = F.from_json(listed, "array<struct<_end: string>>", _STANDARD_JSON)
+    marks = F.transform(parsed, lambda value, place: F.when(place > 0, value["_end"]).when(value.isNotNull(), "object"))
+    return marks.eqNullSafe(F.array(F.lit("object"), digest))
 
 
 def extract_json(body: Column, schema: StructType) -> Column:

@@ -39,7 +39,7 @@ def contains_word(text: Column, word: str) -> Column:
     Spark has no Unicode decomposition, so each letter of the word stands for all its accented forms.
     """
     letters = "".join(f"[{re.escape(_spellings().get(char, char))}]" for char in _fold(word))
-    return F.regexp_replace(text, r"\p{M}", "").rlike(rf"(?<![\p{{L}}\p{{N}}]){letters}(?![\p{{L}}\p{{N}}])")
+    return F.regexp_replace(text, r"\p{M}", "").rlike(rf"(?<![\p{{L}}0-9]){letters}(?![\p{{L}}0-9])")
 
 
 def clean_description(description: Column) -> Column:

@@ -78,7 +78,7 @@ WITH {TOTALS},
 matching AS (
     SELECT codigo_ncm FROM ncm_codes
     WHERE regexp_full_match(codigo_ncm, '[0-9]{{2,8}}')
-      AND regexp_matches(lower(strip_accents(descricao_ncm)), '(^|[^\\pL\\pN])oleo($|[^\\pL\\pN])')
+      AND regexp_matches(lower(strip_accents(descricao_ncm)), '(^|[^\\pL0-9])oleo($|[^\\pL0-9])')
 )
 SELECT year, state, count(*) AS product_count, sum(value_usd) / 1e6 AS total_usd_millions
 FROM totals SEMI JOIN matching ON starts_with(ncm_code, codigo_ncm)
