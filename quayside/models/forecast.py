@@ -35,10 +35,10 @@ def _product_years(records: DataFrame, *more_sums: Column) -> DataFrame:
 
 
 def forecast_next_year(records: DataFrame, last_year: int, min_history: int = 3) -> DataFrame:
-    """Forecast ``last_year + 1`` for the products that have a total in ``last_year``.
+    """Forecast ``last_year + 1`` for the products that have a total in ``last_year`` and ``min_history`` in all.
 
-    Later records only fill ``actual_usd``. The model learns the change from a year to the next, so
-    without examples it falls back on repeating the last total.
+    Later records only fill ``actual_usd``. The model learns the change from a year to the next, on
+    every such pair of years. Without any, it falls back on repeating the last total.
     """
     so_far = Window.partitionBy(*_PRODUCT).orderBy("year")
     recent = so_far.rangeBetween(-2, 0)
@@ -59,12 +59,11 @@ def forecast_next_year(records: DataFrame, last_year: int, min_history: int = 3)
     panel = materialize(
         _product_years(records.where(F.col("year") <= last_year + 1))
         .withColumns({**features, "history": F.count("*").over(so_far), "actual_usd": next_usd})
-        .where(F.col("history") >= min_history)
     )
     examples = panel.where((F.col("year") < last_year) & F.col("actual_usd").isNotNull())
     examples = examples.withColumn("change", F.ln(F.col("actual_usd") / F.col("value_usd")))
     change = fit_linear(examples, list(features), "change", baseline=F.lit(0.0))
-    return gold.filter_year(panel, last_year).select(
+    return gold.filter_year(panel.where(F.col("history") >= min_history), last_year).select(
         "ncm_code",
         F.col("value_usd").alias("last_usd"),
         "actual_usd",

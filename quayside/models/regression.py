@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -9,8 +10,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 RIDGE = 0.01
-MIN_EXAMPLES_PER_FEATURE = 5
 
 # An example that the fit so far misses by more than this counts for less in the next one.
 FULL_WEIGHT_ERROR = 0.5
@@ -18,16 +20,18 @@ FITS = 2
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str, baseline: Column) -> Column:
-    """The fitted line as an expression over ``features``, or ``baseline`` if examples are too few.
+    """The fitted line as an expression over ``features``, or with a warning ``baseline`` if there is no example.
 
     A few erratic series would dominate plain least squares, so the examples are reweighted as in
     Huber's estimator, starting from the baseline's errors. Each fit solves the normal equations,
-    which take one pass and give the same answer on every run.
+    which take one pass and give the same answer on every run. The fewer the examples, the stronger the ridge.
     """
-    if examples.count() < MIN_EXAMPLES_PER_FEATURE * len(features):
+    if not (count := examples.count()):
+        log.warning("there is no example to learn %s from, so the baseline stands in for a model", label)
         return baseline
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    regression = LinearRegression(labelCol=label, weightCol="weight", solver="normal", regParam=RIDGE)
+    ridge = max(RIDGE, len(features) / count)
+    regression = LinearRegression(labelCol=label, weightCol="weight", solver="normal", regParam=ridge)
     line = baseline
     for _ in range(FITS):
         weight = FULL_WEIGHT_ERROR / F.greatest(F.abs(F.col(label) - line), F.lit(FULL_WEIGHT_ERROR))

@@ -15,8 +15,8 @@ from quayside.operators.joins import join_on_keys
 # Benford's law: how often each digit comes first in amounts that span several orders of magnitude.
 FIRST_DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
 
-# A group departs from the law if it is large enough for the chi-square test, fails that test at the
-# 1% level, and is off by enough to matter. In a very large group, any trifle would fail the test.
+# A group departs from the law if it fails the chi-square test at the 1% level and is off by enough to
+# matter; in a very large group, any trifle would fail. A group too small for the test gets no verdict.
 MIN_SCREENED_RECORDS = 110
 CHI_SQUARE_LIMIT = 20.09
 MEAN_DEVIATION_LIMIT = 0.015
@@ -37,12 +37,8 @@ def screen_first_digits(records: DataFrame, groups: Sequence[str]) -> DataFrame:
             "mean_deviation": sum(F.abs(gap) for gap, _ in gaps) / len(gaps),
         }
     )
-    departs = (
-        (F.col("record_count") >= MIN_SCREENED_RECORDS)
-        & (F.col("chi_square") > CHI_SQUARE_LIMIT)
-        & (F.col("mean_deviation") > MEAN_DEVIATION_LIMIT)
-    )
-    return tested.withColumn("departs", departs).drop("seen")
+    departs = (F.col("chi_square") > CHI_SQUARE_LIMIT) & (F.col("mean_deviation") > MEAN_DEVIATION_LIMIT)
+    return tested.withColumn("departs", F.when(F.col("record_count") >= MIN_SCREENED_RECORDS, departs)).drop("seen")
 
 
 def _traits() -> dict[str, Column]:

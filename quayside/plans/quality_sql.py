@@ -103,6 +103,6 @@ WITH digits AS (
 )
 SELECT year, co_urf, record_count, whole_thousands_share, sum((seen - expected) ** 2 / expected) AS chi_square,
        avg(abs(seen - expected)) / record_count AS mean_deviation,
-       record_count >= 110 AND chi_square > 20.09 AND mean_deviation > 0.015 AS departs
+       CASE WHEN record_count >= 110 THEN chi_square > 20.09 AND mean_deviation > 0.015 END AS departs
 FROM digits GROUP BY year, co_urf, record_count, whole_thousands_share
 """

@@ -95,7 +95,7 @@ def test_evenly_spread_amounts_depart_from_the_first_digit_law(spark, inputs):
     invented = [record(2025, 1000 * (1 + step % 9), office="invented") for step in range(400)]
     too_few = [record(2025, 9, office="small")] * 20
     screened = quality.first_digit_screen(spark, inputs(import_records=natural + invented + too_few))
-    assert rows_of(screened, "co_urf", "departs") == [("invented", True), ("natural", False), ("small", False)]
+    assert rows_of(screened, "co_urf", "departs") == [("invented", True), ("natural", False), ("small", None)]
 
 
 def test_redelivery_is_compared_by_content_with_the_last_sound_file(spark, inputs):
