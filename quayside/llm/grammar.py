@@ -65,8 +65,8 @@ def _frequent_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.
     order = np.lexsort([scramble(starts.astype(np.uint64)), counts])
     starts, counts = starts[order], counts[order]
     entries = np.repeat(starts - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
-    numbers = np.full(len(pairs), -1, np.int32)
-    numbers[pairs_and_places.take(entries) & (1 << bits) - 1] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    places, numbers = pairs_and_places.take(entries) & ((1 << bits) - 1), np.full(len(pairs), -1, np.int32)
+    numbers[places] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     return np.column_stack(np.divmod(pairs[starts], symbols)), numbers
 
 

@@ -53,10 +53,11 @@ def _mark(place: Column, good: Column, parent: Column) -> Column:
 
 def _decided(blocks: Column, labels: Column, in_article: Column) -> Column:
     """The decided blocks, between the two ends. The ends of an article count as good, those of a page as bad."""
-    marks = F.transform(
-        F.arrays_zip(labels.alias("label"), blocks["parent"].alias("parent")),
-        lambda block, place: F.when(block["label"].isin(GOOD, BAD), _mark(place, block["label"] == GOOD, block["parent"])),
-    )
+
+    def mark(block: Column, place: Column) -> Column:
+        return F.when(block["label"].isin(GOOD, BAD), _mark(place, block["label"] == GOOD, block["parent"]))
+
+    marks = F.transform(F.arrays_zip(labels.alias("label"), blocks["parent"].alias("parent")), mark)
     first, last = (F.array(_mark(place, in_article, F.lit(-1))) for place in (F.lit(-1), F.size(blocks)))
     return F.concat(first, F.array_compact(marks), last)
 

@@ -58,7 +58,7 @@ def digest(lines: Column) -> Column:
 
 
 def known_digests(catalogue: DataFrame) -> DataFrame:
-    """A ``license_id`` for each ``digest`` of a catalogue. Of licences with equal wording, the first id stands for all."""
+    """A ``license_id`` for each ``digest`` of a catalogue. Licences with equal wording take the first id."""
     texts = catalogue.dropna().select("license_id", F.explode(F.array("text", F.regexp_replace("text", _TITLE, ""))))
     wordings = texts.select("license_id", canonical_lines(F.col("col")).alias("lines"))
     return (

@@ -109,7 +109,8 @@ def _links_between_groups(
     known = known.select("doc_id", "home", "weight", F.coalesce("root", "doc_id").alias("group"))
     weights = known.groupBy("group").agg((4 * F.sum("weight") >= likeness.block_shingles).alias("large"))
     cell = F.struct("large", F.when(F.col("large"), F.col("group")).otherwise(F.col("home")).alias("id"))
-    placed = buckets.join(known.join(weights, "group").select("doc_id", "group", "weight", cell.alias("cell")), "doc_id")
+    cells = known.join(weights, "group").select("doc_id", "group", "weight", cell.alias("cell"))
+    placed = buckets.join(cells, "doc_id")
     mixed = placed.groupBy("key").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
     undecided = store(placed.join(mixed, "key", "left_semi"), "undecided")
 

@@ -117,7 +117,7 @@ def pack(docs: DataFrame, end_id: int, window: int = WINDOW, tokenizer_path: str
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """A row per sequence: ``window`` binary ``ids``, and its pieces' ``doc_ids`` and ``lengths`` for the attention mask."""
+    """A row per sequence: ``window`` binary ``ids``, and its pieces' ``doc_ids`` and ``lengths`` for masking."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, window * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))

@@ -2,7 +2,7 @@
 
 from quayside.llm.html_text import extract_main_text
 
-LONG = "The harbour of the town was full of ships, and it is said that this was the busiest day in all of the year. " * 2
+LONG = "The harbour of the town was full of ships, and it is said that this was the busiest day of all the year. " * 2
 LONG = LONG.strip()
 MEDIUM = "This is a sentence of middling length that has some of the words which are common in prose."
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(4)) + "</ul>"
@@ -31,7 +31,7 @@ PAGES = {
     "<article><p><b>Un<i>closed</i><br><p> a &amp;\n b&nbsp;&#233; &lt;p&gt;<br>c<br> <br>d</article></div>after": (
         "Unclosed\na & b é <p> c\nd"
     ),
-    "<main><script>a='</p><p>b'</script><style>p{}</style><!-- <p>c --><p hidden>d<p>e<![if x]>f<button>g</button>": "ef",
+    "<main><script>a='</p><p>b'</script><style>p{}</style><!-- <p>c --><p hidden>d<p>e<![if x]>f<button>g": "ef",
     "<article>" + "<div>" * 5000 + "<p>deep" * 20_000: "\n".join(["deep"] * 20_000),
 }
 

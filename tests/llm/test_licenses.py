@@ -22,6 +22,7 @@ def scan(spark, rows, catalogue=None):
 def test_form_is_ignored_and_wording_is_not(spark):
     mit, bsd = wording("MIT"), wording("BSD-3-Clause")
     respelled = mit.replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS").replace(" and ", " & ")
+    file_header = textwrap.indent(wording("MPL-2.0").replace("https", "http"), "# ")
     cases = {
         f"MIT License\n\nCopyright (c) 2020 Ada Example\n\n{mit}": (["MIT"], "permissive", True),
         textwrap.indent("© 2019-2021 Example Ltd\n" + textwrap.fill(respelled.upper(), 500), " * "): (
@@ -43,7 +44,7 @@ def test_form_is_ignored_and_wording_is_not(spark):
             "non-commercial",
             False,
         ),
-        textwrap.indent(wording("MPL-2.0").replace("https", "http"), "# ") + "\nx = 1": (["MPL-2.0"], "copyleft", False),
+        f"{file_header}\nx = 1": (["MPL-2.0"], "copyleft", False),
         "// SPDX-License-Identifier: GPL-2.0-only\nint x;": (["GPL-2.0"], "copyleft", False),
         "A story.\nCopyright 2020 Example. All rights reserved.": ([ALL_RIGHTS_RESERVED], "proprietary", False),
     } | dict.fromkeys([*ODD_TEXTS, "-" * 100_000], NOTHING)

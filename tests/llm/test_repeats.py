@@ -35,7 +35,8 @@ def test_passages_of_just_a_window_are_found_at_every_shift(spark, window):
     chance, texts = random.Random(window), [*ODD_TEXTS, prose(0, 40_000), prose(0, 30_000)]
     for shift in range(64):
         passage = prose(1000 + shift, window + chance.choice([-1, 0, 0, 1]))
-        texts += [f"{prose(2000 + shift, chance.randint(0, 40))} {passage}", f"{prose(3000 + shift, shift)}\n{passage} end"]
+        texts.append(f"{prose(2000 + shift, chance.randint(0, 40))} {passage}")
+        texts.append(f"{prose(3000 + shift, shift)}\n{passage} end")
     texts += [" ".join(chance.choices("ab", [9, 1], k=120)) for _ in range(20)]
     chance.shuffle(texts)
     rows = [*enumerate(texts), (None, texts[5]), (3, texts[3]), (3, texts[9]), (-1, "x " * 200)]
