@@ -20,6 +20,9 @@ from quayside.session import materialize
 
 AGREEMENT_RANGE = (1e-6, 0.99)
 
+# The model has a score per state and value. Brazil has 27 states, so this many means that the column is damaged.
+MAX_STATES = 1_000
+
 
 @dataclass(frozen=True)
 class StateModel:
@@ -49,7 +52,9 @@ def fit_state_model(examples: DataFrame, predictors: Sequence[str]) -> StateMode
     pairs = examples.unpivot("state", list(predictors), "predictor", "value")
     counts = materialize(pairs.groupBy("predictor", "value", "state").count())
     by_state = counts.where(F.col("predictor") == predictors[0]).groupBy("state").agg(F.sum("count"))
-    sizes = dict(sorted(by_state.collect()))
+    sizes = dict(sorted(by_state.take(MAX_STATES + 1)))
+    if len(sizes) > MAX_STATES:
+        raise ValueError(f"the records name more than {MAX_STATES} different states")
     priors = [size / sum(sizes.values()) for size in sizes.values()]
 
     count, rows = F.col("count").cast("double"), F.col("rows")
