@@ -15,6 +15,7 @@ JOB_MODULES = (
     "plans.layers",
     "plans.backfill",
     "plans.revisions",
+    "plans.provenance",
     "plans.dimension",
     "plans.quality",
     "plans.markets",

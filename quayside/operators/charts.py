@@ -13,7 +13,6 @@ from quayside.functions.money import BILLION, MILLION
 from quayside.operators import gold
 from quayside.operators.joins import join_on_keys
 from quayside.operators.ranking import largest_first, top_k
-from quayside.session import materialize
 
 RACE_SIZE = 10
 
@@ -57,12 +56,11 @@ def period_of_result(separator: str) -> Column:
     return period_label(F.min("year").over(chart), F.max("year").over(chart), separator)
 
 
-def race_frames(silver: DataFrame, k: int = RACE_SIZE) -> DataFrame:
+def race_frames(totals: DataFrame, k: int = RACE_SIZE) -> DataFrame:
     """One frame per year with its ``k`` largest states, in billions of dollars.
 
-    The state totals are stored first, or the bars and the legend would each scan all of Silver.
+    Pass stored ``totals`` per year and state, since the bars and the legend each read them.
     """
-    totals = materialize(gold.sum_dollars(silver, *gold.STATE_YEAR))
     frames = attach_category_index(reverse_top_k(top_k_per_year(totals, k)), category_index(totals))
     return frames.select(
         "year",

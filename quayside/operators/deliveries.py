@@ -87,23 +87,24 @@ def parse_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return _judge_lines(lines, deliveries).select(*lines.columns, F.inline(F.array(F.struct("fault", *values))))
 
 
-def sound_records(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The typed records among the lines. A header line fails the year rule, so it drops out too."""
-    return parse_lines(lines, deliveries).where(F.col("fault").isNull()).select(*schemas.BRONZE.names)
+def sound_records(parsed: DataFrame) -> DataFrame:
+    """The typed records among parsed lines. A header line fails the year rule, so it drops out too."""
+    return parsed.where(F.col("fault").isNull()).select(*schemas.BRONZE.names)
 
 
-def check_deliveries(deliveries: DataFrame, lines: DataFrame, lines_hold_header: bool = False) -> DataFrame:
-    """Count each delivery's faults, and give the ``refusal`` that keeps it from being loaded, if any.
+def check_deliveries(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Count each delivery's faults, and give the ``refusal`` that keeps it from being loaded, if any."""
+    return check_parsed(deliveries, _judge_lines(lines, deliveries))
+
+
+def check_parsed(deliveries: DataFrame, parsed: DataFrame, lines_hold_header: bool = False) -> DataFrame:
+    """``check_deliveries`` for lines that have their ``fault`` already.
 
     With ``lines_hold_header``, one line of each delivery is its header, which isn't held against it.
     """
-    counts = (
-        _judge_lines(lines, deliveries)
-        .groupBy("delivery_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            *(F.count_if(F.col("fault") == fault).alias(column) for fault, column in LINE_FAULTS.items()),
-        )
+    counts = parsed.groupBy("delivery_id").agg(
+        F.count("*").alias("line_count"),
+        *(F.count_if(F.col("fault") == fault).alias(column) for fault, column in LINE_FAULTS.items()),
     )
     if lines_hold_header:
         counts = counts.withColumns({column: F.col(column) - 1 for column in ("line_count", LINE_FAULTS["year"])})

@@ -7,7 +7,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside import schemas
 from quayside.functions.money import BILLION, MILLION, scale_units
 from quayside.functions.periods import MONTHS, is_calendar_month
 from quayside.operators.ranking import largest_first, rank_by_value
@@ -91,11 +90,9 @@ def product_totals(silver: DataFrame) -> DataFrame:
     )
 
 
-def state_product_ranking(silver: DataFrame, state: str | None = DEFAULT_STATE) -> DataFrame:
-    """Gold: each year's products by value, for one state or, given None, within every state."""
-    totals = product_totals(silver if state is None else filter_state(silver, state))
-    ranked = rank_by_value(totals, STATE_YEAR, "position", tie="ncm_code")
-    return ranked.withColumn("total_usd", in_millions()).select(*schemas.GOLD.names)
+def product_ranking(totals: DataFrame) -> DataFrame:
+    """Add what Gold has beyond product totals: ``total_usd`` in millions, and the ``position`` in year and state."""
+    return rank_by_value(totals, STATE_YEAR, "position", ties=["ncm_code"]).withColumn("total_usd", in_millions())
 
 
 def rank_products(totals: DataFrame) -> DataFrame:

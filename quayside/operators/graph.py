@@ -10,14 +10,23 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.session import fresh_folder
+from quayside.sources import files
 
 
-def _settle(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Store the outcome of a pass, and take the measure that tells whether another is needed."""
-    spark, observed = rows.sparkSession, Observation()
-    folder = fresh_folder(spark, "graph-pass")
-    rows.observe(observed, measure.alias("measure")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observed.get["measure"] or 0
+class _Passes:
+    """Keeps the outcome of the latest pass in the shared folder."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def settle(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+        """Store a pass in place of the one before, and take the measure that tells whether another is needed."""
+        spark, observed, before = rows.sparkSession, Observation(), self._folder
+        self._folder = fresh_folder(spark, "graph-pass")
+        rows.observe(observed, measure.alias("measure")).write.parquet(self._folder)
+        if before is not None:
+            files.remove_own_folder(spark, before)
+        return spark.read.schema(rows.schema).parquet(self._folder), observed.get["measure"] or 0
 
 
 def shortest_hops(links: DataFrame, goals: DataFrame) -> DataFrame:
@@ -37,15 +46,15 @@ def shortest_hops(links: DataFrame, goals: DataFrame) -> DataFrame:
         .select("source", "target", F.col("arrived").isNotNull().alias("arrived"), F.lit(1).alias("hops"))
     )
     longest_arrived = F.max(F.when(F.col("arrived"), F.col("hops")))
-    length = 1
-    walks, longest = _settle(walks, longest_arrived)
+    passes, length = _Passes(), 1
+    walks, longest = passes.settle(walks, longest_arrived)
     while longest == length:
         unfinished = walks.where(~F.col("arrived")).select("source", F.col("target").alias("via"))
         extended = unfinished.join(walks.withColumnRenamed("source", "via"), "via").select(
             "source", "target", "arrived", (F.col("hops") + length).alias("hops")
         )
         shortest = extended.union(walks.where("arrived")).groupBy("source", "target", "arrived")
-        walks, longest = _settle(shortest.agg(F.min("hops").alias("hops")), longest_arrived)
+        walks, longest = passes.settle(shortest.agg(F.min("hops").alias("hops")), longest_arrived)
         length *= 2
     return walks.where("arrived").drop("arrived")
 
@@ -72,7 +81,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         .select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("neighbour"))
         .distinct()
     )
-    redirected = 1
+    passes, redirected = _Passes(), 1
     while redirected:
         both_ways = edges.select(F.inline(F.array(_edge("node", "neighbour"), _edge("neighbour", "node"))))
         large_star = (
@@ -89,6 +98,6 @@ def connected_groups(links: DataFrame) -> DataFrame:
             (F.col("moved") | (F.col("neighbour") != F.col("least"))).alias("moved"),
         )
         merged = small_star.where(F.col("node") != F.col("neighbour")).groupBy("node", "neighbour")
-        edges, redirected = _settle(merged.agg(F.bool_or("moved").alias("moved")), F.count_if("moved"))
+        edges, redirected = passes.settle(merged.agg(F.bool_or("moved").alias("moved")), F.count_if("moved"))
     members = edges.select(F.explode(F.array("node", "neighbour")).alias("node"), F.col("neighbour").alias("root"))
     return members.distinct()

@@ -9,11 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import join_on_keys
-
 BANDS_PER_DOUBLING = 16
 
 
@@ -31,34 +29,36 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: in
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def _in_band(groups: Sequence[str], tie: str | None) -> WindowSpec:
-    order = largest_first("value_usd", tie) if tie else [F.desc("value_usd")]
-    return Window.partitionBy("_band", *groups).orderBy(*order)
-
+def _carry_down_bands(
+    rows: DataFrame, groups: Sequence[str], name: str, value: str, ties: Sequence[str], own: Column, carried: Column
+) -> DataFrame:
+    """Add ``name``: the window function ``own`` within the band, plus the aggregate ``carried`` of every higher band.
 
-def _carry_down_bands(totals: DataFrame, groups: Sequence[str], name: str, own: Column, carried: Column) -> DataFrame:
-    """Add ``name``: the window expression ``own``, plus the aggregate ``carried`` of every higher band."""
-    banded = totals.withColumn("_band", F.floor(F.log2("value_usd") * BANDS_PER_DOUBLING))
-    band = [*groups, "_band"]
-    from_top = Window.partitionBy(*groups).orderBy(F.desc("_band"))
+    Group and band form one struct. Its nulls match each other, so the join and the window share a shuffle.
+    """
+    level = F.floor(F.log2(value) * BANDS_PER_DOUBLING).alias("level")
+    banded = rows.withColumn("_band", F.struct(F.struct(*groups).alias("group"), level))
+    from_top = Window.partitionBy("_band.group").orderBy(F.desc("_band.level"))
     offsets = (
-        banded.groupBy(*band)
+        banded.groupBy("_band")
         .agg(carried.alias("_held"))
-        .select(*band, (F.sum("_held").over(from_top) - F.col("_held")).alias("_above"))
+        .select("_band", (F.sum("_held").over(from_top) - F.col("_held")).alias("_above"))
     )
-    placed = join_on_keys(banded.withColumn(name, own), offsets, band)
-    return placed.withColumn(name, F.col(name) + F.col("_above")).drop("_band", "_above")
+    in_band = Window.partitionBy("_band").orderBy(F.desc(value), *map(F.asc_nulls_last, ties))
+    return banded.join(offsets, "_band").withColumn(name, own.over(in_band) + F.col("_above")).drop("_band", "_above")
 
 
-def rank_by_value(totals: DataFrame, groups: Sequence[str], name: str, tie: str | None = None) -> DataFrame:
-    """Rank all rows of each group by descending positive ``value_usd``, into the column ``name``.
+def rank_by_value(
+    rows: DataFrame, groups: Sequence[str], name: str, ties: Sequence[str] = (), value: str = "value_usd"
+) -> DataFrame:
+    """Rank all rows of each group by descending ``value``, into the column ``name``.
 
-    Equal values share a rank and leave a gap, unless ``tie`` names a column that orders them.
+    Equal values share a rank and leave a gap, unless the columns ``ties`` order them.
     """
-    place = (F.row_number() if tie else F.rank()).over(_in_band(groups, tie))
-    return _carry_down_bands(totals, groups, name, place, F.count("*")).withColumn(name, F.col(name).cast("int"))
+    ranked = _carry_down_bands(rows, groups, name, value, ties, F.row_number() if ties else F.rank(), F.count("*"))
+    return ranked.withColumn(name, F.col(name).cast("int"))
 
 
 def sum_from_top(totals: DataFrame, groups: Sequence[str], name: str, tie: str) -> DataFrame:
     """Add ``name``: the positive ``value_usd`` of each row and of all rows ranked before it in its group."""
-    return _carry_down_bands(totals, groups, name, F.sum("value_usd").over(_in_band(groups, tie)), F.sum("value_usd"))
+    return _carry_down_bands(totals, groups, name, "value_usd", [tie], F.sum("value_usd"), F.sum("value_usd"))

@@ -15,7 +15,7 @@ from quayside import schemas
 from quayside.operators import gold, silver
 from quayside.operators.gold import DEFAULT_STATE
 from quayside.plans.common import FIRST_YEAR, LAST_COMPLETE_YEAR, products_for, read_raw
-from quayside.plans.layers import load_first_publications, refresh_gold
+from quayside.plans.layers import load_first_publications, run_gold
 from quayside.sources.lake import Lake
 from quayside.sources.tables import local_rows
 
@@ -58,7 +58,7 @@ def build_unfinished_years(
     for first in range(0, len(before_stop), years_per_step):
         step = before_stop[first : first + years_per_step]
         store_silver(step)
-        refresh_gold(lake, step, state)
+        run_gold(lake, step, state)
         record(_gold_event(state), step)
     store_silver([year for year in pending if year == stop_after_silver_of])
 
@@ -86,10 +86,13 @@ def backfill(
     state: str = DEFAULT_STATE,
     lake_dir: str | None = None,
 ) -> DataFrame:
-    """Rebuild Silver and then Gold for a range of years, and return stored Gold. Other years aren't touched."""
+    """Rebuild Silver and then Gold for a range of years, and return stored Gold.
+
+    Years outside the range aren't touched, nor is the Silver of years that hold a revision or a file.
+    """
     lake, years = Lake(spark, lake_dir), range(first_year, last_year + 1)
     load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir), years)
-    refresh_gold(lake, years, state)
+    run_gold(lake, years, state)
     return lake.gold(state).read().drop("value_usd")
 
 

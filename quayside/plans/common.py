@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.operators import gold, nomenclature, roster, silver
+from quayside import schemas
+from quayside.operators import gold, nomenclature, revisions, roster, silver
+from quayside.operators.deliveries import sound_records
+from quayside.sources.delimited import union_years
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
+from quayside.sources.year_log import FILE, PLAIN_FILE, RECORDS, REVISION
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +41,32 @@ def read_records(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     return silver.clean_records(read_raw(spark, data_dir))
 
 
-def read_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the first publications with the details that Silver drops: transport, office and weight."""
-    return silver.clean_records(read_raw(spark, data_dir), keep=["co_via", "co_urf", "kg_liquido"])
+def read_shipments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The records with the details that Silver drops: transport, office and weight.
+
+    They are the first publications, except in the years for which the lake holds a revision. The
+    lake doesn't keep these details of a year that it loaded from a file.
+    """
+    raw = read_raw(spark, data_dir)
+    if lake_dir is not None and (held := Lake(spark, lake_dir).year_log.versions(REVISION)):
+        raw = revisions.apply_revisions(raw, read_revisions(spark, data_dir), held)
+    return silver.clean_records(raw, keep=["co_via", "co_urf", "kg_liquido"])
+
+
+def read_held_publications(lake: Lake, data_dir: str) -> DataFrame:
+    """The raw records behind Silver: for every recorded year, those of the publication that it holds."""
+    held = defaultdict(dict)
+    for year, holding in lake.year_log.read().items():
+        held[holding.source][year] = holding.version
+    parts = [
+        sound_records(lake.parsed_deliveries.read(held[FILE].values())),
+        sound_records(lake.parsed_plain_files.read(held[PLAIN_FILE].values())),
+    ]
+    if held[RECORDS]:
+        parts.append(read_raw(lake.spark, data_dir).where(F.col("co_ano").isin(list(held[RECORDS]))))
+    if held[REVISION]:
+        parts.append(revisions.select_revisions(read_revisions(lake.spark, data_dir), held[REVISION]))
+    return union_years(*(part.select(*schemas.BRONZE.names) for part in parts))
 
 
 def read_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

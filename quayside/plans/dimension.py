@@ -9,7 +9,6 @@ from quayside.operators import gold, nomenclature
 from quayside.operators.gold import DEFAULT_STATE
 from quayside.plans.common import read_products, read_records
 from quayside.plans.layers import open_lake, refresh_gold
-from quayside.session import materialize
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
 
@@ -29,6 +28,12 @@ def upsert_dimension(lake: Lake, fetched: DataFrame) -> DataFrame:
     return outcome
 
 
+def _take_in_newest_fetch(lake: Lake, data_dir: str) -> DataFrame:
+    if not lake.products.exists():
+        lake.products.replace(read_products(lake.spark, data_dir))
+    return upsert_dimension(lake, _read_newest_products(lake.spark, data_dir))
+
+
 def update_descriptions(lake: Lake, products: DataFrame) -> DataFrame:
     """Rewrite the years of Silver in which ``products`` words a code differently, and return the updates.
 
@@ -62,10 +67,7 @@ def product_dimension_upsert(spark: SparkSession, data_dir: str, *, lake_dir: st
 
     A lake without a dimension starts from the current edition of the nomenclature.
     """
-    lake = Lake(spark, lake_dir)
-    if not lake.products.exists():
-        lake.products.replace(read_products(spark, data_dir))
-    return upsert_dimension(lake, _read_newest_products(spark, data_dir))
+    return _take_in_newest_fetch(Lake(spark, lake_dir), data_dir)
 
 
 def product_dimension_history(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -77,10 +79,12 @@ def product_dimension_history(spark: SparkSession, data_dir: str, *, lake_dir: s
 def silver_redescribe(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Give stored Silver the descriptions of the newest fetch, without reloading any raw year.
 
-    Returns the rows and dollars whose description changed, per year and code.
+    The lake's dimension takes in the fetch first, so later loads use the same wording. Returns the
+    rows and dollars whose description changed, per year and code.
     """
     lake = open_lake(spark, data_dir, lake_dir)
-    return update_descriptions(lake, materialize(_read_newest_products(spark, data_dir)))
+    _take_in_newest_fetch(lake, data_dir)
+    return update_descriptions(lake, lake.products.read())
 
 
 def descriptions_as_of(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:

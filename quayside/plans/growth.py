@@ -52,14 +52,14 @@ def growth_streaks(spark: SparkSession, data_dir: str, *, min_rises: int = 3, la
     return growth.find_streaks(read_totals(spark, data_dir, lake_dir), min_rises)
 
 
-def price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_volume_split(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Tell whether a product's yearly growth in a state came from more weight or from a higher price."""
-    return growth.split_price_and_volume(read_shipments(spark, data_dir))
+    return growth.split_price_and_volume(read_shipments(spark, data_dir, lake_dir))
 
 
-def import_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_price_index(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Build a price index of each state's imports, so that real growth can be told from dearer goods."""
-    return indices.chain_price_index(read_shipments(spark, data_dir))
+    return indices.chain_price_index(read_shipments(spark, data_dir, lake_dir))
 
 
 def growth_shift_share(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -72,12 +72,12 @@ def origin_mix_shifts(spark: SparkSession, data_dir: str, *, lake_dir: str | Non
     return growth.measure_mix_shifts(read_records(spark, data_dir, lake_dir), "country_code")
 
 
-def transport_mix_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def transport_mix_shifts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Measure how much of each product changed its means of transport since the year before.
 
     A move from sea to air suggests that a code now covers other, dearer goods than it used to.
     """
-    return growth.measure_mix_shifts(read_shipments(spark, data_dir), "co_via")
+    return growth.measure_mix_shifts(read_shipments(spark, data_dir, lake_dir), "co_via")
 
 
 def exponential_growth_fit(

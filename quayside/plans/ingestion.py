@@ -2,13 +2,13 @@
 
 A download is landed as it came, checked as a whole, and loaded only if it is sound and the newest
 sound one of its year. The delivery log keeps what was seen of each file and why it was refused.
+Each line is parsed once: the check and every later load read the typed rows that were stored then.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +20,14 @@ from quayside.operators.gold import DEFAULT_PRODUCT, DEFAULT_STATE
 from quayside.operators.nomenclature import fetched_products
 from quayside.plans.common import products_for, read_deliveries
 from quayside.plans.dimension import upsert_dimension
-from quayside.plans.layers import build_silver, publish_product_series, publish_state_race, refresh_gold
+from quayside.plans.layers import build_silver, complete_gold, request_gold, run_gold
+from quayside.plans.reports import Race, Series, read_chart
 from quayside.sources import delimited
 from quayside.sources.bronze import LandedFile, file_name
 from quayside.sources.inputs import scan_nomenclature
 from quayside.sources.lake import Lake
-from quayside.sources.tables import local_rows
+from quayside.sources.tables import PartitionedTable, Table, local_rows
+from quayside.sources.year_log import FILE, PLAIN_FILE, Holding
 
 log = logging.getLogger(__name__)
 
@@ -33,63 +35,48 @@ log = logging.getLogger(__name__)
 OnLoaded = Callable[[Mapping[int, int]], None]
 
 
-class LogEntry(NamedTuple):
-    """A row of the delivery log. There is one per landed file, so the log is as small as the folder listing."""
+def check_files(files: Sequence[LandedFile], lines: DataFrame, parsed: PartitionedTable, file_log: Table) -> None:
+    """Parse the ``lines`` of new files into ``parsed``, and log each file's start, its length and any refusal.
 
-    delivery_id: int
-    year: int
-    column_names: list[str]
-    first_lines: list[str]
-    line_count: int
-    refusal: str | None
+    The log is added to last. If the run stops before that, the files still count as new.
+    """
+    spark, ids = lines.sparkSession, [file.delivery_id for file in files]
+    starts = {file.delivery_id: delimited.first_lines(spark, file.path, 1 + checks.SAMPLE_LINES) for file in files}
+    headers = [(file.delivery_id, file.year, None, checks.HTTP_OK, starts[file.delivery_id][0]) for file in files]
+    deliveries = local_rows(spark, headers, schemas.DELIVERIES)
+    parsed.replace(ids, checks.parse_lines(lines, deliveries))
 
+    entries = []
+    for check in checks.check_parsed(deliveries, parsed.read(ids), lines_hold_header=True).collect():
+        header, *first = starts[check.delivery_id]
+        entries.append((*check[:2], delimited.split_line(header), first, check.line_count, check.refusal))
+        if check.refusal:
+            log.warning("refused file %s for %s: %s", check.delivery_id, check.year, check.refusal)
+    file_log.append(local_rows(spark, entries, schemas.DELIVERY_LOG))
 
-def read_delivery_log(lake: Lake) -> dict[int, LogEntry]:
-    return {row.delivery_id: LogEntry(*row) for row in lake.delivery_log.collect()}
 
+def _newest_sound(entries: DataFrame, source: str) -> dict[int, Holding]:
+    newest = entries.where(F.col("refusal").isNull()).groupBy("year").agg(F.max("delivery_id"))
+    return {year: Holding(source, delivery_id) for year, delivery_id in newest.collect()}
 
-def load_landed_files(lake: Lake, landed: Sequence[LandedFile], products: DataFrame, on_loaded: OnLoaded) -> None:
-    """Check landed files, and load those that become their year's newest sound one.
 
-    The log is written last. If the run stops before that, the files still count as new, and loading
-    them again does no harm.
-    """
-    if not landed:
-        return
-    starts = {file: lake.bronze.first_lines(file, 1 + checks.SAMPLE_LINES) for file in landed}
-    headers = [(file.delivery_id, file.year, None, checks.HTTP_OK, lines[0]) for file, lines in starts.items()]
-    deliveries = local_rows(lake.spark, headers, schemas.DELIVERIES)
-    checked = checks.check_deliveries(deliveries, lake.bronze.lines(landed), lines_hold_header=True)
-    outcomes = {row.delivery_id: (row.line_count, row.refusal) for row in checked.collect()}
-
-    entries = read_delivery_log(lake)
-    for file, (header, *lines) in starts.items():
-        entry = LogEntry(file.delivery_id, file.year, delimited.split_line(header), lines, *outcomes[file.delivery_id])
-        entries[file.delivery_id] = entry
-        if entry.refusal:
-            log.warning("refused delivery %s for %s: %s", entry.delivery_id, entry.year, entry.refusal)
-
-    newest_sound = {entry.year: delivery_id for delivery_id, entry in sorted(entries.items()) if not entry.refusal}
-    if winners := [file for file in landed if newest_sound.get(file.year) == file.delivery_id]:
-        loaded = {file.year: file.delivery_id for file in winners}
-        build_silver(lake, checks.sound_records(lake.bronze.lines(winners), deliveries), products, loaded)
-        on_loaded(loaded)
-    lake.delivery_log.replace(local_rows(lake.spark, entries.values(), schemas.DELIVERY_LOG))
+def load_landed_files(lake: Lake, landed: Sequence[LandedFile], products: DataFrame, on_loaded: OnLoaded) -> None:
+    """Check those of the landed files that are new, and make every year that has a sound file hold its newest."""
+    logged = lake.delivery_log.read().select("delivery_id")
+    checked = {row.delivery_id for row in logged.collect()} if lake.delivery_log.exists() else set()
+    if new := [file for file in landed if file.delivery_id not in checked]:
+        check_files(new, lake.bronze.lines(new), lake.parsed_deliveries, lake.delivery_log)
+    with lake.year_log.replacing(_newest_sound(lake.delivery_log.read(), FILE)) as due:
+        if due:
+            build_silver(lake, checks.sound_records(lake.parsed_deliveries.read(due.values())), products, due)
+            on_loaded(due)
 
 
 def ingest(lake: Lake, deliveries: DataFrame, lines: DataFrame, products: DataFrame, on_loaded: OnLoaded) -> None:
-    """Land the new downloads, note those that brought no file, and load what hasn't been handled yet."""
+    """Land the new downloads, note those that brought no file, and load what is due."""
     lake.store("logs/failed_downloads", deliveries.where(~checks.has_file()))
     lake.bronze.land(deliveries.where(checks.has_file()), lines)
-    handled = read_delivery_log(lake)
-    new_files = [file for file in lake.bronze.files() if file.delivery_id not in handled]
-    load_landed_files(lake, new_files, products, on_loaded)
-
-
-def request_gold(lake: Lake, loaded: Mapping[int, int]) -> None:
-    """Queue a Gold run for each loaded year. A run's id is that of the delivery that triggered it."""
-    requests = [(delivery_id, "triggered", None, f"{year:04d}") for year, delivery_id in loaded.items()]
-    lake.gold_requests.append(local_rows(lake.spark, requests, schemas.RUN_REQUESTS))
+    load_landed_files(lake, lake.bronze.files(), products, on_loaded)
 
 
 def bronze_landing(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -159,8 +146,10 @@ def files_to_reports(
     """
     lake = Lake(spark, lake_dir, landing_dir)
     deliveries, lines = read_deliveries(spark, data_dir)
-    ingest(lake, deliveries, lines, products_for(lake, data_dir), lambda loaded: refresh_gold(lake, loaded, state))
-    race, series = publish_state_race(lake), publish_product_series(lake, code, state)
+    ingest(lake, deliveries, lines, products_for(lake, data_dir), lambda loaded: request_gold(lake, loaded))
+    charts = Race(), Series(state, code)
+    complete_gold(lake, state, also=charts)
+    race, series = (read_chart(lake, chart) for chart in charts)
     return (
         lake.gold(state).read()
         .select(F.lit("gold").alias("report"), "year", "position", F.col("ncm_code").alias("item"), "total_usd")
@@ -174,23 +163,32 @@ def load_yearly_files(
     data_dir: str,
     *,
     files_dir: str,
-    years: Sequence[int],
+    years: Sequence[int] | None = None,
     nomenclature_path: str | None = None,
     state: str = DEFAULT_STATE,
     lake_dir: str | None = None,
 ) -> DataFrame:
-    """Load plain ``IMP_<year>.csv`` files from ``files_dir`` into Silver and Gold, and return those Gold years.
+    """Load the plain ``IMP_<year>.csv`` files of ``files_dir`` into Silver and Gold, and return stored Gold.
 
-    For files that were downloaded by other means. A missing file or a faulty line fails the job and
-    leaves the stored years as they were. The JSON lines at ``nomenclature_path``, if given, are first
-    taken into the lake's dimension. ``data_dir`` only supplies the nomenclature of a lake without one.
+    For files that were downloaded by other means. All are loaded, or only ``years``, of which none may
+    be missing. A faulty file is refused whole and leaves its year as it was. ``logs/plain_files`` keeps
+    each file's columns, first lines and refusal. The JSON lines at ``nomenclature_path``, if given, are
+    first taken into the lake's dimension. ``data_dir`` only supplies the nomenclature of a lake without one.
     """
-    lake = Lake(spark, lake_dir)
+    lake, paths = Lake(spark, lake_dir), delimited.yearly_files(spark, files_dir, years)
     if nomenclature_path is not None:
         upsert_dimension(lake, fetched_products(scan_nomenclature(spark, nomenclature_path)))
-    build_silver(lake, delimited.scan_bronze_years(spark, files_dir, years), products_for(lake, data_dir), years)
-    refresh_gold(lake, years, state)
-    return lake.gold(state).read(years)
+
+    # A plain file has no id of its own, so it gets the next one of its log.
+    file_log, parsed = lake.plain_file_log, lake.parsed_plain_files
+    first_id = (file_log.read().agg(F.max("delivery_id")).first()[0] or 0) + 1
+    if files := [LandedFile(number, *named) for number, named in enumerate(paths.items(), first_id)]:
+        check_files(files, delimited.scan_lines(spark, files), parsed, file_log)
+    sound = _newest_sound(file_log.read().where(F.col("delivery_id") >= first_id), PLAIN_FILE)
+    with lake.year_log.replacing(sound) as due:
+        build_silver(lake, checks.sound_records(parsed.read(due.values())), products_for(lake, data_dir), due)
+        run_gold(lake, due, state)
+    return lake.gold(state).read().drop("value_usd")
 
 
 def bronze_inspect(spark: SparkSession, data_dir: str, *, lines: int = checks.SAMPLE_LINES) -> DataFrame:

@@ -6,8 +6,7 @@ Silver uses the stored one; only a lake without Silver first gets it from the im
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from urllib.parse import quote
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,51 +17,50 @@ from quayside.functions.periods import resolve_year
 from quayside.operators import charts, gold, quality, silver
 from quayside.operators.gold import DEFAULT_PRODUCT, DEFAULT_STATE
 from quayside.plans.common import LAST_COMPLETE_YEAR, products_for, read_raw, read_totals
+from quayside.plans.reports import Chart, Race, Series, publish, published_charts, read_chart, republish
 from quayside.session import materialize
 from quayside.sources.inputs import read_input
-from quayside.sources.lake import Lake
+from quayside.sources.lake import Change, Lake
+from quayside.sources.tables import local_rows
+from quayside.sources.year_log import RECORDS, Holding
 
 Years = Collection[int]
 
 
-def build_silver(lake: Lake, raw: DataFrame, products: DataFrame, years: Years | None = None) -> list[int]:
-    """Replace the given years of Silver, or else those that ``raw`` has rows for, and return them.
+def build_silver(lake: Lake, raw: DataFrame, products: DataFrame, years: Years) -> None:
+    """Replace the given years of Silver, without a shuffle. A year whose raw rows have no value is emptied.
 
-    Nothing is shuffled. A stored year whose raw rows have all lost their value is emptied.
+    Call it inside ``lake.year_log.replacing``, which tells which years may be replaced.
     """
-    rows = silver.to_silver(raw, products)
-    if years is not None:
-        lake.silver.replace(years, rows)
-        return sorted(years)
-
-    written, emptied = lake.silver.write(rows), []
-    if unwritten := set(lake.silver.years()) - set(written):
-        emptied = gold.years_in(silver.project_rename(raw).where(F.col("year").isin(unwritten)))
-        lake.silver.clear(emptied)
-    return sorted(written + emptied)
+    if years:
+        lake.silver.replace(years, silver.to_silver(raw, products))
 
 
 def load_first_publications(lake: Lake, raw: DataFrame, products: DataFrame, years: Years | None = None) -> list[int]:
-    """Build Silver from first publications, which never replace a year that holds a revision."""
-    revised = lake.held_revisions()
-    if years is None:
-        return build_silver(lake, raw.where(~F.col("co_ano").isin(list(revised))), products)
-    return build_silver(lake, raw, products, [year for year in years if year not in revised])
+    """Build Silver for the years that ``raw`` has, or those of them in ``years``, and return the years built.
 
+    A year that holds a revision or a file, or that a stream is adding to, stays as it is.
+    """
+    records = silver.project_rename(raw)
+    offered = gold.years_in(records if years is None else records.where(F.col("year").isin(list(years))))
+    with lake.year_log.replacing(dict.fromkeys(offered, Holding(RECORDS))) as due:
+        build_silver(lake, raw, products, due)
+    return sorted(due)
 
-def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None, years: Years | None = None) -> Lake:
-    """The lake at ``lake_dir``, with Silver. A throwaway lake only gets the ``years`` that the job needs."""
+
+def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
+    """The lake at ``lake_dir``. If it has no Silver yet, it gets all first publications."""
     lake = Lake(spark, lake_dir)
     if not lake.silver.years():
-        needed = years if lake.is_throwaway else None
-        build_silver(lake, read_raw(spark, data_dir), products_for(lake, data_dir), needed)
+        load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir))
     return lake
 
 
 def store_gold(lake: Lake, years: Years, silver_rows: DataFrame, state: str = DEFAULT_STATE) -> None:
     """Replace the given years of a state's Gold with the ranking of ``silver_rows``, in ranking order."""
     if years:
-        lake.gold(state).replace(years, gold.state_product_ranking(silver_rows, state), order=["position"])
+        totals = materialize(gold.product_totals(gold.filter_state(silver_rows, state)))
+        lake.gold(state).replace(years, gold.product_ranking(totals), order=["position"])
 
 
 def build_gold(lake: Lake, years: Years, state: str = DEFAULT_STATE) -> None:
@@ -71,44 +69,54 @@ def build_gold(lake: Lake, years: Years, state: str = DEFAULT_STATE) -> None:
 
 
 def refresh_gold(lake: Lake, years: Years, state: str | None = None, silver_rows: DataFrame | None = None) -> None:
-    """Follow a change to ``years`` of Silver: build them for ``state``, and again for any state that has them.
+    """Follow a change to ``years`` of Silver: build them for ``state``, and for any state that follows them.
 
-    ``silver_rows`` stand in for those years if the change isn't stored yet.
+    A state follows the years that its Gold has, and all years once it has a published series. Years
+    that Silver never had are left alone. ``silver_rows`` stand in for the stored rows of those years.
     """
+    years = set(years).intersection(lake.silver.years())
     rows = lake.silver.read(years) if silver_rows is None else silver_rows
-    if state is not None:
-        store_gold(lake, years, rows, state)
-    for other in lake.gold_states():
-        if other != state:
-            store_gold(lake, set(years).intersection(lake.gold(other).years()), rows, other)
-
+    wants_all = {state, *(chart.state for chart in published_charts(lake) if isinstance(chart, Series))} - {None}
+    for follower in sorted(wants_all.union(lake.gold_states())):
+        followed = years if follower in wants_all else years.intersection(lake.gold(follower).years())
+        store_gold(lake, followed, rows, follower)
 
-def complete_gold(lake: Lake, state: str = DEFAULT_STATE) -> None:
-    """Build a state's Gold for the years of Silver that it doesn't have yet."""
-    build_gold(lake, set(lake.silver.years()) - set(lake.gold(state).years()), state)
 
+def run_gold(
+    lake: Lake, years: Years, state: str | None = None, also: Iterable[Chart] = (), totals: DataFrame | None = None
+) -> None:
+    """The Gold run that follows every load: refresh Gold for ``years``, and then draw the published charts again.
 
-def repair_gold(lake: Lake, state: str = DEFAULT_STATE) -> DataFrame:
-    """Rebuild the years in which a state's Gold differs from Silver, and return what was found in each year."""
-    due = gold.product_totals(gold.filter_state(lake.silver.read(), state))
-    findings = materialize(quality.compare_totals(lake.gold(state).read(), due))
-    build_gold(lake, gold.years_in(findings.where("differs")), state)
-    return findings.withColumnRenamed("differs", "rebuilt")
+    Described ``totals`` of those years, for all states, save reading their records.
+    """
+    if years or also:
+        refresh_gold(lake, years, state, totals)
+        republish(lake, also, None if totals is None else Change(years, totals))
 
 
-def _publish(lake: Lake, name: str, report: DataFrame) -> DataFrame:
-    """Store a report. An empty one isn't written, so no blank chart replaces a good one."""
-    report = materialize(report)
-    return report if report.isEmpty() else lake.store(f"reports/{name}", report)
+def request_gold(lake: Lake, loaded: Mapping[int, int]) -> None:
+    """Queue a Gold run for each loaded year. A run's id is that of the delivery or batch that triggered it."""
+    requests = [(run_id, "triggered", None, f"{year:04d}") for year, run_id in loaded.items()]
+    lake.gold_requests.append(local_rows(lake.spark, requests, schemas.RUN_REQUESTS))
 
 
-def publish_state_race(lake: Lake, k: int = charts.RACE_SIZE) -> DataFrame:
-    return _publish(lake, "state_race", charts.race_frames(lake.silver.read(), k))
+def complete_gold(lake: Lake, state: str = DEFAULT_STATE, also: Iterable[Chart] = ()) -> None:
+    """Run Gold for the years that loads have queued, and for the years of Silver that a state doesn't have yet."""
+    queued = gold.years_in(requested_years(lake.gold_requests.read())) if lake.gold_requests.exists() else []
+    build_gold(lake, set(lake.silver.years()).difference(lake.gold(state).years(), queued), state)
+    run_gold(lake, queued, state, also)
+    if queued:
+        lake.gold_requests.clear()
 
 
-def publish_product_series(lake: Lake, code: str = DEFAULT_PRODUCT, state: str = DEFAULT_STATE) -> DataFrame:
-    name = quote(f"product_series_{state}_{code}", safe="")
-    return _publish(lake, name, charts.series_points(lake.gold(state).read(), code, state))
+def repair_gold(lake: Lake, state: str = DEFAULT_STATE) -> DataFrame:
+    """Rebuild the years in which a state's Gold differs from Silver, and return what was found in each year."""
+    due = gold.product_totals(gold.filter_state(lake.silver.read(), state))
+    findings = materialize(quality.compare_totals(lake.gold(state).read(), due))
+    if years := gold.years_in(findings.where("differs")):
+        build_gold(lake, years, state)
+        republish(lake)
+    return findings.withColumnRenamed("differs", "rebuilt")
 
 
 def requested_years(requests: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ def requested_years(requests: DataFrame) -> DataFrame:
 def serve_gold_runs(lake: Lake, runs: DataFrame, years: Years, state: str = DEFAULT_STATE) -> DataFrame:
     """Bring Gold in line with Silver, once for each of the ``years`` of ``runs``, and store every run's outcome."""
     available = gold.years_in(lake.silver.read(years))
-    refresh_gold(lake, set(years).intersection(lake.silver.years()), state)
+    run_gold(lake, years, state)
 
     built = F.col("year").isin(available)
     outcomes = runs.join(gold.sum_and_count(lake.gold(state).read(available), "year"), "year", "left").select(
@@ -135,11 +143,11 @@ def serve_gold_runs(lake: Lake, runs: DataFrame, years: Years, state: str = DEFA
 def silver_imports(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Store the import records that have a value, with product descriptions, as Silver by year.
 
-    Silver is the clean record-level table that Gold and the charts start from. Gold that the lake
-    already has is kept in step. Returns all stored years.
+    Silver is the clean record-level table that Gold and the charts start from. The Gold and the
+    charts that the lake already has are kept in step. Returns all stored years.
     """
     lake = Lake(spark, lake_dir)
-    refresh_gold(lake, load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir)))
+    run_gold(lake, load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir)))
     return lake.silver.read()
 
 
@@ -151,7 +159,7 @@ def silver_compaction(
     A load avoids the shuffle and so leaves a file per task and year, each with all states in it. After
     this job, a query for one state or product can skip most row groups. No row changes.
     """
-    stored = open_lake(spark, data_dir, lake_dir, years).silver
+    stored = open_lake(spark, data_dir, lake_dir).silver
     # The number of the reading task comes last, so that even equal records spread over several files.
     rows = stored.read(years).withColumn("reader", F.spark_partition_id())
     stored.write(rows, order=["state", "ncm_code", "reader"])
@@ -167,8 +175,8 @@ def gold_product_ranking(
     lake_dir: str | None = None,
 ) -> DataFrame:
     """Build one year of Gold: every product that a state imported, in millions of dollars, largest first."""
-    lake = open_lake(spark, data_dir, lake_dir, [year])
-    build_gold(lake, [year], state)
+    lake = open_lake(spark, data_dir, lake_dir)
+    run_gold(lake, [year], state)
     return lake.gold(state).read([year]).drop("value_usd")
 
 
@@ -181,13 +189,11 @@ def gold_requested_runs(
     doesn't stop the others. With ``queued``, the requests are those that the yearly load left in the
     lake, and they are cleared once served. A year that was emptied in Silver is emptied in Gold too.
     """
-    queue = Lake(spark, lake_dir).gold_requests
-    runs = requested_years(queue.read() if queued else read_input(spark, data_dir, "run_requests"))
-    years = gold.years_in(runs)
-    lake = open_lake(spark, data_dir, lake_dir, years)
-    outcomes = serve_gold_runs(lake, runs, years, state)
+    lake = open_lake(spark, data_dir, lake_dir)
+    runs = requested_years(lake.gold_requests.read() if queued else read_input(spark, data_dir, "run_requests"))
+    outcomes = serve_gold_runs(lake, runs, gold.years_in(runs), state)
     if queued:
-        queue.clear()
+        lake.gold_requests.clear()
     return outcomes
 
 
@@ -207,8 +213,9 @@ def state_race_frames(
     """Publish the data for a bar chart race of the largest importing states, one frame per year.
 
     Each bar comes with its slot, its label and a palette position that its state keeps in all frames.
+    Rows are in the order of drawing, and later loads keep the published chart current.
     """
-    return publish_state_race(open_lake(spark, data_dir, lake_dir), k)
+    return publish(open_lake(spark, data_dir, lake_dir), Race(k))
 
 
 def product_series(
@@ -221,15 +228,11 @@ def product_series(
 ) -> DataFrame:
     """Publish the data for a line chart of one state's yearly imports of one product, read from Gold.
 
-    A lake without Silver gets that state's Gold straight from the import records, which saves storing them all.
+    Only the years that Gold lacks are built. Rows are in time order, and later loads keep the chart current.
     """
-    lake = Lake(spark, lake_dir)
-    if lake.silver.years():
-        complete_gold(lake, state)
-    else:
-        described = silver.to_silver(read_raw(spark, data_dir), products_for(lake, data_dir))
-        lake.gold(state).replace_all(gold.state_product_ranking(described, state), order=["position"])
-    return publish_product_series(lake, code, state)
+    lake, series = open_lake(spark, data_dir, lake_dir), Series(state, code)
+    complete_gold(lake, state, also=[series])
+    return read_chart(lake, series)
 
 
 def product_rank(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:

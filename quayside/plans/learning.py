@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.models import anomalies, forecast, states, survival, trajectories, weights
 from quayside.operators import gold
 from quayside.operators.gold import PRODUCT_KEY
+from quayside.operators.ranking import rank_by_value
 from quayside.plans.common import FIRST_YEAR, LAST_COMPLETE_YEAR, read_products, read_records, read_shipments
+from quayside.session import materialize
 
 STATE_PREDICTORS = ["co_urf", "co_via", "co_ncm", "co_pais"]
 
@@ -50,22 +52,25 @@ def product_trajectory_clusters(
     return trajectories.cluster_trajectories(read_records(spark, data_dir, lake_dir), years, clusters)
 
 
-def missing_state_imputation(spark: SparkSession, data_dir: str, *, test_from: int = LAST_COMPLETE_YEAR) -> DataFrame:
+def missing_state_imputation(
+    spark: SparkSession, data_dir: str, *, test_from: int = LAST_COMPLETE_YEAR, lake_dir: str | None = None
+) -> DataFrame:
     """Guess the importing state from customs office, transport, product and country, to place dollars without one.
 
     The years from ``test_from`` on are left out of training and guessed too, to show how often the guess is right.
     """
-    records = read_shipments(spark, data_dir).withColumnsRenamed({"ncm_code": "co_ncm", "country_code": "co_pais"})
+    source_names = {"ncm_code": "co_ncm", "country_code": "co_pais"}
+    records = read_shipments(spark, data_dir, lake_dir).withColumnsRenamed(source_names)
     is_example = (F.col("year") < test_from) & F.col("state").isNotNull()
     model = states.fit_state_model(records.where(is_example), STATE_PREDICTORS)
     return model.predict(gold.sum_and_count(records.where(~is_example), "year", "state", *STATE_PREDICTORS))
 
 
 def missing_weight_imputation(
-    spark: SparkSession, data_dir: str, *, min_records: int = weights.MIN_WEIGHED_RECORDS
+    spark: SparkSession, data_dir: str, *, min_records: int = weights.MIN_WEIGHED_RECORDS, lake_dir: str | None = None
 ) -> DataFrame:
     """Estimate the kilograms of the records that declare none, so that volumes aren't understated."""
-    return weights.estimate_weights(read_shipments(spark, data_dir), min_records)
+    return weights.estimate_weights(read_shipments(spark, data_dir, lake_dir), min_records)
 
 
 def lane_survival(
@@ -81,15 +86,17 @@ def lane_survival(
 
 
 def gold_anomaly_discovery(
-    spark: SparkSession, data_dir: str, *, count: int = 200, lake_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, count: int | None = None, lake_dir: str | None = None
 ) -> DataFrame:
-    """List the state and product years most worth auditing, with the dollars expected and the main reason.
+    """Rank the state and product years by how much they are worth auditing, with the dollars expected and the reason.
 
     Unlike a fixed rule for surges, this learns what is usual across value, growth, rank and origins.
+    All are returned, or with ``count`` only the first.
     """
-    order = [F.desc("audit_score"), *PRODUCT_KEY]
-    shortlist = anomalies.score_anomalies(read_records(spark, data_dir, lake_dir)).orderBy(*order).limit(count)
-    numbered = shortlist.withColumn("audit_rank", F.row_number().over(Window.orderBy(*order)))
+    scored = materialize(anomalies.score_anomalies(read_records(spark, data_dir, lake_dir)))
+    numbered = rank_by_value(scored, [], "audit_rank", ties=PRODUCT_KEY, value="audit_score")
+    if count is not None:
+        numbered = numbered.where(F.col("audit_rank") <= count)
     return gold.describe(numbered, read_products(spark, data_dir, lake_dir)).select(
         "audit_rank",
         *PRODUCT_KEY,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.labels import magnitude_label
 from quayside.operators import estimates, gold, markets
 from quayside.plans.common import read_records, read_totals
+from quayside.plans.layers import open_lake
 from quayside.sources.lake import Lake
 
 
@@ -74,12 +75,10 @@ def heavy_lanes(
 def approx_distinct_lanes(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Estimate how many product and country pairs each state imported, per year and to date.
 
-    One small sketch per state and year is stored, so a new year never needs the old records again.
+    One small sketch per state and year is stored, and a year is only read again when its Silver changes.
     """
-    sketches = estimates.sketch_lanes(read_records(spark, data_dir, lake_dir))
-    table = Lake(spark, lake_dir).partitioned_table("gold/lane_sketches", sketches.schema)
-    table.write(sketches.hint("rebalance", "year"))
-    return estimates.estimate_lanes(table.read())
+    sketches = open_lake(spark, data_dir, lake_dir).summary("gold/lane_sketches", estimates.sketch_lanes)
+    return estimates.estimate_lanes(sketches)
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:

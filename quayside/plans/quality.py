@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import estimates, gold, outliers, quality, revisions, screening, silver
+from quayside.operators import estimates, gold, outliers, quality, screening, silver
 from quayside.operators.gold import DEFAULT_STATE
-from quayside.plans.common import read_raw, read_records, read_revisions, read_shipments
+from quayside.plans.common import read_held_publications, read_raw, read_records, read_shipments
 from quayside.plans.layers import complete_gold, open_lake
 from quayside.sources.lake import Lake
 
@@ -26,13 +26,11 @@ def layer_reconciliation(
 ) -> DataFrame:
     """Account for every raw row and dollar in stored Silver and Gold, year by year, and fail if any is missing.
 
-    A year that was reloaded is held against the revision that it holds.
+    Each year is checked against the publication that it holds: the first one, a revision or a file.
     """
-    lake, raw = open_lake(spark, data_dir, lake_dir), read_raw(spark, data_dir)
+    lake = open_lake(spark, data_dir, lake_dir)
     complete_gold(lake, state)
-    if held := lake.held_revisions():
-        raw = revisions.apply_revisions(raw, read_revisions(spark, data_dir), held)
-    return check_layers(lake, raw, state)
+    return check_layers(lake, read_held_publications(lake, data_dir), state)
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,23 +49,28 @@ def month_coverage(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
 
 
 def unit_price_outliers(
-    spark: SparkSession, data_dir: str, *, min_lanes: int = 8, threshold: float = outliers.OUTLIER_SCORE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_lanes: int = 8,
+    threshold: float = outliers.OUTLIER_SCORE,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Flag the states and origins whose price per kilogram for a product is far from that year's usual one.
 
     Such a price points to a mistyped value, a wrong code or false invoicing, any of which can move a ranking.
     """
-    return outliers.find_odd_prices(read_shipments(spark, data_dir), min_lanes, threshold)
+    return outliers.find_odd_prices(read_shipments(spark, data_dir, lake_dir), min_lanes, threshold)
 
 
-def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_drift(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Measure how far each year's records differ in kind from the year before's, to notice a change of coding."""
-    return screening.measure_drift(read_shipments(spark, data_dir))
+    return screening.measure_drift(read_shipments(spark, data_dir, lake_dir))
 
 
-def first_digit_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_digit_screen(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Screen each customs office's declared values for first digits that suggest estimated or invented amounts."""
-    return screening.screen_first_digits(read_shipments(spark, data_dir), ["year", "co_urf"])
+    return screening.screen_first_digits(read_shipments(spark, data_dir, lake_dir), ["year", "co_urf"])
 
 
 def audit_sample(spark: SparkSession, data_dir: str, *, size: int = 20, seed: int = 0) -> DataFrame:

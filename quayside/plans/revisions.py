@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.operators import gold, revisions, silver
 from quayside.operators.surges import MAX_RANK, MIN_GROWTH_PCT, leading_surges
 from quayside.plans.common import products_for, read_raw, read_revisions, read_totals
-from quayside.plans.layers import build_silver, open_lake, refresh_gold
+from quayside.plans.layers import build_silver, load_first_publications, open_lake, run_gold
+from quayside.plans.reports import Chart, Race, Series, read_chart
 from quayside.session import materialize
 from quayside.sources.lake import Lake
 from quayside.sources.tables import PartitionedTable
+from quayside.sources.year_log import REVISION, Holding
 
 
-def reload_years(lake: Lake, published: DataFrame, products: DataFrame) -> list[int]:
-    """Replace each year of Silver for which ``published`` has a newer revision, and return those years.
+def reload_years(
+    lake: Lake, published: DataFrame, products: DataFrame, state: str | None = None, also: Sequence[Chart] = ()
+) -> list[int]:
+    """Replace each year of Silver that doesn't hold its newest revision in ``published``, and return those years.
 
-    Gold follows for the years that it has. The revisions are logged last, so a failed reload is redone.
+    A Gold run follows before the revisions are recorded, so a reload that fails anywhere is redone.
     """
-    held = lake.held_revisions()
-    offered = revisions.newest_revision_ids(published)
-    newer = {year: revision for year, revision in offered.items() if year not in held or revision > held[year]}
-    if newer:
-        build_silver(lake, revisions.select_revisions(published, newer), products, newer)
-        refresh_gold(lake, newer)
-        lake.log_revisions(held | newer)
-    return sorted(newer)
+    newest = revisions.newest_revision_ids(published)
+    with lake.year_log.replacing({year: Holding(REVISION, revision) for year, revision in newest.items()}) as due:
+        build_silver(lake, revisions.select_revisions(published, due), products, due)
+        run_gold(lake, due, state, also)
+    return sorted(due)
 
 
 def merge_revisions(totals: PartitionedTable, changes: PartitionedTable, published: DataFrame) -> list[int]:
@@ -51,13 +55,50 @@ def reload_revised_years(spark: SparkSession, data_dir: str, *, lake_dir: str |
     """
     lake = open_lake(spark, data_dir, lake_dir)
     reload_years(lake, read_revisions(spark, data_dir), products_for(lake, data_dir))
+    revised = lake.year_log.table.read().where(F.col("source") == REVISION)
     return (
         gold.sum_and_count(lake.silver.read(), "year", "month", "state")
-        .join(lake.revision_log.read(), "year", "left")
+        .join(revised.withColumnRenamed("version", "revision_id"), "year", "left")
         .select("year", "month", "state", "revision_id", F.col("record_count").alias("row_count"), "value_usd")
     )
 
 
+def gold_run_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str = gold.DEFAULT_STATE,
+    code: str = gold.DEFAULT_PRODUCT,
+    lake_dir: str | None = None,
+) -> DataFrame:
+    """Load the first publications and then each revised year, and show both published charts after every Gold run.
+
+    Run 0 is the first load. ``total_usd`` is in billions for the ``race`` and in millions for the ``series``.
+    """
+    lake, published = Lake(spark, lake_dir), read_revisions(spark, data_dir)
+    products, race, series = products_for(lake, data_dir), Race(), Series(state, code)
+
+    def as_published(run_number: int) -> DataFrame:
+        points = read_chart(lake, series).withColumns({"state": F.lit(state), "total_usd": F.col("total_usd_millions")})
+        listed = (
+            rows.select(
+                F.lit(run_number).alias("run_number"),
+                F.lit(name).alias("report"),
+                F.row_number().over(Window.orderBy(*chart.order)).alias("chart_order"),
+                *("year", "state", "total_usd", "label", "period"),
+            )
+            for name, chart, rows in (("race", race, read_chart(lake, race)), ("series", series, points))
+        )
+        return materialize(reduce(DataFrame.union, listed))
+
+    run_gold(lake, load_first_publications(lake, read_raw(spark, data_dir), products), state, [race, series])
+    runs = [as_published(0)]
+    for run_number, year in enumerate(sorted(revisions.newest_revision_ids(published)), 1):
+        reload_years(lake, published.where(F.col("co_ano") == year), products, state, [race, series])
+        runs.append(as_published(run_number))
+    return reduce(DataFrame.union, runs).orderBy("run_number", "report", "chart_order")
+
+
 def gold_revision_merge(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Merge corrected years into the stored product totals of all states, and publish what changed.
 

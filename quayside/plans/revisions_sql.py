@@ -1,6 +1,6 @@
 """What the jobs of ``revisions`` return, in DuckDB SQL."""
 
-from quayside.plans.common_sql import REVISED, TOTALS, YEAR_BEFORE
+from quayside.plans.common_sql import REVISED, TOTALS, YEAR_BEFORE, tenths_label
 
 RELOAD_REVISED_YEARS = f"""
 WITH {REVISED}
@@ -91,3 +91,32 @@ SELECT year, state, ncm_code,
        max(growth_pct) FILTER (is_after) AS revised_growth_pct
 FROM surges GROUP BY year, state, ncm_code
 """
+
+GOLD_RUN_REPORTS = f"""
+WITH {REVISED},
+reloads AS (SELECT co_ano, row_number() OVER (ORDER BY co_ano)::INT AS reloaded_in FROM newest_revisions GROUP BY 1),
+runs AS (SELECT 0 AS run_number UNION ALL SELECT reloaded_in FROM reloads),
+held AS (
+    SELECT run_number, co_ano, sg_uf_ncm, co_ncm, vl_fob
+    FROM runs, import_records LEFT JOIN reloads USING (co_ano) WHERE coalesce(run_number < reloaded_in, true)
+    UNION ALL
+    SELECT run_number, co_ano, sg_uf_ncm, co_ncm, vl_fob
+    FROM runs, newest_revisions JOIN reloads USING (co_ano) WHERE run_number >= reloaded_in
+),
+totals AS (
+    SELECT run_number, report, co_ano AS year, sg_uf_ncm AS state, sum(vl_fob)::BIGINT AS value_usd
+    FROM held, (VALUES ('race'), ('series')) reports(report)
+    WHERE vl_fob > 0 AND (report = 'race' OR (co_ncm = '30043929' AND sg_uf_ncm = 'SP')) GROUP BY ALL
+),
+drawn AS (
+    FROM totals
+    QUALIFY row_number() OVER (PARTITION BY run_number, report, year ORDER BY value_usd DESC, state NULLS LAST) <= 10
+)
+SELECT run_number, report,
+       row_number() OVER (chart ORDER BY year, value_usd DESC, state NULLS LAST)::INT AS chart_order,
+       year, state, value_usd / if(report = 'race', 1e9, 1e6) AS total_usd,
+       'US$ ' || if(report = 'race', {tenths_label("value_usd", 10**9, "B")}, {tenths_label("value_usd", 10**6, "M")})
+           AS label,
+       min(year) OVER chart || if(report = 'race', ' à ', '-') || max(year) OVER chart AS period
+FROM drawn WINDOW chart AS (PARTITION BY run_number, report)
+"""

@@ -22,17 +22,15 @@ from quayside.plans.common import (
     read_products,
     read_raw,
     read_records,
-    read_revisions,
     read_rosters,
     read_totals,
 )
-from quayside.plans.layers import load_first_publications, open_lake, refresh_gold, requested_years, store_gold
+from quayside.plans.layers import load_first_publications, open_lake, requested_years, run_gold
 from quayside.session import materialize
-from quayside.sources import delimited
+from quayside.sources import delimited, inputs
 from quayside.sources.bronze import Bronze, delivery_of
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
-from quayside.sources.tables import local_rows
 
 
 def _land_accepted(spark: SparkSession, data_dir: str) -> Bronze:
@@ -64,21 +62,17 @@ def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.withColumn("delivery_id", delivery_of(F.col("path"))).drop("path")
 
 
-def union_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count records and dollars per year over all publications together, where a revised year counts again."""
-    revised = read_revisions(spark, data_dir).select(*schemas.IMPORT_RECORDS.names)
-    return gold.sum_and_count(silver.clean_records(delimited.union_years(read_raw(spark, data_dir), revised)), "year")
+def union_years(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Read each year of stored Silver on its own, and put them together as one table, repeats included."""
+    stored = open_lake(spark, data_dir, lake_dir).silver
+    return delimited.union_years(stored.read([]), *(stored.read([year]) for year in stored.years()))
 
 
 def inspect_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all downloads, and show how each file begins on disk: its column names and its first lines."""
-    downloads, lines = read_deliveries(spark, data_dir)
-    bronze = Lake(spark).bronze
-    bronze.land(downloads.where(deliveries.has_file()), lines)
-    starts = ((file.delivery_id, *delimited.inspect_source(spark, file.path)) for file in bronze.files())
-    rows = [(delivery_id, ",".join(names), "\n".join(first)) for delivery_id, names, first in starts]
-    schema = schemas.columns(delivery_id=schemas.LONG, column_names=schemas.TEXT, first_lines=schemas.TEXT)
-    return local_rows(spark, rows, schema)
+    """Show how each downloaded file begins, in one row: its column names and its first lines."""
+    lines = F.array_sort(F.collect_list(F.struct("position", "line_text")))["line_text"]
+    by_file = deliveries.sample_lines(*read_deliveries(spark, data_dir)).groupBy("delivery_id", "column_names")
+    return by_file.agg(F.array_join(lines, "\n").alias("first_lines"))
 
 
 def sample_rows(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
@@ -92,7 +86,7 @@ def write_year(
 ) -> DataFrame:
     """Replace one year of Silver, and count what every stored year then holds."""
     lake = Lake(spark, lake_dir)
-    refresh_gold(lake, load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir), [year]))
+    run_gold(lake, load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir), [year]))
     return gold.sum_and_count(lake.silver.read(), "year")
 
 
@@ -106,9 +100,9 @@ def scan_year(
 def write_year_sorted(
     spark: SparkSession, data_dir: str, *, year: int = LAST_COMPLETE_YEAR, lake_dir: str | None = None
 ) -> DataFrame:
-    """Replace one year of Gold, in ranking order, without storing Silver on the way."""
-    lake = Lake(spark, lake_dir)
-    store_gold(lake, [year], gold.filter_year(_silver(spark, data_dir), year))
+    """Replace one year of Gold from stored Silver, in ranking order."""
+    lake = open_lake(spark, data_dir, lake_dir)
+    run_gold(lake, [year], DEFAULT_STATE)
     return lake.gold(DEFAULT_STATE).read([year])
 
 
@@ -133,15 +127,13 @@ def tag_flow(spark: SparkSession, data_dir: str, *, flow: str = "IMPORT") -> Dat
 
 
 def filter_leaf_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the nomenclature's products, without its headings, and sum the records that each of them takes."""
-    imported = gold.sum_and_count(read_records(spark, data_dir), F.col("ncm_code").alias("codigo_ncm"))
-    return nomenclature.filter_leaf_codes(read_edition(spark, data_dir)).join(imported, "codigo_ncm", "left").fillna(0)
+    """Keep the nomenclature's products, without its headings."""
+    return nomenclature.filter_leaf_codes(read_edition(spark, data_dir))
 
 
-def load_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dimension that the load joins to, with the last year in which each product was imported."""
-    last_years = read_records(spark, data_dir).groupBy("ncm_code").agg(F.max("year").alias("last_year"))
-    return read_products(spark, data_dir).join(last_years, "ncm_code", "left")
+def load_product_dimension(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """List the dimension that the load joins to."""
+    return read_products(spark, data_dir, lake_dir)
 
 
 def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,18 +161,14 @@ def filter_year(spark: SparkSession, data_dir: str, *, year: int = LAST_COMPLETE
     return gold.filter_year(_state_totals(spark, data_dir), year)
 
 
-def empty_result(spark: SparkSession, data_dir: str, *, code: str = DEFAULT_PRODUCT) -> DataFrame:
-    """Tell for each state whether its series of a product is empty, in which case no chart is published."""
-    points = F.count_if(F.col("ncm_code") == code)
-    by_state = read_totals(spark, data_dir).groupBy("state")
-    return by_state.agg(points.alias("point_count"), (points == 0).alias("is_empty"))
+def empty_result(spark: SparkSession, data_dir: str, *, code: str = "no such code") -> DataFrame:
+    """Ask for the series of a product that was never imported, which gives the chart's columns and no rows."""
+    return charts.series_points(read_records(spark, data_dir), code)
 
 
 def resolve_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the year of each request for Gold, and count the records that it would read, without building it."""
-    sizes = read_records(spark, data_dir).groupBy("year").agg(F.count("*").alias("record_count"))
-    runs = requested_years(read_input(spark, data_dir, "run_requests"))
-    return runs.join(sizes, "year", "left").fillna(0, "record_count").select("run_id", "year", "record_count")
+    """Work out the year of each request for Gold, without building it."""
+    return requested_years(read_input(spark, data_dir, "run_requests"))
 
 
 def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +178,9 @@ def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_product_ranking(spark: SparkSession, data_dir: str, *, state: str | None = DEFAULT_STATE) -> DataFrame:
     """Compute Gold for all years without storing anything. A state of None ranks within every state."""
-    return gold.state_product_ranking(_silver(spark, data_dir), state)
+    totals = read_totals(spark, data_dir)
+    chosen = totals if state is None else gold.filter_state(totals, state)
+    return gold.describe(gold.product_ranking(chosen), read_products(spark, data_dir)).select(*schemas.GOLD.names)
 
 
 def yearly_totals(spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE) -> DataFrame:
@@ -267,10 +257,10 @@ def currency_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_totals(spark, data_dir).select(*PRODUCT_KEY, *in_units).toDF(*PRODUCT_KEY, "in_millions", "in_billions")
 
 
-def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the saved responses, and whether each body is a complete JSON object."""
-    responses = read_input(spark, data_dir, "roster_responses")
-    return responses.select("response_id", "http_status", documents.is_json_object(F.col("body")).alias("is_object"))
+def scan_json_documents(spark: SparkSession, data_dir: str, *, pattern: str) -> DataFrame:
+    """Read the files in ``data_dir`` named ``pattern``, one row each, and tell which hold a complete JSON object."""
+    saved = inputs.scan_json_documents(spark, f"{data_dir}/{pattern}")
+    return saved.withColumn("is_object", documents.is_json_object(F.col("body")))
 
 
 def extract_json(spark: SparkSession, data_dir: str) -> DataFrame:

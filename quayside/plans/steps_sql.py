@@ -2,7 +2,7 @@
 
 from quayside.plans.common_sql import PRODUCTS, RANKED, RECORDS, STATE_RANKS, TOTALS, magnitude, tenths_label
 from quayside.plans.ingestion_sql import PARSED
-from quayside.plans.layers_sql import GOLD_REQUESTED_RUNS, SILVER_IMPORTS
+from quayside.plans.layers_sql import GOLD_REQUESTED_RUNS, PRODUCT_SERIES, SILVER_IMPORTS
 from quayside.plans.roster_sql import ROSTER_MESSAGES, ROSTERS
 
 _BRONZE = "co_ano, co_mes, co_ncm, co_pais, sg_uf_ncm, vl_fob"
@@ -19,10 +19,7 @@ SCAN_BRONZE_YEARS = f"WITH {PARSED} SELECT {_BRONZE} FROM parsed SEMI JOIN held
 
 SCAN_DELIMITED = f"WITH {PARSED} SELECT {_BRONZE}, delivery_id FROM parsed SEMI JOIN accepted USING (delivery_id)"
 
-UNION_YEARS = """
-SELECT co_ano AS year, count(*) AS record_count, sum(vl_fob)::BIGINT AS value_usd
-FROM (FROM import_records UNION ALL BY NAME FROM import_revisions) WHERE vl_fob > 0 GROUP BY co_ano
-"""
+UNION_YEARS = SILVER_IMPORTS
 
 INSPECT_SOURCE = f"""
 WITH {PARSED},
@@ -60,17 +57,9 @@ FROM import_records
 
 TAG_FLOW = f"WITH {RECORDS} SELECT {_CLEAN}, 'IMPORT' AS flow_type FROM records"
 
-FILTER_LEAF_CODES = f"""
-WITH {RECORDS}
-SELECT codigo_ncm, descricao_ncm, count(value_usd) AS record_count, coalesce(sum(value_usd), 0)::BIGINT AS value_usd
-FROM ncm_codes LEFT JOIN records ON ncm_code = codigo_ncm
-WHERE regexp_full_match(codigo_ncm, '[0-9]{{8}}') GROUP BY ALL
-"""
+FILTER_LEAF_CODES = "FROM ncm_codes WHERE regexp_full_match(codigo_ncm, '[0-9]{8}')"
 
-LOAD_PRODUCT_DIMENSION = f"""
-WITH {RECORDS}, {PRODUCTS}
-SELECT ncm_code, ncm_description, max(year) AS last_year FROM products LEFT JOIN records USING (ncm_code) GROUP BY ALL
-"""
+LOAD_PRODUCT_DIMENSION = f"WITH {PRODUCTS} FROM products"
 
 ENRICH_PRODUCTS = f"""
 SELECT ncm_code, year, month, state, country_code, value_usd, ncm_description FROM ({SILVER_IMPORTS})
@@ -84,17 +73,9 @@ FILTER_PRODUCT = f"WITH {RECORDS} SELECT {_CLEAN} FROM records WHERE ncm_code =
 
 FILTER_YEAR = f"WITH {STATE_RANKS} SELECT year, state, value_usd FROM state_ranks WHERE year = 2025"
 
-EMPTY_RESULT = f"""
-WITH {RECORDS}
-SELECT state, count(DISTINCT year) FILTER (ncm_code = '30043929') AS point_count, point_count = 0 AS is_empty
-FROM records GROUP BY state
-"""
+EMPTY_RESULT = f"FROM ({PRODUCT_SERIES}) WHERE false"
 
-RESOLVE_YEAR = f"""
-WITH {RECORDS}
-SELECT run_id, year, count(value_usd) AS record_count
-FROM ({GOLD_REQUESTED_RUNS}) LEFT JOIN records USING (year) GROUP BY ALL
-"""
+RESOLVE_YEAR = f"SELECT run_id, year FROM ({GOLD_REQUESTED_RUNS})"
 
 PRODUCT_TOTALS = f"""
 SELECT year, state, ncm_code, max(ncm_description) AS ncm_description, sum(value_usd)::BIGINT AS value_usd
@@ -152,11 +133,6 @@ SELECT year, state, ncm_code,
 FROM totals
 """
 
-SCAN_JSON_DOCUMENTS = f"""
-WITH {ROSTERS}
-SELECT response_id, http_status, json_type(document) IS NOT DISTINCT FROM 'OBJECT' AS is_object FROM documents
-"""
-
 JSON_WITH_FALLBACK = f"""
 WITH {ROSTERS}
 SELECT response_id, outcome, number, len(people)::INT AS people_count FROM rosters

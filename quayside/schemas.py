@@ -24,6 +24,7 @@ def columns(base: T.StructType | None = None, /, **types: T.DataType) -> T.Struc
 
 # The six columns of a yearly file that the load uses. Headers spell them in capitals.
 BRONZE = columns(co_ano=INT, co_mes=INT, co_ncm=TEXT, co_pais=TEXT, sg_uf_ncm=TEXT, vl_fob=LONG)
+PARSED_LINES = columns(BRONZE, fault=TEXT, delivery_id=LONG)
 
 IMPORT_RECORDS = columns(
     co_ano=INT,
@@ -68,6 +69,18 @@ PRODUCT_RANKS = columns(DESCRIBED_TOTALS, product_rank=INT)
 LIVE_TOTALS = columns(DESCRIBED_TOTALS, record_count=LONG)
 
 TOTAL_CHANGES = columns(year=INT, state=TEXT, ncm_code=TEXT, change=TEXT, old_usd=LONG, new_usd=LONG)
+RACE = columns(
+    year=INT,
+    state=TEXT,
+    total_usd=DOUBLE,
+    position=INT,
+    bar_index=INT,
+    category_index=INT,
+    palette_position=DOUBLE,
+    label=TEXT,
+    period=TEXT,
+)
+SERIES = columns(year=INT, total_usd_millions=DOUBLE, label=TEXT, period=TEXT)
 MONTHLY_RACE = columns(year=INT, month=INT, position=INT, state=TEXT, total_usd=DOUBLE)
 SURGE_ALERTS = columns(year=INT, state=TEXT, ncm_code=TEXT, alert_month=INT, year_to_date_usd=LONG, previous_usd=LONG)
 PERSONS = columns(name=TEXT, craft=TEXT, first_seen=INSTANT, last_seen=INSTANT, response_count=LONG, aboard=FLAG)
@@ -80,5 +93,5 @@ DELIVERY_LOG = columns(
     line_count=LONG,
     refusal=TEXT,
 )
-REVISION_LOG = columns(year=INT, revision_id=LONG)
+YEAR_LOG = columns(year=INT, source=TEXT, version=LONG, streamed=FLAG, settled=FLAG)
 BACKFILL_LOG = columns(run=INT, event=TEXT, year=INT)

@@ -7,6 +7,7 @@ because Spark applies a schema by position and would silently swap reordered col
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructField
 from quayside import schemas
 from quayside.functions.delimited import ENCODING, QUOTE, SEPARATOR, whole_number
 from quayside.sources import files
-from quayside.sources.bronze import file_name
+from quayside.sources.bronze import LandedFile, file_name
 from quayside.sources.tables import local_rows
 
 _TEXT_FIELDS = schemas.columns(**dict.fromkeys([*schemas.BRONZE.names, "path"], schemas.TEXT))
@@ -29,10 +30,24 @@ def split_line(line: str, separator: str = SEPARATOR) -> list[str]:
     return next(csv.reader([line.replace("\r", "")], delimiter=separator, quotechar=QUOTE), [])
 
 
-def inspect_source(spark: SparkSession, path: str, rows: int = 5) -> tuple[list[str], list[str]]:
-    """A file's column names and first lines, to check its structure and encoding by eye."""
-    header, *lines = [line.decode(ENCODING) for line in files.first_lines(spark, path, rows + 1)]
-    return split_line(header), lines
+def first_lines(spark: SparkSession, path: str, count: int) -> list[str]:
+    """The first lines of a file, beginning with its header, without their line ends."""
+    lines = [line.decode(ENCODING) for line in files.first_lines(spark, path, count)]
+    return [line.removesuffix("\r") for line in lines] if lines[0].endswith("\r") else lines
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """A file's lines end as its header does, so a stray carriage return in a field stays text."""
+    return "\r\n" if files.first_lines(spark, path, 1)[0].endswith(b"\r") else "\n"
+
+
+def scan_lines(spark: SparkSession, plain_files: Sequence[LandedFile]) -> DataFrame:
+    """``delivery_id`` and the undecoded ``raw_line`` for every line of the files, their headers included."""
+    raw_line, scans = F.col("value").cast("binary").alias("raw_line"), []
+    for file in plain_files:
+        lines = spark.read.text(file.path, lineSep=_line_end(spark, file.path))
+        scans.append(lines.select(F.lit(file.delivery_id).cast("long").alias("delivery_id"), raw_line))
+    return union_years(*scans)
 
 
 def union_years(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -62,16 +77,14 @@ def scan_delimited(
 ) -> DataFrame:
     """The six Bronze columns of headed files, typed, and the ``path`` that each record was read from.
 
-    Other columns are dropped. Files with the same header share one scan. A file's lines end as its
-    header does, so a stray carriage return in a field stays text.
+    Other columns are dropped. Files with the same header share one scan.
     """
     layouts = defaultdict(list)
     for path in paths:
-        header = files.first_lines(spark, path, 1)[0].decode(encoding)
-        names = split_line(header, separator)
+        names = split_line(files.first_lines(spark, path, 1)[0].decode(encoding), separator)
         if missing := [name.upper() for name in schemas.BRONZE.names if name.upper() not in names]:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-        layouts[tuple(names), "\r\n" if header.endswith("\r") else "\n"].append(path)
+        layouts[tuple(names), _line_end(spark, path)].append(path)
 
     scans = (
         _scan_layout(spark, names, alike, sep=separator, encoding=encoding, lineSep=line_end)
@@ -89,9 +102,17 @@ def scan_yearly_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return records.withColumn("co_ano", F.when(belongs, F.col("co_ano")).otherwise(stray)).drop("path")
 
 
-def scan_bronze_years(spark: SparkSession, folder: str, years: Iterable[int]) -> DataFrame:
-    """The records of ``<folder>/IMP_<year>.csv`` for the given years. A missing year is an error."""
-    paths = [f"{folder}/IMP_{year}.csv" for year in years]
-    if missing := [path for path in paths if not files.exists(spark, path)]:
-        raise FileNotFoundError(f"missing yearly files: {', '.join(missing)}")
-    return scan_yearly_files(spark, paths)
+def yearly_files(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> dict[int, str]:
+    """The paths of ``<folder>/IMP_<year>.csv`` by year: all, or the given ones. A missing year is an error."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"{folder} doesn't exist")
+    names = (re.search(r"/IMP_([0-9]+)\.csv$", path) for path in files.glob(spark, f"{folder}/IMP_*.csv"))
+    paths = {int(name[1]): name.string for name in names if name}
+    if missing := [f"IMP_{year}.csv" for year in years or () if year not in paths]:
+        raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
+    return paths if years is None else {year: paths[year] for year in years}
+
+
+def scan_bronze_years(spark: SparkSession, folder: str, years: Sequence[int]) -> DataFrame:
+    """The records of ``<folder>/IMP_<year>.csv`` for the given years."""
+    return scan_yearly_files(spark, yearly_files(spark, folder, years).values())

@@ -1,10 +1,13 @@
-"""Folder listings and first lines, on any file system that the session's Hadoop settings reach."""
+"""Folder listings, moves and first lines, on any file system that the session's Hadoop settings reach."""
 
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The marker of a folder that was written to its end. Spark reads no name that starts with an underscore.
+COMMITTED = "_COMMITTED"
+
 _CHUNK_BYTES = 2048
 
 
@@ -23,6 +26,32 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.create(hadoop_path).close()
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    file_system, target_path = _resolve(spark, target)
+    if not file_system.exists(target_path.getParent()):
+        file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(_resolve(spark, path)[1], target_path):
+        raise OSError(f"couldn't move {path} to {target}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Only for one that the caller itself got from ``fresh_folder``."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
+
+
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A text that changes whenever Spark replaces or adds to a folder, since it never uses a file name twice."""
+    file_system, pattern = _resolve(spark, f"{folder}/part-*")
+    pieces = file_system.globStatus(pattern)
+    return f"{len(pieces)} {pieces[0].getPath().getName()}" if pieces else ""
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, hadoop_path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])

@@ -33,12 +33,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH, file_pattern: str = "*"
-) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of its files. The braces make a pattern, which may also match a single file."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, pathGlobFilter=file_pattern, **FOLLOW_ALL_FILES)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, **FOLLOW_ALL_FILES)
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
 
 

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside import schemas
 from quayside.session import fresh_folder
 from quayside.sources import files
 from quayside.sources.bronze import Bronze
-from quayside.sources.tables import PartitionedTable, Table, local_rows
+from quayside.sources.tables import PartitionedTable, Table
+from quayside.sources.year_log import YearLog
 
 _GOLD_PREFIX = "gold/product_ranking_"
 
 
+class Change(NamedTuple):
+    """Years of Silver that have changed, and ``rows`` with the same product totals that are cheaper to read."""
+
+    years: Collection[int]
+    rows: DataFrame
+
+
 class Lake:
     """The layers under ``root``, or under a new folder in the shared folder if none is given.
 
@@ -26,14 +36,16 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None, landing_dir: str | None = None) -> None:
         self.spark = spark
-        self.is_throwaway = root is None
         self.root = (fresh_folder(spark, "lake") if root is None else root).rstrip("/")
         self.bronze = Bronze(spark, landing_dir or self.path("bronze"))
+        self.parsed_deliveries = self.partitioned_table("parsed/deliveries", schemas.PARSED_LINES, "delivery_id")
+        self.parsed_plain_files = self.partitioned_table("parsed/plain_files", schemas.PARSED_LINES, "delivery_id")
         self.products = self.table("nomenclature/products", schemas.PRODUCTS)
         self.silver = self.partitioned_table("silver/imports", schemas.SILVER)
         self.gold_requests = self.table("logs/gold_requests", schemas.RUN_REQUESTS)
         self.delivery_log = self.table("logs/deliveries", schemas.DELIVERY_LOG)
-        self.revision_log = self.table("logs/revisions", schemas.REVISION_LOG)
+        self.plain_file_log = self.table("logs/plain_files", schemas.DELIVERY_LOG)
+        self.year_log = YearLog(self.table("logs/years", schemas.YEAR_LOG))
         self.backfill_log = self.table("logs/backfill", schemas.BACKFILL_LOG)
 
     def path(self, name: str) -> str:
@@ -60,9 +72,20 @@ class Lake:
         table.replace(rows)
         return table.read()
 
-    def held_revisions(self) -> dict[int, int]:
-        """The revision that each revised year of Silver holds."""
-        return dict(self.revision_log.collect())
-
-    def log_revisions(self, held: Mapping[int, int]) -> None:
-        self.revision_log.replace(local_rows(self.spark, held.items(), schemas.REVISION_LOG))
+    def summary(
+        self, name: str, summarize: Callable[[DataFrame], DataFrame], change: Change | None = None
+    ) -> DataFrame:
+        """A small table that ``summarize`` makes of each ``year`` of Silver. Only years with new files are read."""
+        summarized = summarize(self.silver.read([])).schema
+        table = self.table(name, schemas.columns(summarized, fingerprint=schemas.TEXT))
+        stored = dict(table.read().select("year", "fingerprint").distinct().collect()) if table.exists() else {}
+        current = self.silver.fingerprints()
+        if stale := {year for year in current if stored.get(year) != current[year]}:
+            given = stale.intersection(change.years if change else ())
+            fresh = summarize(self.silver.read(stale - given))
+            if given:
+                fresh = fresh.union(summarize(change.rows.where(F.col("year").isin(given))))
+            fingerprints = F.map_from_arrays(F.lit(list(current)), F.lit(list(current.values())))
+            fresh = fresh.withColumn("fingerprint", fingerprints[F.col("year")])
+            table.replace(table.read().where(~F.col("year").isin(stale)).union(fresh))
+        return table.read().drop("fingerprint")

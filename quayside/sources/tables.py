@@ -36,6 +36,12 @@ def overwrite_partitions(rows: DataFrame, *partition_columns: str) -> DataFrameW
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_columns)
 
 
+def write_afresh(rows: DataFrame, folder: str, partition: str) -> None:
+    """Write a folder over whatever a failed attempt left in it, and then mark it as committed."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(folder)
+    files.touch(rows.sparkSession, f"{folder}/{files.COMMITTED}")
+
+
 def _appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds files. An attempt number of its own keeps it from committing a killed job's files too."""
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
@@ -61,6 +67,10 @@ class PartitionedTable:
         """The years that were ever stored, emptied ones included, from the folder listing alone."""
         return sorted(int(folder.rpartition("=")[2]) for folder in files.glob(self.spark, f"{self.path}/year=*"))
 
+    def fingerprints(self) -> dict[int, str]:
+        """For each year, a text that changes whenever the year is written to."""
+        return {year: files.fingerprint(self.spark, f"{self.path}/year={year}") for year in self.years()}
+
     def read(self, parts: Collection | None = None) -> DataFrame:
         """The given partitions, or all of them. One that was never stored has no rows.
 
@@ -87,9 +97,15 @@ class PartitionedTable:
         overwrite_partitions(rows, self.partition).parquet(self.path)
         return sorted(written.get["parts"])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Unlike the other writes, this isn't safe to repeat."""
-        _appending(rows.select(*self.schema.names)).partitionBy(self.partition).parquet(self.path)
+    def stage(self, rows: DataFrame, folder: str) -> None:
+        """Write rows that ``adopt`` will add, unless an earlier attempt has already written them all."""
+        if not files.exists(self.spark, f"{folder}/{files.COMMITTED}"):
+            write_afresh(rows.select(*self.schema.names), folder, self.partition)
+
+    def adopt(self, folder: str) -> None:
+        """Move staged files into their partitions. A file can move only once, so a repeat adds nothing twice."""
+        for path in files.glob(self.spark, f"{folder}/{self.partition}=*/part-*"):
+            files.move(self.spark, path, "/".join([self.path, *path.split("/")[-2:]]))
 
     def clear(self, parts: Collection) -> None:
         """Leave the given partitions without rows. Those that were never stored aren't created."""
@@ -137,10 +153,12 @@ class Table:
         """All rows, for the logs that have a row or two per year or per file."""
         return self.read().collect() if self.exists() else []
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """With ``order``, each file holds its rows in that order."""
         written = Observation()
         counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("rows"))
-        overwrite_partitions(counted.withColumn("edition", F.lit("current")), "edition").parquet(self.path)
+        edition = counted.withColumn("edition", F.lit("current")).sortWithinPartitions("edition", *order)
+        overwrite_partitions(edition, "edition").parquet(self.path)
         if not written.get["rows"]:
             self.clear()
 

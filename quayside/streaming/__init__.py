@@ -7,6 +7,6 @@ it again resumes where it stopped. By default it handles what has arrived and en
 No job sets a watermark: imports are corrected years later, and no row may be dropped for being late.
 
 The jobs called as ``job(spark, data_dir, lake_dir=...)`` run these streams on the input files that
-are new since their last run. Without ``lake_dir`` they replay the whole input in several
-batches, with a stop and a restart in between.
+are new since their last run, ``files_per_batch`` at a time. They follow the table in ``data_dir``, or
+the table of the same name in ``arrivals_dir``.
 """

@@ -7,24 +7,24 @@ never increments. A batch that is handed over twice therefore leaves the same ro
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside import schemas
 from quayside.operators import charts, gold, silver, surges
 from quayside.operators.gold import PRODUCT_KEY, STATE_YEAR
 from quayside.plans.common import products_for
+from quayside.plans.layers import request_gold
+from quayside.sources.inputs import FILES_PER_BATCH, stream_input
 from quayside.sources.lake import Lake
 from quayside.sources.tables import PartitionedTable, Table
-from quayside.streaming.runner import Trigger, feed, for_each_batch, start
+from quayside.sources.upserts import UpsertTable
+from quayside.sources.year_log import RECORDS, Holding
+from quayside.streaming.runner import Trigger, append_to_silver, for_each_batch, start
 
 
-def appended_silver(lake: Lake) -> PartitionedTable:
-    """Spark's file sink lists this table's files in its own log. Read it whole, and let no batch job write to it."""
-    return lake.partitioned_table("silver/appended_imports", schemas.SILVER)
-
-
-def live_totals(lake: Lake) -> PartitionedTable:
-    return lake.partitioned_table("gold/live_totals", schemas.LIVE_TOTALS)
+def live_totals(lake: Lake) -> UpsertTable:
+    return UpsertTable(lake.spark, lake.path("gold/live_totals"), schemas.LIVE_TOTALS, PRODUCT_KEY)
 
 
 def live_race(lake: Lake) -> Table:
@@ -36,20 +36,32 @@ def surge_alerts(lake: Lake) -> PartitionedTable:
 
 
 def start_silver_append(raw: DataFrame, lake: Lake, products: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-    """Append cleaned and described records to Silver. The file sink's log makes that exactly once."""
-    writer = silver.to_silver(raw, products).writeStream.format("parquet").partitionBy("year")
-    return start(writer.option("path", appended_silver(lake).path), lake, "silver_append", trigger)
+    """Append cleaned and described records to Silver exactly once, and queue their years for Gold.
+
+    The stream takes over a year that was loaded from the same first publications, so no record
+    counts twice. It leaves out the records of years that hold a revision or a file.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        superseded = [year for year, holding in lake.year_log.read().items() if holding.source != RECORDS]
+        current = batch.where(~F.col("co_ano").isin(superseded))
+        if years := gold.years_in(silver.project_rename(current)):
+            offered = dict.fromkeys(years, Holding(RECORDS, streamed=True))
+            append_to_silver(lake, silver.to_silver(current, products), f"silver_append/{batch_id}", offered)
+            request_gold(lake, dict.fromkeys(years, batch_id))
+
+    return start(raw.writeStream.foreachBatch(append), lake, "silver_append", trigger)
 
 
 def start_gold_upsert(raw: DataFrame, lake: Lake, products: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-    """Merge the totals that each batch changes into the stored product totals."""
+    """Upsert the totals that each batch changes into the stored product totals."""
 
-    def upsert(changed: DataFrame) -> None:
+    def upsert(changed: DataFrame, batch_id: int) -> None:
         described = gold.describe(changed, products).withColumn("total_usd", gold.in_millions())
-        live_totals(lake).merge(gold.years_in(changed), described, PRODUCT_KEY)
+        live_totals(lake).upsert(batch_id, described.hint("rebalance", "year"))
 
     totals = gold.sum_and_count(silver.clean_records(raw), *PRODUCT_KEY)
-    return start(for_each_batch(totals, "update", upsert), lake, "gold_upsert", trigger)
+    return start(totals.writeStream.outputMode("update").foreachBatch(upsert), lake, "gold_upsert", trigger)
 
 
 def start_state_race(raw: DataFrame, lake: Lake, k: int = charts.RACE_SIZE, trigger: Trigger = None) -> StreamingQuery:
@@ -63,13 +75,16 @@ def start_state_race(raw: DataFrame, lake: Lake, k: int = charts.RACE_SIZE, trig
 
 
 def start_surge_alerts(raw: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
-    """Work out the alerts again for the years that a batch touches, and for the years that follow those."""
+    """Work out the alerts again for the years that a batch touches, and for the years that follow those.
+
+    The alerts follow from the committed totals alone, so the repeat of a crashed batch restores them.
+    """
     monthly = gold.sum_by_month(silver.clean_records(raw), *PRODUCT_KEY)
-    monthly_totals = lake.partitioned_table("gold/monthly_totals", monthly.schema)
+    monthly_totals = UpsertTable(lake.spark, lake.path("gold/monthly_totals"), monthly.schema, PRODUCT_KEY)
 
-    def update(changed: DataFrame) -> None:
+    def update(changed: DataFrame, batch_id: int) -> None:
         touched = gold.years_in(changed)
-        monthly_totals.merge(touched, changed, PRODUCT_KEY)
+        monthly_totals.upsert(batch_id, changed.hint("rebalance", "year"))
         affected = {*touched, *(year + 1 for year in touched)}
         alerts = surges.find_surge_alerts(monthly_totals.read(affected | {year - 1 for year in affected}))
         surge_alerts(lake).replace(affected, alerts.hint("rebalance", "year"))
@@ -77,34 +92,65 @@ def start_surge_alerts(raw: DataFrame, lake: Lake, trigger: Trigger = None) -> S
     return start(for_each_batch(monthly, "update", update), lake, "surge_alerts", trigger)
 
 
-def stream_silver_append(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Clean and describe records as they arrive, and append each to Silver exactly once."""
+def stream_silver_append(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    arrivals_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    lake_dir: str | None = None,
+) -> DataFrame:
+    """Clean and describe records as they arrive, and append each to the lake's Silver exactly once."""
     lake = Lake(spark, lake_dir)
-    feed(lake, data_dir, "import_records", lambda raw: start_silver_append(raw, lake, products_for(lake, data_dir)))
-    return appended_silver(lake).read()
-
-
-def stream_gold_upsert(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    raw = stream_input(spark, arrivals_dir or data_dir, "import_records", files_per_batch)
+    start_silver_append(raw, lake, products_for(lake, data_dir)).awaitTermination()
+    return lake.silver.read()
+
+
+def stream_gold_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    arrivals_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    lake_dir: str | None = None,
+) -> DataFrame:
     """Keep the stored product totals of all states current as records arrive."""
     lake = Lake(spark, lake_dir)
-    feed(lake, data_dir, "import_records", lambda raw: start_gold_upsert(raw, lake, products_for(lake, data_dir)))
+    raw = stream_input(spark, arrivals_dir or data_dir, "import_records", files_per_batch)
+    start_gold_upsert(raw, lake, products_for(lake, data_dir)).awaitTermination()
     return live_totals(lake).read()
 
 
 def stream_state_race(
-    spark: SparkSession, data_dir: str, *, k: int = charts.RACE_SIZE, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = charts.RACE_SIZE,
+    arrivals_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Keep a month-by-month race of the largest states current as records arrive, late ones included."""
     lake = Lake(spark, lake_dir)
-    feed(lake, data_dir, "import_records", lambda raw: start_state_race(raw, lake, k))
+    raw = stream_input(spark, arrivals_dir or data_dir, "import_records", files_per_batch)
+    start_state_race(raw, lake, k).awaitTermination()
     return live_race(lake).read()
 
 
-def stream_surge_alerts(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+def stream_surge_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    arrivals_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    lake_dir: str | None = None,
+) -> DataFrame:
     """Alert as soon as a state's imports of a product reach a million dollars and twice the whole previous year.
 
     Late records can move an alert to another month or withdraw it. Returns the stored alerts.
     """
     lake = Lake(spark, lake_dir)
-    feed(lake, data_dir, "import_records", lambda raw: start_surge_alerts(raw, lake))
+    raw = stream_input(spark, arrivals_dir or data_dir, "import_records", files_per_batch)
+    start_surge_alerts(raw, lake).awaitTermination()
     return surge_alerts(lake).read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,46 +11,62 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside import schemas
 from quayside.operators import deliveries, gold, revisions, silver
-from quayside.operators.gold import DEFAULT_STATE
+from quayside.operators.gold import DEFAULT_STATE, PRODUCT_KEY
 from quayside.plans.common import products_for
 from quayside.plans.ingestion import load_landed_files
-from quayside.plans.layers import build_silver, complete_gold, open_lake, refresh_gold
+from quayside.plans.layers import complete_gold, open_lake, run_gold
 from quayside.sources import files
-from quayside.sources.inputs import read_input
+from quayside.sources.inputs import FILES_PER_BATCH, read_input, stream_input
 from quayside.sources.lake import Lake
-from quayside.sources.tables import overwrite_partitions
-from quayside.streaming.runner import Trigger, feed, start
+from quayside.sources.tables import local_rows, overwrite_partitions
+from quayside.sources.year_log import FILE, REVISION, Holding
+from quayside.streaming.runner import Trigger, append_to_silver, start
+
+
+class RunningTotals:
+    """The product totals of each revision as far as it has arrived, stored again by every batch that adds to it."""
+
+    _SCHEMA = schemas.columns(schemas.PRODUCT_TOTALS, revision_id=schemas.LONG, batch_id=schemas.LONG)
+
+    def __init__(self, lake: Lake) -> None:
+        self.spark, self.path = lake.spark, lake.path("gold/revision_totals")
+
+    def folder_before(self, year: int, revision: int, batch_id: int) -> str | None:
+        folders = files.glob(self.spark, f"{self.path}/year={year}/revision_id={revision}/batch_id=*")
+        earlier = {number: folder for folder in folders if (number := int(folder.rpartition("=")[2])) < batch_id}
+        return earlier[max(earlier)] if earlier else None
+
+    def before(self, chosen: Mapping[int, int], batch_id: int) -> DataFrame:
+        folders = [folder for pair in chosen.items() if (folder := self.folder_before(*pair, batch_id))]
+        reader = self.spark.read.schema(self._SCHEMA).option("basePath", self.path)
+        return reader.parquet(*folders) if folders else local_rows(self.spark, [], self._SCHEMA)
+
+    def add(self, chosen: Mapping[int, int], batch_id: int, raw: DataFrame) -> DataFrame:
+        """Store and return the totals with a batch's rows. A repeat starts from the same earlier totals."""
+        columns = [*PRODUCT_KEY, "revision_id", "value_usd"]
+        records = silver.clean_records(raw, keep=["revision_id"]).select(columns)
+        totals = gold.sum_dollars(records.union(self.before(chosen, batch_id).select(columns)), *columns[:-1])
+        numbered = totals.withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(numbered, "year", "revision_id", "batch_id").parquet(self.path)
+        return self.before(chosen, batch_id + 1)
 
 
 def take_in_revisions(lake: Lake, batch: DataFrame, batch_id: int, products: DataFrame, state: str) -> None:
-    """Apply one batch of revised records. A revision older than the one that its year holds is ignored.
+    """Apply one batch of revised records, without reading the records of any earlier batch.
 
     A revision can span many batches. Its first batch replaces the year, and the later ones add to it.
-    Each batch's rows are first kept under its id. A batch that finds its own id there has failed
-    before, perhaps halfway through adding, and so rebuilds the year from all the rows kept.
+    It is ignored if the year holds a newer one, or if another load has replaced its earlier batches.
     """
-    held, offered = lake.held_revisions(), revisions.newest_revision_ids(batch)
-    current = {year: revision for year, revision in offered.items() if revision >= held.get(year, revision)}
-    if not current:
-        return
-
-    kept_path, continued, rebuilt = lake.path("received_revisions"), {}, {}
-    for year, revision in current.items():
-        folder = f"{kept_path}/co_ano={year}/revision_id={revision}"
-        continues = files.exists(lake.spark, folder) and not files.exists(lake.spark, f"{folder}/batch_id={batch_id}")
-        (continued if continues else rebuilt)[year] = revision
-    new_rows = revisions.select_revisions(batch, current).withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(new_rows, "co_ano", "revision_id", "batch_id").parquet(kept_path)
-
-    kept = lake.spark.read.schema(new_rows.schema).parquet(kept_path)
-    if continued:
-        added = revisions.select_revisions(kept.where(F.col("batch_id") == batch_id), continued)
-        lake.silver.append(silver.to_silver(added, products))
-    if rebuilt:
-        build_silver(lake, revisions.select_revisions(kept, rebuilt), products, rebuilt)
-    refresh_gold(lake, current, state)
-    if held | current != held:
-        lake.log_revisions(held | current)
+    held, running, current = lake.year_log.read(), RunningTotals(lake), {}
+    for year, revision in revisions.newest_revision_ids(batch).items():
+        new = Holding(REVISION, revision, streamed=True)
+        begins = (year not in held or new.replaces(held[year])) and not running.folder_before(year, revision, batch_id)
+        if begins or new.continues(held.get(year)):
+            current[year] = new
+    if chosen := {year: holding.version for year, holding in current.items()}:
+        raw = revisions.select_revisions(batch, chosen)
+        append_to_silver(lake, silver.to_silver(raw, products), f"revision_refresh/{batch_id}", current)
+        run_gold(lake, chosen, state, totals=gold.describe(running.add(chosen, batch_id, raw), products))
 
 
 def start_revision_refresh(
@@ -74,13 +91,19 @@ def start_landing_watch(
     def load(pieces: DataFrame, _: int) -> None:
         arrived = {row.delivery_id for row in pieces.distinct().collect()}
         landed = [file for file in lake.bronze.files() if file.delivery_id in arrived]
-        load_landed_files(lake, landed, products, lambda loaded: refresh_gold(lake, loaded, state))
+        load_landed_files(lake, landed, products, lambda loaded: run_gold(lake, loaded, state))
 
     return start(lake.bronze.watch().writeStream.foreachBatch(load), lake, "landing_watch", trigger)
 
 
 def refresh_incremental(
-    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str = DEFAULT_STATE,
+    arrivals_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Refresh a year's Silver and Gold whenever a corrected publication of it arrives. Returns final Gold.
 
@@ -89,13 +112,19 @@ def refresh_incremental(
     """
     lake = open_lake(spark, data_dir, lake_dir)
     complete_gold(lake, state)
-    products = products_for(lake, data_dir)
-    feed(lake, data_dir, "import_revisions", lambda published: start_revision_refresh(published, lake, products, state))
+    published = stream_input(spark, arrivals_dir or data_dir, "import_revisions", files_per_batch)
+    start_revision_refresh(published, lake, products_for(lake, data_dir), state).awaitTermination()
     return lake.gold(state).read().select(*schemas.DESCRIBED_TOTALS.names)
 
 
 def stream_landed_files(
-    spark: SparkSession, data_dir: str, *, state: str = DEFAULT_STATE, lake_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    state: str = DEFAULT_STATE,
+    arrivals_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Land downloads as they arrive, and keep Silver and Gold on each year's newest sound file.
 
@@ -103,16 +132,12 @@ def stream_landed_files(
     streams go on. Returns Silver's rows and dollars per year and state, with the delivery held.
     """
     lake = Lake(spark, lake_dir)
-    products, lines = products_for(lake, data_dir), read_input(spark, data_dir, "delivery_lines")
-
-    def land_and_load(downloads: DataFrame) -> StreamingQuery:
-        start_landing(downloads, lines, lake).awaitTermination()
-        return start_landing_watch(lake, products, state)
-
-    feed(lake, data_dir, "deliveries", land_and_load)
-    sound = lake.delivery_log.read().where(F.col("refusal").isNull())
+    downloads = stream_input(spark, arrivals_dir or data_dir, "deliveries", files_per_batch)
+    start_landing(downloads, read_input(spark, data_dir, "delivery_lines"), lake).awaitTermination()
+    start_landing_watch(lake, products_for(lake, data_dir), state).awaitTermination()
+    from_files = lake.year_log.table.read().where(F.col("source") == FILE)
     return (
         gold.sum_and_count(lake.silver.read(), "year", "state")
-        .join(sound.groupBy("year").agg(F.max("delivery_id").alias("delivery_id")), "year")
+        .join(from_files.withColumnRenamed("version", "delivery_id"), "year")
         .select("year", "state", "delivery_id", F.col("record_count").alias("row_count"), "value_usd")
     )

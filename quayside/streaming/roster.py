@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside import schemas
 from quayside.operators import roster
+from quayside.sources.inputs import FILES_PER_BATCH, stream_input
 from quayside.sources.lake import Lake
 from quayside.sources.tables import Table
-from quayside.streaming.runner import Trigger, feed, for_each_batch, start
+from quayside.streaming.runner import Trigger, for_each_batch, start
 
 
 def persons(lake: Lake) -> Table:
@@ -19,17 +20,25 @@ def persons(lake: Lake) -> Table:
 def start_roster_presence(responses: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
     """Store all persons after each batch, since one new response also changes those that it doesn't list."""
 
-    def store(seen: DataFrame) -> None:
+    def store(seen: DataFrame, _: int) -> None:
         persons(lake).replace(roster.presence(seen))
 
     return start(for_each_batch(roster.sightings(responses), "complete", store), lake, "roster_presence", trigger)
 
 
-def stream_roster_presence(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+def stream_roster_presence(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    arrivals_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    lake_dir: str | None = None,
+) -> DataFrame:
     """Track when each person was first and last listed, on which craft, and who is aboard now.
 
     A response counts once however often it was saved, and unusable ones are skipped.
     """
     lake = Lake(spark, lake_dir)
-    feed(lake, data_dir, "roster_responses", lambda responses: start_roster_presence(responses, lake))
+    responses = stream_input(spark, arrivals_dir or data_dir, "roster_responses", files_per_batch)
+    start_roster_presence(responses, lake).awaitTermination()
     return persons(lake).read()

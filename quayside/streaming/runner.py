@@ -1,24 +1,17 @@
-"""Starting a stream that can be resumed, and feeding it an input table."""
+"""Starting a stream that can be resumed, and storing its batches safely."""
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quayside.sources.inputs import FILES_PER_BATCH, input_path, read_input, stream_input
 from quayside.sources.lake import Lake
+from quayside.sources.year_log import Holding
 
 Trigger = Mapping[str, object] | None
-StartStream = Callable[[DataFrame], StreamingQuery]
-
-# A replay has one batch before its restart and at least two after it.
-REPLAY_BATCHES = 3
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_PARTITIONS = 8
@@ -47,48 +40,30 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, trigger: Trigger) ->
         return checkpointed.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def for_each_batch(stream: DataFrame, mode: str, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
+def for_each_batch(stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Pass each batch to ``handle``, cached, so that reading it twice doesn't run the stream's plan twice.
 
     A batch is handed over again after a failure, so ``handle`` must be safe to repeat.
     """
 
-    def handle_cached(batch: DataFrame, _: int) -> None:
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            handle(batch)
+            handle(batch, batch_id)
         finally:
             batch.unpersist()
 
     return stream.writeStream.outputMode(mode).foreachBatch(handle_cached)
 
 
-def replay(lake: Lake, data_dir: str, table: str, start_stream: StartStream) -> None:
-    """Send a whole input table through a stream in several batches, with a stop and a restart after the first.
-
-    The files are read where they are. A batch can't be less than a file, so a table with too few
-    files is first copied into the lake in smaller pieces.
-    """
-    rows = read_input(lake.spark, data_dir, table)
-    if len(rows.inputFiles()) < REPLAY_BATCHES:
-        data_dir = lake.path("arrivals")
-        rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(input_path(data_dir, table))
-
-    first, *others = sorted(read_input(lake.spark, data_dir, table).inputFiles())
-    first_name = re.escape(unquote(first.rpartition("/")[2]))
-    start_stream(stream_input(lake.spark, data_dir, table, file_pattern=first_name)).awaitTermination()
-    if others:
-        files_per_batch = min(math.ceil(len(others) / (REPLAY_BATCHES - 1)), FILES_PER_BATCH)
-        start_stream(stream_input(lake.spark, data_dir, table, files_per_batch)).awaitTermination()
-
-
-def feed(lake: Lake, data_dir: str, table: str, start_stream: StartStream) -> None:
-    """Run a stream on the files of an input table that it hasn't seen yet.
+def append_to_silver(lake: Lake, rows: DataFrame, batch_name: str, begun: Mapping[int, Holding]) -> None:
+    """Add a batch's rows to Silver exactly once. The years that it has ``begun`` lose what they held before.
 
-    A throwaway lake will never see a second run, so its stream gets a replay with a restart instead.
+    The rows are staged first, so a batch that can't be computed changes nothing. After a crash at any
+    later point, the repeated batch finds its rows staged and only moves the files that are left.
     """
-    if lake.is_throwaway:
-        replay(lake, data_dir, table, start_stream)
-    else:
-        start_stream(stream_input(lake.spark, data_dir, table)).awaitTermination()
+    staged = lake.path(f"staging/{batch_name}")
+    lake.silver.stage(rows, staged)
+    with lake.year_log.replacing(begun) as due:
+        lake.silver.clear(due)
+    lake.silver.adopt(staged)

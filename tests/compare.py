@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from quayside.catalog import Job
@@ -57,6 +58,17 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def counted(rows: DataFrame, seen: Accumulator) -> DataFrame:
+    """The same rows, which add to ``seen`` every time that they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def stored_files(folder: str) -> dict[str, int]:
     """The Parquet files under a folder with their modification times, to tell whether any was rewritten."""
     found = {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

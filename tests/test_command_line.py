@@ -15,7 +15,7 @@ def test_every_job_is_listed_with_a_summary(capsys):
 
 def test_describe_shows_options_and_defaults(capsys):
     command_line.main(["describe", "load_yearly_files"])
-    assert {"  years: required", "  state: 'SP'"} <= set(capsys.readouterr().out.splitlines())
+    assert {"  files_dir: required", "  state: 'SP'"} <= set(capsys.readouterr().out.splitlines())
 
 
 def test_text_options_stay_text():

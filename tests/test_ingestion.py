@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from quayside.plans import ingestion, layers, roster, surges
+from quayside.plans import ingestion, layers, quality, roster, surges
 from quayside.sources import delimited
+from quayside.sources.bronze import Bronze
 from quayside.sources.inputs import scan_json_documents
 from quayside.sources.lake import Lake
-from tests.compare import rows_of, stored_files
+from tests.compare import counted, rows_of, stored_files
 from tests.datasets import EXAMPLE_CODES, HEADER, HORSES, add_inputs, downloads, roster_body
 
 
@@ -43,7 +44,7 @@ def test_later_downloads_replace_empty_or_spare_their_own_year(spark, inputs, la
     assert rows_of(silver, "year", "value_usd") == [(2023, 10), (2025, 30)]
     assert stored_files(f"{lake.silver.path}/year=2023") == spared
 
-    entry = ingestion.read_delivery_log(lake)[6]
+    (entry,) = lake.delivery_log.read().where("delivery_id = 6").collect()
     assert (entry.column_names, entry.first_lines) == (HEADER.split(";"), faulty[-1])
     assert entry.refusal == "bad_number_lines: 1"
 
@@ -64,6 +65,14 @@ def test_queued_runs_refresh_the_gold_of_every_state(spark, inputs, lake_dir):
     assert rows_of(Lake(spark, lake_dir).gold("SP").read(), "value_usd") == [(30,)]
 
 
+def test_each_line_is_read_for_parsing_once(spark, inputs, monkeypatch):
+    seen, lines_of = spark.sparkContext.accumulator(0), Bronze.lines
+    monkeypatch.setattr(Bronze, "lines", lambda *arguments: counted(lines_of(*arguments), seen))
+    data_dir = inputs(**downloads((1, 2025, 200, HEADER, [line(2025, 10)] * 4)))
+    ingestion.files_to_reports(spark, data_dir).collect()
+    assert seen.value == 1 + 4
+
+
 def write_file(folder: Path, year: int, *lines: str, end: str = "\n") -> None:
     (folder / f"IMP_{year}.csv").write_bytes(end.join([*lines, ""]).encode("latin-1"))
 
@@ -72,15 +81,20 @@ def test_plain_files_bind_by_header_and_a_faulty_one_spares_the_stored_year(spar
     write_file(tmp_path, 2024, HEADER, line(2024, 2_000_000))
     reordered = '"VL_FOB";"EXTRA";"SG_UF_NCM";"CO_PAIS";"CO_NCM";"CO_MES";"CO_ANO"'
     write_file(tmp_path, 2025, reordered, f'500000;"ação;""x""";SP;023;{HORSES};01;2025', end="\r\n")
-    options = {"files_dir": str(tmp_path), "years": [2024, 2025], "lake_dir": lake_dir}
+    options = {"files_dir": str(tmp_path), "lake_dir": lake_dir}
     expected = [(2024, HORSES, "Cavalos de raça", 2.0), (2025, HORSES, "Cavalos de raça", 0.5)]
     loaded = ingestion.load_yearly_files(spark, example_dir, **options)
     assert rows_of(loaded, "year", "ncm_code", "ncm_description", "total_usd") == expected
 
     write_file(tmp_path, 2025, HEADER, line(2025, 1), line(2025, 12.5))
-    with pytest.raises(Exception, match="VL_FOB is no integer: 12.5"):
-        ingestion.load_yearly_files(spark, example_dir, **options)
-    assert rows_of(Lake(spark, lake_dir).silver.read(), "year", "value_usd") == [(2024, 2_000_000), (2025, 500_000)]
+    write_file(tmp_path, 2024, HEADER, line(2024, 0))
+    write_file(tmp_path, 2023, HEADER, line(2023, 7))
+    ingestion.load_yearly_files(spark, example_dir, **options)
+    lake = Lake(spark, lake_dir)
+    for layer in (lake.silver, lake.gold("SP")):
+        assert rows_of(layer.read(), "year", "value_usd") == [(2023, 7), (2025, 500_000)]
+    assert rows_of(lake.plain_file_log.read().dropna(), "year", "refusal") == [(2025, "bad_number_lines: 1")]
+    assert quality.layer_reconciliation(spark, example_dir, lake_dir=lake_dir).count() == 3
 
 
 def test_plain_files_and_a_saved_nomenclature_need_no_input_tables(spark, tmp_path, lake_dir):
@@ -101,6 +115,7 @@ def test_plain_files_and_a_saved_nomenclature_need_no_input_tables(spark, tmp_pa
     [
         ([HEADER, line(2023, 1)], "holds a record of another year"),
         ([HEADER, line(2024, "1;2")], "MALFORMED"),
+        ([HEADER, line(2024, 12.5)], "VL_FOB is no integer: 12.5"),
         ([HEADER, "2024;01"], "MALFORMED"),
         ([HEADER.replace("SG_UF_NCM", "UF"), line(2024, 1)], "lacks the columns SG_UF_NCM"),
     ],
@@ -108,7 +123,7 @@ def test_plain_files_and_a_saved_nomenclature_need_no_input_tables(spark, tmp_pa
 def test_strict_scan_fails_on_a_faulty_file(spark, tmp_path, lines, complaint):
     write_file(tmp_path, 2024, *lines)
     with pytest.raises(Exception, match=complaint):
-        delimited.scan_bronze_years(spark, str(tmp_path), [2024]).select("co_ano").collect()
+        delimited.scan_bronze_years(spark, str(tmp_path), [2024]).select("co_ano", "vl_fob").collect()
 
 
 def test_missing_yearly_file_is_an_error(spark, tmp_path):

@@ -95,10 +95,10 @@ def test_catch_up_finishes_a_crashed_run_without_redoing_finished_work(spark, ex
         if 2025 in years:
             layers.store_gold(lake, years, lake.silver.read(years).limit(1), state)
             raise ConnectionError("the cluster went away")
-        layers.refresh_gold(lake, years, state)
+        layers.run_gold(lake, years, state)
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(backfill, "refresh_gold", crash_in_2025)
+        patched.setattr(backfill, "run_gold", crash_in_2025)
         backfill.catch_up(spark, example_dir, years_per_step=1, lake_dir=lake_dir)
 
     lake = Lake(spark, lake_dir)
@@ -173,6 +173,9 @@ def test_redescribing_reaches_gold_and_a_second_time_changes_nothing(spark, rewo
     assert dimension.silver_redescribe(spark, reworded_dir, lake_dir=lake_dir).isEmpty()
     assert stored_files(lake.silver.path) == updated
 
+    reloaded = layers.silver_imports(spark, reworded_dir, lake_dir=lake_dir)
+    assert (HORSES, "Reprodutores") in rows_of(reloaded, "ncm_code", "ncm_description")
+
 
 def test_redescribing_that_stopped_before_gold_is_finished_by_the_next_run(spark, reworded_dir, lake_dir, monkeypatch):
     def crash(*_, **__):

@@ -140,7 +140,8 @@ def test_repeated_code_is_refused_unless_its_multiplication_is_wanted(spark):
     with pytest.raises(ValueError, match="would multiply rows"):
         silver.to_silver(raw, products)
 
-    ranking = gold.filter_product(gold.state_product_ranking(silver.to_silver(raw, products, check_unique=False)))
+    totals = gold.product_totals(gold.filter_state(silver.to_silver(raw, products, check_unique=False)))
+    ranking = gold.filter_product(gold.product_ranking(totals))
     assert rows_of(ranking, "year", "ncm_description", "total_usd") == [(2024, "Zeta", 2.0), (2025, "Zeta", 16.0)]
 
 

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from quayside.catalog import jobs
-from quayside.operators import charts, silver
+from quayside.operators import gold, silver
 from quayside.operators.joins import lookup
 from quayside.plans import layers
-from quayside.plans.common import read_products, read_raw, read_records
+from quayside.plans.common import read_products, read_raw, read_records, read_totals
 from quayside.session import fresh_folder
+from quayside.sources.tables import PartitionedTable
+from tests.compare import counted
 
 
 @pytest.fixture
@@ -71,16 +73,21 @@ def test_groups_are_cut_before_they_are_shuffled(spark, small_dir, plan_of, name
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(jobs()[name](spark, small_dir)))
 
 
-def test_race_reads_each_record_once(spark, example_dir):
-    records, seen = read_records(spark, example_dir), spark.sparkContext.accumulator(0)
+def test_race_reads_each_record_once_however_often_it_is_drawn(spark, example_dir, lake_dir, monkeypatch):
+    lake, seen = layers.open_lake(spark, example_dir, lake_dir), spark.sparkContext.accumulator(0)
+    record_count, read = lake.silver.read().count(), PartitionedTable.read
 
-    def counted(batches):
-        for batch in batches:
-            seen.add(batch.num_rows)
-            yield batch
+    def read_counted(table, parts=None):
+        return counted(read(table, parts), seen) if table == lake.silver else read(table, parts)
 
-    charts.race_frames(records.mapInArrow(counted, records.schema)).collect()
-    assert seen.value == records.count()
+    monkeypatch.setattr(PartitionedTable, "read", read_counted)
+    for k in (10, 3):
+        layers.state_race_frames(spark, example_dir, k=k, lake_dir=lake_dir).collect()
+    assert seen.value == record_count
+
+
+def test_ranking_shuffles_the_totals_twice_and_their_bands_twice(spark, small_dir, plan_of):
+    assert plan_of(gold.product_ranking(read_totals(spark, small_dir))).count("- Exchange hashpartitioning") <= 4
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -55,7 +55,7 @@ def test_failed_reload_leaves_the_old_years_readable(spark, revised_dir, lake_di
     published = read_revisions(spark, revised_dir).withColumn("co_pais", unreadable)
     with pytest.raises(Exception, match="disk failed"):
         revisions.reload_years(lake, published, read_products(spark, revised_dir))
-    assert rows_of(lake.silver.read()) == before and lake.held_revisions() == {}
+    assert rows_of(lake.silver.read()) == before and lake.year_log.versions("revision") == {}
 
 
 def test_merge_applies_and_publishes_changes_once(spark, revised_dir, lake_dir):

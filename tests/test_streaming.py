@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quayside.sources import files, upserts
 from quayside.sources.lake import Lake
-from quayside.sources.tables import PartitionedTable
-from quayside.streaming import records, refresh, roster, runner
+from quayside.streaming import records, refresh, roster
 from tests.compare import assert_same_rows, rows_of, stated_sql, stored_files
 from tests.datasets import DIESEL, HEADER, HORMONES, add_inputs, downloads, instant, record, revision, roster_body
 
@@ -38,41 +38,58 @@ def test_table_of_a_single_file_is_followed_in_place(spark, small_dir, lake_dir)
     assert sorted(folder.name for folder in Path(lake_dir).iterdir()) == ["checkpoints", "reports"]
 
 
-@pytest.mark.parametrize(("file_count", "is_copied"), [(1, True), (6, False)])
-def test_replay_restarts_once_and_copies_only_a_table_of_few_files(spark, inputs, lake_dir, file_count, is_copied):
-    first, *others = [[record(2025, value) for value in range(start, 6, file_count)] for start in range(file_count)]
-    data_dir, lake, runs = inputs(import_records=first), Lake(spark, lake_dir), []
-    for rows in others:
-        add_inputs(data_dir, import_records=rows)
+def test_files_are_taken_in_batches_of_the_chosen_size_from_any_folder(spark, inputs, empty_dir, lake_dir, monkeypatch):
+    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
+    arrivals_dir = inputs(import_records=[record(2024, 1_000_000)])
+    for _ in range(6):
+        add_inputs(arrivals_dir, import_records=[record(2025, 1_000_000)])
+    options = {"arrivals_dir": arrivals_dir, "files_per_batch": 2, "lake_dir": lake_dir}
+    totals = records.stream_gold_upsert(spark, empty_dir, **options)
+    assert rows_of(totals, "year", "total_usd") == [(2024, 1.0), (2025, 6.0)]
+    assert {"/".join(path.split("/")[-4:-2]) for path in totals.inputFiles()} == {
+        "kind=snapshot/batch_id=2",
+        "kind=changes/batch_id=3",
+    }
 
-    def start_stream(raw):
-        runs.append([])
-        writer = raw.writeStream.foreachBatch(lambda batch, _: runs[-1].append(rows_of(batch, "vl_fob")))
-        return runner.start(writer, lake, "probe", None)
 
-    runner.replay(lake, data_dir, "import_records", start_stream)
-    assert [len(batches) for batches in runs] == [1, 2]
-    assert sorted(value for batches in runs for batch in batches for (value,) in batch) == list(range(6))
-    assert Path(lake_dir, "arrivals").exists() == is_copied
+def crashing(function, calls: int):
+    """Stands in for ``function``, and fails after calling it that many times."""
 
+    def crash(*arguments):
+        nonlocal calls
+        if calls > 0:
+            function(*arguments)
+        calls -= 1
+        if calls <= 0:
+            raise ConnectionError("the cluster went away")
 
-def test_batch_that_fails_after_its_write_isnt_counted_twice(spark, inputs, lake_dir, monkeypatch):
+    return crash
+
+
+@pytest.mark.parametrize("is_committed", [False, True])
+def test_batch_that_fails_around_its_commit_isnt_counted_twice(spark, inputs, lake_dir, monkeypatch, is_committed):
     data_dir = inputs(import_records=[record(2024, 1_000_000), record(2025, 1_000_000, None, None)])
     records.stream_gold_upsert(spark, data_dir, lake_dir=lake_dir)
-    untouched = stored_files(f"{lake_dir}/gold/live_totals/year=2024")
+    untouched = stored_files(f"{lake_dir}/gold/live_totals")
     add_inputs(data_dir, import_records=[record(2025, 2_000_000, None, None)])
 
-    def merge_then_crash(*arguments, merge=PartitionedTable.merge):
-        merge(*arguments)
-        raise ConnectionError("the cluster went away")
-
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="went away"):
-        patched.setattr(PartitionedTable, "merge", merge_then_crash)
+        patched.setattr(files, "touch", crashing(files.touch, int(is_committed)))
         records.stream_gold_upsert(spark, data_dir, lake_dir=lake_dir)
+    meanwhile = records.live_totals(Lake(spark, lake_dir)).read()
+    assert rows_of(meanwhile, "total_usd") == [(1.0,), (3.0 if is_committed else 1.0,)]
 
     totals = records.stream_gold_upsert(spark, data_dir, lake_dir=lake_dir)
     assert rows_of(totals, "year", "total_usd", "record_count") == [(2024, 1.0, 1), (2025, 3.0, 2)]
-    assert stored_files(f"{lake_dir}/gold/live_totals/year=2024") == untouched
+    assert untouched.items() < stored_files(f"{lake_dir}/gold/live_totals").items()
+
+
+def test_append_that_fails_between_two_years_is_finished_once(spark, inputs, lake_dir, monkeypatch):
+    data_dir = inputs(import_records=[record(2024, 1), record(2025, 2)])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="went away"):
+        patched.setattr(files, "move", crashing(files.move, 1))
+        records.stream_silver_append(spark, data_dir, lake_dir=lake_dir)
+    assert rows_of(records.stream_silver_append(spark, data_dir, lake_dir=lake_dir), "value_usd") == [(1,), (2,)]
 
 
 def test_late_rows_move_and_withdraw_alerts(spark, inputs, lake_dir):
@@ -101,8 +118,8 @@ def test_revision_may_span_batches_and_outlasts_an_older_one(spark, inputs, lake
     assert lake.silver.read([2025]).isEmpty() and stored_files(f"{lake.gold('SP').path}/year=2022") == unrevised
 
 
-def test_revision_is_added_to_without_a_rewrite_and_rebuilt_after_a_crash(spark, inputs, lake_dir, monkeypatch):
-    def crash(*_):
+def test_revision_is_added_to_without_a_rewrite_and_once_despite_a_crash(spark, inputs, lake_dir, monkeypatch):
+    def crash(*_, **__):
         raise ConnectionError("the cluster went away")
 
     data_dir, silver = inputs(import_revisions=revision(5, record(2024, 1_000_000))), Lake(spark, lake_dir).silver
@@ -111,7 +128,7 @@ def test_revision_is_added_to_without_a_rewrite_and_rebuilt_after_a_crash(spark,
 
     add_inputs(data_dir, import_revisions=revision(5, record(2024, 2_000_000)))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="went away"):
-        patched.setattr(refresh, "refresh_gold", crash)
+        patched.setattr(refresh, "run_gold", crash)
         refresh.refresh_incremental(spark, data_dir, lake_dir=lake_dir)
     assert first_part.items() < stored_files(silver.path).items()
 
@@ -119,6 +136,16 @@ def test_revision_is_added_to_without_a_rewrite_and_rebuilt_after_a_crash(spark,
     assert rows_of(silver.read(), "value_usd") == [(1_000_000,), (2_000_000,)]
 
 
+def test_batch_of_a_revision_reads_no_earlier_batchs_records(spark, inputs, lake_dir):
+    data_dir = inputs(import_revisions=revision(5, record(2024, 1_000_000)))
+    refresh.refresh_incremental(spark, data_dir, lake_dir=lake_dir)
+    for path in stored_files(f"{lake_dir}/silver") | stored_files(f"{data_dir}/import_revisions.parquet"):
+        Path(path).write_text("made unreadable for the test")
+
+    add_inputs(data_dir, import_revisions=revision(5, record(2024, 2_000_000)))
+    assert rows_of(refresh.refresh_incremental(spark, data_dir, lake_dir=lake_dir), "total_usd") == [(3.0,)]
+
+
 def test_landing_watch_refuses_a_faulty_file_and_goes_on(spark, inputs, lake_dir):
     def file(delivery_id: int, year: int, value: object) -> tuple:
         return delivery_id, year, 200, HEADER, [f"{year};01;{HORMONES};249;SP;{value}"]

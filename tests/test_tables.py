@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from quayside.schemas import INT, LONG, columns
-from quayside.sources.tables import PartitionedTable, local_rows
+from quayside.sources.tables import PartitionedTable, Table, local_rows
 from tests.compare import rows_of, stored_files
 
 SCHEMA = columns(year=INT, value_usd=LONG)
@@ -25,11 +25,24 @@ def test_replace_touches_only_the_years_that_it_is_given(spark, table):
     assert table.years() == [2023, 2024, 2025] and table.read([2024, 2026]).isEmpty()
 
 
-def test_append_doesnt_publish_what_a_killed_job_left_behind(spark, table):
-    # The finished task of a job that never committed is made up for the test.
-    left_behind = Path(table.path, "_temporary/0/task_202601010000_0001_m_000000/year=2023")
+def leave_behind(folder: str, partition: str, table: PartitionedTable) -> None:
+    """The finished task of a job that never committed. It is made up for the test."""
+    left_behind = Path(folder, "_temporary/0/task_202601010000_0001_m_000000", partition)
     left_behind.mkdir(parents=True)
     shutil.copy(min(stored_files(table.path)), left_behind / "part-00000-killed.parquet")
 
-    table.append(local_rows(spark, [(2024, 3)], SCHEMA))
+
+def test_staged_rows_are_added_once_and_without_what_a_killed_job_left_behind(spark, table, tmp_path_factory):
+    staged = str(tmp_path_factory.mktemp("staged"))
+    leave_behind(staged, "year=2023", table)
+    for _ in range(2):
+        table.stage(local_rows(spark, [(2024, 3)], SCHEMA), staged)
+        table.adopt(staged)
     assert rows_of(table.read()) == [(2023, 1), (2024, 2), (2024, 3)]
+
+
+def test_append_doesnt_publish_what_a_killed_job_left_behind(spark, table, tmp_path_factory):
+    log = Table(spark, str(tmp_path_factory.mktemp("log")), SCHEMA)
+    leave_behind(f"{log.path}/edition=current", "", table)
+    log.append(local_rows(spark, [(2024, 3)], SCHEMA))
+    assert rows_of(log.read()) == [(2024, 3)]
