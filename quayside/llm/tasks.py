@@ -47,4 +47,6 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], sch
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out to all shuffle partitions. For small rows that cause much work, which Spark would coalesce."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
