@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql.pandas.types import from_arrow_type
 
 from quayside.llm.tasks import batch_column
 
@@ -53,26 +56,45 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_NAME = re.compile(r"article|main|(article|entry|main|post|story)[-_]?(body|content|text)")
 # A class such as "has-sidebar" or "tag-social" describes its element without naming it.
 _DESCRIPTIVE_NAME = re.compile(r"(^|[-_])(category|has|no|tag|with|without)[-_]")
-
-_FIELDS = "text string, words int, stop_words int, link_chars int, region int, heading boolean, parent int"
-_BLOCKS = pa.list_(
-    pa.struct(
-        {"text": pa.string(), "words": pa.int32(), "stop_words": pa.int32(), "link_chars": pa.int32()}
-        | {"region": pa.int32(), "heading": pa.bool_(), "parent": pa.int32()}
-    )
-)
+_MAX_NESTED_WRAPPERS = 3
+
+_FIELDS = {
+    "text": pa.string(),
+    "words": pa.int32(),
+    "stop_words": pa.int32(),
+    "link_chars": pa.int32(),
+    "heading": pa.bool_(),
+    "region": pa.int32(),
+    # The element that holds the block with its sibling paragraphs, and a hash of the tags and classes down to it.
+    "parent": pa.int32(),
+    "path": pa.int64(),
+    # The parent's unlinked text, as a share of that of the fullest parent on the page.
+    "parent_share": pa.float64(),
+}
 
 
 class _Element(NamedTuple):
-    """An open element and what its content inherits. ``container`` numbers the element around its paragraphs."""
+    """An open element and what its content inherits. Elements are numbered in page order."""
 
     tag: str = ""
     block_tag: str = ""
-    container: int = 0
+    parent: int = 0
+    path: int = 0
     region: int = UNMARKED
+    region_from: int = 0
     unseen: bool = False
 
 
+class _Block(NamedTuple):
+    words: list[str]
+    link_chars: int
+    element: _Element
+
+    @property
+    def unlinked_chars(self) -> int:
+        return max(sum(map(len, self.words)) - self.link_chars, 0)
+
+
 def _region(tag: str, attributes: dict[str, str | None], around: int) -> int:
     if around == FURNITURE or tag in _FURNITURE_TAGS:
         return FURNITURE
@@ -87,32 +109,34 @@ def _region(tag: str, attributes: dict[str, str | None], around: int) -> int:
     return ARTICLE if any(map(_ARTICLE_NAME.fullmatch, [tag, *names])) else around
 
 
-def _child(around: _Element, tag: str, attributes: dict[str, str | None], number: int) -> _Element:
+def _child(around: _Element, tag: str, attributes: dict[str, str | None], number: int, is_wrapper: bool) -> _Element:
     if tag in _UNSEEN_TAGS:
         return _Element(tag, unseen=True)
-    region, style = _region(tag, attributes, around.region), (attributes.get("style") or "").replace(" ", "").lower()
-    unseen = around.unseen or "hidden" in attributes or "display:none" in style
+    _, block_tag, parent, path, region, region_from, unseen = around
+    if not is_wrapper and (region := _region(tag, attributes, region)) != around.region:
+        # Furniture in the middle of a block can't be judged apart from it, so it is left out here.
+        region_from, unseen = number, unseen or (region == FURNITURE and tag not in _BLOCK_TAGS)
     if tag in _BLOCK_TAGS:
-        return _Element(tag, tag, around.container if tag in _PARAGRAPH_TAGS else number, region, unseen)
-    # Furniture in the middle of a block can't be judged apart from it, so it is left out here.
-    return _Element(tag, around.block_tag, around.container, region, unseen or region == FURNITURE != around.region)
+        block_tag = tag
+        if tag not in _PARAGRAPH_TAGS:
+            parent, path = number, zlib.crc32(f"{tag} {attributes.get('class')}".encode(), path)
+    hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "").lower()
+    return _Element(tag, block_tag, parent, path, region, region_from, unseen or hidden)
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    """The elements numbered in ``wrappers`` are read as if they had no telling name."""
+
+    def __init__(self, wrappers: Collection[int]) -> None:
         super().__init__()
-        self.blocks: list[tuple] = []
-        self._open, self._open_tags, self._elements = [_Element()], Counter(), 0
+        self.blocks: list[_Block] = []
+        self._wrappers, self._open, self._open_tags, self._elements = wrappers, [_Element()], Counter(), 0
         self._parts: list[str] = []
         self._link_chars, self._after_break, self._first_text_in = 0, False, None
 
     def _end_block(self) -> None:
-        if element := self._first_text_in:
-            words = "".join(self._parts).split()
-            text = " ".join(words)
-            stop_words = sum(map(STOP_WORDS.__contains__, text.lower().replace(",", "").replace(".", "").split()))
-            marks = element.region, element.block_tag in _HEADINGS, element.container
-            self.blocks.append((text, len(words), stop_words, self._link_chars, *marks))
+        if self._first_text_in:
+            self.blocks.append(_Block("".join(self._parts).split(), self._link_chars, self._first_text_in))
         self._parts, self._link_chars, self._first_text_in = [], 0, None
 
     def _break_line(self) -> None:
@@ -133,7 +157,8 @@ class _BlockParser(HTMLParser):
         if tag not in _VOID_TAGS:
             self._elements += 1
             self._open_tags[tag] += 1
-            self._open.append(_child(self._open[-1], tag, dict(attrs), self._elements))
+            is_wrapper = self._elements in self._wrappers
+            self._open.append(_child(self._open[-1], tag, dict(attrs), self._elements, is_wrapper))
 
     def handle_endtag(self, tag: str) -> None:
         """Close the element, and whatever was left open inside it. A stray end tag closes nothing."""
@@ -158,18 +183,42 @@ class _BlockParser(HTMLParser):
         self._end_block()
 
 
-def _parse(html: str | None) -> list[tuple]:
-    parser = _BlockParser()
+def _wrapper(blocks: list[_Block]) -> int | None:
+    """An element that looks like furniture, but holds the title and most of the text, as a form around a page does."""
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.element.region_from] += block.unlinked_chars
+    titles = (block.element for block in blocks if block.element.block_tag == "h1")
+    most = sizes.total() * 2 / 3
+    return next((h1.region_from for h1 in titles if h1.region == FURNITURE and sizes[h1.region_from] > most), None)
+
+
+def _parse(html: str, wrappers: tuple[int, ...] = ()) -> list[_Block]:
+    parser = _BlockParser(wrappers)
     # Browsers read a marked section as a comment, but some versions of Python's parser raise on it.
-    parser.feed((html or "").replace("<![", "<!-["))
+    parser.feed(html.replace("<![", "<!-["))
     parser.close()
-    return parser.blocks
+    wrapper = _wrapper(parser.blocks) if len(wrappers) < _MAX_NESTED_WRAPPERS else None
+    return parser.blocks if wrapper is None else _parse(html, (*wrappers, wrapper))
+
+
+def _describe(blocks: list[_Block]) -> Iterator[tuple]:
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.element.parent] += block.unlinked_chars if block.element.region != FURNITURE else 0
+    fullest = max([1, *sizes.values()])
+    for words, link_chars, element in blocks:
+        text = " ".join(words)
+        stop_words = sum(map(STOP_WORDS.__contains__, text.lower().replace(",", "").replace(".", "").split()))
+        place = element.region, element.parent, element.path, sizes[element.parent] / fullest
+        yield text, len(words), stop_words, link_chars, element.block_tag in _HEADINGS, *place
 
 
 def blocks_of(html: Column | str) -> Column:
     """The blocks that have text, in page order. Broken markup is read as far as it goes."""
+    blocks = pa.list_(pa.struct(_FIELDS))
 
     def parse_batch(pages: pa.Array) -> pa.Array:
-        return pa.array([_parse(page) for page in pages.to_pylist()], _BLOCKS)
+        return pa.array([list(_describe(_parse(page or ""))) for page in pages.to_pylist()], blocks)
 
-    return batch_column(parse_batch, f"array<struct<{_FIELDS}>>", html)
+    return batch_column(parse_batch, from_arrow_type(blocks).simpleString(), html)

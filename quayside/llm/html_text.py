@@ -24,6 +24,9 @@ MAX_LINK_DENSITY_IN_ARTICLE = 0.8
 # Markup that calls less than this share of a page's unlinked text an article isn't believed.
 MIN_ARTICLE_SHARE = 0.2
 
+# Prose stands on its own only where much of the page's text is. Elsewhere it may be a notice or a comment.
+MIN_PARENT_SHARE = 0.5
+
 GOOD, BAD, NEARLY_GOOD, UNDECIDED = "good", "bad", "nearly good", "undecided"
 
 
@@ -32,14 +35,19 @@ def _unlinked_chars(blocks: Column, counts: Callable[[Column], Column]) -> Colum
     return F.aggregate(sizes, F.lit(0), lambda total, size: total + size)
 
 
+def _is_central(block: Column) -> Column:
+    return block["parent_share"] >= MIN_PARENT_SHARE
+
+
 def _first_pass(block: Column, in_article: Column) -> Column:
     length = F.length(block["text"])
     links, stop_words = block["link_chars"] / length, block["stop_words"] / block["words"]
     return (
         F.when(in_article & block["heading"], NEARLY_GOOD)
         .when(links > F.when(in_article, MAX_LINK_DENSITY_IN_ARTICLE).otherwise(MAX_LINK_DENSITY), BAD)
+        .when(~in_article & block["text"].startswith("©"), BAD)
         .when(length < SHORT_CHARS, UNDECIDED)
-        .when((stop_words >= HIGH_STOP_WORD_DENSITY) & (length > LONG_CHARS), GOOD)
+        .when((stop_words >= HIGH_STOP_WORD_DENSITY) & (length > LONG_CHARS) & (in_article | _is_central(block)), GOOD)
         .when(stop_words >= LOW_STOP_WORD_DENSITY, NEARLY_GOOD)
         # Tables, code and unknown languages have no stop words either, so this alone doesn't condemn a block.
         .when(in_article | (block["link_chars"] == 0), UNDECIDED)
@@ -47,19 +55,24 @@ def _first_pass(block: Column, in_article: Column) -> Column:
     )
 
 
-def _mark(place: Column, good: Column, parent: Column) -> Column:
-    return F.struct(place.alias("place"), good.alias("good"), parent.alias("parent"))
+def _best_there_is(block: Column, label: Column) -> Column:
+    """The label on a page without any long prose."""
+    return F.when((label != BAD) & _is_central(block) & (F.length(block["text"]) >= SHORT_CHARS), GOOD).otherwise(label)
 
 
 def _decided(blocks: Column, labels: Column, in_article: Column) -> Column:
     """The decided blocks, between the two ends. The ends of an article count as good, those of a page as bad."""
 
-    def mark(block: Column, place: Column) -> Column:
-        return F.when(block["label"].isin(GOOD, BAD), _mark(place, block["label"] == GOOD, block["parent"]))
+    def mark(place: Column, good: Column, parent: Column, path: Column) -> Column:
+        return F.struct(place.alias("place"), good.alias("good"), parent.alias("parent"), path.alias("path"))
 
-    marks = F.transform(F.arrays_zip(labels.alias("label"), blocks["parent"].alias("parent")), mark)
-    first, last = (F.array(_mark(place, in_article, F.lit(-1))) for place in (F.lit(-1), F.size(blocks)))
-    return F.concat(first, F.array_compact(marks), last)
+    def if_decided(block: Column, place: Column) -> Column:
+        label = block["label"]
+        return F.when(label.isin(GOOD, BAD), mark(place, label == GOOD, block["parent"], block["path"]))
+
+    labelled = F.arrays_zip(labels.alias("label"), blocks["parent"].alias("parent"), blocks["path"].alias("path"))
+    first, last = (F.array(mark(place, in_article, F.lit(-1), F.lit(-1))) for place in (F.lit(-1), F.size(blocks)))
+    return F.concat(first, F.array_compact(F.transform(labelled, if_decided)), last)
 
 
 def _neighbours(decided: Column) -> Column:
@@ -75,10 +88,15 @@ def _neighbours(decided: Column) -> Column:
 
 
 def _second_pass(entry: Column, in_article: Column) -> Column:
-    """Whether to keep a block. Between a good and a bad neighbour, it needs a reason to side with the good one."""
+    """Whether to keep a block. Between a good and a bad neighbour, it needs a reason to side with the good one:
+    being its sibling, prose in the same kind of element, or its heading."""
     block, label, before, after = entry["blocks"], entry["labels"], entry["around"]["before"], entry["around"]["after"]
-    good_parent = F.when(before["good"], before["parent"]).when(after["good"], after["parent"])
-    sides_with_good = (label == NEARLY_GOOD) | (block["parent"] == good_parent) | (block["heading"] & after["good"])
+    good = F.when(before["good"], before).otherwise(after)
+    sides_with_good = (
+        (block["parent"] == good["parent"])
+        | ((label == NEARLY_GOOD) & (block["path"] == good["path"]))
+        | (block["heading"] & after["good"])
+    )
     return (
         F.when(label.isin(GOOD, BAD), label == GOOD)
         .when(before["good"] & after["good"], True)
@@ -103,8 +121,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def is_candidate(block: Column) -> Column:
         return F.when(in_article, block["region"] == ARTICLE).otherwise(block["region"] != FURNITURE)
 
-    # On a page without any long prose, shorter prose is the best there is.
-    promoted = F.transform(labels, lambda label: F.when(label == NEARLY_GOOD, GOOD).otherwise(label))
+    promoted = F.zip_with(blocks, labels, _best_there_is)
     kept = F.filter(F.arrays_zip("blocks", "labels", "around"), lambda entry: _second_pass(entry, in_article))
     return (
         pages.select(F.struct("*").alias("row"), blocks_of("html").alias("blocks"))

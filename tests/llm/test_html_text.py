@@ -19,6 +19,12 @@ PAGES = {
         f"Ships\n{LONG}\nYes.\n{LONG}\nThe end."
     ),
     f"{LINKS}<p>{MEDIUM}</p>{LINKS}<div><p>{LONG}</p></div>": LONG,
+    (
+        f"<div class='a'>{MEDIUM}</div><div class='b'><p>{LONG}<p>{LONG}<p>{LONG}</div><div class='b'><p>{MEDIUM}</div>"
+        f"<div class='c'><h3>Replies</h3><div><a href='/ana'>Ana</a><p>{LONG}</div><div><p>{MEDIUM}</div></div>"
+    ): f"{LONG}\n{LONG}\n{LONG}\n{MEDIUM}",
+    f"{LINKS}<div><p>{'港の船 ' * 30}<p>end</div><div>Print</div>": f"{'港の船 ' * 29}港の船\nend",
+    f"<form><div class='content-sidebar'><h1>Title</h1><p>{LONG}<aside>More</aside></div></form>": f"Title\n{LONG}",
     # Prose is furniture too if the markup says so.
     (
         f"<body class='has-sidebar'><header>{LONG}</header><div id='cookie-notice'>{LONG}</div><div><p>{LONG}</div>"
