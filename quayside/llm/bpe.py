@@ -7,6 +7,7 @@ A batch thus takes as many passes as its longest word has merges, however many w
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from functools import lru_cache
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from quayside.llm.arrays import as_list, cut_bytes, flatten_bytes, offsets_of, owners_of, without_overlaps
 from quayside.llm.tasks import batch_column
@@ -32,6 +34,10 @@ from quayside.llm.tokens import (
 _BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 
+# Beyond Latin, Greek and Cyrillic, versions of Unicode differ on letters and marks. Only the library's
+# own tables then cut a word as the library does.
+_UNSETTLED_CHARACTER = regex.compile("[^\x00-\u052f]")
+
 
 class _Merges:
     """A vocabulary's merges, ready to be applied to many pieces at once."""
@@ -95,15 +101,22 @@ class _Encoder:
         self._special_ids = cut_bytes(np.fromiter(specials.values(), ID_TYPE), np.arange(len(specials) + 1))
         longest_first = "|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))
         self._special_pattern = regex.compile(f"({longest_first or '(?!)'})")
-
-    def _normalize(self, text: str) -> str:
-        # The library lower-cases letter by letter, so a sigma never takes its final form.
-        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower() if self.by_word else text
+        without_vocabulary = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self._library = Tokenizer.from_str(json.dumps(definition | without_vocabulary))
+
+    def _cut(self, text: str) -> list[str]:
+        if _UNSETTLED_CHARACTER.search(text):
+            text = self._library.normalizer.normalize_str(text) if self.by_word else text
+            return [text[start:stop] for _, (start, stop) in self._library.pre_tokenizer.pre_tokenize_str(text)]
+        if self.by_word:
+            # The library lower-cases letter by letter, so a sigma never takes its final form.
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return self._pattern.findall(text)
 
     def _pieces(self, text: str) -> list[str]:
         pieces = []
         for place, part in enumerate(self._special_pattern.split(text)):
-            pieces += [part] if place % 2 else self._pattern.findall(self._normalize(part))
+            pieces += [part] if place % 2 else self._cut(part)
         return pieces
 
     def __call__(self, strings: list[str]) -> list[bytes]:

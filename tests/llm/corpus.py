@@ -22,8 +22,8 @@ ODD_TEXTS = [
     "",
     " \t\n\v\f\r",
     "one",
-    "  Two words, no;\x1cthree \x85 ",
-    "It's İSTANBUL's ΟΔΟΣ, STRAßE! é J̌. İ. 12,5% 你好 🙂",
+    "  Two\u00a0words,\u2003no;\x1cthree \x85 ",
+    "It's İSTANBUL's ΟΔΟΣ, STRAßE! e\u0301 J\u030c. İ. 12,5% 你好 🙂",
     "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>. \x00",
     "a" * 3000 + " " + "ab" * 1500 + "!" * 200,
 ]
