@@ -53,10 +53,12 @@ def _keys(signatures: DataFrame, errors: int) -> DataFrame:
 def meeting_buckets(signatures: DataFrame, max_distance: int) -> DataFrame:
     """``key`` and ``doc_id``, such that any two signatures within ``max_distance`` have a key in common.
 
-    ``signatures`` has a distinct ``doc_id`` and a ``signature``. Of the keys that a close pair shares,
-    the rarest is enough. A key can be that one only if it and the document's commoner keys could
-    vouch for enough agreement; otherwise the document stays out of its bucket. Documents that merely
-    share a passage thus never meet, however many they are, and no close pair is lost.
+    ``signatures`` has a distinct ``doc_id`` and a ``signature``. The result's ``count`` tells how many of
+    them have the key, in its bucket or not.
+
+    Of the keys that a close pair shares, the rarest is enough. A key can be that one only if it and
+    the document's commoner keys could vouch for enough agreement; otherwise the document stays out
+    of its bucket. Documents that merely share a passage thus never meet, and no close pair is lost.
     """
     errors = allowed_errors(max_distance)
     keys = _keys(signatures.select("doc_id", "signature"), errors)
@@ -69,4 +71,4 @@ def meeting_buckets(signatures: DataFrame, max_distance: int) -> DataFrame:
     shared = shared.withColumn("rules_out", F.row_number().over(in_chunk).isin(steps))
     ruled_out = F.count_if("rules_out").over(Window.partitionBy("doc_id").orderBy(*commonest_first))
     bounded = shared.withColumn("least_distance", CHUNKS * (errors + 1) - ruled_out)
-    return bounded.where(F.col("least_distance") <= max_distance).select("key", "doc_id")
+    return bounded.where(F.col("least_distance") <= max_distance).select("key", "doc_id", "count")

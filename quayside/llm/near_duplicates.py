@@ -2,9 +2,9 @@
 
 1. Documents with equal sets are represented by the first of them.
 2. ``hamming`` puts the representatives into buckets in which all close signatures meet.
-3. Those that have company are dealt into tiles of bounded size, two tiles each at most. A task
-   checks a tile's signature distances, confirms them on the full sets, and returns a spanning
-   forest. That links a group of near copies in linear time, whatever its size.
+3. Those that have company are dealt into overlapping tiles of bounded size. A task checks a tile's
+   signature distances, confirms them on the full sets, and returns a spanning forest. That links
+   a group of near copies in linear time, whatever its size.
 4. What may be missing is links between different groups in one bucket. Further tiles cover exactly those.
 
 Pairs of documents never become rows.
@@ -29,6 +29,8 @@ from quayside.session import store
 # A document counts as this many shingles more, which also bounds the documents of a block.
 _DOCUMENT_WEIGHT = 256
 
+_CONTENT = ("typicality", "signature", "text")
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -49,8 +51,15 @@ class Likeness:
         return minhash.max_distance(self.similarity, self.miss_rate)
 
 
+def _one_row_per(rows: DataFrame, *keys: Column | str, order: Column | str = "version") -> DataFrame:
+    """The first row of each key. Spark cuts every task's rows to one per key before it shuffles them."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return rows.withColumn("place", place).where("place = 1").drop("place")
+
+
 def _link_tile(tile: pa.Table, likeness: Likeness, max_distance: int) -> pa.Table:
     """Links that join the ``group`` values of a tile's alike documents. What is already joined isn't compared."""
+    tile = tile.sort_by([("typicality", "descending")])
     least = Fraction(likeness.similarity).limit_denominator(10**6)
     symbols = tile["signature"].combine_chunks().flatten().to_numpy().view(minhash.SYMBOL_TYPE).reshape(-1, SYMBOLS)
     shingles, offsets = minhash.shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
@@ -75,14 +84,13 @@ def _link_tile(tile: pa.Table, likeness: Likeness, max_distance: int) -> pa.Tabl
 
 def _link_tiles(tiled: DataFrame, likeness: Likeness) -> DataFrame:
     max_distance = likeness.max_distance
-    tiles = spread(tiled.select("tile", "group", "signature", "text"), "tile").groupBy("tile")
+    tiles = spread(tiled.select("tile", "group", *_CONTENT), "tile").groupBy("tile")
     links = tiles.applyInArrow(lambda tile: _link_tile(tile, likeness, max_distance), "source long, target long")
     return store(links, "near-links")
 
 
-def _count_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """How many ``blocks`` the members of each ``cell`` fill."""
-    return members.groupBy("cell").agg(F.ceil(F.sum("weight") / likeness.block_shingles).alias("blocks"))
+def _block_count(likeness: Likeness) -> Column:
+    return F.ceil(F.sum("weight") / likeness.block_shingles).alias("blocks")
 
 
 def _block(deal: int) -> Column:
@@ -90,11 +98,17 @@ def _block(deal: int) -> Column:
 
 
 def _links_at_home(candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links among candidates with the same home. A large home is dealt out twice, so that its tiles overlap."""
-    members = candidates.withColumns({"cell": F.col("home"), "group": F.col("doc_id")})
-    dealt = members.join(_count_blocks(members, likeness), "cell")
-    dealt = dealt.withColumn("block", F.explode(F.array_distinct(F.array(_block(1), _block(2)))))
-    return _link_tiles(dealt.withColumn("tile", F.xxhash64("cell", "block")), likeness)
+    """Links among candidates with the same home.
+
+    A large home is dealt out twice, so that its tiles overlap. Its most typical member joins them all,
+    since copies are often close enough to their original but not to each other.
+    """
+    centre = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("centre")
+    members = candidates.join(candidates.groupBy("home").agg(_block_count(likeness), centre), "home")
+    own_blocks = F.array_distinct(F.array(_block(1), _block(2)))
+    blocks = F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_blocks)
+    dealt = members.withColumn("block", F.explode(blocks))
+    return _link_tiles(dealt.withColumns({"tile": F.xxhash64("home", "block"), "group": F.col("doc_id")}), likeness)
 
 
 def _links_between_groups(
@@ -115,14 +129,15 @@ def _links_between_groups(
     undecided = store(placed.join(mixed, "key", "left_semi"), "undecided")
 
     members = undecided.drop("key").distinct()
-    visits = undecided.select("key", "cell").distinct().join(_count_blocks(members, likeness), "cell")
+    sizes = members.groupBy("cell").agg(_block_count(likeness))
+    visits = undecided.select("key", "cell").distinct().join(sizes, "cell")
     meetings = (
         visits.join(visits.withColumnsRenamed({"cell": "other_cell", "blocks": "other_blocks"}), "key")
         .where(~F.col("cell.large") | (F.col("cell") != F.col("other_cell")))
         .drop("key")
         .distinct()
     )
-    dealt = members.join(candidates.select("doc_id", "signature", "text"), "doc_id").join(meetings, "cell")
+    dealt = members.join(candidates.select("doc_id", *_CONTENT), "doc_id").join(meetings, "cell")
     dealt = dealt.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
     sides = F.xxhash64("cell", _block(1)), F.xxhash64("other_cell", "other_block")
     return _link_tiles(dealt.withColumn("tile", F.xxhash64(F.least(*sides), F.greatest(*sides))), likeness)
@@ -133,30 +148,18 @@ def _group_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     buckets = store(meeting_buckets(sets, likeness.max_distance), "buckets")
     leaders = buckets.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     # A document's home is the least id that it meets, which near copies mostly agree on.
-    homes = buckets.join(leaders.where("members > 1"), "key").groupBy("doc_id").agg(F.min("leader").alias("home"))
+    in_company = buckets.join(leaders.where("members > 1"), "key").groupBy("doc_id")
+    homes = in_company.agg(F.min("leader").alias("home"), F.sum("count").alias("typicality"))
     weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
     candidates = _one_row_per(sets.join(homes, "doc_id").join(texts, ["doc_id", "version"]), "doc_id", "version")
-    candidates = store(candidates.select("doc_id", "home", weight, "signature", "text"), "candidates")
+    candidates = store(candidates.select("doc_id", "home", weight, *_CONTENT), "candidates")
 
     groups = connected_groups(_links_at_home(candidates, likeness))
     missing = _links_between_groups(candidates, buckets, groups, likeness)
     return groups if missing.isEmpty() else connected_groups(groups.toDF("source", "target").union(missing))
 
 
-def _one_row_per(rows: DataFrame, *keys: Column | str, order: Column | str = "version") -> DataFrame:
-    """The first row of each key. Spark cuts every task's rows to one per key before it shuffles them."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return rows.withColumn("place", place).where("place = 1").drop("place")
-
-
-def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """For every row, ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
-
-    Letters A to Z count as lower case. The component is the least id that can be reached over
-    links, and the document with that id is kept. A text without words, or a row without an id, is
-    linked with nothing and kept. Rows with the same id are one document and get the same verdict;
-    if their texts differ, the one with the least hash stands for it. Other columns are ignored.
-    """
+def _verdicts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     sketches = texts.select("doc_id", "version", minhash.sketch("text", likeness.shingle_words).alias("sketch"))
     sketches = store(sketches.select("doc_id", "version", "sketch.*"), "sketches")
@@ -167,13 +170,23 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     grouped = representatives.join(_group_sets(sets, texts, likeness), "node", "left")
 
     component = F.coalesce("root", "node", "doc_id")
-    return sketches.join(grouped.select("doc_id", "node", "root"), "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    rows = sketches.join(grouped.select("doc_id", "node", "root"), "doc_id", "left")
+    return rows.withColumns({"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))})
+
+
+def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """For every row, ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+
+    Letters A to Z count as lower case. The component is the least id that can be reached over
+    links, and the document with that id is kept. A text without words, or a row without an id, is
+    linked with nothing and kept. Rows with the same id are one document and get the same verdict;
+    if their texts differ, the one with the least hash stands for it. Other columns are ignored.
+    """
+    return _verdicts(docs, likeness).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns, and one of those equal in id and text."""
-    dropped = find_near_duplicates(docs, likeness).where(~F.col("kept")).select("doc_id")
+    dropped = _verdicts(docs, likeness).where(~F.col("kept")).select("doc_id", "version")
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    return _one_row_per(rows.join(dropped, "doc_id", "left_anti"), "doc_id", "version").select("row.*")
+    return _one_row_per(rows.join(dropped, dropped.columns, "left_anti"), *dropped.columns).select("row.*")

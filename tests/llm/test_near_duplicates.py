@@ -8,9 +8,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quayside.llm import hamming, minhash
+from quayside.llm import hamming, minhash, near_duplicates
 from quayside.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
-from tests.compare import rows_of
+from tests.compare import counted, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -52,6 +52,14 @@ def test_crowds_chains_and_borderline_pairs(spark, width, percent, block_shingle
     assert rows_of(found) == groups_by_brute_force(texts, width, percent)
 
 
+def test_copies_that_only_resemble_their_original_are_linked_in_linear_work(spark, monkeypatch):
+    chance, seen, link_tiles = random.Random(0), spark.sparkContext.accumulator(0), near_duplicates._link_tiles
+    monkeypatch.setattr(near_duplicates, "_link_tiles", lambda rows, *rest: link_tiles(counted(rows, seen), *rest))
+    texts = [*(edited(prose(1, 130), 3, chance) for _ in range(600)), prose(1, 130)]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), Likeness(3, 0.85, block_shingles=4000))
+    assert set(rows_of(found, "component_id")) == {(0,)} and seen.value < 2.2 * len(texts)
+
+
 @pytest.mark.parametrize("distance", [40, 63, 80])
 def test_signatures_at_the_greatest_distance_always_meet(spark, distance):
     chance = np.random.default_rng(distance)
