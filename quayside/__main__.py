@@ -40,8 +40,8 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    available = jobs()
+def main(arguments: Sequence[str] | None = None, available: dict[str, Job] | None = None) -> None:
+    available = available or jobs()
     parser = _parser(list(available))
     chosen = parser.parse_args(arguments)
     if chosen.command == "list":

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,7 +41,10 @@ def _is_job(function: Callable) -> bool:
 
 
 def jobs() -> dict[str, Job]:
-    modules = [import_module(f"quayside.{name}") for name in JOB_MODULES]
+    return jobs_in(*(import_module(f"quayside.{name}") for name in JOB_MODULES))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     return {
         name: function
         for module in modules
