@@ -38,23 +38,33 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     words = Words(pc.ascii_lower(texts.cast(pa.string())))
     starts = np.flatnonzero(words.begins_window(shingle_words) | (words.positions == 0))
     owners = words.owners[starts]
-    shingles = words.hashes(starts, np.minimum(words.counts, shingle_words)[owners])
+    hashes = words.hashes(starts, np.minimum(words.counts, shingle_words)[owners])
     for start, stop in pairwise(np.searchsorted(starts, words.offsets).tolist()):
-        shingles[start:stop].sort()
-    new = np.ones(len(shingles), bool)
-    new[1:] = (shingles[1:] != shingles[:-1]) | (owners[1:] != owners[:-1])
-    return shingles[new], offsets_of(np.bincount(owners[new], minlength=len(texts)))
+        hashes[start:stop].sort()
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    return hashes[new], offsets_of(np.bincount(owners[new], minlength=len(texts)))
+
+
+def shingles(text: Column | str, shingle_words: int) -> Column:
+    """The hashes of ``shingle_sets`` as an array column."""
+
+    def of_batch(texts: pa.Array) -> pa.Array:
+        hashes, offsets = shingle_sets(texts, shingle_words)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
+
+    return batch_column(of_batch, "array<long>", text)
 
 
 def _sketch(texts: pa.Array, shingle_words: int) -> pa.Array:
-    shingles, offsets = shingle_sets(texts, shingle_words)
-    sizes, short_hashes = np.diff(offsets), shingles.astype(np.uint32)
+    hashes, offsets = shingle_sets(texts, shingle_words)
+    sizes, short_hashes = np.diff(offsets), hashes.astype(np.uint32)
     filled, symbols = np.flatnonzero(sizes), np.zeros((len(texts), SYMBOLS), SYMBOL_TYPE)
     permuted = np.empty_like(short_hashes)
     for place, multiplier in enumerate(_PERMUTATIONS):
         np.multiply(short_hashes, multiplier, out=permuted)
         symbols[filled, place] = np.minimum.reduceat(permuted, offsets[filled]).astype(SYMBOL_TYPE)
-    digests = [xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets.tolist())]
+    digests = [xxhash.xxh3_128_digest(hashes[start:stop]) for start, stop in pairwise(offsets.tolist())]
     chunks = symbols.view(np.int64).ravel()
     signatures = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * CHUNKS, chunks)
     columns = [sizes, pa.array(digests, pa.binary()), signatures]

@@ -5,7 +5,8 @@
 3. Those that have company are dealt into overlapping tiles of bounded size. A task checks a tile's
    signature distances, confirms them on the full sets, and returns a spanning forest. That links
    a group of near copies in linear time, whatever its size.
-4. What may be missing is links between different groups in one bucket. Further tiles cover exactly those.
+4. What may be missing is links between different groups in one bucket. Further tiles cover all of
+   those, for the documents that share enough of their shingles with anyone.
 
 Pairs of documents never become rows.
 """
@@ -13,7 +14,6 @@ Pairs of documents never become rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from quayside.session import store
 # A document counts as this many shingles more, which also bounds the documents of a block.
 _DOCUMENT_WEIGHT = 256
 
+_SIMILARITY_SCALE = 10**6
 _CONTENT = ("typicality", "signature", "text")
 
 
@@ -50,6 +51,10 @@ class Likeness:
     def max_distance(self) -> int:
         return minhash.max_distance(self.similarity, self.miss_rate)
 
+    def holds_for(self, common: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether sets with these sizes of intersection and union are alike, in whole numbers."""
+        return common * _SIMILARITY_SCALE >= round(self.similarity * _SIMILARITY_SCALE) * union
+
 
 def _one_row_per(rows: DataFrame, *keys: Column | str, order: Column | str = "version") -> DataFrame:
     """The first row of each key. Spark cuts every task's rows to one per key before it shuffles them."""
@@ -60,7 +65,6 @@ def _one_row_per(rows: DataFrame, *keys: Column | str, order: Column | str = "ve
 def _link_tile(tile: pa.Table, likeness: Likeness, max_distance: int) -> pa.Table:
     """Links that join the ``group`` values of a tile's alike documents. What is already joined isn't compared."""
     tile = tile.sort_by([("typicality", "descending")])
-    least = Fraction(likeness.similarity).limit_denominator(10**6)
     symbols = tile["signature"].combine_chunks().flatten().to_numpy().view(minhash.SYMBOL_TYPE).reshape(-1, SYMBOLS)
     shingles, offsets = minhash.shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
     codes, sizes = pa.array(shingles).dictionary_encode().indices, np.diff(offsets)
@@ -76,7 +80,7 @@ def _link_tile(tile: pa.Table, likeness: Likeness, max_distance: int) -> pa.Tabl
             theirs = sets.take(others)
             in_both = holder.take(theirs.values.to_numpy()) == row
             common = np.add.reduceat(in_both, theirs.offsets.to_numpy()[:-1], dtype=np.int64)
-            alike = common * least.denominator >= least.numerator * (sizes[row] + sizes[others] - common)
+            alike = likeness.holds_for(common, sizes[row] + sizes[others] - common)
             joined = np.append(groups[others[alike]], groups[row])
             groups[np.isin(groups, joined)] = joined.min()
     return pa.table({"source": before[groups != before], "target": groups[groups != before]})
@@ -111,6 +115,23 @@ def _links_at_home(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     return _link_tiles(dealt.withColumns({"tile": F.xxhash64("home", "block"), "group": F.col("doc_id")}), likeness)
 
 
+def _in_mixed_buckets(placed: DataFrame) -> DataFrame:
+    mixed = placed.groupBy("key").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
+    return store(placed.join(mixed, "key", "left_semi"), "undecided")
+
+
+def _too_individual(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members with so many shingles of their own that no other member can be alike.
+
+    Pages filled into one template have close signatures, and would otherwise all be compared in vain.
+    """
+    shingle = F.explode(minhash.shingles("text", likeness.shingle_words)).alias("shingle")
+    holders = members.select("doc_id", "n_shingles", shingle).groupBy("shingle")
+    own = holders.agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "n_shingles")))
+    counts = own.where("holders = 1").groupBy("doc_id", "n_shingles").count()
+    return counts.where(~likeness.holds_for(F.col("n_shingles") - F.col("count"), F.col("n_shingles")))
+
+
 def _links_between_groups(
     candidates: DataFrame, buckets: DataFrame, groups: DataFrame, likeness: Likeness
 ) -> DataFrame:
@@ -124,9 +145,9 @@ def _links_between_groups(
     weights = known.groupBy("group").agg((4 * F.sum("weight") >= likeness.block_shingles).alias("large"))
     cell = F.struct("large", F.when(F.col("large"), F.col("group")).otherwise(F.col("home")).alias("id"))
     cells = known.join(weights, "group").select("doc_id", "group", "weight", cell.alias("cell"))
-    placed = buckets.join(cells, "doc_id")
-    mixed = placed.groupBy("key").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
-    undecided = store(placed.join(mixed, "key", "left_semi"), "undecided")
+    undecided = _in_mixed_buckets(buckets.select("key", "doc_id").join(cells, "doc_id"))
+    ruled_out = _too_individual(candidates.join(undecided, "doc_id", "left_semi"), likeness)
+    undecided = _in_mixed_buckets(undecided.join(store(ruled_out, "ruled-out"), "doc_id", "left_anti"))
 
     members = undecided.drop("key").distinct()
     sizes = members.groupBy("cell").agg(_block_count(likeness))
@@ -152,7 +173,7 @@ def _group_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     homes = in_company.agg(F.min("leader").alias("home"), F.sum("count").alias("typicality"))
     weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
     candidates = _one_row_per(sets.join(homes, "doc_id").join(texts, ["doc_id", "version"]), "doc_id", "version")
-    candidates = store(candidates.select("doc_id", "home", weight, *_CONTENT), "candidates")
+    candidates = store(candidates.select("doc_id", "home", "n_shingles", weight, *_CONTENT), "candidates")
 
     groups = connected_groups(_links_at_home(candidates, likeness))
     missing = _links_between_groups(candidates, buckets, groups, likeness)

@@ -52,12 +52,14 @@ def test_crowds_chains_and_borderline_pairs(spark, width, percent, block_shingle
     assert rows_of(found) == groups_by_brute_force(texts, width, percent)
 
 
-def test_copies_that_only_resemble_their_original_are_linked_in_linear_work(spark, monkeypatch):
+def test_copies_of_one_original_and_pages_of_one_template_take_linear_work(spark, monkeypatch):
     chance, seen, link_tiles = random.Random(0), spark.sparkContext.accumulator(0), near_duplicates._link_tiles
     monkeypatch.setattr(near_duplicates, "_link_tiles", lambda rows, *rest: link_tiles(counted(rows, seen), *rest))
-    texts = [*(edited(prose(1, 130), 3, chance) for _ in range(600)), prose(1, 130)]
+    texts = [*(edited(prose(1, 130), 3, chance) for _ in range(400)), prose(1, 130)]
+    texts += [f"{prose(2, 100)} {prose(seed, 25)}" for seed in range(10, 410)]
     found = find_near_duplicates(documents(spark, enumerate(texts)), Likeness(3, 0.85, block_shingles=4000))
-    assert set(rows_of(found, "component_id")) == {(0,)} and seen.value < 2.2 * len(texts)
+    assert [group for (group,) in rows_of(found, "component_id")] == [0] * 401 + list(range(401, 801))
+    assert seen.value < 2.2 * len(texts)
 
 
 @pytest.mark.parametrize("distance", [40, 63, 80])
