@@ -9,24 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quayside.session import fresh_folder
-from quayside.sources import files
+from quayside.sources.files import ScratchFolder
 
 
 class _Passes:
     """Keeps the outcome of the latest pass in the shared folder."""
 
     def __init__(self) -> None:
-        self._folder: str | None = None
+        self._folder: ScratchFolder | None = None
 
     def settle(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
         """Store a pass in place of the one before, and take the measure that tells whether another is needed."""
         spark, observed, before = rows.sparkSession, Observation(), self._folder
-        self._folder = fresh_folder(spark, "graph-pass")
-        rows.observe(observed, measure.alias("measure")).write.parquet(self._folder)
+        self._folder = ScratchFolder(spark, "graph-pass")
+        rows.observe(observed, measure.alias("measure")).write.parquet(self._folder.path)
         if before is not None:
-            files.remove_own_folder(spark, before)
-        return spark.read.schema(rows.schema).parquet(self._folder), observed.get["measure"] or 0
+            before.remove()
+        return spark.read.schema(rows.schema).parquet(self._folder.path), observed.get["measure"] or 0
 
 
 def shortest_hops(links: DataFrame, goals: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from quayside.session import fresh_folder
+
 # The marker of a folder that was written to its end. Spark reads no name that starts with an underscore.
 COMMITTED = "_COMMITTED"
 
@@ -39,10 +41,15 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise OSError(f"couldn't move {path} to {target}")
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder. Only for one that the caller itself got from ``fresh_folder``."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    file_system.delete(hadoop_path, True)
+class ScratchFolder:
+    """A new folder inside the shared folder, which its maker can give up again."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark, self.path = spark, fresh_folder(spark, label)
+
+    def remove(self) -> None:
+        file_system, hadoop_path = _resolve(self._spark, self.path)
+        file_system.delete(hadoop_path, True)
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
