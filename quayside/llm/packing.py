@@ -22,6 +22,7 @@ from quayside.session import store
 WINDOW = 4096
 
 # Lengths are rounded up to this many sizes, which pads each piece by half a size on average.
+# Twice as many halve that padding, and take ten times as long to plan.
 SIZES = 256
 
 # The pieces of one size are ranked in this many independent stripes, since one size may have most of them.
@@ -111,9 +112,11 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, sizes: int = SIZES) ->
     return stored.join(layout, "piece").select(placed.alias("row")).select("row.*")
 
 
-def pack(docs: DataFrame, end_id: int, window: int = WINDOW, tokenizer_path: str | None = None) -> DataFrame:
+def pack(
+    docs: DataFrame, end_id: int, window: int = WINDOW, sizes: int = SIZES, tokenizer_path: str | None = None
+) -> DataFrame:
     """The pieces of ``cut_pieces``, with their places. No documents give no pieces."""
-    return place_pieces(cut_pieces(docs, end_id, window, tokenizer_path), window)
+    return place_pieces(cut_pieces(docs, end_id, window, tokenizer_path), window, sizes)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
