@@ -25,8 +25,8 @@ from quayside.llm.words import Words
 ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# About 150 MB in each Python worker.
-REMEMBERED_WORDS = 1_000_000
+# Room for about a million words and their ids in each Python worker.
+REMEMBERED_BYTES = 36 << 20
 
 # The steps of a tokenizer file that lower-cases, drops white space, and parts letters from digits and signs.
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -87,7 +87,10 @@ class BatchEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], by_word: bool):
         self._encode, self._by_word = encode, by_word
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if there is one, and the texts' offsets in them."""
@@ -108,14 +111,17 @@ class BatchEncoder:
         return data, offsets[words.offsets]
 
     def _recall(self, parts: pa.Array) -> pa.Array:
-        remembered = self._remembered
-        if len(remembered) > REMEMBERED_WORDS:
-            remembered.clear()
-        known = pa.array(list(map(remembered.get, as_list(parts))), pa.binary())
-        new = as_list(parts.filter(known.is_null()))
-        new_ids = self._encode(new)
-        remembered.update(zip(new, new_ids, strict=True))
-        return pc.replace_with_mask(known, known.is_null(), pa.array(new_ids, pa.binary()))
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        # Arrow builds a hash table for every lookup, so it gets the batch, which is the smaller side.
+        asked_for = pc.index_in(self._words, parts)
+        entries = np.full(len(parts), -1)
+        entries[asked_for.drop_null()] = np.flatnonzero(asked_for.is_valid())
+        new = parts.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        new_ids = pa.array(self._encode(as_list(new)), pa.binary())
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(entries)
 
 
 @lru_cache(maxsize=1)

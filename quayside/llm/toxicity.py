@@ -149,8 +149,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     Every word of a toxic text that is copied many times would otherwise look like an insult.
     """
     chunks = 8
-    signatures = examples.select("doc_id", F.slice(minhash.sketch("text", 3)["signature"], 1, chunks).alias("chunks"))
-    holders = signatures.select("doc_id", F.posexplode("chunks")).groupBy("pos", "col")
+    signature = F.slice(minhash.sketch("text", 3)["signature"], 1, chunks)
+    holders = examples.select("doc_id", F.posexplode(signature)).groupBy("pos", "col")
     firsts = holders.agg(F.min("doc_id").alias("doc_id"))
     originals = firsts.groupBy("doc_id").count().where(F.col("count") >= chunks)
     return examples.join(F.broadcast(store(originals, "original-examples")), "doc_id", "left_semi")

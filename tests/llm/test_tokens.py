@@ -14,8 +14,8 @@ from quayside.llm import bpe, tokens
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose, tokenizer_path
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-FRAGMENTS = [*"aAsSt'.,!< \n\t ́İΣßé1²_|>", "'ll", "<|endoftext|>", "The"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(st.characters(max_codepoint=0x52F))
+FRAGMENTS = [*"aAsSt'.,!< \n\t\u00a0\u0301İΣßé1²_|>", "'ll", "<|endoftext|>", "The"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text()
 
 
 @pytest.mark.parametrize("name", FILES)
@@ -34,8 +34,16 @@ def test_both_encoders_agree_with_the_library_on_any_text(name):
     check()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_character_of_the_first_scripts_is_cut_as_the_library_does(name):
+    texts = [f"A{chr(code)}\u0323b. {chr(code)}!" for code in range(0x1000)]
+    expected = [token for ids in library_ids(texts, name) for token in ids]
+    for encoder in (tokens.library_encoder, bpe.batch_encoder):
+        assert encoder(tokenizer_path(name))(pa.array(texts))[0].tolist() == expected
+
+
 def test_a_full_memory_of_words_starts_afresh(monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 10)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 10)
     for seed in range(3):
         ids, _ = tokens.library_encoder(tokenizer_path())(pa.array([prose(seed, 50)]))
         assert [ids.tolist()] == library_ids([prose(seed, 50)])
