@@ -14,7 +14,7 @@ from quayside.operators.deliveries import sound_records
 from quayside.sources.delimited import union_years
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
-from quayside.sources.year_log import FILE, PLAIN_FILE, RECORDS, REVISION
+from quayside.sources.year_log import FILE, PLAIN_FILE, RECORDS, REVISION, Holding
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +54,9 @@ def read_shipments(spark: SparkSession, data_dir: str, lake_dir: str | None = No
 
 
 def read_held_publications(lake: Lake, data_dir: str) -> DataFrame:
-    """The raw records behind Silver: for every recorded year, those of the publication that it holds."""
+    """The raw records behind Silver: for every year, those of the publication that it holds."""
     held = defaultdict(dict)
-    for year, holding in lake.year_log.read().items():
+    for year, holding in (dict.fromkeys(lake.silver.years(), Holding(RECORDS)) | lake.year_log.read()).items():
         held[holding.source][year] = holding.version
     parts = [
         sound_records(lake.parsed_deliveries.read(held[FILE].values())),

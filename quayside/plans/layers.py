@@ -1,7 +1,7 @@
 """Building Silver and Gold, and the two chart reports drawn from them.
 
 The functions that take a ``lake`` are the steps, which the other job modules reuse. A job that needs
-Silver uses the stored one; only a lake without Silver first gets it from the import records.
+Silver uses the stored one; only a new lake first gets it from the import records.
 """
 
 from __future__ import annotations
@@ -49,9 +49,9 @@ def load_first_publications(lake: Lake, raw: DataFrame, products: DataFrame, yea
 
 
 def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
-    """The lake at ``lake_dir``. If it has no Silver yet, it gets all first publications."""
+    """The lake at ``lake_dir``. A new one, with neither Silver nor Gold, first gets all first publications."""
     lake = Lake(spark, lake_dir)
-    if not lake.silver.years():
+    if not lake.silver.years() and not lake.gold_states():
         load_first_publications(lake, read_raw(spark, data_dir), products_for(lake, data_dir))
     return lake
 
@@ -110,9 +110,9 @@ def complete_gold(lake: Lake, state: str = DEFAULT_STATE, also: Iterable[Chart]
 
 
 def repair_gold(lake: Lake, state: str = DEFAULT_STATE) -> DataFrame:
-    """Rebuild the years in which a state's Gold differs from Silver, and return what was found in each year."""
+    """Rebuild the years of Silver in which a state's Gold differs, and return what was found in each year."""
     due = gold.product_totals(gold.filter_state(lake.silver.read(), state))
-    findings = materialize(quality.compare_totals(lake.gold(state).read(), due))
+    findings = materialize(quality.compare_totals(lake.gold(state).read(lake.silver.years()), due))
     if years := gold.years_in(findings.where("differs")):
         build_gold(lake, years, state)
         republish(lake)

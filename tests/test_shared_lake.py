@@ -109,11 +109,12 @@ def test_reports_on_weights_see_the_revisions_that_the_lake_holds(spark, inputs,
     assert rows_of(growth.price_volume_split(spark, data_dir, lake_dir=lake_dir)) == rows_of(as_revised) != []
 
 
-def test_lake_with_gold_alone_gives_its_whole_series(spark, data_dir, empty_dir, lake_dir):
+def test_lake_with_gold_alone_gives_its_whole_series_and_keeps_it(spark, data_dir, lake_dir):
     lake = Lake(spark, lake_dir)
     layers.store_gold(lake, [2022, 2024], layers.silver_imports(spark, data_dir))
     before = stored_files(lake.gold("SP").path)
-    assert rows_of(layers.product_series(spark, empty_dir, lake_dir=lake_dir), "year") == [(2022,), (2024,)]
+    assert rows_of(layers.product_series(spark, data_dir, lake_dir=lake_dir), "year") == [(2022,), (2024,)]
+    layers.gold_repair(spark, data_dir, lake_dir=lake_dir)
     assert stored_files(lake.gold("SP").path) == before
 
 
