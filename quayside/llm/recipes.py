@@ -30,8 +30,10 @@ def full_combinations(capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Three sizes and the repeats of each, for all shallow ways to fill ``capacity``. Size 0 is an unused entry."""
     repeats, first, second = np.ogrid[: MAX_REPEATS + 1, : capacity + 1, : capacity + 1]
     third = capacity - repeats * first - second
-    descending = (first > second) & ((second > third) | (second == 0))
-    listed_once = np.where(repeats == 1, descending, (repeats > 1) & (first != second) & (first != third))
+    # Each is listed once: its most repeated size comes first, and of equally repeated sizes the largest.
+    second_repeats = np.where(second == 0, 0, 1 + (second == third))
+    leads = (repeats > second_repeats) | ((repeats == second_repeats) & (first > second))
+    listed_once = leads & (first != second) & (first != third)
     repeats, first, second = np.nonzero(listed_once & (first > 0) & (third >= 0) & (second >= third))
     sizes = np.column_stack([first, second, capacity - repeats * first - second])
     return sizes, np.column_stack([repeats, sizes[:, 1:] > 0])
