@@ -25,12 +25,12 @@ INSULTS = tuple(
 # A term is a whole word or a word's beginning, which also finds inflections that no label has shown yet.
 STEM_LETTERS = (4, 5, 6, 7)
 
-# The log-likelihood ratios from which a learned term counts as weak, fair, strong and certain evidence.
-GRADES = (4.0, 7.0, 12.0, 30.0)
+# The log-likelihood ratios from which a learned term counts as weak, strong and certain evidence.
+GRADES = (6.0, 12.0, 30.0)
 
 MAX_TERMS = 50_000
 
-# Each different word with a stem is a sighting of it, but no single document can make a stem more than weak evidence.
+# Each different word with a stem is a sighting of it, up to this many a document. A term needs more than that.
 _SIGHTINGS_PER_DOCUMENT = 3
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…"
@@ -94,7 +94,8 @@ def _evidence(folds: list[int], toxic_share: float) -> Column:
         F.when(count > 0, count * F.ln(count / (clean + toxic) / share)).otherwise(0.0)
         for count, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
     ]
-    return F.when((toxic > 1) & (toxic >= (clean + toxic) * (1 + toxic_share) / 2), sum(surprise)).otherwise(0.0)
+    telling = (toxic > _SIGHTINGS_PER_DOCUMENT) & (toxic >= (clean + toxic) * (1 + toxic_share) / 2)
+    return F.when(telling, sum(surprise)).otherwise(0.0)
 
 
 def learn_lexicons(examples: DataFrame, folds: int, toxic_share: float) -> tuple[Lexicon, list[Lexicon]]:

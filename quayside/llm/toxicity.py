@@ -71,7 +71,8 @@ def _marked_words(words: Words, lexicon: Lexicon, insults: Sequence[str]) -> dic
         np.maximum(you - ADDRESS_DISTANCE, words.offsets[owners]),
         np.minimum(you + ADDRESS_DISTANCE + 1, words.offsets[owners + 1]),
     )
-    abusive = {f"abusive_{grade}": where(listed | (grades > grade)) for grade in range(len(GRADES))}
+    # Of features that split equally well, a tree takes the first, so the surest evidence leads.
+    abusive = {f"abusive_{grade}": where(listed | (grades > grade)) for grade in reversed(range(len(GRADES)))}
     return abusive | {
         "listed": where(listed),
         "second_person": you,
