@@ -157,6 +157,21 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(store(originals, "original-examples")), "doc_id", "left_semi")
 
 
+def _grow_trees(examples: DataFrame) -> GBTClassificationModel:
+    """Small trees with well-filled leaves, which can't single out the few documents whose label is wrong."""
+    count, toxic = examples.agg(F.count("*"), F.sum("label")).first()
+    leaf = max(1, min(max(10, count // 100), toxic // 3))
+    boosting = GBTClassifier(maxIter=20, maxDepth=2, stepSize=0.2, maxBins=256, minInstancesPerNode=leaf, seed=0)
+    return boosting.fit(examples)
+
+
+def _calibrate(trees: GBTClassificationModel, examples: DataFrame) -> IsotonicRegressionModel:
+    """A few added points on the diagonal let the trees have their way wherever there are no examples."""
+    diagonal = examples.sparkSession.range(11, numPartitions=1).select(F.col("id") / 10, F.col("id") / 10)
+    points = _with_tree_score(trees, examples).select("tree_score", "label").union(diagonal)
+    return IsotonicRegression(featuresCol="tree_score", predictionCol="calibrated").fit(points)
+
+
 def train(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, insults: Sequence[str] = INSULTS
 ) -> ToxicityModel:
@@ -180,12 +195,5 @@ def train(
     # Boosting takes hundreds of tiny jobs, which a single sorted partition makes quick and repeatable.
     table = reduce(DataFrame.union, folds).drop("text").repartition(1).sortWithinPartitions("doc_id")
     table = store(table, "example-features").coalesce(1).withColumn("features", array_to_vector(F.col("features")))
-    # Small trees with well-filled leaves can't single out the few documents whose label is wrong.
-    boosting = GBTClassifier(maxIter=20, maxDepth=2, stepSize=0.2, maxBins=256, minWeightFractionPerNode=0.01, seed=0)
-    trees = boosting.fit(table.where("fold > 0") if table.where("fold > 0").head() else table)
-
-    # A few points on the diagonal let the trees have their way wherever the calibration fold has no examples.
-    diagonal = docs.sparkSession.range(11, numPartitions=1).select(F.col("id") / 10, F.col("id") / 10)
-    points = _with_tree_score(trees, table.where("fold = 0")).select("tree_score", "label").union(diagonal)
-    calibration = IsotonicRegression(featuresCol="tree_score", predictionCol="calibrated").fit(points)
-    return ToxicityModel(toxic_share, insults, lexicon, trees, calibration)
+    trees = _grow_trees(table.where("fold > 0") if table.where("fold > 0").head() else table)
+    return ToxicityModel(toxic_share, insults, lexicon, trees, _calibrate(trees, table.where("fold = 0")))
