@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding in numpy, with the results of the ``tokenizers`` library.
 
-The symbols of all new words of a batch lie in one flat array. Each pass finds the rank of every
-adjacent pair by binary search over the sorted pair keys, and merges each word's lowest-ranked pair.
+The symbols of all new words of a batch lie in one flat array. The ranks of adjacent pairs are found
+by binary search over the sorted pair keys, and each pass merges every word's lowest-ranked pair.
 A batch thus takes as many passes as its longest word has merges, however many words it has.
 """
 
@@ -62,27 +62,35 @@ class _Merges:
         self._ranks = np.argsort(keys)
         self._keys = keys[self._ranks]
 
+    def _ranks_at(self, places: np.ndarray, symbols: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The rank of the pair that begins at each place, if its piece goes on and the pair has one."""
+        following = np.minimum(places + 1, len(symbols) - 1)
+        keys = symbols[places] << 32 | symbols[following]
+        found = np.searchsorted(self._keys, keys)
+        is_pair = (following > places) & (owners[following] == owners[places]) & (self._keys[found] == keys)
+        return np.where(is_pair, self._ranks[found], self._no_rank)
+
     def apply(self, pieces: pa.Array) -> pa.Array:
         """The binary ids of each piece. No piece may be empty."""
         data, offsets = flatten_bytes(pieces)
         symbols, owners, ends = self._inner_bytes[data], owners_of(offsets), offsets[1:] - 1
         symbols[ends] = self._last_bytes[data[ends]]
+        ranks = self._ranks_at(np.arange(len(symbols)), symbols, owners)
         finished_symbols, finished_owners = [symbols[:0]], [owners[:0]]
         while len(symbols):
-            starts = np.flatnonzero(np.diff(owners, prepend=-1))
-            keys = symbols << 32 | np.roll(symbols, -1)
-            found = np.searchsorted(self._keys, keys)
-            ranks = np.where(self._keys[found] == keys, self._ranks[found], self._no_rank)
-            ranks[starts - 1] = self._no_rank
+            starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(symbols)))
-
             going_on = lowest < self._no_rank
             finished_symbols.append(symbols[~going_on])
             finished_owners.append(owners[~going_on])
+
             merging = without_overlaps(np.flatnonzero(going_on & (ranks == lowest)))
-            symbols[merging] = self._merged[ranks[merging]]
-            going_on[merging + 1] = False
-            symbols, owners = symbols[going_on], owners[going_on]
+            symbols[merging], ranks[merging], going_on[merging + 1] = self._merged[ranks[merging]], -1, False
+            symbols, owners, ranks = symbols[going_on], owners[going_on], ranks[going_on]
+            # Only the pairs on either side of a new symbol have changed.
+            merged = np.flatnonzero(ranks < 0)
+            changed = np.concatenate([merged[merged > 0] - 1, merged])
+            ranks[changed] = self._ranks_at(changed, symbols, owners)
 
         owners = np.concatenate(finished_owners)
         ids = np.concatenate(finished_symbols)[np.argsort(owners, kind="stable")]
