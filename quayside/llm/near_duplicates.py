@@ -17,13 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import minhash
 from quayside.llm.hamming import SYMBOLS, meeting_buckets
 from quayside.llm.tasks import spread
 from quayside.operators.graph import connected_groups
+from quayside.operators.ranking import top_k
 from quayside.session import store
 
 # A document counts as this many shingles more, which also bounds the documents of a block.
@@ -56,10 +57,8 @@ class Likeness:
         return common * _SIMILARITY_SCALE >= round(self.similarity * _SIMILARITY_SCALE) * union
 
 
-def _one_row_per(rows: DataFrame, *keys: Column | str, order: Column | str = "version") -> DataFrame:
-    """The first row of each key. Spark cuts every task's rows to one per key before it shuffles them."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
-    return rows.withColumn("place", place).where("place = 1").drop("place")
+def _one_row_per(rows: DataFrame, *keys: str, order: str = "version") -> DataFrame:
+    return top_k(rows, keys, [F.asc(order)], 1).drop("position")
 
 
 def _link_tile(tile: pa.Table, likeness: Likeness, max_distance: int) -> pa.Table:

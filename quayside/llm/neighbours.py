@@ -17,11 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.llm.tasks import batch_column, spread
 from quayside.operators.joins import lookup
+from quayside.operators.ranking import largest_first, top_k
 from quayside.session import store
 
 PIVOTS = 256
@@ -101,9 +102,8 @@ def _group_cells(between: np.ndarray, counts: np.ndarray, queries_per_task: int)
 def usable_rows(rows: DataFrame, id_column: str) -> DataFrame:
     """A distinct ``id`` and a ``vector`` without nulls."""
     rows = rows.select(F.col(id_column).cast("long").alias("id"), F.col("vector").cast("array<long>")).dropna()
-    place = F.row_number().over(Window.partitionBy("id").orderBy("vector"))
-    rows = rows.where(F.forall("vector", F.isnotnull)).withColumn("place", place)
-    return store(rows.where("place = 1").drop("place"), "vectors")
+    complete = rows.where(F.forall("vector", F.isnotnull))
+    return store(top_k(complete, ["id"], [F.asc("vector")], 1).drop("position"), "vectors")
 
 
 class Routing(NamedTuple):
@@ -119,8 +119,7 @@ def route(queries: DataFrame, vectors: DataFrame, k: int, pivots: int, queries_p
     spark, sphere = vectors.sparkSession, _choose_sphere(vectors, queries, pivots)
     queries, vectors = sphere.assign(queries, as_queries=True), sphere.assign(vectors)
     # One more than k, since a query may not match its own row.
-    closest = F.row_number().over(Window.partitionBy("cell").orderBy("distance")) <= k + 1
-    inner = vectors.withColumn("closest", closest).where("closest").select("cell", "distance").toArrow()
+    inner = top_k(vectors, ["cell"], [F.asc("distance")], k + 1).select("cell", "distance").toArrow()
     asked = queries.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow().sort_by("cell")
     cells, counts, radii = (column.to_numpy() for column in asked.columns)
     between = _distances(sphere.pivots[cells], sphere.pivots)
@@ -209,6 +208,5 @@ def top_matches(
         matches = vectors.sparkSession.createDataFrame([], _MATCH)
     else:
         matches = _best_by_task(route(queries, vectors, k, pivots, queries_per_task), k, vectors_per_task)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = matches.where("query_id != vec_id").select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    best = top_k(matches.where("query_id != vec_id"), ["query_id"], largest_first("score", "vec_id"), k)
+    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
