@@ -17,15 +17,19 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from quayside import schemas
 from quayside.llm import minhash
 from quayside.llm.arrays import covered
 from quayside.llm.lexicon import GRADES, INSULTS, Lexicon, bare, learn_lexicons
 from quayside.llm.tasks import batch_column
 from quayside.llm.words import Words
+from quayside.operators.ranking import top_k
 from quayside.session import store
+from quayside.sources.tables import local_rows
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +51,9 @@ _FOLDS = 5
 # Isotonic regression gives steps. This share of the trees' own probability keeps the order within a step.
 _UNCALIBRATED_SHARE = 0.02
 
+_WORDS = ArrayType(schemas.TEXT)
+_SAVED = schemas.columns(toxic_share=schemas.DOUBLE, insults=_WORDS, terms=_WORDS, grades=ArrayType(schemas.LONG))
+
 
 def _undisguised(bare_words: pa.Array) -> pa.Array:
     spelled_out = pc.replace_substring_regex(bare_words, "[._-]", "")
@@ -135,13 +142,36 @@ class ToxicityModel:
         """The rows that score below ``threshold``, as they are."""
         return self._scored_rows(docs).where(F.col("score") < threshold).select("row.*")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, so that later corpora are scored alike."""
+        terms = grades = None
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+            terms, grades = self.lexicon.terms.to_pylist(), self.lexicon.grades.tolist()
+        local_rows(spark, [(self.toxic_share, self.insults, terms, grades)], _SAVED).write.parquet(f"{folder}/words")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        saved = spark.read.parquet(f"{folder}/words").first()
+        if saved.terms is None:
+            return cls(saved.toxic_share, saved.insults)
+        return cls(
+            saved.toxic_share,
+            saved.insults,
+            Lexicon(pa.array(saved.terms, pa.string()), np.array(saved.grades, np.int64)),
+            GBTClassificationModel.load(f"{folder}/trees"),
+            IsotonicRegressionModel.load(f"{folder}/calibration"),
+        )
+
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Labelled texts, drawn by the hash of their ids. The limit bounds the broadcast, so no corpus is shuffled."""
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).cast("long").alias("label"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return top_k(texts, ["doc_id"], [F.xxhash64("text")], 1).drop("position")
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
@@ -177,8 +207,8 @@ def train(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` of the documents that ``labels`` marks ``toxic`` or not.
 
-    Null labels and ids are skipped, and a document with conflicting labels is toxic. Four fifths of
-    the examples grow the trees, and the others calibrate them.
+    Null labels and ids are skipped, an id gives one example, and one with conflicting labels is toxic.
+    Four fifths of the examples grow the trees, if they have both kinds, and the others calibrate them.
     """
     examples = _without_near_copies(store(_sample(docs, labels, max_examples), "labelled-examples"))
     examples = examples.withColumn("fold", F.pmod(F.hash("doc_id"), _FOLDS))
@@ -195,5 +225,6 @@ def train(
     # Boosting takes hundreds of tiny jobs, which a single sorted partition makes quick and repeatable.
     table = reduce(DataFrame.union, folds).drop("text").repartition(1).sortWithinPartitions("doc_id")
     table = store(table, "example-features").coalesce(1).withColumn("features", array_to_vector(F.col("features")))
-    trees = _grow_trees(table.where("fold > 0") if table.where("fold > 0").head() else table)
+    for_trees = table.where("fold > 0")
+    trees = _grow_trees(for_trees if for_trees.select("label").distinct().count() == 2 else table)
     return ToxicityModel(toxic_share, insults, lexicon, trees, _calibrate(trees, table.where("fold = 0")))

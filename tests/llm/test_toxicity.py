@@ -41,6 +41,12 @@ def test_odd_long_and_repeated_rows_get_a_score(spark, model):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    docs = documents(spark, [(1, f"{prose(1, 60)} zgruba zgrubb zgrubc"), (2, prose(2, 60))])
+    model.save(spark, str(tmp_path))
+    assert rows_of(toxicity.ToxicityModel.load(spark, str(tmp_path)).score(docs)) == rows_of(model.score(docs))
+
+
 def test_labels_of_one_kind_give_a_constant_and_a_warning(spark, caplog):
     docs = documents(spark, [(1, "you idiot"), (2, None)])
     assert rows_of(toxicity.train(docs, labels(spark, [(2, 0)])).score(docs), "score") == [(0.0,), (0.0,)]
