@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
 
+Result = TypeVar("Result")
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Bound the Python workers' batches, unless the session has chosen a size itself.
@@ -29,12 +32,18 @@ def prepare_workers(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])
 
 
+def _released(result: Result) -> Result:
+    """Hand back what Arrow has freed. Its allocator would keep that from numpy, and from the executor's JVM."""
+    pa.default_memory_pool().release_unused()
+    return result
+
+
 def batch_column(function: Callable[..., pa.Array], data_type: str, *inputs: Column | str) -> Column:
     """A column that ``function`` computes from one Arrow array per input."""
     prepare_workers(SparkSession.active())
 
     def on_batch(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        return _released(function(*arrays))
 
     return F.arrow_udf(on_batch, data_type)(*inputs)
 
@@ -42,7 +51,7 @@ def batch_column(function: Callable[..., pa.Array], data_type: str, *inputs: Col
 def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Replace each batch of ``rows`` by the columns that ``function`` returns, of any length."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(function(batch)) for batch in batches), schema)
+    return rows.mapInArrow(lambda batches: (pa.record_batch(_released(function(batch))) for batch in batches), schema)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
