@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import summary_by
 from quayside.sources.files import ScratchFolder
 
 
@@ -59,7 +60,7 @@ def shortest_hops(links: DataFrame, goals: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("least"))
+    least = summary_by(edges, "node", F.least(F.min("neighbour"), F.col("node")).alias("least"))
     return edges.join(least, "node")
 
 

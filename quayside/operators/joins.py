@@ -21,6 +21,15 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """A row of ``aggregates`` per ``key``, for joining back to ``rows`` even if one key has most of them.
+
+    Spark splits a hot key over many tasks only when both sides of the join come straight from a
+    shuffle. So it mustn't see that the summary is already partitioned by the key.
+    """
+    return rows.groupBy(key).agg(*aggregates).withColumn(key, F.greatest(key, key))
+
+
 def task_salt() -> Column:
     """One of ``SALTS`` numbers, the same for all rows of a task, and again the same if the task is retried."""
     return F.pmod(F.spark_partition_id(), SALTS)

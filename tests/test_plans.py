@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.catalog import jobs
 from quayside.operators import gold, silver
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, summary_by
 from quayside.plans import layers
 from quayside.plans.common import read_products, read_raw, read_records, read_totals
 from quayside.session import fresh_folder
@@ -38,6 +39,15 @@ def test_oversized_dimension_is_salted_and_not_broadcast(spark, small_dir, plan_
     assert "Broadcast" not in plan and re.search(r"hashpartitioning\(ncm_code#\d+, _salt", plan)
 
 
+def test_hot_key_is_split_when_rows_are_joined_to_their_summary(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    rows = session.range(50_000).selectExpr("id", "if(id % 10 = 0, id, -1) AS key")
+    assert "skew=true" in plan_of(rows.join(summary_by(rows, "key", F.min("id")), "key"))
+
+
 def test_one_year_of_silver_prunes_the_others(spark, example_dir, lake_dir, plan_of):
     plan = plan_of(year := layers.open_lake(spark, example_dir, lake_dir).silver.read([2024]))
     assert re.search(r"PartitionFilters: \[[^\]]*year#\d+ = 2024", plan)
