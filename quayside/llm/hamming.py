@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.tasks import spread
+from quayside.operators.joins import summary_by
 
 CHUNKS = 32
 SYMBOLS_PER_CHUNK = 4
@@ -62,7 +63,8 @@ def meeting_buckets(signatures: DataFrame, max_distance: int) -> DataFrame:
     """
     errors = allowed_errors(max_distance)
     keys = _keys(signatures.select("doc_id", "signature"), errors)
-    shared = keys.join(keys.groupBy("key").count().where(F.col("count") > 1), "key").repartition("doc_id")
+    counts = summary_by(keys, "key", F.count("*").alias("count"))
+    shared = keys.join(counts.where(F.col("count") > 1), "key").repartition("doc_id")
 
     # A chunk that shares no key has more than the allowed errors. These many shared keys each rule out one more.
     steps = [comb(SYMBOLS_PER_CHUNK - actual, errors - actual) for actual in range(errors + 1)]

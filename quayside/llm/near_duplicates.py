@@ -24,6 +24,7 @@ from quayside.llm import minhash
 from quayside.llm.hamming import SYMBOLS, meeting_buckets
 from quayside.llm.tasks import spread
 from quayside.operators.graph import connected_groups
+from quayside.operators.joins import summary_by
 from quayside.operators.ranking import top_k
 from quayside.session import store
 
@@ -107,7 +108,7 @@ def _links_at_home(candidates: DataFrame, likeness: Likeness) -> DataFrame:
     since copies are often close enough to their original but not to each other.
     """
     centre = F.max_by("doc_id", F.struct("typicality", "doc_id")).alias("centre")
-    members = candidates.join(candidates.groupBy("home").agg(_block_count(likeness), centre), "home")
+    members = candidates.join(summary_by(candidates, "home", _block_count(likeness), centre), "home")
     own_blocks = F.array_distinct(F.array(_block(1), _block(2)))
     blocks = F.when(F.col("doc_id") == F.col("centre"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_blocks)
     dealt = members.withColumn("block", F.explode(blocks))
@@ -115,7 +116,7 @@ def _links_at_home(candidates: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _in_mixed_buckets(placed: DataFrame) -> DataFrame:
-    mixed = placed.groupBy("key").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
+    mixed = summary_by(placed, "key", (F.min("group") != F.max("group")).alias("mixed")).where("mixed")
     return store(placed.join(mixed, "key", "left_semi"), "undecided")
 
 
@@ -141,7 +142,7 @@ def _links_between_groups(
     """
     known = candidates.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     known = known.select("doc_id", "home", "weight", F.coalesce("root", "doc_id").alias("group"))
-    weights = known.groupBy("group").agg((4 * F.sum("weight") >= likeness.block_shingles).alias("large"))
+    weights = summary_by(known, "group", (4 * F.sum("weight") >= likeness.block_shingles).alias("large"))
     cell = F.struct("large", F.when(F.col("large"), F.col("group")).otherwise(F.col("home")).alias("id"))
     cells = known.join(weights, "group").select("doc_id", "group", "weight", cell.alias("cell"))
     undecided = _in_mixed_buckets(buckets.select("key", "doc_id").join(cells, "doc_id"))
@@ -149,7 +150,7 @@ def _links_between_groups(
     undecided = _in_mixed_buckets(undecided.join(store(ruled_out, "ruled-out"), "doc_id", "left_anti"))
 
     members = undecided.drop("key").distinct()
-    sizes = members.groupBy("cell").agg(_block_count(likeness))
+    sizes = summary_by(members, "cell", _block_count(likeness))
     visits = undecided.select("key", "cell").distinct().join(sizes, "cell")
     meetings = (
         visits.join(visits.withColumnsRenamed({"cell": "other_cell", "blocks": "other_blocks"}), "key")
@@ -166,7 +167,7 @@ def _links_between_groups(
 def _group_sets(sets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``node`` and the ``root`` of its group, for the distinct sets that are linked to another."""
     buckets = store(meeting_buckets(sets, likeness.max_distance), "buckets")
-    leaders = buckets.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
+    leaders = summary_by(buckets, "key", F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     # A document's home is the least id that it meets, which near copies mostly agree on.
     in_company = buckets.join(leaders.where("members > 1"), "key").groupBy("doc_id")
     homes = in_company.agg(F.min("leader").alias("home"), F.sum("count").alias("typicality"))
