@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -23,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The name by which ``open`` reaches ``path``, or None if it lies in a store that only Hadoop reaches."""
+    file_system, hadoop_path = _resolve(spark, path)
+    uri = file_system.makeQualified(hadoop_path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, hadoop_path = _resolve(spark, path)
     file_system.mkdirs(hadoop_path)
@@ -64,6 +74,43 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match, fetched from the JVM as one text, since there may be millions."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    if not (statuses := file_system.globStatus(hadoop_path)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0").split("\0")
+
+
+def _counted_matches(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
+    """Each match, as a pattern for it alone, with its number of entries, which is one for a file.
+
+    A pattern without a match stands for itself, so that a reader reports it as missing.
+    """
+    if not (matches := _matches(spark, pattern)):
+        yield pattern, 1
+    file_system, to_path = _resolve(spark, pattern)[0], getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    # As in a shell, a final dot leaves the folders among a wildcard's matches. Hadoop would drop an unescaped one.
+    folders = set(_matches(spark, rf"{pattern}/\."))
+    for path in matches:
+        entries = len(file_system.listStatus(to_path(path))) if path in folders else 1
+        yield re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path), entries
+
+
+def glob_in_batches(spark: SparkSession, patterns: Iterable[str], size: int) -> Iterator[list[str]]:
+    """All matching files and folders, in batches of at most ``size`` files. A larger folder is a batch of its own."""
+    batch, held = [], 0
+    for pattern in patterns:
+        for match, entries in _counted_matches(spark, pattern):
+            if batch and held + entries > size:
+                yield batch
+                batch, held = [], 0
+            batch.append(match)
+            held += entries
+    yield batch
+
+
 def _pieces(file_system: JavaObject, hadoop_path: JavaObject) -> list[JavaObject]:
     """A plain file itself, or the pieces that Spark wrote into a folder, in their order."""
     paths = [status.getPath() for status in file_system.listStatus(hadoop_path)]

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside import schemas
+from quayside.session import fresh_folder, setting
+from quayside.sources import files
 
 INPUT_SCHEMAS = {
     "import_records": schemas.IMPORT_RECORDS,
@@ -24,6 +27,13 @@ FILES_PER_BATCH = 2_000
 # By default, a file stream silently skips a new file whose date is a week older than the newest it has seen.
 FOLLOW_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# The most documents that one scan takes in. The driver holds an entry for each file of a scan.
+FILES_PER_SCAN = 100_000
+
+# Spark counts every file as 4 MB by default, and so would start a task for every 32 small documents.
+_DOCUMENT_OPEN_COST = "32k"
+_COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zst|zstd)$"
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -45,6 +55,27 @@ def scan_nomenclature(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr("CAST(NULL AS TIMESTAMP) AS fetched_at", "value AS payload")
 
 
-def scan_json_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Saved JSON documents, one per file, as ``path`` and ``body``. Nothing is parsed yet."""
-    return spark.read.text(paths, wholetext=True).selectExpr("_metadata.file_path AS path", "value AS body")
+def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The text reader takes several times as long to open a file, so it is used only where it must unpack some."""
+    saved, body = spark.read.format("binaryFile").load(paths), F.col("content").cast("string")
+    if not saved.where(F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)).isEmpty():
+        saved, body = spark.read.text(paths, wholetext=True), F.col("value")
+    return saved.select(F.col("_metadata.file_path").alias("path"), body.alias("body"))
+
+
+def scan_json_documents(spark: SparkSession, paths: str | list[str], files_per_scan: int = FILES_PER_SCAN) -> DataFrame:
+    """Saved JSON documents, one per file, as ``path`` and ``body``. Nothing is parsed yet.
+
+    The files are read right away, a batch at a time, into a table in the shared folder, so none is opened twice.
+    """
+    patterns, table = [paths] if isinstance(paths, str) else paths, fresh_folder(spark, "documents")
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with (
+        setting(spark, "spark.sql.files.openCostInBytes", _DOCUMENT_OPEN_COST),
+        # By default, each path is listed by a task of its own, and the driver keeps finished batches' listings.
+        setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks),
+        setting(spark, "spark.sql.hive.filesourcePartitionFileCacheSize", "0"),
+    ):
+        for batch in files.glob_in_batches(spark, patterns, files_per_scan):
+            _whole_files(spark, batch).write.mode("append").parquet(table, compression="zstd")
+    return spark.read.schema("path string, body string").parquet(table)

@@ -1,5 +1,6 @@
 """Landing, checking and loading the yearly files. The faulty files are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from quayside.plans import ingestion, layers, quality, roster, surges
 from quayside.sources import delimited
 from quayside.sources.bronze import Bronze
+from quayside.sources.files import glob_in_batches
 from quayside.sources.inputs import scan_json_documents
 from quayside.sources.lake import Lake
 from tests.compare import counted, rows_of, stored_files
@@ -136,6 +138,58 @@ def test_json_documents_are_read_whole(spark, tmp_path):
     assert rows_of(scan_json_documents(spark, str(tmp_path)), "body") == [('{"number": 0,\n "people": []}',)]
 
 
+def test_small_json_documents_share_their_tasks(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    bodies = [f'{{"number": {number}}}' for number in range(50 * context.defaultParallelism)]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.json").write_text(body)
+    context.setLocalProperty("spark.jobGroup.id", "small-documents")
+    try:
+        found = rows_of(scan_json_documents(spark, f"{tmp_path}/*.json"), "body")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("small-documents")]
+    assert found == [(body,) for body in sorted(bodies)]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < len(bodies) / 5
+
+
+@pytest.mark.parametrize("patterns", [["*"], ["*.json"], ["*/a.json"], ["{old/b,plain}.json"], ["", "old/"], []])
+def test_json_documents_read_in_batches_are_those_of_one_text_scan(spark, tmp_path, patterns):
+    # The damaged documents are made up for the test.
+    saved = {
+        "plain.json": b"{}",
+        "copy.json": b"{}",
+        "empty.json": b"",
+        "_hidden.json": b"{}",
+        "odd [1]{a,b}*%20\u00e9.json": b'\xef\xbb\xbf{"name": "\xff"}\r\n',
+        "packed.json.gz": gzip.compress(b'{"number": 1}'),
+        "old/a.json": b"[1]",
+        "old/b.json": b"[2]",
+        "old/c.json": b"[3]",
+        "new[1]/a.json": b"[4]",
+    }
+    for name, body in saved.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(body)
+    paths = [f"{tmp_path}/{pattern}" for pattern in patterns]
+    found = scan_json_documents(spark, paths, files_per_scan=2).selectExpr("path", "hex(body)")
+    whole = spark.read.text(paths, wholetext=True).selectExpr("_metadata.file_path", "hex(value)")
+    assert rows_of(found) == rows_of(whole)
+
+
+def test_batches_of_files_count_what_their_folders_hold(spark, tmp_path):
+    for name in ("a/1", "a/2", "a/3", "a/4", "b/1", "b/2", "c", "d", "e/1"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+    batches = glob_in_batches(spark, [f"{tmp_path}/*"], 3)
+    assert [[Path(path).name for path in batch] for batch in batches] == [["a"], ["b", "c"], ["d", "e"]]
+
+
+def test_pattern_that_matches_no_json_document_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        scan_json_documents(spark, f"{tmp_path}/*.json")
+
+
 def test_roster_file_that_is_cut_off_takes_the_default(spark, tmp_path):
     # The person and the damaged file are made up for the test.
     (tmp_path / "sound.json").write_text(roster_body(("Alpha", "Ana")))
