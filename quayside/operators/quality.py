@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from quayside.functions.periods import is_calendar_month
 from quayside.functions.text import matches_whole
 from quayside.operators import gold
 
+# A task needs about 400 bytes for each distinct record that it counts.
+RECORDS_PER_TASK = 1_000_000
+_PROBES_PER_TASK = 100
+
 
 def _column_forms() -> dict[str, Column]:
     return {
@@ -41,9 +47,29 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def find_repeats(raw: DataFrame) -> DataFrame:
-    """The records that occur more than once, and the dollars that their extra copies add to Silver."""
-    counted = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+def _frequent_values(rows: DataFrame, value: Column, rows_per_task: int) -> list:
+    """The values that seem, from a sample, to fill more than half a task each: about two for each task at most."""
+    fraction = min(1.0, _PROBES_PER_TASK / rows_per_task)
+    seen = rows.sample(fraction, seed=0).groupBy(value).count()
+    return [row[0] for row in seen.where(F.col("count") > fraction * rows_per_task / 2).collect()]
+
+
+def _count_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def find_repeats(raw: DataFrame, records_per_task: int = RECORDS_PER_TASK) -> DataFrame:
+    """The records that occur more than once, and the dollars that their extra copies add to Silver.
+
+    Most records are unique, so a task that counted them before the shuffle would hold all that it reads.
+    They are dealt out first, to as many tasks as their number calls for. Only the few whose copies would
+    swamp one task are counted where they are read. Either way, every copy is counted, on all columns.
+    """
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, math.ceil(raw.count() / records_per_task))
+    fingerprint = F.xxhash64(*raw.columns)
+    frequent = fingerprint.isin(_frequent_values(raw, fingerprint, records_per_task))
+    dealt_out = raw.where(~frequent).repartition(tasks, *raw.columns)
+    counted = _count_copies(dealt_out).union(_count_copies(raw.where(frequent))).where(F.col("copies") > 1)
     return counted.withColumn("surplus_usd", (F.col("copies") - 1) * F.greatest("vl_fob", F.lit(0)))
 
 

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.catalog import jobs
-from quayside.operators import gold, silver
+from quayside.operators import gold, quality, silver
 from quayside.operators.joins import lookup, summary_by
 from quayside.plans import layers
 from quayside.plans.common import read_products, read_raw, read_records, read_totals
 from quayside.session import fresh_folder
 from quayside.sources.tables import PartitionedTable
-from tests.compare import counted
+from tests.compare import counted, rows_of
+from tests.datasets import record
 
 
 @pytest.fixture
@@ -83,6 +84,37 @@ def test_groups_are_cut_before_they_are_shuffled(spark, small_dir, plan_of, name
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(jobs()[name](spark, small_dir)))
 
 
+def test_records_are_dealt_out_before_their_copies_are_counted(spark, inputs, plan_of):
+    data_dir = inputs(import_records=[record(2025, value) for value in (1, 2, 2, 3)])
+    _, before_shuffle = plan_of(jobs()["repeated_records"](spark, data_dir)).split("Exchange hashpartitioning")
+    assert "Aggregate" not in before_shuffle
+
+
+@pytest.mark.parametrize("waves", [2, 6])
+def test_more_records_are_counted_by_more_tasks(spark, waves):
+    tasks = waves * spark.sparkContext.defaultParallelism
+    raw = spark.range(500 * tasks).selectExpr("id DIV 2 AS vl_fob")
+    repeats = quality.find_repeats(raw, records_per_task=500)
+    loads = [load for _, load in repeats.groupBy(F.spark_partition_id()).sum("copies").collect()]
+    assert len(loads) == tasks and sum(loads) == 500 * tasks and max(loads) < 750
+
+
+def test_record_that_would_swamp_a_task_is_counted_where_it_is_read(spark, inputs, plan_of):
+    # Spark's hashes skip nulls, so these two records have the same fingerprint.
+    common, twin = record(2025, 7, via="01", office=None), record(2025, 7, via=None, office="01")
+    others = [record(2025, value) for value in [*range(-1, 1_000), -1, 5, None, None]]
+    raw = read_raw(spark, inputs(import_records=[common] * 5_000 + [twin] * 2 + others))
+    repeats = quality.find_repeats(raw, records_per_task=500)
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_count", plan_of(repeats))
+    assert rows_of(repeats, "vl_fob", "co_via", "copies", "surplus_usd") == [
+        (-1, "01", 2, 0),
+        (5, "01", 2, 5),
+        (7, "01", 5_000, 34_993),
+        (7, None, 2, 7),
+        (None, "01", 2, 0),
+    ]
+
+
 def test_race_reads_each_record_once_however_often_it_is_drawn(spark, example_dir, lake_dir, monkeypatch):
     lake, seen = layers.open_lake(spark, example_dir, lake_dir), spark.sparkContext.accumulator(0)
     record_count, read = lake.silver.read().count(), PartitionedTable.read
