silver_redescribe: write Silver without sorting its records

Symptom: silver_redescribe spills to disk on large inputs, because a task that writes Silver holds every record it has read.
Evidence: Storing and rewriting Silver each sorted 4.9 million described records by year, taking up to 118 and 168 MB in a task on 5 million input records.
Fix: A partitioned write that asks for no order now passes rows straight to one open file per partition, up to 32, with 16 MB row groups to bound their buffers; it runs in a copy of the session, so other jobs and ordered writes are unchanged.
Effect: at 1 GB of input CPU 529 -> 475 s, shuffle 0.03 -> 0.03 GB, spill 1.02 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1108 -> 68 MB; at 6 GB of input CPU 2108 -> 1670 s, shuffle 0.11 -> 0.11 GB, spill 22.35 -> 0.00 GB, read 7.81 -> 7.81 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 973 -> 68 MB; with hot keys, at 1 GB of input CPU 515 -> 457 s, shuffle 0.03 -> 0.03 GB, spill 0.95 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1108 -> 68 MB.

@@ -69,6 +69,15 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def with_setting(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The same rows in a copy of their session with one setting changed, which no other thread sees or undoes."""
+    spark = rows.sparkSession
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    own.conf.set(key, value)
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(own._jsparkSession, rows._jdf.logicalPlan()), own)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, but as compressed Parquet, so that later steps read only the columns they need.
 

@@ -20,8 +20,15 @@ from pyspark.sql.types import StructType
 
 from quayside import schemas
 from quayside.operators.joins import join_on_keys
+from quayside.session import with_setting
 from quayside.sources import files
 
+# The most partitions that a task writes side by side. Once it has met as many, Spark sorts its remaining rows.
+OPEN_FILES = 32
+
+# Each open file holds its current row group in memory, compressed. Parquet's default would allow 128 MB for each.
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame. Going through Arrow needs no Python worker."""
@@ -86,15 +93,22 @@ class PartitionedTable:
         """Replace the partitions that occur in ``rows``, and return their values.
 
         With ``order``, a partition's files hold its rows in that order. The sort is by range, so a
-        large year still spreads over many tasks.
+        large year still spreads over many tasks. Without it, a task passes each row straight to its
+        partition's file, since sorting by partition would make it hold, or spill, all that it reads.
         """
         # Spark keeps a sort only if it is the last step before the write, so the observation goes first.
         written = Observation()
         if order:
             rows = rows.repartitionByRange(self.partition, *order)
+        else:
+            rows = with_setting(rows, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
         rows = rows.observe(written, F.collect_set(self.partition).alias("parts"))
-        rows = rows.sortWithinPartitions(self.partition, *order).select(*self.schema.names)
-        overwrite_partitions(rows, self.partition).parquet(self.path)
+        if order:
+            rows = rows.sortWithinPartitions(self.partition, *order).select(*self.schema.names)
+            overwrite_partitions(rows, self.partition).parquet(self.path)
+        else:
+            writer = overwrite_partitions(rows.select(*self.schema.names), self.partition)
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self.path)
         return sorted(written.get["parts"])
 
     def stage(self, rows: DataFrame, folder: str) -> None:

@@ -1,9 +1,11 @@
 """Silver, Gold and the charts on the worked example, and what a rerun may and may not touch."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.plans import backfill, dimension, layers, quality, surges
@@ -177,6 +179,39 @@ def test_redescribing_reaches_gold_and_a_second_time_changes_nothing(spark, rewo
     assert (HORSES, "Reprodutores") in rows_of(reloaded, "ncm_code", "ncm_description")
 
 
+def test_silver_is_stored_and_redescribed_without_sorting_records(spark, reworded_dir, lake_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_explain(writer, path):
+        write(writer, path)
+        if path == Lake(spark, lake_dir).silver.path:
+            # Only the plan of an insert shows the sort that Spark itself may add to a write.
+            insert = "EXPLAIN INSERT INTO {silver} BY NAME SELECT * FROM {rows}"
+            session = writer._df.sparkSession
+            plans.append(session.sql(insert, silver=session.read.parquet(path), rows=writer._df).first().plan)
+            # A job in another thread would fail if this changed between the planning and the start of its write.
+            assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_explain)
+    dimension.silver_redescribe(spark, reworded_dir, lake_dir=lake_dir)
+    assert len(plans) == 2
+    for plan in plans:
+        assert "WriteFiles" in plan and "Sort [" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_redescribing_keeps_repeats_nulls_and_odd_codes(spark, inputs, lake_dir):
+    codes = [HORSES, HORSES, DIESEL, None, "", "0101.21.00"]
+    records = [record(year, 5, code, None, None, None) for code in codes for year in (2025, 2023, 2024)]
+    snapshots = [(1, instant(2026), '{"codigo_ncm": "0101.21.00", "descricao_ncm": "Reprodutores"}')]
+    data_dir = inputs(import_records=records, ncm_codes=[(DIESEL, "Óleo diesel")], ncm_snapshots=snapshots)
+
+    updates = dimension.silver_redescribe(spark, data_dir, lake_dir=lake_dir)
+    assert rows_of(updates) == [(year, HORSES, None, "Reprodutores", 2, 10) for year in (2023, 2024, 2025)]
+    wordings = {HORSES: "Reprodutores", DIESEL: "Óleo diesel"}
+    expected = [(year, None, None, None, 5, "IMPORT", code, wordings.get(code)) for year, _, code, *_ in records]
+    assert Counter(rows_of(Lake(spark, lake_dir).silver.read())) == Counter(expected)
+
+
 def test_redescribing_that_stopped_before_gold_is_finished_by_the_next_run(spark, reworded_dir, lake_dir, monkeypatch):
     def crash(*_, **__):
         raise ConnectionError("the cluster went away")

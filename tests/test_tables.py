@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from quayside.schemas import INT, LONG, columns
-from quayside.sources.tables import PartitionedTable, Table, local_rows
+from quayside.sources.tables import OPEN_FILES, PartitionedTable, Table, local_rows
 from tests.compare import rows_of, stored_files
 
 SCHEMA = columns(year=INT, value_usd=LONG)
@@ -25,6 +25,16 @@ def test_replace_touches_only_the_years_that_it_is_given(spark, table):
     assert table.years() == [2023, 2024, 2025] and table.read([2024, 2026]).isEmpty()
 
 
+@pytest.mark.parametrize("year_count", [0, 3, OPEN_FILES + 3])
+def test_task_with_mixed_years_writes_every_row_and_one_file_per_year(spark, tmp_path, year_count):
+    years, settings = list(range(1990, 1990 + year_count)), spark.conf.getAll
+    rows = [(year, value) for value in (1, None, 1) for year in years]
+    stored = PartitionedTable(spark, str(tmp_path), SCHEMA)
+    assert stored.write(local_rows(spark, rows, SCHEMA)) == years
+    assert rows_of(stored.read()) == [(year, value) for year in years for value in (1, 1, None)]
+    assert len(stored.read().inputFiles()) == year_count and spark.conf.getAll == settings
+
+
 def leave_behind(folder: str, partition: str, table: PartitionedTable) -> None:
     """The finished task of a job that never committed. It is made up for the test."""
     left_behind = Path(folder, "_temporary/0/task_202601010000_0001_m_000000", partition)
