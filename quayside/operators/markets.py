import_cube: roll products up to chapters before shuffling their copies

Symptom: import_cube wrote and read 339 MB of shuffle for 0.06 GB of input.
Evidence: Product totals were copied for all eight subsets of year, state and country and then shuffled (6.7 million rows, 178 MB), and the chapter totals took two more shuffles (70 and 47 MB).
Fix: The totals are stored once in the shared folder and dealt out by ranges of product codes, to more tasks as they grow; each task expands its own and sums them up to chapters before one last shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 331 -> 354 s, shuffle 1.71 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.50 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 914 -> 790 s, shuffle 6.23 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.58 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 376 -> 363 s, shuffle 1.51 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.48 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 386 -> 201 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,10 +15,13 @@ from quayside.operators.gold import PRODUCT_KEY, SERIES_KEY, STATE_YEAR
 from quayside.operators.growth import year_before
 from quayside.operators.joins import join_on_keys
 from quayside.operators.ranking import largest_first, sum_from_top, top_k
-from quayside.session import materialize
+from quayside.session import materialize, store
 
 CUBE_DIMENSIONS = ["year", "state", "country_code", "chapter"]
 
+# A task of the cube needs up to about 4 KB for each total that it rolls up.
+TOTALS_PER_TASK = 100_000
+
 
 def _short_of(part: Column, whole: Column, percent: int) -> Column:
     return exact(part) * 100 < exact(whole) * percent
@@ -128,28 +134,43 @@ def location_quotients(records: DataFrame) -> DataFrame:
     return shares.withColumn("quotient", F.col("state_share") / F.col("national_share"))
 
 
-def build_cube(records: DataFrame) -> DataFrame:
+def _copy_per_subset(totals: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Each row once per subset of ``dimensions``. Those left out are null and have their bit set in ``rolled_up``.
+
+    Grouping sets do the same, but Spark forgets how their rows were partitioned and shuffles all the copies.
+    """
+    bits = {name: 1 << CUBE_DIMENSIONS[::-1].index(name) for name in dimensions}
+    subsets = [sum(chosen) for chosen in itertools.product(*((0, bit) for bit in bits.values()))]
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
+    return totals.withColumn("rolled_up", F.explode(F.lit(subsets))).withColumns(kept)
+
+
+def build_cube(records: DataFrame, totals_per_task: int = TOTALS_PER_TASK) -> DataFrame:
     """Records, dollars and distinct products for every subset of ``CUBE_DIMENSIONS``.
 
     ``rolled_up`` has one bit per dimension that is summed over. The records are summed before they
     are expanded, and the product stays in the key meanwhile, so that counting rows counts distinct
-    products. A product lies in one chapter only, so counts over all chapters are plain sums.
+    products.
+
+    A task gets a range of codes, which holds whole products of few chapters, so it can expand them and
+    sum them up to chapters before it shuffles anything. A large chapter spans several ranges. Finding
+    the ranges takes a pass over the totals, so those are stored right away, in the shared folder.
     """
     places = CUBE_DIMENSIONS[:-1]
-    subsets = [[name for bit, name in enumerate(places) if mask >> bit & 1] for mask in range(2 ** len(places))]
+    totals = store(gold.sum_and_count(records, *places, "ncm_code"), "cube-totals")
+    tasks = max(2 * totals.sparkSession.sparkContext.defaultParallelism, math.ceil(totals.count() / totals_per_task))
+    group = ["rolled_up", *places]
     sums = [F.sum(name).alias(name) for name in ("record_count", "value_usd")]
     products = (
-        gold.sum_and_count(records, *places, "ncm_code")
-        .groupingSets([[*subset, "ncm_code"] for subset in subsets], *places, "ncm_code")
-        .agg(F.grouping_id().cast("int").alias("places_rolled_up"), *sums)
+        _copy_per_subset(totals.repartitionByRange(tasks, "ncm_code"), places)
+        .groupBy(*group, "ncm_code")
+        .agg(*sums)
+        .withColumn("chapter", chapter_of(F.col("ncm_code")))
     )
-    group = ["places_rolled_up", *places]
-    chapter = chapter_of(F.col("ncm_code"))
-    chapters = products.groupBy(*group, chapter.alias("chapter")).agg(*sums, F.count("ncm_code").alias("product_count"))
-    cube = chapters.groupingSets([[*group, "chapter"], group], *group, "chapter").agg(
-        F.grouping("chapter").alias("chapter_rolled_up"), *sums, F.sum("product_count").alias("product_count")
+    cube = products.groupingSets([[*group, "chapter"], group], *group, "chapter").agg(
+        F.grouping("chapter").alias("chapter_rolled_up"), *sums, F.count("ncm_code").alias("product_count")
     )
-    rolled_up = F.col("places_rolled_up") + F.col("chapter_rolled_up")
+    rolled_up = F.col("rolled_up") + F.col("chapter_rolled_up")
     return cube.select(rolled_up.alias("rolled_up"), *CUBE_DIMENSIONS, "record_count", "value_usd", "product_count")
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.catalog import jobs
-from quayside.operators import gold, quality, silver
+from quayside.operators import gold, markets, quality, silver
 from quayside.operators.joins import lookup, summary_by
 from quayside.plans import layers
 from quayside.plans.common import read_products, read_raw, read_records, read_totals
@@ -115,6 +115,24 @@ def test_record_that_would_swamp_a_task_is_counted_where_it_is_read(spark, input
     ]
 
 
+def test_cube_shuffles_no_product_once_it_is_expanded(spark, small_dir, plan_of):
+    expanded, totals = plan_of(markets.build_cube(read_records(spark, small_dir))).rsplit("Exchange ", 1)
+    (shuffle,) = re.findall("Exchange .*", expanded)
+    assert "chapter" in shuffle and "ncm_code" not in shuffle
+    assert not re.search("Expand|Generate", totals)
+
+
+@pytest.mark.parametrize("waves", [3, 6])
+def test_larger_chapter_is_rolled_up_by_more_tasks(spark, inputs, plan_of, waves):
+    tasks = waves * spark.sparkContext.defaultParallelism
+    rows = [record(2025, 2, f"84{product:06d}") for product in range(10 * tasks)]
+    cube = markets.build_cube(read_records(spark, inputs(import_records=rows)), totals_per_task=10)
+    assert re.search(rf"rangepartitioning\(ncm_code#\d+ ASC NULLS FIRST, {tasks}\)", plan_of(cube))
+    assert rows_of(cube, "rolled_up", "value_usd", "product_count") == [
+        (rolled_up, 2 * len(rows), len(rows)) for rolled_up in range(16)
+    ]
+
+
 def test_race_reads_each_record_once_however_often_it_is_drawn(spark, example_dir, lake_dir, monkeypatch):
     lake, seen = layers.open_lake(spark, example_dir, lake_dir), spark.sparkContext.accumulator(0)
     record_count, read = lake.silver.read().count(), PartitionedTable.read

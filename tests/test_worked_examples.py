@@ -1,5 +1,6 @@
 """Reports on cases small enough to work out by hand, and the order of sorted results."""
 
+import itertools
 import json
 import math
 
@@ -13,7 +14,7 @@ from quayside import schemas
 from quayside.catalog import jobs
 from quayside.functions.documents import is_json_object
 from quayside.sources.tables import local_rows
-from tests.compare import rows_of, stored_files
+from tests.compare import assert_same_rows, rows_of, stated_sql, stored_files
 from tests.datasets import DIESEL, HORMONES, HORSES, instant, record
 
 JOBS = jobs()
@@ -52,6 +53,18 @@ def test_cube_tells_a_subtotal_from_a_null_key(spark, inputs):
     ]
 
 
+def test_cube_counts_every_repeated_record_but_each_code_once(spark, inputs):
+    # The malformed codes are made up for the test. They have no chapter, and sort among those that have one.
+    codes = [HORSES, HORMONES, "30049999", "3004.39.29", "300439290", "junk", "", None]
+    keys = itertools.product([2024, 2025, None], codes, ["SP", "", None], ["249", None])
+    rows = [record(year, 3, code, state, country=country) for year, code, state, country in keys]
+    data_dir = inputs(import_records=[*rows, *rows[:56], record(2025, 0, DIESEL), record(2025, None, DIESEL)])
+    cube = JOBS["import_cube"](spark, data_dir)
+    assert rows_of(cube.where("rolled_up = 15")) == [(15, None, None, None, None, 200, 600, 7)]
+    assert rows_of(cube.where("rolled_up = 14"), "chapter", "product_count") == [("01", 1), ("30", 2), (None, 4)]
+    assert_same_rows(cube, stated_sql(JOBS["import_cube"]), data_dir)
+
+
 @pytest.fixture(scope="module")
 def fetched_dir(inputs) -> str:
     """The horses are listed twice alike, then reworded, then missing, and then back."""
